@@ -1,0 +1,167 @@
+"""How well predictors do on held-out ratings.
+
+``scored`` stands for test ratings with one column of predictions per predictor, as
+``predictors.side_by_side`` gives them, and ``names`` for those columns.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastekin.functions.numbers import nine_decimals, snap
+from tastekin.operators.baseline import Predictor
+from tastekin.operators.matrix import RatingMatrix
+from tastekin.operators.ratings import PAIR, distinct_pairs
+from tastekin.operators.skew import attach, best_first, top_k, union_all
+from tastekin.operators.weighted import NearestNeighbours
+from tastekin.session import concurrently
+from tastekin.sources.scratch import materialize
+
+# The neighbourhood sizes to choose from.
+SWEEP = (10, 30, 50, 100, 200, 300, 400, 800, 943)
+SUPPORT_BANDS = (0, 1, 5, 20, 100)
+PERCENTILES = (25, 50, 75, 90, 95, 99)
+LIKED_FROM = 4.0
+
+
+def absolute_error(prediction: str = "prediction") -> Column:
+    """How far a prediction is from the row's rating."""
+    return F.abs(F.col(prediction) - F.col("rating"))
+
+
+def mean_error(prediction: str = "prediction") -> Column:
+    """The aggregate mean absolute error."""
+    return snap(F.avg(absolute_error(prediction)))
+
+
+def errors(predictor: Predictor, test: DataFrame) -> DataFrame:
+    """Always one row: the number of ratings ``scored``, ``mae`` and ``rmse``."""
+    return predictor.predict(test.select(*PAIR, "rating")).agg(
+        F.count("*").alias("scored"),
+        mean_error().alias("mae"),
+        snap(F.sqrt(F.avg(absolute_error() ** 2))).alias("rmse"),
+    )
+
+
+def compare_errors(predictors: dict[str, Predictor], test: DataFrame) -> DataFrame:
+    """The ``errors`` of each ``predictor``."""
+    steps = (partial(errors, predictor, test) for predictor in predictors.values())
+    rows = zip(predictors, concurrently(test.sparkSession, *steps))
+    return union_all(row.select(F.lit(name).alias("predictor"), "*") for name, row in rows)
+
+
+def sweep_errors(model: NearestNeighbours, test: DataFrame, sizes: Sequence[int] = SWEEP) -> DataFrame:
+    """For each neighbourhood size ``k``, the ``mae`` and how many ratings a vote ``supported``.
+
+    A shorter list is the start of a longer one, so one set of votes serves all sizes.
+    """
+    if max(sizes) > model.k:
+        raise ValueError(f"The model has {model.k} neighbours, but {max(sizes)} are asked for.")
+    within = "FILTER (WHERE rank <= {})".format
+    by_size = (
+        f"sum(similarity * dev) {within(k)} / sum(abs(similarity)) {within(k)}" for k in sizes
+    )
+    deviations = (
+        model.votes(distinct_pairs(test))
+        .groupBy(*PAIR)
+        .agg(F.expr(f"array({', '.join(by_size)}) AS deviations"))
+    )
+    rows = attach(test.select(*PAIR, "rating"), deviations, PAIR)
+    rows = model.matrix.user_means.predict(rows, "mean")
+    rows = rows.select("*", F.posexplode(F.lit(list(sizes))).alias("at", "k"))
+    prediction = model.matrix.scale.rating("mean", F.expr("coalesce(deviations[at], 0)"))
+    measured = (
+        rows.withColumn("prediction", prediction)
+        .groupBy("k")
+        .agg(mean_error().alias("mae"), F.expr("count(deviations[at]) AS supported"))
+    )
+    every_size = test.sparkSession.tvf.explode(F.lit(list(sizes))).toDF("k")
+    return every_size.join(measured, "k", "left").fillna(0, ["supported"])
+
+
+def errors_by_support(scored: DataFrame, names: Sequence[str], matrix: RatingMatrix) -> DataFrame:
+    """Mean errors by how many movies the user, and how many raters the movie, has in training."""
+
+    def band(count: str) -> Column:
+        reached = (F.when(F.col(count) >= least, least) for least in SUPPORT_BANDS)
+        return F.greatest(F.lit(0), *reached)
+
+    known = scored.join(matrix.users.select("user_id", "movies"), "user_id", "left")
+    known = known.join(matrix.movies, "movie_id", "left")
+    bands = band("movies").alias("user_band"), band("raters").alias("movie_band")
+    return errors_by(known, names, *bands)
+
+
+def errors_by(scored: DataFrame, names: Sequence[str], *groups: Column | str) -> DataFrame:
+    """Per group, the number of ratings ``scored`` and a ``<name>_mae`` for each predictor."""
+    means = (mean_error(name).alias(f"{name}_mae") for name in names)
+    return scored.groupBy(*groups).agg(F.count("*").alias("scored"), *means)
+
+
+def calibration(scored: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per predictor and whole number of ``stars`` predicted, what users really gave."""
+    rows = scored.unpivot(["rating"], list(names), "predictor", "prediction").dropna()
+    stars = F.floor(nine_decimals("prediction") / 1e9 + 0.5).cast("int")
+    return rows.groupBy("predictor", stars.alias("stars")).agg(
+        F.count("*").alias("scored"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.avg("rating").alias("mean_rating"),
+        mean_error().alias("mae"),
+    )
+
+
+def ranking_quality(scored: DataFrame, names: Sequence[str], places: int = 10) -> DataFrame:
+    """Per user with several test ``movies``, a ``<name>_ndcg`` for each predictor's order of them.
+
+    That is the normalised discounted cumulative gain over the first ``places``.
+    """
+    scored = materialize(scored.withColumn("ideal", F.col("rating")), "scored")
+    orders = scored.unpivot([*PAIR, "rating"], [*names, "ideal"], "ordered_by", "score")
+    gains = (
+        top_k(orders, ["user_id", "ordered_by"], best_first("score", "movie_id"), places)
+        .groupBy("user_id")
+        .pivot("ordered_by", [*names, "ideal"])
+        .agg(F.expr("sum(rating / log2(rank + 1))"))
+    )
+    judged = scored.groupBy("user_id").agg(F.count("*").alias("movies")).where("movies > 1")
+    normalised = ((F.col(name) / F.col("ideal")).alias(f"{name}_ndcg") for name in names)
+    return judged.join(gains, "user_id").select("user_id", "movies", *normalised)
+
+
+def error_percentiles(
+    predictor: Predictor, test: DataFrame, percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
+    """For each ``pct``, an estimate of that percentile of the ``abs_error``, off by 0.01 at most."""
+    shares = [pct / 100 for pct in percentiles]
+    sketch = F.percentile_approx(absolute_error(), shares, accuracy=10_000).alias("estimates")
+    estimated = predictor.predict(test.select(*PAIR, "rating")).agg(sketch)
+    listed = estimated.select("*", F.posexplode(F.lit(list(percentiles))).alias("at", "pct"))
+    return listed.selectExpr("pct", "estimates[at] AS abs_error")
+
+
+def liked_discoveries(train: DataFrame, test: DataFrame) -> DataFrame:
+    """The movies that known users liked in the test data and had not rated in training."""
+    liked = distinct_pairs(test.where(F.col("rating") >= LIKED_FROM)).join(train, PAIR, "left_anti")
+    return attach(liked, train.select("user_id").distinct(), "user_id", "inner")
+
+
+def hit_rates(lists: DataFrame, liked: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """For each list length ``n``, the precision and recall of recommendations on liked movies."""
+    per_user = (
+        liked.join(lists, PAIR, "left")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("liked"), *(F.expr(f"count_if(rank <= {n}) AS hits_{n}") for n in lengths))
+    )
+    per_length = (
+        F.struct(
+            F.lit(n).alias("n"),
+            F.count("*").alias("users"),
+            F.expr(f"coalesce(sum(hits_{n}), 0) AS hits"),
+            F.expr(f"avg(hits_{n}) / {n} AS mean_precision"),
+            F.expr(f"avg(hits_{n} / liked) AS mean_recall"),
+        )
+        for n in lengths
+    )
+    return per_user.agg(F.array(*per_length).alias("rates")).select(F.inline("rates"))

@@ -1,0 +1,155 @@
+"""The in-task steps of sparse products: add up or intersect one row's stripes with NumPy.
+
+Spark has already joined, split, shuffled and sorted the stripes, so a task holds one bounded
+piece of one row at a time. This module is shipped to the executors by value, so its functions
+may call nothing from the rest of the library.
+"""
+
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+from tastekin.functions.numbers import NEGLIGIBLE, STEPS_PER_UNIT
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ENTRIES_PER_BATCH = 250_000
+
+# The entries of one piece of a row, as equally long arrays by column name.
+Entries = dict[str, np.ndarray]
+# Gets a row's id and entries, and gives the fields of its record: integers and arrays.
+Kernel = Callable[[int, Entries], dict]
+# Gets, for every meeting of two cells, the slot of its column and the two values.
+Combine = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def dot_product(slots: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Per slot, the sum of the values' products."""
+    return np.bincount(slots, own * other)
+
+
+def overlap_over_union(slots: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Per slot, the Jaccard index of two sets whose every cell holds the size of its set."""
+    common = np.bincount(slots)
+    sizes = np.empty(len(common))
+    sizes[slots] = own + other
+    return common / (sizes - common)
+
+
+def sum_row(row: int, entries: Entries, combine: Combine, keep: int | None) -> dict:
+    """Combine the entries of each id into a score; with ``keep``, list only the best others."""
+    ids, slots = np.unique(entries["ids"], return_inverse=True)
+    scores = combine(slots, entries["value"], entries["values"])
+    scores[np.abs(scores) < NEGLIGIBLE] = 0.0
+    if keep is None:
+        return {"ids": ids, "scores": scores, "commons": np.bincount(slots)}
+    others = (scores != 0) & (ids != row)
+    ids, scores = ids[others], scores[others]
+    best = np.argsort(-_nine_decimals(scores), kind="stable")[:keep]
+    positives = np.count_nonzero(scores > 0)
+    return {"ids": ids[best], "scores": scores[best], "positives": positives, "nonzeros": len(ids)}
+
+
+def list_matches(row: int, entries: Entries) -> dict:
+    """The entries whose id is also among the ``listed`` ones, with that one's value and tag."""
+    listed = np.flatnonzero(entries["listed"])
+    listed = listed[np.argsort(entries["ids"][listed])]
+    probes = np.flatnonzero(entries["listed"] == 0) if len(listed) else listed
+    listed_ids, probe_ids = entries["ids"][listed], entries["ids"][probes]
+    nearest = np.searchsorted(listed_ids[:-1], probe_ids)
+    found = listed_ids[nearest] == probe_ids
+    probes, matches = probes[found], listed[nearest[found]]
+    return {
+        "keys": entries["key"][probes],
+        "ids": entries["ids"][probes],
+        "values": entries["values"][probes],
+        "scores": entries["values"][matches],
+    } | ({"tags": entries["tags"][matches]} if "tags" in entries else {})
+
+
+def sum_matches(row: int, entries: Entries) -> dict:
+    """Per key, the sums of its matches' score times value and of their absolute score."""
+    matches = list_matches(row, entries)
+    keys, slots = np.unique(matches["keys"], return_inverse=True)
+    return {
+        "keys": keys,
+        "pulls": np.bincount(slots, matches["scores"] * matches["values"]).astype(float),
+        "forces": np.bincount(slots, np.abs(matches["scores"])).astype(float),
+    }
+
+
+def best_in_tile(users: pa.Table, movies: pa.Table, n: int) -> pa.Table:
+    """Each user's ``n`` greatest inner products with those of the movies they have not ``seen``."""
+    movies = movies.sort_by("movie_id")
+    movie_ids, seen = movies["movie_id"].to_numpy(), users["seen"].combine_chunks()
+    own, offered = (
+        vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+        for vectors in (users["vector"], movies["offer"])
+    )
+    scores = own @ offered.T
+    steps, everybody = _nine_decimals(scores), np.arange(len(users))
+    viewers = np.repeat(everybody, seen.value_lengths().to_numpy())
+    steps[viewers, np.searchsorted(movie_ids, seen.flatten().to_numpy())] = -np.inf
+    picks = []
+    for _ in range(min(n, len(movies))):
+        best = steps.argmax(axis=1)
+        picks.append(np.stack([everybody, best])[:, np.isfinite(steps[everybody, best])])
+        steps[everybody, best] = -np.inf
+    who, what = np.concatenate(picks, axis=1)
+    user_ids = users["user_id"].to_numpy()
+    return pa.table({"user_id": user_ids[who], "movie_id": movie_ids[what], "score": scores[who, what]})
+
+
+def apply_by_row(batches: Iterable[pa.RecordBatch], kernel: Kernel) -> Iterator[pa.RecordBatch]:
+    """Run a kernel on each ``row`` and ``piece`` of sorted stripes, giving one record for each."""
+    records, size = [], 0
+    for (row, piece), runs in groupby(_runs(batches), key=itemgetter(0)):
+        parts = [entries for _, entries in runs]
+        entries = parts[0]
+        if len(parts) > 1:
+            entries = {name: np.concatenate([part[name] for part in parts]) for name in entries}
+        records.append({"row": row, "piece": piece} | kernel(row, entries))
+        size += len(entries["ids"]) + 1
+        if size >= ENTRIES_PER_BATCH:
+            yield _to_batch(records)
+            records, size = [], 0
+    if records:
+        yield _to_batch(records)
+
+
+def _nine_decimals(scores: np.ndarray) -> np.ndarray:
+    return np.floor(scores * STEPS_PER_UNIT + 0.5)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Entries]]:
+    """Flatten each batch into entries and cut it where the row or piece changes."""
+    for batch in batches:
+        rows, pieces = batch["row"].to_numpy(), batch["piece"].to_numpy()
+        lengths = batch["ids"].value_lengths().to_numpy()
+        flat = {
+            field.name: batch[field.name].flatten().to_numpy()
+            if pa.types.is_list(field.type)
+            else np.repeat(batch[field.name].to_numpy(), lengths)
+            for field in batch.drop_columns(["row", "piece"]).schema
+        }
+        opens = np.ones(len(rows), dtype=bool)
+        opens[1:] = (rows[1:] != rows[:-1]) | (pieces[1:] != pieces[:-1])
+        cuts = np.append((np.cumsum(lengths) - lengths)[opens], lengths.sum()).tolist()
+        keys = zip(rows[opens].tolist(), pieces[opens].tolist())
+        for key, start, end in zip(keys, cuts, cuts[1:]):
+            yield key, {name: values[start:end] for name, values in flat.items()}
+
+
+def _to_batch(records: list[dict]) -> pa.RecordBatch:
+    def to_column(values: list) -> pa.Array:
+        if not isinstance(values[0], np.ndarray):
+            return pa.array(values, pa.int64())
+        offsets = np.cumsum([0, *map(len, values)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(values))
+
+    return pa.record_batch({name: to_column([r[name] for r in records]) for name in records[0]})

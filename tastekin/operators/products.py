@@ -1,0 +1,126 @@
+"""Products of sparse matrices, row by row, without a shuffle of pairs.
+
+Both factors are tables of cells: ``id``, the ``key`` they meet on, a ``value``, and ``degree``,
+the number of cells the right factor has for that key. The right cells of a key are packed into
+arrays, and every left cell picks up its key's arrays as a *stripe*. Stripes are shuffled to their
+row and summed there, so pairs exist only inside a task, one row at a time.
+
+Neither a hot key nor a hot row makes a large group: a key's cells are cut into packs of about
+``Limits.pack_size``, and a row's products into pieces of about ``Limits.piece_size``.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tastekin.operators import kernels
+from tastekin.operators.skew import task_count
+from tastekin.session import Limits
+from tastekin.sources.scratch import materialize_counted
+
+PACK = ["key", "pack"]
+
+
+def factor(table: DataFrame, id: str, key: str, value: str, degree: str) -> DataFrame:
+    """Pick the columns or SQL expressions that make a table a factor of a product."""
+    return table.selectExpr(
+        f"bigint({id}) AS id", f"{key} AS key", f"double({value}) AS value", f"{degree} AS degree"
+    )
+
+
+def multiply(
+    left: DataFrame,
+    right: DataFrame,
+    size: int,
+    combine: kernels.Combine = kernels.dot_product,
+    keep: int | None = None,
+) -> DataFrame:
+    """The product, as one record per ``row`` and ``piece``; an unsplit row has only piece 0.
+
+    A record lists the right ``ids`` that share a key with the row, their ``scores``, and in
+    ``commons`` how many keys they share. With ``keep`` it lists only that many nonzero scores of
+    other ids, best first, and counts all such scores as ``nonzeros`` and ``positives``.
+
+    ``size`` is at least the number of right cells.
+    """
+    details = "commons ARRAY<BIGINT>" if keep is None else "positives BIGINT, nonzeros BIGINT"
+    left = left.withColumnRenamed("id", "row")
+    met = stripes(left, right).select("row", "value", "ids", "values")
+    return apply_by_row(
+        deal(met, left, size),
+        partial(kernels.sum_row, combine=combine, keep=keep),
+        f"ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, {details}",
+    )
+
+
+def entries(records: DataFrame, *columns: str) -> DataFrame:
+    """Unpack records into ``columns``, ``other_id``, ``similarity`` and, if kept, ``common``."""
+    common = ["commons[at] AS common"] if "commons" in records.columns else []
+    unpacked = records.select("*", F.posexplode("ids").alias("at", "other_id"))
+    return unpacked.selectExpr(*columns, "other_id", "scores[at] AS similarity", *common)
+
+
+def stripes(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each left cell once per pack of its key, with the pack's ``ids`` and ``values``."""
+    packed = (
+        in_one_pack(right)
+        .groupBy(*PACK)
+        .agg(F.expr("collect_list(struct(id, value)) AS cells"))
+        .selectExpr(*PACK, "cells.id AS ids", "cells.value AS values")
+    )
+    return in_every_pack(left).join(packed.hint("merge"), PACK)
+
+
+def in_one_pack(cells: DataFrame) -> DataFrame:
+    """Add the ``pack`` of its key that each cell falls into by its id."""
+    return cells.withColumn("pack", F.pmod(F.xxhash64("id"), _pack_count(cells.sparkSession)))
+
+
+def in_every_pack(cells: DataFrame) -> DataFrame:
+    """Repeat each cell for every ``pack`` of its key."""
+    packs = F.sequence(F.lit(0), _pack_count(cells.sparkSession) - 1)
+    return cells.withColumn("pack", F.explode(packs))
+
+
+def deal(met: DataFrame, loads: DataFrame, size: int) -> DataFrame:
+    """Give stripes a ``piece``, and partition and sort them by ``row`` and piece.
+
+    ``loads`` has ``row`` and ``degree``, adding up to each row's entries without building them.
+    No row has many more than ``size``.
+    """
+    spark = met.sparkSession
+    wide = _wide_rows(loads, size)
+    met = met.withColumn("piece", F.expr("0L")) if wide is None else _cut_into_pieces(met, wide)
+    dealt = met.repartition(task_count(spark, size), "row", "piece")
+    return dealt.sortWithinPartitions("row", "piece")
+
+
+def apply_by_row(dealt: DataFrame, kernel: kernels.Kernel, fields: str) -> DataFrame:
+    """One record per ``row`` and ``piece`` of dealt stripes, with the ``fields`` a kernel gives."""
+    work = partial(kernels.apply_by_row, kernel=kernel)
+    return dealt.mapInArrow(work, f"row BIGINT, piece BIGINT, {fields}")
+
+
+def _pack_count(spark: SparkSession) -> Column:
+    return F.ceil(F.col("degree") / Limits.of(spark).pack_size)
+
+
+def _wide_rows(loads: DataFrame, size: int) -> DataFrame | None:
+    """The rows with too many entries for one piece, with their number of ``pieces``."""
+    piece_size = Limits.of(loads.sparkSession).piece_size
+    if size <= piece_size:
+        return None
+    pieces = loads.groupBy("row").agg(F.ceil(F.sum("degree") / piece_size).alias("pieces"))
+    wide, count = materialize_counted(pieces.where("pieces > 1"), "wide-rows")
+    return wide if count else None
+
+
+def _cut_into_pieces(met: DataFrame, wide: DataFrame) -> DataFrame:
+    """Deal a wide row's entries out by their id, so that all entries of an id stay together."""
+    at = F.explode_outer(F.when(F.isnotnull("pieces"), F.sequence(F.lit(1), F.size("ids"))))
+    arrays = [name for name, kind in met.dtypes if kind.startswith("array")]
+    cut = {name: F.expr(f"coalesce(slice({name}, at, 1), {name})") for name in arrays}
+    piece = F.expr("coalesce(1 + pmod(xxhash64(element_at(ids, at)), pieces), 0)")
+    spread = met.join(wide, "row", "left").withColumn("at", at)
+    return spread.withColumns(cut | {"piece": piece}).drop("at", "pieces")

@@ -1,0 +1,70 @@
+"""Joins and rankings that stay spread over the cluster when one key holds much of the data."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tastekin.functions.numbers import nine_decimals
+from tastekin.sources.scratch import materialize
+
+ROWS_PER_TASK = 100_000
+
+
+def attach(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join freshly aggregated ``totals`` to rows whose key may be hot.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight out of a
+    shuffle. An aggregate on the same key would be joined in place, so it is rebalanced first.
+    Written tables need no such help.
+    """
+    return rows.join(totals.hint("rebalance"), on, how)
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks for a stage that multiplies its rows, and that sizing by bytes would make too few."""
+    cores = spark.sparkContext.defaultParallelism
+    most = max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(cores, min(most, rows // ROWS_PER_TASK))
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables with the same columns."""
+    return reduce(DataFrame.unionByName, tables)
+
+
+def best_first(score: Column | str, tie_break: str) -> list[Column]:
+    """The order of every ranking: greatest score at nine decimals, then the smaller id."""
+    return [nine_decimals(score).desc(), F.asc(tie_break)]
+
+
+def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows of each group, with their ``rank`` from 1.
+
+    Spark cuts each group to ``k`` rows on the map side, so a hot group reaches its task already
+    small. Where ``k`` is too large for Spark to do so, groups are ranked across tasks instead.
+    """
+    if k <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    first = ranked(rows, by, order).where(F.col("rank") <= k)
+    return first.withColumn("rank", F.col("rank").cast("int"))
+
+
+def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """All rows with their ``rank`` from 1 in their group, or overall if ``by`` is empty.
+
+    The rows are sorted into ranges, and a row's rank is its place in its range plus the group's
+    rows in earlier ranges. Only one count per group and range meets in a window.
+    """
+    in_ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(in_ranges.withColumns(places), "ranges")
+    runs = placed.groupBy(*by, "_range").agg(
+        F.count("*").alias("_rows"), F.max("_place").alias("_last")
+    )
+    through_run = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_range"))
+    shifts = runs.select(*by, "_range", (through_run - F.col("_last")).alias("_shift"))
+    shifted = attach(placed, shifts, [*by, "_range"], "inner")
+    return shifted.select(*rows.columns, F.expr("_place + _shift AS rank"))
