@@ -1,9 +1,13 @@
 """The inputs that most jobs start from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tastekin.operators import feed
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.ratings import latest, usable
+from tastekin.sources.store import Store
 from tastekin.sources.tables import read_table
 
 
@@ -20,3 +24,20 @@ def held_out(spark: SparkSession, folder: str) -> DataFrame:
 def training_matrix(spark: SparkSession, folder: str) -> RatingMatrix:
     """The matrix of each user's last training rating of each movie."""
     return RatingMatrix.of(latest(training(spark, folder)))
+
+
+def open_store(
+    spark: SparkSession,
+    folder: str,
+    output: str | None,
+    job: str,
+    start: Callable[[Store], None] | None = None,
+) -> Store:
+    """A job's store. If it is new, it gets a ledger of the training ratings and is ``start``ed."""
+    store = Store(spark, output, job)
+    if not store.commits:
+        feed.start_ledger(store, latest(training(spark, folder)))
+        if start:
+            start(store)
+        store.commit()
+    return store
