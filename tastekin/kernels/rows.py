@@ -1,22 +1,14 @@
-"""The in-task steps of sparse products: add up or intersect one row's stripes with NumPy.
+"""Work on one piece of one row of a sparse product: add up or intersect its stripes."""
 
-Spark has already joined, split, shuffled and sorted the stripes, so a task holds one bounded
-piece of one row at a time. This module is shipped to the executors by value, so its functions
-may call nothing from the rest of the library.
-"""
-
-import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-from tastekin.functions.numbers import NEGLIGIBLE, STEPS_PER_UNIT
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tastekin.functions.numbers import NEGLIGIBLE
+from tastekin.kernels.arrays import best, flat, lengths, to_batch
 
 ENTRIES_PER_BATCH = 250_000
 
@@ -50,9 +42,8 @@ def sum_row(row: int, entries: Entries, combine: Combine, keep: int | None) -> d
         return {"ids": ids, "scores": scores, "commons": np.bincount(slots)}
     others = (scores != 0) & (ids != row)
     ids, scores = ids[others], scores[others]
-    best = np.argsort(-_nine_decimals(scores), kind="stable")[:keep]
-    positives = np.count_nonzero(scores > 0)
-    return {"ids": ids[best], "scores": scores[best], "positives": positives, "nonzeros": len(ids)}
+    kept, positives = best(ids, scores, keep), np.count_nonzero(scores > 0)
+    return {"ids": ids[kept], "scores": scores[kept], "positives": positives, "nonzeros": len(ids)}
 
 
 def list_matches(row: int, entries: Entries) -> dict:
@@ -83,28 +74,6 @@ def sum_matches(row: int, entries: Entries) -> dict:
     }
 
 
-def best_in_tile(users: pa.Table, movies: pa.Table, n: int) -> pa.Table:
-    """Each user's ``n`` greatest inner products with those of the movies they have not ``seen``."""
-    movies = movies.sort_by("movie_id")
-    movie_ids, seen = movies["movie_id"].to_numpy(), users["seen"].combine_chunks()
-    own, offered = (
-        vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
-        for vectors in (users["vector"], movies["offer"])
-    )
-    scores = own @ offered.T
-    steps, everybody = _nine_decimals(scores), np.arange(len(users))
-    viewers = np.repeat(everybody, seen.value_lengths().to_numpy())
-    steps[viewers, np.searchsorted(movie_ids, seen.flatten().to_numpy())] = -np.inf
-    picks = []
-    for _ in range(min(n, len(movies))):
-        best = steps.argmax(axis=1)
-        picks.append(np.stack([everybody, best])[:, np.isfinite(steps[everybody, best])])
-        steps[everybody, best] = -np.inf
-    who, what = np.concatenate(picks, axis=1)
-    user_ids = users["user_id"].to_numpy()
-    return pa.table({"user_id": user_ids[who], "movie_id": movie_ids[what], "score": scores[who, what]})
-
-
 def apply_by_row(batches: Iterable[pa.RecordBatch], kernel: Kernel) -> Iterator[pa.RecordBatch]:
     """Run a kernel on each ``row`` and ``piece`` of sorted stripes, giving one record for each."""
     records, size = [], 0
@@ -116,40 +85,24 @@ def apply_by_row(batches: Iterable[pa.RecordBatch], kernel: Kernel) -> Iterator[
         records.append({"row": row, "piece": piece} | kernel(row, entries))
         size += len(entries["ids"]) + 1
         if size >= ENTRIES_PER_BATCH:
-            yield _to_batch(records)
+            yield to_batch(records)
             records, size = [], 0
     if records:
-        yield _to_batch(records)
-
-
-def _nine_decimals(scores: np.ndarray) -> np.ndarray:
-    return np.floor(scores * STEPS_PER_UNIT + 0.5)
+        yield to_batch(records)
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Entries]]:
     """Flatten each batch into entries and cut it where the row or piece changes."""
     for batch in batches:
-        rows, pieces = batch["row"].to_numpy(), batch["piece"].to_numpy()
-        lengths = batch["ids"].value_lengths().to_numpy()
-        flat = {
-            field.name: batch[field.name].flatten().to_numpy()
-            if pa.types.is_list(field.type)
-            else np.repeat(batch[field.name].to_numpy(), lengths)
-            for field in batch.drop_columns(["row", "piece"]).schema
+        rows, pieces, sizes = batch["row"].to_numpy(), batch["piece"].to_numpy(), lengths(batch["ids"])
+        entries = {
+            name: flat(values) if pa.types.is_list(values.type) else np.repeat(values.to_numpy(), sizes)
+            for name, values in zip(batch.column_names, batch.columns)
+            if name not in ("row", "piece")
         }
         opens = np.ones(len(rows), dtype=bool)
         opens[1:] = (rows[1:] != rows[:-1]) | (pieces[1:] != pieces[:-1])
-        cuts = np.append((np.cumsum(lengths) - lengths)[opens], lengths.sum()).tolist()
+        cuts = np.append((np.cumsum(sizes) - sizes)[opens], sizes.sum()).tolist()
         keys = zip(rows[opens].tolist(), pieces[opens].tolist())
         for key, start, end in zip(keys, cuts, cuts[1:]):
-            yield key, {name: values[start:end] for name, values in flat.items()}
-
-
-def _to_batch(records: list[dict]) -> pa.RecordBatch:
-    def to_column(values: list) -> pa.Array:
-        if not isinstance(values[0], np.ndarray):
-            return pa.array(values, pa.int64())
-        offsets = np.cumsum([0, *map(len, values)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(values))
-
-    return pa.record_batch({name: to_column([r[name] for r in records]) for name in records[0]})
+            yield key, {name: values[start:end] for name, values in entries.items()}

@@ -18,7 +18,7 @@ from tastekin.operators.products import entries
 from tastekin.operators.ratings import PAIR
 from tastekin.operators.similarity import USER_PAIR, Measure, similarity_rows
 from tastekin.operators.skew import attach, top_k
-from tastekin.operators.threshold import Shelves, best_items
+from tastekin.operators.threshold import Pass, Shelves, best_items
 from tastekin.session import Limits
 from tastekin.sources.scratch import materialize
 
@@ -42,7 +42,7 @@ class SetAside:
     @classmethod
     def of(cls, matrix: RatingMatrix, cells: DataFrame, measure: Measure) -> "SetAside | None":
         """Set blockbusters aside from some users' ``cells``; None if the matrix has none."""
-        limit = Limits.of(matrix.spark).blockbuster_raters
+        limit = Limits.of(matrix.spark).hot_key_size
         if matrix.summary.most_raters <= limit:
             return None
         on_blockbuster = f"raters > {limit} AND {measure.value} <> 0"
@@ -72,13 +72,16 @@ class SetAside:
         ).select(*pairs.columns, "lone_similarity")
 
     def closest(self, k: int) -> DataFrame:
-        """Up to ``k`` users of greatest positive ``score`` for each fan, with their ``rank``."""
+        """Up to ``k`` users of greatest positive ``score`` for each fan, with their ``rank``.
+
+        Fans whose list cannot be proved final from the blockbuster's strongest raters get no rows.
+        """
         cells = self.remaining.join(self.fans, "user_id", "left_semi")
         partners = materialize(similarity_rows(self.matrix, cells, self.measure), "partners")
 
-        def score(candidates: DataFrame, users: DataFrame) -> DataFrame:
-            known = entries(partners.join(users, "user_id", "left_semi"), "user_id")
-            both = known.unionByName(candidates.selectExpr("*", "0D AS similarity", "0L AS common"))
+        def score(current: Pass) -> DataFrame:
+            known = entries(partners.join(current.users, "user_id", "left_semi"), "user_id")
+            both = known.union(current.offers().selectExpr(*USER_PAIR, "0D", "0L"))
             once = both.groupBy(*USER_PAIR).agg(
                 F.expr("sum(similarity) AS similarity"), F.expr("sum(common) AS common")
             )

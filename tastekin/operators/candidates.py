@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import NEGLIGIBLE, snap
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.products import PACK, entries, in_every_pack, in_one_pack, multiply
+from tastekin.operators.products import entries, in_every_pack, in_one_pack, multiply
 from tastekin.operators.similarity import USER_PAIR, by_user, shared_movies, with_sizes
 from tastekin.operators.skew import best_first, ranked, top_k
 
@@ -58,11 +58,11 @@ def strong_overlaps(matrix: RatingMatrix, threshold: float = 0.25) -> DataFrame:
     share = loose / (1 + loose)
     larger = in_every_pack(ordered.where(f"left >= {loose} * movies"))
     smaller = in_one_pack(ordered.where(f"left >= {2 * share} * movies")).selectExpr(
-        *PACK, "id AS other_id", "movies AS other_movies", "left AS other_left"
+        "key", "pack", "id AS other_id", "movies AS other_movies", "left AS other_left"
     )
     candidates = (
         larger.withColumnRenamed("id", "user_id")
-        .join(smaller.hint("merge"), PACK)
+        .join(smaller.hint("merge"), ["key", "pack"])
         .where("other_movies < movies OR (other_movies = movies AND other_id < user_id)")
         .where(f"least(left, other_left) >= {share} * (movies + other_movies)")
         .select(*USER_PAIR, "movies", "other_movies")

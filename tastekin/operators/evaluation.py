@@ -143,8 +143,9 @@ def error_percentiles(
 
 def liked_discoveries(train: DataFrame, test: DataFrame) -> DataFrame:
     """The movies that known users liked in the test data and had not rated in training."""
-    liked = distinct_pairs(test.where(F.col("rating") >= LIKED_FROM)).join(train, PAIR, "left_anti")
-    return attach(liked, train.select("user_id").distinct(), "user_id", "inner")
+    liked = distinct_pairs(test.where(F.col("rating") >= LIKED_FROM))
+    new = liked.join(distinct_pairs(train), PAIR, "left_anti")
+    return attach(new, train.select("user_id").distinct(), "user_id", "inner")
 
 
 def hit_rates(lists: DataFrame, liked: DataFrame, lengths: Sequence[int]) -> DataFrame:

@@ -82,7 +82,7 @@ def influence(matrix: RatingMatrix, links: DataFrame, steps: int = 20, damping:
 
     def with_influence(rows: DataFrame) -> DataFrame:
         held = common_share + damping * F.expr("ifnull(received, 0)")
-        return rows.join(received, "user_id", "left").withColumn("influence", held)
+        return rows.join(received.hint("merge"), "user_id", "left").withColumn("influence", held)
 
     for step in range(1, steps + 1):
         received = (

@@ -39,10 +39,12 @@ def neighbour_lists(
     return rest.unionByName(full)
 
 
-def links(lists: DataFrame) -> DataFrame:
-    """One row per ``user_id`` and ``neighbour_id``, with ``rank`` and ``similarity``."""
+def links(lists: DataFrame, *carried: str) -> DataFrame:
+    """One row per ``user_id`` and ``neighbour_id``, with ``rank``, ``similarity`` and ``carried``."""
     unpacked = lists.select("*", F.posexplode("ids").alias("at", "neighbour_id"))
-    return unpacked.selectExpr("user_id", "neighbour_id", f"{RANK} AS rank", "scores[at] AS similarity")
+    return unpacked.selectExpr(
+        "user_id", "neighbour_id", f"{RANK} AS rank", "scores[at] AS similarity", *carried
+    )
 
 
 def positive_links(

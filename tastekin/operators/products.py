@@ -9,18 +9,17 @@ Neither a hot key nor a hot row makes a large group: a key's cells are cut into
 ``Limits.pack_size``, and a row's products into pieces of about ``Limits.piece_size``.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastekin.operators import kernels
-from tastekin.operators.skew import task_count
+from tastekin.kernels import rows as kernels
+from tastekin.operators.skew import attach, task_count
 from tastekin.session import Limits
 from tastekin.sources.scratch import materialize_counted
 
-PACK = ["key", "pack"]
-
 
 def factor(table: DataFrame, id: str, key: str, value: str, degree: str) -> DataFrame:
     """Pick the columns or SQL expressions that make a table a factor of a product."""
@@ -61,15 +60,19 @@ def entries(records: DataFrame, *columns: str) -> DataFrame:
     return unpacked.selectExpr(*columns, "other_id", "scores[at] AS similarity", *common)
 
 
-def stripes(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Each left cell once per pack of its key, with the pack's ``ids`` and ``values``."""
+def stripes(left: DataFrame, right: DataFrame, key: Sequence[str] = ("key",)) -> DataFrame:
+    """Each left cell once per pack of its key, with the pack's ``ids`` and ``values``.
+
+    Any further column of the right cells is packed too, likewise under its name with an s added.
+    """
+    fields = [name for name in right.columns if name not in (*key, "degree")]
     packed = (
         in_one_pack(right)
-        .groupBy(*PACK)
-        .agg(F.expr("collect_list(struct(id, value)) AS cells"))
-        .selectExpr(*PACK, "cells.id AS ids", "cells.value AS values")
+        .groupBy(*key, "pack")
+        .agg(F.collect_list(F.struct(*fields)).alias("cells"))
+        .selectExpr(*key, "pack", *(f"cells.{name} AS {name}s" for name in fields))
     )
-    return in_every_pack(left).join(packed.hint("merge"), PACK)
+    return attach(in_every_pack(left), packed.hint("merge"), [*key, "pack"], "inner")
 
 
 def in_one_pack(cells: DataFrame) -> DataFrame:
@@ -89,10 +92,8 @@ def deal(met: DataFrame, loads: DataFrame, size: int) -> DataFrame:
     ``loads`` has ``row`` and ``degree``, adding up to each row's entries without building them.
     No row has many more than ``size``.
     """
-    spark = met.sparkSession
-    wide = _wide_rows(loads, size)
-    met = met.withColumn("piece", F.expr("0L")) if wide is None else _cut_into_pieces(met, wide)
-    dealt = met.repartition(task_count(spark, size), "row", "piece")
+    pieces = cut_into_pieces(met, wide_rows(loads, size))
+    dealt = pieces.repartition(task_count(met.sparkSession, size), "row", "piece")
     return dealt.sortWithinPartitions("row", "piece")
 
 
@@ -102,11 +103,7 @@ def apply_by_row(dealt: DataFrame, kernel: kernels.Kernel, fields: str) -> DataF
     return dealt.mapInArrow(work, f"row BIGINT, piece BIGINT, {fields}")
 
 
-def _pack_count(spark: SparkSession) -> Column:
-    return F.ceil(F.col("degree") / Limits.of(spark).pack_size)
-
-
-def _wide_rows(loads: DataFrame, size: int) -> DataFrame | None:
+def wide_rows(loads: DataFrame, size: int) -> DataFrame | None:
     """The rows with too many entries for one piece, with their number of ``pieces``."""
     piece_size = Limits.of(loads.sparkSession).piece_size
     if size <= piece_size:
@@ -116,11 +113,17 @@ def _wide_rows(loads: DataFrame, size: int) -> DataFrame | None:
     return wide if count else None
 
 
-def _cut_into_pieces(met: DataFrame, wide: DataFrame) -> DataFrame:
+def cut_into_pieces(met: DataFrame, wide: DataFrame | None) -> DataFrame:
     """Deal a wide row's entries out by their id, so that all entries of an id stay together."""
+    if wide is None:
+        return met.withColumn("piece", F.expr("0L"))
     at = F.explode_outer(F.when(F.isnotnull("pieces"), F.sequence(F.lit(1), F.size("ids"))))
     arrays = [name for name, kind in met.dtypes if kind.startswith("array")]
     cut = {name: F.expr(f"coalesce(slice({name}, at, 1), {name})") for name in arrays}
     piece = F.expr("coalesce(1 + pmod(xxhash64(element_at(ids, at)), pieces), 0)")
     spread = met.join(wide, "row", "left").withColumn("at", at)
     return spread.withColumns(cut | {"piece": piece}).drop("at", "pieces")
+
+
+def _pack_count(spark: SparkSession) -> Column:
+    return F.ceil(F.col("degree") / Limits.of(spark).pack_size)

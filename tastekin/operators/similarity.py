@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import ratio_or_zero, snap
-from tastekin.operators import kernels
+from tastekin.kernels import rows as kernels
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.products import entries, factor, multiply
 from tastekin.operators.skew import attach, best_first, ranked

@@ -16,10 +16,11 @@ def attach(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "
     """Join freshly aggregated ``totals`` to rows whose key may be hot.
 
     Adaptive execution splits a hot key only if both sides of the join come straight out of a
-    shuffle. An aggregate on the same key would be joined in place, so it is rebalanced first.
-    Written tables need no such help.
+    shuffle, and Spark would join an aggregate on that key in place. Recomputing the key makes it
+    shuffle the totals again. Written tables need no such help.
     """
-    return rows.join(totals.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(totals.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
 def task_count(spark: SparkSession, rows: int) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastekin.functions.dates import utc_month
 from tastekin.functions.numbers import steady_mean
 from tastekin.operators.matrix import unit_weights, user_vectors
-from tastekin.operators.ratings import PAIR, distinct_pairs, is_usable
+from tastekin.operators.ratings import PAIR, is_usable
 from tastekin.operators.skew import attach
 from tastekin.sources.scratch import materialize
 

@@ -2,23 +2,24 @@
 
 This is the threshold algorithm of Fagin, Lotem and Naor (2001), run for all users at once. Items
 stand on *shelves*, sorted by a value, and each user follows some shelves. An item's score is at
-most its *ceiling*, a function of its value, on at least one of them. So a user's shelves are read
-from the top, the items met are scored, and the list is final as soon as it is full of items that
-nothing further down could outrank. Other users go on to a deeper pass, and the last pass reads
-everything: depths decide the cost, never the result.
+most its *ceiling*, a function of its value, on at least one of them. So the tops of the shelves
+are scored, and a list is final as soon as it is full of items that nothing further down could
+outrank. The other users go on to a deeper pass. Depths decide the cost, never a list's content.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import nine_decimals
-from tastekin.operators.skew import best_first, task_count, top_k, union_all
+from tastekin.operators.products import stripes
+from tastekin.operators.skew import attach, best_first, task_count, top_k, union_all
 from tastekin.sources.scratch import materialize, materialize_counted
 
-SMALLEST_ID = -(2**63)
+# Values that differ only by floating-point noise share a grade, within which shelves go by id.
+GRADES_PER_UNIT = 1e12
 
 
 @dataclass(frozen=True)
@@ -40,105 +41,101 @@ class Shelves:
     ceiling: Callable[[Column], Column]
 
 
+@dataclass(frozen=True)
+class Pass:
+    """One pass: the ``users`` still ``waiting``, and the ``entries`` in the shelves' ``tops``."""
+
+    shelves: Shelves
+    depth: int | None
+    users: DataFrame
+    waiting: int
+    tops: DataFrame
+    entries: int
+
+    def follows(self) -> DataFrame:
+        """The shelves that the waiting users follow."""
+        return self.shelves.follows.join(self.users, "user_id", "left_semi")
+
+    def offers(self) -> DataFrame:
+        """Those with each item and ``value`` in their tops.
+
+        Everybody may follow the same shelf, so tops are handed out packed and unpacked by user.
+        """
+        key, item, follows = self.shelves.key, self.shelves.item, self.follows()
+        length = self.depth or self.entries
+        stock = self.tops.selectExpr(*key, f"{item} AS id", "value", f"{length} AS degree")
+        met = stripes(follows.withColumn("degree", F.lit(length)), stock, key)
+        spread = met.repartition(task_count(met.sparkSession, self.waiting * length), "user_id")
+        unpacked = f"inline(arrays_zip(ids, values)) AS ({item}, value)"
+        return spread.selectExpr(*follows.columns, unpacked)
+
+
 def best_items(
     shelves: Shelves,
     users: DataFrame,
-    score: Callable[[DataFrame, DataFrame], DataFrame],
+    score: Callable[[Pass], DataFrame],
     longest: int,
-    depths: Sequence[int],
+    depths: Sequence[int | None],
 ) -> DataFrame:
-    """Each user's best items, as ``user_id``, the item, ``score`` and ``rank``.
+    """The final lists of best items, as ``user_id``, the item, ``score`` and ``rank``.
 
     Args:
         users: one row per ``user_id`` with the ``list_size`` wanted, at most ``longest``.
-        score: gets distinct users and items, and the users alone, and adds the true ``score``. It
-            may drop the ineligible, and add items of those users that the ceilings do not cover.
-        depths: how many items per user each pass before the exhaustive one looks at.
+        score: gives the true ``score`` of all of a pass's offers and of any items that no ceiling
+            covers, once each. It may leave out those that are ineligible or outranked.
+        depths: how far down the shelves each pass reads. None reads everything and so finishes
+            all lists. Without it, the caller must see to the users who got no list.
     """
-    item, settled = shelves.item, []
-    users, waiting = materialize_counted(users.select("user_id", "list_size"), "waiting")
-    for depth in (*depths, None):
-        follows = shelves.follows.join(users, "user_id", "left_semi")
-        shortlist = materialize(_shortlist(shelves, follows, waiting, depth), "shortlist")
-        frontiers = shortlist.where("reach IS NOT NULL").drop(item)
-        candidates = shortlist.where("reach IS NULL").select("user_id", item)
-        scored = score(candidates, users.select("user_id")).select("user_id", item, "score")
+    item, final = shelves.item, []
+    users = users.select("user_id", "list_size")
+    waiting = users.count()
+    for depth in depths:
+        current = Pass(shelves, depth, users, waiting, *_tops(shelves, depth))
+        scored = score(current).select("user_id", item, "score")
         best = top_k(scored, ["user_id"], best_first("score", item), longest).join(users, "user_id")
         best = materialize(best.where("rank <= list_size"), "best")
-        last = best.where("rank = list_size").drop("list_size")
-        safe = _no_worse(nine_decimals("score"), F.col(item), F.col("reach"), F.col("first_id"))
-        open_lists = frontiers.join(last, "user_id", "left").where(~safe.eqNullSafe(True))
-        users, waiting = materialize_counted(users.join(open_lists, "user_id", "semi"), "waiting")
-        settled.append(best.join(users, "user_id", "left_anti") if waiting else best)
+        users, waiting = _still_waiting(current, best) if depth else (users, 0)
+        final.append(best.join(users, "user_id", "left_anti") if waiting else best)
         if not waiting:
             break
-    return union_all(settled).select("user_id", item, "score", "rank")
+    return union_all(final).select("user_id", item, "score", "rank")
 
 
-def _no_worse(steps: Column, item: Column, other_steps: Column, other_item: Column) -> Column:
-    """Whether one score, in billionths, and id rank at least as high as another."""
-    return (steps > other_steps) | ((steps == other_steps) & (item <= other_item))
+def _graded(shelves: Shelves) -> DataFrame:
+    return shelves.stock.withColumn("grade", F.rint(F.col("value") * GRADES_PER_UNIT))
 
 
-def _shortlist(shelves: Shelves, follows: DataFrame, users: int, depth: int | None) -> DataFrame:
-    """Each user's ``depth`` most promising items.
+def _tops(shelves: Shelves, depth: int | None) -> tuple[DataFrame, int]:
+    downwards = [F.desc("grade"), F.asc(shelves.item)]
+    tops = top_k(_graded(shelves), shelves.key, downwards, depth) if depth else shelves.stock
+    return materialize_counted(tops, "shelf-tops")
 
-    If there are that many, the last one is the frontier. Neither it nor any item left out can rank
-    above a score of ``reach`` billionths with the id ``first_id``. Other rows have nulls there.
-    """
-    key, item = shelves.key, shelves.item
-    if depth is None:
-        everything = follows.join(shelves.stock, key).select("user_id", item).distinct()
-        return everything.selectExpr("*", "bigint(NULL) AS reach", "bigint(NULL) AS first_id")
-
-    # An entry's claim covers all entries below it too. Those have greater ids or lower values,
-    # and if a lower value ties at nine decimals, any id may follow.
-    reach, below = (nine_decimals(shelves.ceiling(F.col(name))) for name in ("value", "next_value"))
-    first_id = F.when(below >= F.col("reach"), SMALLEST_ID).otherwise(F.col(item))
-    user = Window.partitionBy("user_id")
-    place = F.dense_rank().over(user.orderBy(F.desc("reach"), "first_id", item))
-    tasks = task_count(follows.sparkSession, users * depth)
-
-    def claimed(entries: DataFrame) -> DataFrame:
-        return entries.withColumn("reach", reach).withColumn("first_id", first_id)
-
-    def placed(claims: DataFrame) -> DataFrame:
-        by_user = claims.repartition(tasks, "user_id")
-        return by_user.withColumn("place", place).where(F.col("place") <= depth)
-
-    def if_last(name: str) -> Column:
-        return F.when(F.col("place") == depth, F.col(name))
-
-    # The best entries of all shelves lie on the shelves with the best first entries.
-    tops = materialize(_shelf_tops(shelves, depth), "shelf-tops")
-    firsts = claimed(follows.join(tops.where("position = 1"), key))
-    opened = placed(firsts.select(*follows.columns, item, "reach", "first_id")).select(
-        *follows.columns,
-        F.max(if_last("reach")).over(user).alias("cut_reach"),
-        F.max(if_last("first_id")).over(user).alias("cut_id"),
-    )
-    makes_the_cut = _no_worse(*map(F.col, ("reach", "first_id", "cut_reach", "cut_id")))
-    offers = claimed(opened.join(tops, key)).where(F.isnull("cut_reach") | makes_the_cut)
-    offers = placed(offers.select("user_id", item, "reach", "first_id"))
-    frontier = (if_last(name).alias(name) for name in ("reach", "first_id"))
-    return offers.select("user_id", item, *frontier).distinct()
 
+def _still_waiting(current: Pass, best: DataFrame) -> tuple[DataFrame, int]:
+    """The users whose list something below a shelf's top might still enter.
 
-def _shelf_tops(shelves: Shelves, depth: int) -> DataFrame:
-    """The first entries of every shelf, with their ``position`` and the next lower value."""
+    What lies below the cut has its grade and a greater id, or a lower grade and any id.
+    """
+    shelves = current.shelves
     key, item = shelves.key, shelves.item
-    levels = (
-        top_k(shelves.stock, [*key, "value"], [F.asc(item)], depth)
-        .groupBy(*key, "value")
-        .agg(F.sort_array(F.collect_list(item)).alias("items"))
+    cuts = current.tops.where(F.col("rank") == current.depth)
+    below = (
+        _graded(shelves)
+        .join(cuts.selectExpr(*key, "grade AS cut", f"{item} AS cut_id"), key)
+        .groupBy(*key, "cut_id")
+        .agg(
+            F.expr("max(value) FILTER (WHERE grade = cut) AS level"),
+            F.expr("max(value) FILTER (WHERE grade < cut) AS lower"),
+        )
+    )
+    ceilings = {name: nine_decimals(shelves.ceiling(F.col(name))) for name in ("level", "lower")}
+    bars = best.where("rank = list_size").select(
+        "user_id", nine_decimals("score").alias("bar"), F.col(item).alias("bar_id")
     )
-    downwards = Window.partitionBy(*key).orderBy(F.desc("value"))
-    levels = top_k(levels, key, [F.desc("value")], depth + 1).withColumns(
-        {
-            "next_value": F.lead("value").over(downwards),
-            "above": F.sum(F.size("items")).over(downwards) - F.size("items"),
-        }
+    open_lists = (
+        attach(current.follows(), below, key, "inner")
+        .withColumns(ceilings)
+        .join(bars, "user_id", "left")
+        .where("bar IS NULL OR lower >= bar OR level > bar OR (level = bar AND cut_id < bar_id)")
     )
-    tops = levels.select("*", F.posexplode("items").alias("at", item))
-    tops = tops.selectExpr(*key, item, "value", "next_value", "above + at + 1 AS position")
-    return tops.where(F.col("position") <= depth)
+    return materialize_counted(current.users.join(open_lists, "user_id", "left_semi"), "waiting")

@@ -11,52 +11,43 @@ and ``asks`` are distinct users and movies.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.operators import kernels
+from tastekin.kernels import rows as kernels
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.products import apply_by_row, deal, stripes
 from tastekin.operators.ratings import PAIR
 from tastekin.operators.similarity import by_user
-from tastekin.operators.skew import attach
+from tastekin.operators.skew import attach, union_all
 from tastekin.session import Limits
-from tastekin.sources.scratch import materialize
+from tastekin.sources.scratch import materialize_counted
+
+# Up to this many asks, such as one batch of a stream, only their own movies are packed.
+BROADCAST_ROWS = 100_000
 
 
 def votes(matrix: RatingMatrix, lists: DataFrame, asks: DataFrame, tags: str) -> DataFrame:
-    """One row per ask and voter, with ``other_id``, ``similarity``, ``dev`` and the voter's ``tag``.
+    """One row per ask and voter, with ``other_id``, ``dev``, ``similarity`` and the voter's ``tag``.
 
     ``tags`` is SQL for an array of integers that runs parallel to a list's ids.
     """
     lists = lists.withColumn("tags", F.expr(tags).cast("array<bigint>"))
-    near, far = _by_route(matrix, lists, asks)
+    meetings, looked_up = _route(matrix, lists, asks)
     matched = apply_by_row(
-        _meetings(matrix, lists, near, tagged=True),
+        meetings,
         kernels.list_matches,
         "keys ARRAY<BIGINT>, ids ARRAY<BIGINT>, values ARRAY<DOUBLE>, scores ARRAY<DOUBLE>, "
         "tags ARRAY<BIGINT>",
     )
-    found = matched.selectExpr("*", "row AS user_id", "posexplode(ids) AS (at, other_id)")
-    found = found.withColumns({"movie_id": F.expr("keys[at]"), "dev": F.expr("values[at]")})
-    columns = [*PAIR, "other_id", "scores[at] AS similarity", "dev", "tags[at] AS tag"]
-    found = found.selectExpr(*columns)
-    if far is None:
-        return found
-    return found.unionByName(_look_up(matrix, lists, far).selectExpr(*columns))
+    found = matched.selectExpr("row", "inline(arrays_zip(keys, ids, values, scores, tags))")
+    return union_all([found.toDF(*PAIR, "other_id", "dev", "similarity", "tag"), *looked_up])
 
 
 def tallies(matrix: RatingMatrix, lists: DataFrame, asks: DataFrame) -> DataFrame:
     """The votes already ``weighed`` and largely added up: a few rows per ask that has any."""
-    near, far = _by_route(matrix, lists, asks)
-    summed = apply_by_row(
-        _meetings(matrix, lists, near, tagged=False),
-        kernels.sum_matches,
-        "keys ARRAY<BIGINT>, pulls ARRAY<DOUBLE>, forces ARRAY<DOUBLE>",
-    )
+    meetings, looked_up = _route(matrix, lists, asks)
+    fields = "keys ARRAY<BIGINT>, pulls ARRAY<DOUBLE>, forces ARRAY<DOUBLE>"
+    summed = apply_by_row(meetings, kernels.sum_matches, fields)
     found = summed.selectExpr("row", "inline(arrays_zip(keys, pulls, forces))")
-    found = found.toDF(*PAIR, "pull", "force")
-    if far is None:
-        return found
-    looked_up = _look_up(matrix, lists, far).withColumn("similarity", F.expr("scores[at]"))
-    return found.unionByName(weighed(looked_up))
+    return union_all([found.toDF(*PAIR, "pull", "force"), *map(weighed, looked_up)])
 
 
 def weighed(cast: DataFrame) -> DataFrame:
@@ -64,35 +55,42 @@ def weighed(cast: DataFrame) -> DataFrame:
     return cast.selectExpr(*PAIR, "similarity * dev AS pull", "abs(similarity) AS force")
 
 
-def _by_route(
+def _route(
     matrix: RatingMatrix, lists: DataFrame, asks: DataFrame
-) -> tuple[DataFrame, DataFrame | None]:
-    """The asks whose raters travel, and those that have too many for it, if there can be any."""
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The meetings of the asks whose raters travel, and the others' votes if there can be any."""
     few = Limits.of(matrix.spark).pack_size
     sized = asks.select(*PAIR).join(matrix.movies, "movie_id")
     if matrix.summary.most_raters <= few:
-        return sized, None
+        return _meetings(matrix, matrix.cells, lists, sized), []
     lengths = lists.groupBy("user_id").agg(F.expr("sum(size(ids)) AS length"))
-    sized = materialize(attach(sized, lengths, "user_id", "inner"), "asks")
+    sized, count = materialize_counted(attach(sized, lengths, "user_id", "inner"), "asks")
+    cells = matrix.cells
+    if count <= BROADCAST_ROWS:
+        cells = cells.join(F.broadcast(sized.select("movie_id")), "movie_id", "left_semi")
     travel = F.col("raters") <= F.greatest(F.lit(few), "length")
-    return sized.where(travel), sized.where(~travel)
+    looked_up = _look_up(cells.where(F.col("raters") > few), lists, sized.where(~travel))
+    return _meetings(matrix, cells, lists, sized.where(travel)), [looked_up]
 
 
-def _meetings(matrix: RatingMatrix, lists: DataFrame, asks: DataFrame, tagged: bool) -> DataFrame:
+def _meetings(matrix: RatingMatrix, cells: DataFrame, lists: DataFrame, asks: DataFrame) -> DataFrame:
     """Each user's list and the raters of the movies they ask about, dealt out as one row."""
     wanted = asks.selectExpr("bigint(user_id) AS row", "movie_id AS key", "raters AS degree")
-    raters = stripes(wanted, by_user(matrix.cells, "dev")).selectExpr("*", "0Y AS listed")
+    raters = stripes(wanted, by_user(cells, "dev")).selectExpr("*", "0Y AS listed", "ids AS tags")
     listed = lists.where("size(ids) > 0").selectExpr(
         "*", "user_id AS row", "0L AS key", "1Y AS listed", "scores AS values", "size(ids) AS degree"
     )
-    columns = ["row", "key", "listed", "ids", "values", *(["tags"] if tagged else [])]
-    met = raters.withColumn("tags", F.col("ids")).select(columns).union(listed.select(columns))
+    columns = ["row", "key", "listed", "ids", "values", *{"tags"}.intersection(lists.columns)]
     loads = wanted.select("row", "degree").union(listed.select("row", "degree"))
-    return deal(met, loads, matrix.summary.ratings)
+    return deal(raters.select(columns).union(listed.select(columns)), loads, matrix.summary.ratings)
 
 
-def _look_up(matrix: RatingMatrix, lists: DataFrame, asks: DataFrame) -> DataFrame:
-    crowded = matrix.cells.where(F.col("raters") > Limits.of(matrix.spark).pack_size)
-    voters = crowded.selectExpr("user_id AS other_id", "movie_id", "dev")
-    met = asks.select(*PAIR).join(lists, "user_id")
-    return met.selectExpr("*", "posexplode(ids) AS (at, other_id)").join(voters, ["other_id", "movie_id"])
+def _look_up(cells: DataFrame, lists: DataFrame, asks: DataFrame) -> DataFrame:
+    tag = ["tags[at] AS tag"] if "tags" in lists.columns else []
+    listed = (
+        asks.join(lists, "user_id")
+        .selectExpr("*", "posexplode(ids) AS (at, other_id)")
+        .selectExpr(*PAIR, "other_id", "scores[at] AS similarity", *tag)
+    )
+    voters = cells.selectExpr("user_id AS other_id", "movie_id", "dev")
+    return listed.join(voters, ["other_id", "movie_id"])

@@ -88,7 +88,8 @@ class NearestNeighbours:
 
     def narrowed(self, users: DataFrame) -> "NearestNeighbours":
         """The same model, holding only the lists of the given users."""
-        return replace(self, lists=self.lists.join(users, "user_id", "left_semi"))
+        wanted = users.select("user_id").distinct()
+        return replace(self, lists=self.lists.join(wanted, "user_id", "left_semi"))
 
     def truncated(self, k: int) -> "NearestNeighbours":
         """The model that a fit with fewer neighbours would give."""
@@ -137,7 +138,11 @@ class NearestNeighbours:
 
 
 def _predict(matrix: RatingMatrix, pairs: DataFrame, sums: DataFrame) -> DataFrame:
-    # No true vote has less force than NEGLIGIBLE, so a smaller total is what cancelling left over.
-    deviation = F.expr(f"if(sum(force) > {NEGLIGIBLE / 2}, sum(pull) / sum(force), 0) AS deviation")
-    deviated = attach(pairs, sums.groupBy(*PAIR).agg(deviation), PAIR)
+    deviated = attach(pairs, _deviations(sums), PAIR)
     return apply_deviations(deviated, pairs.columns, matrix.user_means, matrix.scale)
+
+
+def _deviations(sums: DataFrame) -> DataFrame:
+    # No true vote has less force than NEGLIGIBLE, so a smaller total is what cancelling left over.
+    deviation = F.expr(f"if(sum(force) > {NEGLIGIBLE / 2}, sum(pull) / sum(force), 0)")
+    return sums.groupBy(*PAIR).agg(deviation.alias("deviation"))

@@ -42,13 +42,14 @@ class Limits:
     Attributes:
         pack_size: ratings of one movie or user that travel together as one array.
         piece_size: products that one task sums in memory for one user or movie.
-        blockbuster_raters: raters beyond which a movie's raters are not paired with each other.
+        hot_key_size: ratings beyond which a movie is a blockbuster, or a user a bulk account,
+            whose ratings are looked up rather than walked.
         shard_size: ratings of one user or movie that a factor fit solves for in one task.
     """
 
     pack_size: int = 1024
     piece_size: int = 1_000_000
-    blockbuster_raters: int = 8000
+    hot_key_size: int = 8000
     shard_size: int = 50_000
 
     @classmethod

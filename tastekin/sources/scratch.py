@@ -42,7 +42,9 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows now and return a scan of the result."""
-    return write_and_scan(rows, scratch_path(rows.sparkSession, label))
+    # Intermediates are mostly distinct doubles, on which building dictionaries is wasted time.
+    options = {"parquet.enable.dictionary": "false"}
+    return write_and_scan(rows, scratch_path(rows.sparkSession, label), **options)
 
 
 def materialize_with(rows: DataFrame, label: str, **totals: Column) -> tuple[DataFrame, dict]:
@@ -58,9 +60,9 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return table, totals["rows_written"]
 
 
-def write_and_scan(rows: DataFrame, path: str) -> DataFrame:
+def write_and_scan(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write the rows to a new Parquet folder and return a scan of it."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

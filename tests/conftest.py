@@ -9,7 +9,7 @@ from tastekin.session import with_defaults
 pytest.register_assert_rewrite("tests.support")
 
 # So small that a few dozen users already have split packs, split rows and blockbusters.
-TIGHT_LIMITS = {"pack_size": 8, "piece_size": 150, "blockbuster_raters": 20, "shard_size": 25}
+TIGHT_LIMITS = {"pack_size": 8, "piece_size": 150, "hot_key_size": 20, "shard_size": 25}
 
 
 @pytest.fixture(scope="session")
