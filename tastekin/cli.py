@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser that leaves the chosen function in ``job``."""
-    parser = argparse.ArgumentParser("tastekin", description="Predict ratings and recommend movies.")
+    parser = argparse.ArgumentParser("tastekin", description="Predict ratings, recommend movies.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in (FILE_JOBS | TABLE_JOBS).items():
         about = inspect.getdoc(job)

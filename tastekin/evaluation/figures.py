@@ -11,16 +11,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastekin.operators.baseline import OverallMean
-from tastekin.operators.evaluation import SWEEP, mean_error, sweep_errors
+from tastekin.evaluation.holdout import SWEEP, mean_error, sweep_errors
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.neighbours import truncated_similarity
-from tastekin.operators.predictors import fit_predictors, side_by_side
-from tastekin.operators.ratings import PAIR, latest
+from tastekin.operators.predictors import fit_predictors, simple_predictions
+from tastekin.operators.ratings import PAIR, latest, one_row
 from tastekin.operators.recommend import recommend
 from tastekin.operators.similarity import compare_pairs
-from tastekin.operators.skew import union_all
 from tastekin.operators.weighted import NearestNeighbours
+from tastekin.scaling.skew import union_all
 from tastekin.session import concurrently
 
 SWEEP_SECTION = "N.2"
@@ -41,77 +40,90 @@ class SpotCheck:
         return f"PredUser{self.user}Item{self.movie}"
 
     def pair(self, spark: SparkSession) -> DataFrame:
-        return spark.range(1).selectExpr(f"{self.user}L AS user_id", f"{self.movie}L AS movie_id")
+        return one_row(spark, user_id=self.user, movie_id=self.movie)
 
     def added_to(self, test: DataFrame) -> DataFrame:
         """The test ratings and the pair, without a rating, so that one pass predicts both."""
-        return test.select(*PAIR, "rating").unionByName(self.pair(test.sparkSession), True)
+        pair = self.pair(test.sparkSession)
+        return test.select(*PAIR, "rating").unionByName(pair, allowMissingColumns=True)
 
 
-def baseline_figures(train: DataFrame, test: DataFrame, spot: SpotCheck = SpotCheck()) -> DataFrame:
+USUAL = SpotCheck()
+
+
+def baseline_figures(train: DataFrame, test: DataFrame, spot: SpotCheck = USUAL) -> DataFrame:
     """B.1, the averages behind one prediction, and B.2, the errors of four simple predictors."""
-    names = ("1.GlobalAvgMAE", "2.UserAvgMAE", "3.ItemAvgMAE", "4.BaselineMAE")
-    errors = dict(zip(names, map(mean_error, ("global", "user", "movie", "prediction"))))
-    return _figures(_simple_predictions(train, test, spot), {"B.1": _averages(spot), "B.2": errors})
+    errors = {
+        "1.GlobalAvgMAE": mean_error("global_mean"),
+        "2.UserAvgMAE": mean_error("user_mean"),
+        "3.ItemAvgMAE": mean_error("movie_mean"),
+        "4.BaselineMAE": mean_error(),
+    }
+    predicted = simple_predictions(train, spot.added_to(test))
+    return _figures(predicted, {"B.1": _averages(spot), "B.2": errors})
 
 
-def cluster_figures(train: DataFrame, test: DataFrame, spot: SpotCheck = SpotCheck()) -> DataFrame:
+def cluster_figures(train: DataFrame, test: DataFrame, spot: SpotCheck = USUAL) -> DataFrame:
     """D.1, the averages behind one prediction and the baseline's error."""
-    section = _averages(spot) | {"6.Mae": mean_error()}
-    return _figures(_simple_predictions(train, test, spot), {"D.1": section})
+    predicted = simple_predictions(train, spot.added_to(test))
+    return _figures(predicted, {"D.1": _averages(spot) | {"6.Mae": mean_error()}})
 
 
-def personalized_figures(train: DataFrame, test: DataFrame, spot: SpotCheck = SpotCheck()) -> DataFrame:
+def personalized_figures(train: DataFrame, test: DataFrame, spot: SpotCheck = USUAL) -> DataFrame:
     """P.1 to P.3: a similarity, a prediction and the error for uniform, cosine and Jaccard."""
     spark, pairs = train.sparkSession, spot.added_to(test)
     predictors = fit_predictors(train, ("uniform", "cosine", "jaccard"), "line_id")
-    uniform, cosine, jaccard = concurrently(
-        spark, *(partial(predictor.predict, pairs) for predictor in predictors.values())
+    predicted = concurrently(spark, *(partial(each.predict, pairs) for each in predictors.values()))
+    name, prediction = spot.prediction_name, _at_spot("prediction")
+    per_predictor = (
+        {"P.1": {f"1.{name}": prediction, "2.OnesMAE": mean_error()}},
+        {"P.2": {f"2.{name}": prediction, "3.AdjustedCosineMAE": mean_error()}},
+        {"P.3": {f"2.{name}": prediction, "3.JaccardPersonalizedMAE": mean_error()}},
     )
-    peers = spot.pair(spark).selectExpr("user_id", f"{spot.peer}L AS other_id")
-    both, name, prediction = f"User{spot.user}User{spot.peer}", spot.prediction_name, _at_spot("prediction")
+
+    peers = one_row(spark, user_id=spot.user, other_id=spot.peer)
+    compared = compare_pairs(predictors["cosine"].matrix, peers)
     similarities = {
-        "P.2": {f"1.AdjustedCosine{both}": F.max("cosine")},
-        "P.3": {f"1.Jaccard{both}": F.max("jaccard")},
+        "P.2": {f"1.AdjustedCosineUser{spot.user}User{spot.peer}": F.max("cosine")},
+        "P.3": {f"1.JaccardUser{spot.user}User{spot.peer}": F.max("jaccard")},
     }
-    return union_all(
-        [
-            _figures(compare_pairs(predictors["cosine"].matrix, peers), similarities),
-            _figures(uniform, {"P.1": {f"1.{name}": prediction, "2.OnesMAE": mean_error()}}),
-            _figures(cosine, {"P.2": {f"2.{name}": prediction, "3.AdjustedCosineMAE": mean_error()}}),
-            _figures(
-                jaccard, {"P.3": {f"2.{name}": prediction, "3.JaccardPersonalizedMAE": mean_error()}}
-            ),
-        ]
-    )
+    return union_all([_figures(compared, similarities), *map(_figures, predicted, per_predictor)])
 
 
 def knn_figures(
-    train: DataFrame, test: DataFrame, spot: SpotCheck = SpotCheck(), sizes: Sequence[int] = SWEEP
+    train: DataFrame, test: DataFrame, spot: SpotCheck = USUAL, sizes: Sequence[int] = SWEEP
 ) -> DataFrame:
     """N.1, similarities and a prediction with few neighbours, and N.2, the error at each ``k``."""
+    model = NearestNeighbours.fit(RatingMatrix.of(latest(train, "line_id")), max(spot.k, *sizes))
     pair = spot.pair(train.sparkSession)
-    matrix = RatingMatrix.of(latest(train, "line_id"))
-    model = NearestNeighbours.fit(matrix, max(spot.k, *sizes))
     small = model.narrowed(pair).truncated(spot.k)
-    names = [f"{at}.k{spot.k}u{spot.user}v{other}" for at, other in enumerate(spot.neighbours, 1)]
-    others = F.inline(F.arrays_zip(F.lit(names), F.lit(list(spot.neighbours))))
-    compared = truncated_similarity(small.lists, pair.select("user_id", others.alias("metric", "other_id")))
-    predicted = small.predict(pair).selectExpr(f"'{len(names) + 1}.{spot.prediction_name}'", "prediction")
-    spots = compared.select("metric", "similarity").union(predicted)
-    sweep = sweep_errors(model, test, sizes).selectExpr(f"'{SWEEP_SECTION}'", "'1.kNN-Mae'", "k", "mae")
-    return spots.selectExpr("'N.1' AS section", "metric", f"{spot.k} AS k", "similarity AS value").union(sweep)
+
+    def figure(section: str, metric: Column | str, k: Column | int, value: str) -> list[Column]:
+        labels = {"section": section, "metric": metric, "k": k, "value": F.col(value)}
+        return [F.lit(label).alias(name) for name, label in labels.items()]
+
+    others = F.posexplode(F.lit(list(spot.neighbours))).alias("at", "other_id")
+    compared = truncated_similarity(small.lists, pair.select("user_id", others))
+    similarity_name = F.format_string(f"%d.k{spot.k}u{spot.user}v%d", F.col("at") + 1, "other_id")
+    prediction_name = f"{len(spot.neighbours) + 1}.{spot.prediction_name}"
+    swept = sweep_errors(model, test, sizes)
+    return union_all(
+        [
+            compared.select(figure("N.1", similarity_name, spot.k, "similarity")),
+            small.predict(pair).select(figure("N.1", prediction_name, spot.k, "prediction")),
+            swept.select(figure(SWEEP_SECTION, "1.kNN-Mae", F.col("k"), "mae")),
+        ]
+    )
 
 
 def recommender_figures(
-    ratings: DataFrame, titles: DataFrame, user_id: int, spot: SpotCheck = SpotCheck()
+    ratings: DataFrame, titles: DataFrame, user_id: int, spot: SpotCheck = USUAL
 ) -> DataFrame:
     """R.1, one prediction, and R.2, the best unseen movies for a user, with their titles.
 
     ``ratings`` come from ``sheet.with_sheet``. The sheet wins over the data, then the later line.
     """
-    pair = spot.pair(ratings.sparkSession)
-    owner = pair.selectExpr(f"{user_id}L AS user_id")
+    pair, owner = spot.pair(ratings.sparkSession), one_row(ratings.sparkSession, user_id=user_id)
     matrix = RatingMatrix.of(latest(ratings, F.expr("struct(source = 'personal', line_id)")))
     model = NearestNeighbours.fit(matrix, users=owner.union(pair.select("user_id")))
     checked = model.predict(pair).selectExpr("*", "1 AS rank", "string(NULL) AS title")
@@ -122,32 +134,27 @@ def recommender_figures(
     )
 
 
-def _simple_predictions(train: DataFrame, test: DataFrame, spot: SpotCheck) -> DataFrame:
-    movie_means, baseline = fit_predictors(train, ("movie", "baseline")).values()
-    user_means = baseline.user_means
-    means = {"global": OverallMean(user_means.overall), "user": user_means, "movie": movie_means}
-    return baseline.predict(side_by_side(spot.added_to(test), means))
-
-
 def _averages(spot: SpotCheck) -> dict[str, Column]:
     return {
-        "1.GlobalAvg": _at_spot("global"),
-        f"2.User{spot.user}Avg": _at_spot("user"),
-        f"3.Item{spot.movie}Avg": _at_spot("movie"),
+        "1.GlobalAvg": _at_spot("global_mean"),
+        f"2.User{spot.user}Avg": _at_spot("user_mean"),
+        f"3.Item{spot.movie}Avg": _at_spot("movie_mean"),
         f"4.Item{spot.movie}AvgDev": _at_spot("deviation"),
         f"5.{spot.prediction_name}": _at_spot("prediction"),
     }
 
 
 def _at_spot(name: str) -> Column:
+    """An aggregate that picks a column's value in the one row without a rating."""
     return F.max(F.when(F.isnull("rating"), F.col(name)))
 
 
 def _figures(rows: DataFrame, sections: dict[str, dict[str, Column]]) -> DataFrame:
     """Take all the sections' aggregates over the rows in one pass."""
     cells = (
-        F.struct(F.lit(section).alias("section"), F.lit(metric).alias("metric"), value.alias("value"))
+        F.struct(F.lit(section), F.lit(metric), value.alias("value"))
         for section, metrics in sections.items()
         for metric, value in metrics.items()
     )
-    return rows.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    one_per_row = rows.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    return one_per_row.toDF("section", "metric", "value")

@@ -14,8 +14,8 @@ from tastekin.functions.numbers import nine_decimals, snap
 from tastekin.operators.baseline import Predictor
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.ratings import PAIR, distinct_pairs
-from tastekin.operators.skew import attach, best_first, top_k, union_all
 from tastekin.operators.weighted import NearestNeighbours
+from tastekin.scaling.skew import attach, best_first, top_k, union_all
 from tastekin.session import concurrently
 from tastekin.sources.scratch import materialize
 
@@ -52,7 +52,9 @@ def compare_errors(predictors: dict[str, Predictor], test: DataFrame) -> DataFra
     return union_all(row.select(F.lit(name).alias("predictor"), "*") for name, row in rows)
 
 
-def sweep_errors(model: NearestNeighbours, test: DataFrame, sizes: Sequence[int] = SWEEP) -> DataFrame:
+def sweep_errors(
+    model: NearestNeighbours, test: DataFrame, sizes: Sequence[int] = SWEEP
+) -> DataFrame:
     """For each neighbourhood size ``k``, the ``mae`` and how many ratings a vote ``supported``.
 
     A shorter list is the start of a longer one, so one set of votes serves all sizes.
@@ -133,7 +135,7 @@ def ranking_quality(scored: DataFrame, names: Sequence[str], places: int = 10) -
 def error_percentiles(
     predictor: Predictor, test: DataFrame, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """For each ``pct``, an estimate of that percentile of the ``abs_error``, off by 0.01 at most."""
+    """Each percentile ``pct`` of the ``abs_error``, to within a hundredth of a percentile."""
     shares = [pct / 100 for pct in percentiles]
     sketch = F.percentile_approx(absolute_error(), shares, accuracy=10_000).alias("estimates")
     estimated = predictor.predict(test.select(*PAIR, "rating")).agg(sketch)
@@ -150,11 +152,9 @@ def liked_discoveries(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def hit_rates(lists: DataFrame, liked: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """For each list length ``n``, the precision and recall of recommendations on liked movies."""
-    per_user = (
-        liked.join(lists, PAIR, "left")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("liked"), *(F.expr(f"count_if(rank <= {n}) AS hits_{n}") for n in lengths))
-    )
+    hits = (F.expr(f"count_if(rank <= {n}) AS hits_{n}") for n in lengths)
+    ranks = liked.join(lists, PAIR, "left")
+    per_user = ranks.groupBy("user_id").agg(F.count("*").alias("liked"), *hits)
     per_length = (
         F.struct(
             F.lit(n).alias("n"),

@@ -32,11 +32,21 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def power_of_two_below(count: Column | str) -> Column:
+    """The greatest power of two that does not exceed a positive count."""
+    return F.pow(2, F.length(F.bin(count)) - 1).cast("bigint")
+
+
 def clip(value: Column, lowest: Column, highest: Column) -> Column:
     """The value moved into a range; null stays null."""
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
 
 
+def within_unit(value: Column) -> Column:
+    """A sum that can only lie between -1 and 1, rid of last-bit noise at both ends and at 0."""
+    return snap(clip(value, F.lit(-1.0), F.lit(1.0)))
+
+
 def steady_mean(value: Column | str) -> Column:
     """A mean aggregate that gives exactly the value when all values are equal.
 

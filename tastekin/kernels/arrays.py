@@ -34,6 +34,11 @@ def to_batch(records: list[dict]) -> pa.RecordBatch:
     return pa.record_batch({name: to_column([r[name] for r in records]) for name in records[0]})
 
 
+def scramble(ids: np.ndarray) -> np.ndarray:
+    """Fibonacci hashes, which spread ids evenly even if they all share a divisor."""
+    return ((ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> 32).astype(np.int64)
+
+
 def nine_decimals(scores: np.ndarray) -> np.ndarray:
     """Scores in whole billionths, as rankings compare them."""
     return np.floor(scores * STEPS_PER_UNIT + 0.5)

@@ -25,6 +25,11 @@ def dot_product(slots: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.nda
     return np.bincount(slots, own * other)
 
 
+def cosine(slots: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Per slot, the dot product of two vectors of unit length."""
+    return dot_product(slots, own, other).clip(-1, 1)
+
+
 def overlap_over_union(slots: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Per slot, the Jaccard index of two sets whose every cell holds the size of its set."""
     common = np.bincount(slots)
@@ -94,9 +99,10 @@ def apply_by_row(batches: Iterable[pa.RecordBatch], kernel: Kernel) -> Iterator[
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Entries]]:
     """Flatten each batch into entries and cut it where the row or piece changes."""
     for batch in batches:
-        rows, pieces, sizes = batch["row"].to_numpy(), batch["piece"].to_numpy(), lengths(batch["ids"])
+        rows, pieces = batch["row"].to_numpy(), batch["piece"].to_numpy()
+        sizes = lengths(batch["ids"])
         entries = {
-            name: flat(values) if pa.types.is_list(values.type) else np.repeat(values.to_numpy(), sizes)
+            name: flat(values) if pa.types.is_list(values.type) else values.to_numpy().repeat(sizes)
             for name, values in zip(batch.column_names, batch.columns)
             if name not in ("row", "piece")
         }

@@ -38,5 +38,5 @@ class Blend:
 
     def prediction(self, scale: Scale = FIVE_STARS) -> Column:
         """The blend of a row's predictions, kept on the scale."""
-        blended = sum((weight * F.col(name) for name, weight in self.weights.items()), self.intercept)
-        return scale.clip(blended)
+        terms = (weight * F.col(name) for name, weight in self.weights.items())
+        return scale.clip(self.intercept + sum(terms))

@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.functions.numbers import snap
+from tastekin.functions.numbers import within_unit
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.products import entries
 from tastekin.operators.ratings import PAIR
 from tastekin.operators.similarity import USER_PAIR, Measure, similarity_rows
-from tastekin.operators.skew import attach, top_k
-from tastekin.operators.threshold import Pass, Shelves, best_items
+from tastekin.scaling.products import entries
+from tastekin.scaling.skew import attach, top_k
+from tastekin.scaling.threshold import Pass, Shelves, best_items
 from tastekin.session import Limits
 from tastekin.sources.scratch import materialize
 
@@ -46,13 +46,17 @@ class SetAside:
         if matrix.summary.most_raters <= limit:
             return None
         on_blockbuster = f"raters > {limit} AND {measure.value} <> 0"
-        columns = ["user_id", "movie_id", f"double({measure.value})"]
+        value = f"double({measure.value})"
         most_rated = [F.desc("raters"), F.asc("movie_id")]
-        chosen = top_k(cells.where(on_blockbuster), ["user_id"], most_rated, 1)
-        fans = materialize(chosen.selectExpr(*columns).toDF("user_id", "blockbuster", "own"), "fans")
-        remaining = cells.join(fans.toDF(*PAIR, "own"), PAIR, "left_anti")
-        raters = matrix.cells.where(on_blockbuster).selectExpr(*columns)
-        return cls(matrix, measure, fans, remaining, raters.toDF("other_id", "blockbuster", "other"))
+        fans = top_k(cells.where(on_blockbuster), ["user_id"], most_rated, 1).selectExpr(
+            "user_id", "movie_id AS blockbuster", f"{value} AS own"
+        )
+        fans = materialize(fans, "fans")
+        remaining = cells.join(fans.withColumnRenamed("blockbuster", "movie_id"), PAIR, "left_anti")
+        raters = matrix.cells.where(on_blockbuster).selectExpr(
+            "user_id AS other_id", "movie_id AS blockbuster", f"{value} AS other"
+        )
+        return cls(matrix, measure, fans, remaining, raters)
 
     def complete(self, pairs: DataFrame) -> DataFrame:
         """Bring the blockbuster into the ``similarity`` of pairs that also have ``common``.
@@ -66,7 +70,7 @@ class SetAside:
         lone = self.measure.through_one_movie(own, other)
         return met.withColumns(
             {
-                "similarity": snap(F.coalesce(whole, similarity)),
+                "similarity": within_unit(F.coalesce(whole, similarity)),
                 "lone_similarity": F.coalesce(lone, F.lit(0.0)),
             }
         ).select(*pairs.columns, "lone_similarity")
@@ -92,8 +96,8 @@ class SetAside:
         shelves = Shelves(
             key=["blockbuster", "side"],
             item="other_id",
-            stock=self.raters.selectExpr(
-                "blockbuster", "sign(other) AS side", "other_id", f"{direction} * abs(other) AS value"
+            stock=self.raters.withColumns(
+                {"side": F.signum("other"), "value": direction * F.abs("other")}
             ),
             follows=self.fans.withColumn("side", F.signum("own")),
             ceiling=lambda value: self.measure.through_one_movie(

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.functions.numbers import NEGLIGIBLE, snap
+from tastekin.functions.numbers import NEGLIGIBLE, power_of_two_below, within_unit
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.products import entries, in_every_pack, in_one_pack, multiply
 from tastekin.operators.similarity import USER_PAIR, by_user, shared_movies, with_sizes
-from tastekin.operators.skew import best_first, ranked, top_k
+from tastekin.scaling.products import entries, in_every_pack, in_one_pack, multiply
+from tastekin.scaling.skew import best_first, ranked, top_k
 
 
 def approximate_neighbours(
@@ -32,13 +32,32 @@ def approximate_neighbours(
     compared = (
         shared_movies(matrix, with_sizes(matrix, candidates))
         .groupBy("user_id", F.col("other_id").alias("neighbour_id"))
-        .agg(snap(F.sum("product")).alias("similarity"))
+        .agg(within_unit(F.sum("product")).alias("similarity"))
         .where("similarity > 0")
     )
     best = top_k(compared, ["user_id"], best_first("similarity", "neighbour_id"), k)
     return best.select("user_id", "neighbour_id", "rank", "similarity")
 
 
+def recall(matrix: RatingMatrix, found: DataFrame, exact: DataFrame) -> DataFrame:
+    """How well ``found`` links stand in for the ``exact`` ones, by the users' number of movies.
+
+    ``recall`` is the share of the exact ``links`` that was found. ``similarity_share`` compares the
+    sums of similarity, and so gives credit for a neighbour who is nearly as close.
+    """
+    link = ["user_id", "neighbour_id"]
+    both = exact.selectExpr(*link, "similarity AS best").join(found, link, "full")
+    return (
+        both.join(matrix.users, "user_id")
+        .groupBy(power_of_two_below("movies").alias("movies_from"))
+        .agg(
+            F.count("best").alias("links"),
+            F.expr("try_divide(count(best + similarity), count(best)) AS recall"),
+            F.expr("try_divide(ifnull(sum(similarity), 0), sum(best)) AS similarity_share"),
+        )
+    )
+
+
 def strong_overlaps(matrix: RatingMatrix, threshold: float = 0.25) -> DataFrame:
     """The pairs of users, smaller id first, whose Jaccard ``similarity`` reaches the threshold.
 
@@ -52,7 +71,11 @@ def strong_overlaps(matrix: RatingMatrix, threshold: float = 0.25) -> DataFrame:
     cells = matrix.cells.select("user_id", "movie_id", "movies", "raters")
     ordered = ranked(cells, ["user_id"], [F.asc("raters"), F.asc("movie_id")]).where("raters > 1")
     ordered = ordered.selectExpr(
-        "user_id AS id", "movie_id AS key", "raters AS degree", "movies", "movies - rank + 1 AS left"
+        "user_id AS id",
+        "movie_id AS key",
+        "raters AS degree",
+        "movies",
+        "movies - rank + 1 AS left",
     )
     # Users with a and b movies qualify by sharing at least ``share * (a + b)`` of them.
     share = loose / (1 + loose)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.skew import attach
+from tastekin.scaling.skew import attach
 from tastekin.sources.scratch import materialize, materialize_counted
 
 STEPS_PER_CHECKPOINT = 5
@@ -21,7 +21,7 @@ def mutual_links(links: DataFrame) -> DataFrame:
 
 
 def hubs(matrix: RatingMatrix, links: DataFrame) -> DataFrame:
-    """Per user, how many lists they are ``chosen_by`` and how many of their links are ``mutual``."""
+    """Per user, how many lists they are ``chosen_by``, and how many links are ``mutual``."""
     chosen = links.groupBy("neighbour_id").count().toDF("user_id", "chosen_by")
     mutual = mutual_links(links).groupBy("user_id").count().toDF("user_id", "mutual")
     users = matrix.users.select("user_id", "movies")
@@ -30,9 +30,11 @@ def hubs(matrix: RatingMatrix, links: DataFrame) -> DataFrame:
 
 def communities(matrix: RatingMatrix, links: DataFrame) -> DataFrame:
     """Per user, the smallest id and the number of ``members`` among those mutual links lead to."""
-    labels = connected_components(mutual_links(links).toDF("node", "other")).toDF("user_id", "label")
+    edges = mutual_links(links).toDF("node", "other")
+    labels = connected_components(edges).toDF("user_id", "label")
     labelled = matrix.users.join(labels, "user_id", "left")
-    labelled = materialize(labelled.selectExpr("user_id", "ifnull(label, user_id) AS label"), "labels")
+    labelled = labelled.selectExpr("user_id", "ifnull(label, user_id) AS label")
+    labelled = materialize(labelled, "labels")
     groups = labelled.groupBy("label").agg(
         F.min("user_id").alias("community_id"), F.count("*").alias("members")
     )
@@ -63,7 +65,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def influence(matrix: RatingMatrix, links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
+def influence(
+    matrix: RatingMatrix, links: DataFrame, steps: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Each user's PageRank ``influence``, passed along links in proportion to their similarity.
 
     Users without links pass theirs to everybody. Similarity is symmetric, so nobody links to them

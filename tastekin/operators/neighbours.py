@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tastekin.operators.blockbusters import SetAside
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.products import entries
 from tastekin.operators.similarity import COSINE, JACCARD, USER_PAIR, Measure, similarity_rows
-from tastekin.operators.skew import best_first, top_k
+from tastekin.scaling.products import entries
+from tastekin.scaling.skew import best_first, top_k
 from tastekin.session import concurrently
 from tastekin.sources.scratch import materialize, materialize_with
 
@@ -40,7 +40,7 @@ def neighbour_lists(
 
 
 def links(lists: DataFrame, *carried: str) -> DataFrame:
-    """One row per ``user_id`` and ``neighbour_id``, with ``rank``, ``similarity`` and ``carried``."""
+    """A row per ``user_id`` and ``neighbour_id`` with ``rank``, ``similarity`` and ``carried``."""
     unpacked = lists.select("*", F.posexplode("ids").alias("at", "neighbour_id"))
     return unpacked.selectExpr(
         "user_id", "neighbour_id", f"{RANK} AS rank", "scores[at] AS similarity", *carried
@@ -70,7 +70,9 @@ def measure_agreement(matrix: RatingMatrix, k: int) -> DataFrame:
         return lists.selectExpr("user_id", f"filter(ids, (id, at) -> scores[at] > 0) AS {name}")
 
     cosine, jaccard = concurrently(
-        matrix.spark, lambda: positive_ids(COSINE, "cosine"), lambda: positive_ids(JACCARD, "jaccard")
+        matrix.spark,
+        lambda: positive_ids(COSINE, "cosine"),
+        lambda: positive_ids(JACCARD, "jaccard"),
     )
     both = matrix.users.join(cosine, "user_id", "left").join(jaccard, "user_id", "left")
     return both.selectExpr(

@@ -34,11 +34,12 @@ def fit_predictors(
 ) -> dict[str, Predictor]:
     """Fit the named predictors side by side. ``order`` tells which of two ratings is the later."""
     matrix = RatingMatrix.of(latest(ratings, order)) if ON_MATRIX.keys() & set(names) else None
-    fits = (
-        partial(ON_MATRIX[name], matrix) if name in ON_MATRIX else partial(ON_ALL_RATINGS[name], ratings)
-        for name in names
-    )
-    return dict(zip(names, concurrently(ratings.sparkSession, *fits)))
+
+    def fit(name: str) -> Predictor:
+        return ON_MATRIX[name](matrix) if name in ON_MATRIX else ON_ALL_RATINGS[name](ratings)
+
+    fitted = concurrently(ratings.sparkSession, *(partial(fit, name) for name in names))
+    return dict(zip(names, fitted))
 
 
 def side_by_side(pairs: DataFrame, predictors: dict[str, Predictor]) -> DataFrame:
@@ -46,3 +47,15 @@ def side_by_side(pairs: DataFrame, predictors: dict[str, Predictor]) -> DataFram
     for name, predictor in predictors.items():
         pairs = predictor.predict(pairs).selectExpr(*pairs.columns, f"prediction AS `{name}`")
     return pairs
+
+
+def with_means(pairs: DataFrame, users: GroupMeans, movies: GroupMeans) -> DataFrame:
+    """The pairs with their ``global_mean``, ``user_mean`` and ``movie_mean``."""
+    means = {"global_mean": OverallMean(users.overall), "user_mean": users, "movie_mean": movies}
+    return side_by_side(pairs, means)
+
+
+def simple_predictions(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``with_means``, and with the baseline's ``deviation`` and ``prediction``."""
+    movie_means, baseline = fit_predictors(ratings, ("movie", "baseline")).values()
+    return baseline.predict(with_means(pairs, baseline.user_means, movie_means))

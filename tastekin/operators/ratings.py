@@ -1,6 +1,6 @@
 """Which rating rows count, and which of several for one user and movie wins."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekin.functions.stars import FIVE_STARS, Scale
@@ -26,3 +26,9 @@ def latest(ratings: DataFrame, order: Column | str = "rating_id") -> DataFrame:
 def distinct_pairs(rows: DataFrame) -> DataFrame:
     """Every user and movie that occur together, once; rows lacking either are left out."""
     return rows.select(*PAIR).dropna().distinct()
+
+
+def one_row(spark: SparkSession, **ids: int) -> DataFrame:
+    """A table of one row of ids, for asking about a single user, movie or pair."""
+    values = ", ".join(f"{int(value)}L" for value in ids.values())
+    return spark.sql(f"VALUES ({values})").toDF(*ids)

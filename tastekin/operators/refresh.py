@@ -13,8 +13,8 @@ from tastekin.operators.feed import current_ratings
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.neighbours import positive_links
 from tastekin.operators.recommend import recommend
-from tastekin.operators.skew import attach, union_all
 from tastekin.operators.weighted import NearestNeighbours
+from tastekin.scaling.skew import attach, union_all
 from tastekin.sources.scratch import materialize
 from tastekin.sources.store import Store
 
@@ -44,8 +44,8 @@ def update_baseline(store: Store, changes: DataFrame) -> None:
     """A new mean moves all of a user's deviations, so all their movies are recomputed."""
     update_user_means(store, changes)
     ratings = current_ratings(store)
-    moved = _sharing("user_id", ratings, changes).select("movie_id").union(changes.select("movie_id"))
-    moved = materialize(moved.distinct(), "moved")
+    moved = _sharing("user_id", ratings, changes).select("movie_id")
+    moved = materialize(moved.union(changes.select("movie_id")).distinct(), "moved")
     affected = ratings.join(moved, "movie_id", "left_semi")
     _upsert_totals(store, MOVIES, moved, mean_deviations(normalize(affected, store.read(USERS))))
 
@@ -80,8 +80,8 @@ def start_recommendations(store: Store) -> None:
 def update_recommendations(store: Store, changes: DataFrame) -> None:
     """Any change can alter the candidates of all, so all are recomputed and differences written."""
     differing = list_changes(store.read(RECOMMENDATIONS), _recommended_movies(store))
-    rows = differing.selectExpr("user_id", "new_movies AS movies", "size(new_movies) = 0 AS deleted")
-    store.upsert(RECOMMENDATIONS, rows)
+    rows = differing.selectExpr("user_id", "new_movies AS movies")
+    store.upsert(RECOMMENDATIONS, rows.withColumn("deleted", F.size("movies") == 0))
 
 
 def link_changes(before: DataFrame, after: DataFrame) -> DataFrame:

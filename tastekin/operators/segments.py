@@ -12,20 +12,23 @@ from tastekin.operators.matrix import RatingMatrix
 from tastekin.sources.scratch import materialize, materialize_with
 
 
-def taste_segments(matrix: RatingMatrix, segments: int = 8, steps: int = 6, seed: int = 0) -> DataFrame:
+def taste_segments(
+    matrix: RatingMatrix, segments: int = 8, steps: int = 6, seed: int = 0
+) -> DataFrame:
     """Each user's ``segment``, from 0, and ``affinity``: the cosine to that segment's centre.
 
     Users start in random segments and move only to a nearer centre. Those who always give the same
     rating point nowhere, and so stay where they started, with affinity 0.
     """
     names = [f"centre_{segment}" for segment in range(segments)]
-    sums = [F.expr(f"sum(if(segment = {at}, weight, 0)) AS {name}") for at, name in enumerate(names)]
+    sums = [F.expr(f"sum(if(segment = {s}, weight, 0)) AS {name}") for s, name in enumerate(names)]
     norms = {name: F.expr(f"sqrt(sum({name} * {name}))") for name in names}
     start = F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(segments)).cast("int")
     members = matrix.users.select("user_id", start.alias("segment"), F.lit(0.0).alias("affinity"))
     for _ in range(steps):
         cells = matrix.cells.join(members, "user_id")
-        centres, lengths = materialize_with(cells.groupBy("movie_id").agg(*sums), "centres", **norms)
+        centres = cells.groupBy("movie_id").agg(*sums)
+        centres, lengths = materialize_with(centres, "centres", **norms)
         cosines = (
             ratio_or_zero(F.expr(f"sum(weight * {name})"), double(lengths[name])) for name in names
         )

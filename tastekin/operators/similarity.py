@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.functions.numbers import ratio_or_zero, snap
+from tastekin.functions.numbers import ratio_or_zero, within_unit
 from tastekin.kernels import rows as kernels
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.products import entries, factor, multiply
-from tastekin.operators.skew import attach, best_first, ranked
+from tastekin.scaling.products import entries, factor, multiply
+from tastekin.scaling.skew import attach, best_first, ranked
 from tastekin.sources.scratch import materialize
 
 USER_PAIR = ["user_id", "other_id"]
@@ -42,7 +42,7 @@ class Measure:
 
 COSINE = Measure(
     value="weight",
-    combine=kernels.dot_product,
+    combine=kernels.cosine,
     with_one_more=lambda similarity, common, own, other: similarity + own * other,
     direction=1,
     kind=F.signum,
@@ -112,7 +112,7 @@ def compare_pairs(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     overlaps = _with_overlap(matrix, pairs, "sum(product) AS dot", "count(*) AS common")
     return overlaps.select(
         *pairs.columns,
-        snap(F.coalesce("dot", F.lit(0.0))).alias("cosine"),
+        within_unit(F.coalesce("dot", F.lit(0.0))).alias("cosine"),
         ratio_or_zero("common", F.expr("movies + other_movies - common")).alias("jaccard"),
     )
 
@@ -137,7 +137,7 @@ def rank_by_similarity(matrix: RatingMatrix, user_id: int) -> DataFrame:
         matrix.cells.where(~is_user)
         .join(own, "movie_id", "left")
         .groupBy(F.col("user_id").alias("other_id"))
-        .agg(snap(F.expr("coalesce(sum(weight * own), 0)")).alias("similarity"))
+        .agg(within_unit(F.expr("coalesce(sum(weight * own), 0)")).alias("similarity"))
     )
     return ranked(similarities, [], best_first("similarity", "other_id"))
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.dates import utc_month
-from tastekin.functions.numbers import steady_mean
+from tastekin.functions.numbers import power_of_two_below, steady_mean
 from tastekin.operators.matrix import unit_weights, user_vectors
 from tastekin.operators.ratings import PAIR, is_usable
-from tastekin.operators.skew import attach
+from tastekin.scaling.skew import attach
 from tastekin.sources.scratch import materialize
 
 # 2**14 registers give a standard error of about 0.8%.
@@ -93,6 +93,16 @@ def unrated_by(ratings: DataFrame, user_id: int) -> DataFrame:
     return movies.where("NOT seen").drop("seen")
 
 
+def search_cost(ratings: DataFrame) -> DataFrame:
+    """Movies by size of audience, with the ``products`` of raters that comparing all would take."""
+    movies = ratings.groupBy("movie_id").agg(F.count_distinct("user_id").alias("raters"))
+    return movies.groupBy(power_of_two_below("raters").alias("raters_from")).agg(
+        F.count("*").alias("movies"),
+        F.sum("raters").alias("ratings"),
+        F.expr("sum(double(raters) * raters) AS products"),
+    )
+
+
 def monthly_activity(ratings: DataFrame) -> DataFrame:
     """Ratings and estimated distinct users and movies per UTC month, for 'undated' and for 'all'.
 

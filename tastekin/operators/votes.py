@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tastekin.kernels import rows as kernels
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.products import apply_by_row, deal, stripes
 from tastekin.operators.ratings import PAIR
 from tastekin.operators.similarity import by_user
-from tastekin.operators.skew import attach, union_all
+from tastekin.scaling.products import apply_by_row, deal, stripes
+from tastekin.scaling.skew import attach, union_all
 from tastekin.session import Limits
 from tastekin.sources.scratch import materialize_counted
 
@@ -25,7 +25,7 @@ BROADCAST_ROWS = 100_000
 
 
 def votes(matrix: RatingMatrix, lists: DataFrame, asks: DataFrame, tags: str) -> DataFrame:
-    """One row per ask and voter, with ``other_id``, ``dev``, ``similarity`` and the voter's ``tag``.
+    """A row per ask and voter, with ``other_id``, ``dev``, ``similarity`` and the voter's ``tag``.
 
     ``tags`` is SQL for an array of integers that runs parallel to a list's ids.
     """
@@ -73,12 +73,19 @@ def _route(
     return _meetings(matrix, cells, lists, sized.where(travel)), [looked_up]
 
 
-def _meetings(matrix: RatingMatrix, cells: DataFrame, lists: DataFrame, asks: DataFrame) -> DataFrame:
+def _meetings(
+    matrix: RatingMatrix, cells: DataFrame, lists: DataFrame, asks: DataFrame
+) -> DataFrame:
     """Each user's list and the raters of the movies they ask about, dealt out as one row."""
     wanted = asks.selectExpr("bigint(user_id) AS row", "movie_id AS key", "raters AS degree")
     raters = stripes(wanted, by_user(cells, "dev")).selectExpr("*", "0Y AS listed", "ids AS tags")
     listed = lists.where("size(ids) > 0").selectExpr(
-        "*", "user_id AS row", "0L AS key", "1Y AS listed", "scores AS values", "size(ids) AS degree"
+        "*",
+        "user_id AS row",
+        "0L AS key",
+        "1Y AS listed",
+        "scores AS values",
+        "size(ids) AS degree",
     )
     columns = ["row", "key", "listed", "ids", "values", *{"tags"}.intersection(lists.columns)]
     loads = wanted.select("row", "degree").union(listed.select("row", "degree"))

@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastekin.functions.numbers import NEGLIGIBLE
+from tastekin.functions.numbers import NEGLIGIBLE, within_unit
 from tastekin.functions.stars import Scale
 from tastekin.operators.baseline import Baseline, apply_deviations, mean_deviations
 from tastekin.operators.blockbusters import SetAside
@@ -17,8 +17,8 @@ from tastekin.operators.matrix import MatrixSummary, RatingMatrix
 from tastekin.operators.neighbours import RANK, neighbour_lists
 from tastekin.operators.ratings import PAIR, distinct_pairs
 from tastekin.operators.similarity import USER_PAIR, Measure, similarity_rows
-from tastekin.operators.skew import attach, best_first, top_k
 from tastekin.operators.votes import tallies, votes, weighed
+from tastekin.scaling.skew import attach, best_first, top_k
 from tastekin.sources.scratch import materialize
 from tastekin.sources.store import Store
 
@@ -33,7 +33,7 @@ def uniform_predictor(matrix: RatingMatrix) -> Baseline:
 
 @dataclass(frozen=True)
 class AllRaters:
-    """Every rater of the movie votes, the asking user too. Only askers' similarities are computed."""
+    """Every rater of the movie votes, the asking user too. Similarities are computed on demand."""
 
     matrix: RatingMatrix
     measure: Measure
@@ -47,7 +47,8 @@ class AllRaters:
             rows = similarity_rows(self.matrix, cells, self.measure).drop("commons")
             rows = materialize(rows, "similarities")
             return _predict(self.matrix, pairs, tallies(self.matrix, rows, asks))
-        rows = materialize(similarity_rows(self.matrix, aside.remaining, self.measure), "similarities")
+        rows = similarity_rows(self.matrix, aside.remaining, self.measure)
+        rows = materialize(rows, "similarities")
         cast = votes(self.matrix, rows, asks, tags="commons").withColumnRenamed("tag", "common")
         corrections = aside.complete(cast).selectExpr(
             *PAIR,
@@ -83,7 +84,7 @@ class NearestNeighbours:
     def fit(
         cls, matrix: RatingMatrix, k: int = NEIGHBOURS, users: DataFrame | None = None
     ) -> "NearestNeighbours":
-        """Find everybody's neighbours, or those of the ``users`` that the model will be used for."""
+        """Find everybody's neighbours, or only those of the ``users`` who will be asked about."""
         return cls(matrix, neighbour_lists(matrix, k, users=users), k)
 
     def narrowed(self, users: DataFrame) -> "NearestNeighbours":
@@ -95,7 +96,8 @@ class NearestNeighbours:
         """The model that a fit with fewer neighbours would give."""
         if k > self.k:
             raise ValueError(f"The model has {self.k} neighbours, but {k} are asked for.")
-        cut = {name: F.expr(f"filter({name}, (x, at) -> {RANK} <= {k})") for name in ("ids", "scores")}
+        near = f"(entry, at) -> {RANK} <= {k}"
+        cut = {name: F.expr(f"filter({name}, {near})") for name in ("ids", "scores")}
         return replace(self, lists=self.lists.withColumns(cut), k=k)
 
     def votes(self, asks: DataFrame) -> DataFrame:
@@ -109,11 +111,14 @@ class NearestNeighbours:
         return _predict(self.matrix, pairs, tallies(self.matrix, self.lists, distinct_pairs(pairs)))
 
     def explain(self, pairs: DataFrame, reasons: int = 3) -> DataFrame:
-        """Each pair with the neighbours whose ``contribution`` moved its deviation most, by rank."""
+        """Each pair with the neighbours whose ``contribution`` moved it most, by ``rank``."""
         pair = Window.partitionBy(*PAIR)
         share = F.expr("similarity * dev") / F.sum(F.abs("similarity")).over(pair)
         shares = self.votes(distinct_pairs(pairs)).select(
-            *PAIR, F.col("other_id").alias("neighbour_id"), "similarity", share.alias("contribution")
+            *PAIR,
+            F.col("other_id").alias("neighbour_id"),
+            "similarity",
+            share.alias("contribution"),
         )
         felt = shares.where(F.abs("contribution") >= NEGLIGIBLE)
         strongest = top_k(felt, PAIR, best_first(F.abs("contribution"), "neighbour_id"), reasons)
@@ -145,4 +150,4 @@ def _predict(matrix: RatingMatrix, pairs: DataFrame, sums: DataFrame) -> DataFra
 def _deviations(sums: DataFrame) -> DataFrame:
     # No true vote has less force than NEGLIGIBLE, so a smaller total is what cancelling left over.
     deviation = F.expr(f"if(sum(force) > {NEGLIGIBLE / 2}, sum(pull) / sum(force), 0)")
-    return sums.groupBy(*PAIR).agg(deviation.alias("deviation"))
+    return sums.groupBy(*PAIR).agg(within_unit(deviation).alias("deviation"))

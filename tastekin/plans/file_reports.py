@@ -12,9 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastekin.operators import figures
-from tastekin.operators.skew import union_all
-from tastekin.operators.timing import time_predictors
+from tastekin.evaluation import figures
+from tastekin.evaluation.timing import time_predictors
+from tastekin.scaling.skew import union_all
 from tastekin.session import with_defaults
 from tastekin.sources import delimited, sheet
 from tastekin.sources.delimited import TAB
@@ -24,7 +24,12 @@ from tastekin.sources.store import Store
 
 # Each report's timing section, with the label of every predictor in it.
 BASELINE_TIMES = {
-    "B.3": {"global": "1.GlobalAvg", "user": "2.UserAvg", "movie": "3.ItemAvg", "baseline": "4.Baseline"}
+    "B.3": {
+        "global": "1.GlobalAvg",
+        "user": "2.UserAvg",
+        "movie": "3.ItemAvg",
+        "baseline": "4.Baseline",
+    }
 }
 CLUSTER_TIMES = {"D.2": {"baseline": "1.DistributedBaseline"}}
 KNN_TIMES = {"N.3": {"knn": "1.kNN"}}
@@ -107,7 +112,7 @@ def recommender(
         checked, *best = sorted(result.collect())
         document = {
             "Meta": {"data": data, "personal": personal},
-            "R.1": {figures.SpotCheck().prediction_name: checked.prediction},
+            "R.1": {figures.USUAL.prediction_name: checked.prediction},
             "R.2": [[row.movie_id, row.title, row.prediction] for row in best],
         }
         _write_json(spark, report, document)
@@ -142,7 +147,8 @@ def _times(train: DataFrame, test: DataFrame, layout: dict[str, dict[str, str]],
     ((section, labels),) = layout.items()
     timed = time_predictors(train, test, list(labels), runs, "line_id").collect()
     spreads = {
-        labels[row.predictor]: {"average (ms)": row.mean_ms, "stddev (ms)": row.std_ms} for row in timed
+        labels[row.predictor]: {"average (ms)": row.mean_ms, "stddev (ms)": row.std_ms}
+        for row in timed
     }
     return {section: dict(sorted(spreads.items()))}
 

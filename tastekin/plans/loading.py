@@ -52,7 +52,9 @@ FROM (SELECT file_id, {sql.STATUS_COUNTS}, f.declared_rows
       FROM {sql.LISTED_LINES} FULL JOIN rating_files f USING (file_id) GROUP BY ALL)"""
 
 
-def personal_ratings(spark: SparkSession, folder: str, user_id: int = sheet.SHEET_USER) -> DataFrame:
+def personal_ratings(
+    spark: SparkSession, folder: str, user_id: int = sheet.SHEET_USER
+) -> DataFrame:
     """Read the stars on the personal sheet as the ratings of a new user."""
     return sheet.sheet_ratings(read_table(spark, folder, "personal_lines"), user_id)
 
@@ -68,7 +70,9 @@ def personal_titles(spark: SparkSession, folder: str) -> DataFrame:
 PERSONAL_TITLES_SQL = f"SELECT * FROM {sql.SHEET_TITLES}"
 
 
-def augmented_ratings(spark: SparkSession, folder: str, user_id: int = sheet.SHEET_USER) -> DataFrame:
+def augmented_ratings(
+    spark: SparkSession, folder: str, user_id: int = sheet.SHEET_USER
+) -> DataFrame:
     """Append the personal sheet's ratings to those of the tab-separated train and test files."""
     lines = read_table(spark, folder, "rating_lines").where(F.col("dataset").isin("train", "test"))
     ratings = delimited.accepted(delimited.parse_lines(lines))

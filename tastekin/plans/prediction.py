@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastekin.operators.baseline import Baseline, OverallMean
-from tastekin.operators.predictors import fit_predictors, side_by_side
-from tastekin.operators.ratings import PAIR
+from tastekin.operators.baseline import Baseline
+from tastekin.operators.predictors import fit_predictors, simple_predictions, with_means
+from tastekin.operators.ratings import PAIR, one_row
 from tastekin.operators.similarity import COSINE, JACCARD
 from tastekin.operators.weighted import NEIGHBOURS, AllRaters, NearestNeighbours, uniform_predictor
 from tastekin.plans import sql
@@ -17,8 +17,7 @@ _REQUESTS_SQL = "(SELECT request_id, user_id, movie_id FROM prediction_requests)
 def predict_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict by the overall mean, by the user's mean and by the movie's mean."""
     users, movies = fit_predictors(training(spark, folder), ("user", "movie")).values()
-    means = {"global_mean": OverallMean(users.overall), "user_mean": users, "movie_mean": movies}
-    return side_by_side(_requests(spark, folder), means)
+    return with_means(_requests(spark, folder), users, movies)
 
 
 PREDICT_AVERAGES_SQL = f"SELECT * FROM {sql.means(sql.TRAIN, _REQUESTS_SQL)}"
@@ -32,6 +31,19 @@ def predict_baseline(spark: SparkSession, folder: str) -> DataFrame:
 PREDICT_BASELINE_SQL = f"SELECT * FROM {sql.baseline(sql.TRAIN, _REQUESTS_SQL)}"
 
 
+def explain_baseline_prediction(
+    spark: SparkSession, folder: str, user_id: int = 1, movie_id: int = 1
+) -> DataFrame:
+    """Show the three means and the deviation behind the baseline's prediction for one pair."""
+    pair = one_row(spark, user_id=user_id, movie_id=movie_id)
+    return simple_predictions(training(spark, folder), pair)
+
+
+_ONE_PAIR_SQL = "(SELECT 1::BIGINT AS user_id, 1::BIGINT AS movie_id)"
+EXPLAIN_BASELINE_PREDICTION_SQL = f"""
+SELECT * FROM {sql.baseline(sql.TRAIN, sql.means(sql.TRAIN, _ONE_PAIR_SQL))}"""
+
+
 def predict_uniform(spark: SparkSession, folder: str) -> DataFrame:
     """Predict from all raters of the movie, weighted equally."""
     return uniform_predictor(training_matrix(spark, folder)).predict(_requests(spark, folder))
@@ -77,7 +89,8 @@ SELECT request_id,
        row_number() OVER (PARTITION BY request_id
                           ORDER BY round(abs(contribution), 9) DESC, neighbour_id)::INT AS rank,
        neighbour_id, similarity, contribution
-FROM (SELECT *, similarity * dev / sum(abs(similarity)) OVER (PARTITION BY request_id) AS contribution
+FROM (SELECT *,
+             similarity * dev / sum(abs(similarity)) OVER (PARTITION BY request_id) AS contribution
       FROM prediction_requests
       JOIN (SELECT * EXCLUDE (rank) FROM {sql.votes(sql.KEPT, sql.neighbours(sql.KEPT, 300))})
       USING (user_id, movie_id))

@@ -6,7 +6,8 @@ mathematics in its direct form, for instance by ranking every user against every
 
 STRIP = r"regexp_replace({}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 INTEGER = r"try_cast(regexp_extract({}, '^[+-]?[0-9]+$') AS BIGINT)"
-NUMBER = r"try_cast(regexp_extract({}, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') AS DOUBLE)"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = f"try_cast(regexp_extract({{}}, '{_DECIMAL}') AS DOUBLE)"
 ON_SCALE = "rating BETWEEN 1 AND 5 AND NOT isnan(rating)"
 DEV = """
 CASE WHEN rating > mean THEN (rating - mean) / (5 - mean)
@@ -113,8 +114,9 @@ def neighbours(ratings: str, k: int, measure: str = "cosine") -> str:
     return f"""(
 WITH people AS (SELECT DISTINCT user_id FROM {ratings})
 FROM (SELECT a.user_id, b.user_id AS neighbour_id,
-             row_number() OVER (PARTITION BY a.user_id ORDER BY round(coalesce({measure}, 0), 9) DESC,
-                                                                b.user_id)::INT AS rank,
+             row_number() OVER (
+                 PARTITION BY a.user_id ORDER BY round(coalesce({measure}, 0), 9) DESC, b.user_id
+             )::INT AS rank,
              coalesce({measure}, 0) AS similarity
       FROM people a JOIN people b ON a.user_id <> b.user_id
       LEFT JOIN {similarities(ratings)} s ON s.user_id = a.user_id AND s.other_id = b.user_id)
@@ -138,7 +140,7 @@ SELECT * EXCLUDE (mean), {PREDICTION} AS prediction
 FROM (SELECT p.*, {snap("coalesce(d, 0)")} AS deviation,
              coalesce(own_mean, (SELECT avg(rating) FROM {ratings})) AS mean
       FROM {pairs} p
-      LEFT JOIN (SELECT user_id, avg(rating) AS own_mean FROM {ratings} GROUP BY ALL) USING (user_id)
+      LEFT JOIN (SELECT user_id, avg(rating) AS own_mean FROM {ratings} GROUP BY 1) USING (user_id)
       LEFT JOIN {shifts} USING ({key})))"""
 
 
@@ -170,7 +172,7 @@ SELECT p.*, overall AS global_mean,
        coalesce(of_user, overall) AS user_mean, coalesce(of_movie, overall) AS movie_mean
 FROM {pairs} p LEFT JOIN (SELECT avg(rating) AS overall FROM {ratings}) ON true
 LEFT JOIN (SELECT user_id, avg(rating) AS of_user FROM {ratings} GROUP BY ALL) USING (user_id)
-LEFT JOIN (SELECT movie_id, avg(rating) AS of_movie FROM {ratings} GROUP BY ALL) USING (movie_id))"""
+LEFT JOIN (SELECT movie_id, avg(rating) AS of_movie FROM {ratings} GROUP BY 1) USING (movie_id))"""
 
 
 def sweep(ratings: str, test: str) -> str:
@@ -191,7 +193,8 @@ LEFT JOIN shifts USING ({key}) GROUP BY k)"""
 def unseen(ratings: str, users: str | None = None) -> str:
     """Every user, or each of the given ones, with every rated movie that they have not rated."""
     return f"""(
-FROM (FROM (SELECT DISTINCT user_id FROM {users or ratings}), (SELECT DISTINCT movie_id FROM {ratings}))
+FROM (FROM (SELECT DISTINCT user_id FROM {users or ratings}),
+           (SELECT DISTINCT movie_id FROM {ratings}))
 ANTI JOIN {ratings} USING (user_id, movie_id))"""
 
 

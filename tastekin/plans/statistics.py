@@ -53,7 +53,7 @@ SELECT movie_id, ratings, d AS mean_dev FROM {sql.movie_deviations(sql.TRAIN)}""
 
 
 def catalogue_rating_spread(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every catalogue movie's mean and spread of ratings, to find divisive and unrated ones."""
+    """Give each catalogue movie's mean and spread of ratings, to find divisive and unrated ones."""
     return statistics.rating_spread(training(spark, folder), read_table(spark, folder, "movies"))
 
 
@@ -126,6 +126,17 @@ def approx_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.monthly_activity(training(spark, folder))
 
 
+def neighbour_search_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which sizes of audience the work of a neighbour search lies in, before running one."""
+    return statistics.search_cost(training(spark, folder))
+
+
+NEIGHBOUR_SEARCH_COST_SQL = f"""
+SELECT (2 ** floor(log2(raters)))::BIGINT AS raters_from, count(*) AS movies,
+       sum(raters)::BIGINT AS ratings, sum(raters ** 2) AS products
+FROM (SELECT count(*) AS raters FROM {sql.KEPT} GROUP BY movie_id) GROUP BY 1"""
+
+
 def _normalized(spark: SparkSession, folder: str) -> DataFrame:
     ratings = training(spark, folder)
     return normalize(ratings, GroupMeans.fit(ratings, "user_id").means)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekin.kernels import rows as kernels
-from tastekin.operators.skew import attach, task_count
+from tastekin.scaling.skew import attach, task_count
 from tastekin.session import Limits
 from tastekin.sources.scratch import materialize_counted
 

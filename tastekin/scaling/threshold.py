@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import nine_decimals
-from tastekin.operators.products import stripes
-from tastekin.operators.skew import attach, best_first, task_count, top_k, union_all
+from tastekin.scaling.products import stripes
+from tastekin.scaling.skew import attach, best_first, task_count, top_k, union_all
 from tastekin.sources.scratch import materialize, materialize_counted
 
 # Values that differ only by floating-point noise share a grade, within which shelves go by id.

@@ -30,7 +30,8 @@ def stream_load_ratings(
         store.append("ratings", delimited.accepted(batch))
         store.append("quarantine", delimited.rejected(batch))
         stars = F.expr("sum(rating) FILTER (WHERE status = 'accepted') AS stars")
-        add_to_totals(store, "totals", batch.groupBy("dataset").agg(*delimited.status_counts(), stars))
+        sums = batch.groupBy("dataset").agg(*delimited.status_counts(), stars)
+        add_to_totals(store, "totals", sums)
 
     follow(parsed, store, update, every)
     mean = "try_divide(stars, accepted) AS mean_rating"

@@ -46,7 +46,8 @@ def stream_user_averages(
 
 
 STREAM_USER_AVERAGES_SQL = f"""
-SELECT user_id, count(*) AS ratings, avg(rating) AS mean_rating FROM {sql.MERGED} GROUP BY user_id"""
+SELECT user_id, count(*) AS ratings, avg(rating) AS mean_rating
+FROM {sql.MERGED} GROUP BY user_id"""
 
 
 def stream_daily_movie_ratings(

@@ -1,8 +1,9 @@
 """Running a stream into a store, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekin.sources.scratch import scratch_path, short_lived_scratch
@@ -16,7 +17,7 @@ def follow(
     every: str | None = None,
     mode: str = "append",
 ) -> None:
-    """Let ``update`` write each batch to the store, and commit that together with the batch's number.
+    """Let ``update`` write each batch to the store, and commit that with the batch's number.
 
     Spark's checkpoint lies in the store's folder, so a later run resumes where this one stopped. A
     batch that Spark replays although it was committed is recognised by its number.
@@ -38,13 +39,9 @@ def follow(
                 store.commit(batch=number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(on_batch)
-        .outputMode(mode)
-        .option("checkpointLocation", f"{store.folder}/stream")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
+    with _state_partitions_for(stream.sparkSession):
+        query = writer.start(checkpointLocation=f"{store.folder}/stream")
     try:
         query.awaitTermination()
     finally:
@@ -56,3 +53,17 @@ def add_to_totals(store: Store, name: str, sums: DataFrame) -> None:
     key, *amounts = sums.columns
     both = store.read(name).unionByName(sums)
     store.replace(name, both.groupBy(key).agg(*(F.sum(amount).alias(amount) for amount in amounts)))
+
+
+@contextmanager
+def _state_partitions_for(spark: SparkSession) -> Iterator[None]:
+    """On one machine, open one state store per core rather than Spark's default of 200."""
+    key, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if spark.conf.get(key, None) is not None or not context.master.startswith("local"):
+        yield
+        return
+    spark.conf.set(key, context.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

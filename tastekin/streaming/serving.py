@@ -7,9 +7,9 @@ it again, so all answers come from one model even if the training ratings have c
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastekin.evaluation.holdout import absolute_error
 from tastekin.functions.dates import MICROS_PER_HOUR, micros_between, period_index, utc_day
 from tastekin.operators.baseline import Baseline
-from tastekin.operators.evaluation import absolute_error
 from tastekin.operators.ratings import PAIR, usable
 from tastekin.operators.weighted import NearestNeighbours
 from tastekin.plans import sql
@@ -54,7 +54,8 @@ def stream_error_monitor(
     movies = model.movies.selectExpr("movie_id", "true AS known_movie")
 
     def update(events: DataFrame) -> None:
-        scored = model.predict(events.join(movies, "movie_id", "left")).join(users, "user_id", "left")
+        scored = model.predict(events.join(movies, "movie_id", "left"))
+        scored = scored.join(users, "user_id", "left")
         daily = scored.groupBy(utc_day("received_at").alias("received_on")).agg(
             F.count("*").alias("scored"),
             F.expr("count_if(known_user IS NULL OR known_movie IS NULL) AS cold"),
@@ -95,7 +96,9 @@ def stream_request_outcomes(
     matches = requests.join(events, [*PAIR, "period"]).where(in_time)
 
     store = Store(spark, output, "stream_request_outcomes")
-    store.declare("outcomes", "request_id BIGINT, event_id BIGINT, prediction DOUBLE, rating DOUBLE")
+    store.declare(
+        "outcomes", "request_id BIGINT, event_id BIGINT, prediction DOUBLE, rating DOUBLE"
+    )
     model = _fixed_baseline(store, folder)
     follow(matches, store, lambda batch: store.append("outcomes", model.predict(batch)), every)
     return store.read("outcomes")

@@ -80,7 +80,8 @@ def _live_tables(draw, asked, rated, stars):
         return datetime(2024, 4, 5, tzinfo=UTC) + timedelta(hours=12 * draw.randrange(6))
 
     events = []
-    for pair in [*asked, *rated * 2, *((new, movie) for new in (5000, 5001) for movie in (1, 4, 9))]:
+    newcomers = [(user, movie) for user in (5000, 5001) for movie in (1, 4, 9)]
+    for pair in [*asked, *rated * 2, *newcomers]:
         at, delay = moment(), timedelta(hours=draw.choice([-1, 0, 48]), seconds=draw.randrange(2))
         rating = draw.choice([stars(), stars(), stars(), 0.0])
         events.append((len(events), *pair, rating, draw.choice([at] * 19 + [None]), at + delay))
@@ -98,9 +99,11 @@ def _text_tables(draw, train, test):
     lines = [(1, "train", line) for line in damaged[8:] + damaged]
     lines += [(draw.choice([1, 2]), "train", draw.choice(shapes).format(*row)) for row in train]
     lines += [(3, "test", draw.choice(shapes).format(*row)) for row in test]
-    lines += [(4, "extra", "1::2::3"), (4, "extra", "1:2::3"), (5, "Extra", "1|2|.5e1"), (5, "", "x")]
+    lines += [(4, "extra", "1::2::3"), (4, "extra", "1:2::3")]
+    lines += [(5, "Extra", "1|2|.5e1"), (5, "", "x")]
     lines += [(9, "extra", "1\t2\t3"), (6, "train", "1,2,3")]
-    sheet = ["id,title,rating", "1,First,2", "1,First again,5", '3,"Comma, The",1', "", "4", "?5,Odd,3"]
+    sheet = ["id,title,rating", "1,First,2", "1,First again,5", '3,"Comma, The",1']
+    sheet += ["", "4", "?5,Odd,3"]
     sheet += [' 6 ," ""Quoted"" one ", 4.5 ,seen', "7,Off scale,10", "8,Unrated,0", "9,,3", "6,,"]
     sheet += [f"{movie},Film {movie}" for movie in range(10, 60)]
     return {

@@ -52,7 +52,8 @@ def run_sql(query, folder):
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         result = connection.sql(query)
         return result.columns, result.fetchall()
 

@@ -38,7 +38,8 @@ def run(program, spark, files, **options):
 def test_baseline_report_with_times_and_a_rerun_that_replaces_it(spark, files):
     first = run(file_reports.baseline, spark, files, measurements=2)
     assert list(first) == ["Meta", "B.1", "B.2", "B.3"]
-    assert first["Meta"] == {"1.Train": files["train"], "2.Test": files["test"], "3.Measurements": 2}
+    paths = {"1.Train": files["train"], "2.Test": files["test"]}
+    assert first["Meta"] == paths | {"3.Measurements": 2}
     assert list(first["B.1"].values()) == [3.1875, 3, 3.1875, 0, 3]
     assert list(first["B.2"].values()) == six_decimals([0.9375, 0.970833, 0.8, 0.870469])
     assert list(first["B.3"]) == ["1.GlobalAvg", "2.UserAvg", "3.ItemAvg", "4.Baseline"]

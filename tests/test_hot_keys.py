@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastekin.operators.graph import connected_components
-from tastekin.operators.products import deal, stripes
-from tastekin.operators.skew import attach, ranked, top_k
-from tastekin.operators.threshold import Shelves, best_items
 from tastekin.plans import statistics
+from tastekin.scaling.products import deal, stripes
+from tastekin.scaling.skew import attach, ranked, top_k
+from tastekin.scaling.threshold import Shelves, best_items
 from tastekin.session import Limits, with_defaults
 from tests.brute_force import ranking
 from tests.support import assert_same_rows, frame
@@ -30,7 +30,8 @@ def lopsided(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session.range(0, 6000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 0, id % 97) key")
+    rows = session.range(0, 6000, numPartitions=6)
+    return rows.selectExpr("id", "if(id % 3 = 0, 0, id % 97) AS key")
 
 
 def test_a_join_with_fresh_totals_is_split_on_the_hot_key(lopsided, capsys):

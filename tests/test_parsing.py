@@ -102,8 +102,8 @@ def test_csv_fields_read_back_what_a_csv_writer_wrote(spark):
 
 
 def test_a_sheet_gives_ratings_and_titles(spark):
-    records = ["id,title,rating", "1,Old name,5", '2,"Crow, A",', "3,Warmth", "4,Sun,0", "1,New name"]
-    lines = numbered(spark, [*records, '"5", ,"2.5"', "6,Ten,10", ""])
+    records = ["id,title,rating", "1,Old name,5", '2,"Crow, A",', "3,Warmth", "4,Sun,0"]
+    lines = numbered(spark, [*records, "1,New name", '"5", ,"2.5"', "6,Ten,10", ""])
     assert_same_rows(sheet.sheet_ratings(lines, user_id=77), [(1, 77, 1, 5.0), (6, 77, 5, 2.5)])
     titles = {1: "New name", 2: "Crow, A", 3: "Warmth", 4: "Sun", 6: "Ten"}
     assert_same_rows(sheet.sheet_titles(lines), titles.items())

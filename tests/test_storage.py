@@ -33,7 +33,8 @@ def test_upserts_and_deletes_outlast_a_rewrite(spark, tmp_path):
         assert store.commits == step
         store.declare("names", SCHEMA, key=["id"])
         changes = {step % 3: f"version {step}", (step + 1) % 3: None, 10 + step: "stays"}
-        store.upsert("names", frame(spark, changes.items(), SCHEMA).selectExpr("*", "name IS NULL deleted"))
+        rows = frame(spark, changes.items(), SCHEMA)
+        store.upsert("names", rows.selectExpr("*", "name IS NULL AS deleted"))
         store.commit()
         expected = {id: name for id, name in (expected | changes).items() if name}
         assert_same_rows(store.read("names"), expected.items())

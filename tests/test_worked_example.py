@@ -2,9 +2,9 @@
 
 import pytest
 
+from tastekin.evaluation.holdout import errors, sweep_errors
 from tastekin.functions.stars import Scale
 from tastekin.operators.baseline import Baseline
-from tastekin.operators.evaluation import errors, sweep_errors
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.predictors import fit_predictors
 from tastekin.operators.recommend import recommend
