@@ -55,29 +55,11 @@ def compare_errors(predictors: dict[str, Predictor], test: DataFrame) -> DataFra
 def sweep_errors(
     model: NearestNeighbours, test: DataFrame, sizes: Sequence[int] = SWEEP
 ) -> DataFrame:
-    """For each neighbourhood size ``k``, the ``mae`` and how many ratings a vote ``supported``.
-
-    A shorter list is the start of a longer one, so one set of votes serves all sizes.
-    """
-    if max(sizes) > model.k:
-        raise ValueError(f"The model has {model.k} neighbours, but {max(sizes)} are asked for.")
-    within = "FILTER (WHERE rank <= {})".format
-    by_size = (
-        f"sum(similarity * dev) {within(k)} / sum(abs(similarity)) {within(k)}" for k in sizes
-    )
-    deviations = (
-        model.votes(distinct_pairs(test))
-        .groupBy(*PAIR)
-        .agg(F.expr(f"array({', '.join(by_size)}) AS deviations"))
-    )
-    rows = attach(test.select(*PAIR, "rating"), deviations, PAIR)
-    rows = model.matrix.user_means.predict(rows, "mean")
-    rows = rows.select("*", F.posexplode(F.lit(list(sizes))).alias("at", "k"))
-    prediction = model.matrix.scale.rating("mean", F.expr("coalesce(deviations[at], 0)"))
+    """For each neighbourhood size ``k``, the ``mae`` and how many ratings were ``supported``."""
     measured = (
-        rows.withColumn("prediction", prediction)
+        model.predict_at(test.select(*PAIR, "rating"), sizes)
         .groupBy("k")
-        .agg(mean_error().alias("mae"), F.expr("count(deviations[at]) AS supported"))
+        .agg(mean_error().alias("mae"), F.count_if("supported").alias("supported"))
     )
     every_size = test.sparkSession.tvf.explode(F.lit(list(sizes))).toDF("k")
     return every_size.join(measured, "k", "left").fillna(0, ["supported"])

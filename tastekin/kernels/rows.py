@@ -65,17 +65,25 @@ def list_matches(row: int, entries: Entries) -> dict:
         "ids": entries["ids"][probes],
         "values": entries["values"][probes],
         "scores": entries["values"][matches],
-    } | ({"tags": entries["tags"][matches]} if "tags" in entries else {})
+        "tags": entries["tags"][matches] if "tags" in entries else np.zeros_like(matches),
+    }
 
 
 def sum_matches(row: int, entries: Entries) -> dict:
-    """Per key, the sums of its matches' score times value and of their absolute score."""
+    """Per key and tag, the matches' sums of score times value and of absolute score, and count."""
     matches = list_matches(row, entries)
     keys, slots = np.unique(matches["keys"], return_inverse=True)
+    tags = np.zeros_like(keys)
+    if "tags" in entries:
+        span = matches["tags"].max(initial=0) + 1
+        both, slots = np.unique(slots * span + matches["tags"], return_inverse=True)
+        keys, tags = keys[both // span], both % span
     return {
         "keys": keys,
+        "tags": tags,
         "pulls": np.bincount(slots, matches["scores"] * matches["values"]).astype(float),
         "forces": np.bincount(slots, np.abs(matches["scores"])).astype(float),
+        "counts": np.bincount(slots),
     }
 
 

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tastekin.functions.numbers import within_unit
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.ratings import PAIR
-from tastekin.operators.similarity import USER_PAIR, Measure, similarity_rows
-from tastekin.scaling.products import entries
+from tastekin.operators.similarity import USER_PAIR, Measure, entries, similarity_rows
 from tastekin.scaling.skew import attach, top_k
 from tastekin.scaling.threshold import Pass, Shelves, best_items
 from tastekin.session import Limits

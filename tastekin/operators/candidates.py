@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.functions.numbers import NEGLIGIBLE, power_of_two_below, within_unit
+from tastekin.functions.numbers import NEGLIGIBLE, power_of_two_below
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.similarity import USER_PAIR, by_user, shared_movies, with_sizes
-from tastekin.scaling.products import entries, in_every_pack, in_one_pack, multiply
+from tastekin.operators.similarity import USER_PAIR, by_user, entries, similarities_among
+from tastekin.scaling.products import in_every_pack, in_one_pack, multiply
 from tastekin.scaling.skew import best_first, ranked, top_k
 
 
@@ -29,12 +29,9 @@ def approximate_neighbours(
     )
     estimates = multiply(own, others, matrix.summary.ratings, keep=max(k, shortlist))
     candidates = entries(estimates, "row AS user_id").select(*USER_PAIR)
-    compared = (
-        shared_movies(matrix, with_sizes(matrix, candidates))
-        .groupBy("user_id", F.col("other_id").alias("neighbour_id"))
-        .agg(within_unit(F.sum("product")).alias("similarity"))
-        .where("similarity > 0")
-    )
+    both_ways = "stack(2, user_id, other_id, other_id, user_id) AS (user_id, neighbour_id)"
+    compared = similarities_among(matrix, candidates).where("cosine > 0")
+    compared = compared.selectExpr(both_ways, "cosine AS similarity")
     best = top_k(compared, ["user_id"], best_first("similarity", "neighbour_id"), k)
     return best.select("user_id", "neighbour_id", "rank", "similarity")
 
@@ -88,12 +85,7 @@ def strong_overlaps(matrix: RatingMatrix, threshold: float = 0.25) -> DataFrame:
         .join(smaller.hint("merge"), ["key", "pack"])
         .where("other_movies < movies OR (other_movies = movies AND other_id < user_id)")
         .where(f"least(left, other_left) >= {share} * (movies + other_movies)")
-        .select(*USER_PAIR, "movies", "other_movies")
-        .distinct()
+        .select(*USER_PAIR)
     )
-    counted = shared_movies(matrix, candidates).groupBy(*candidates.columns).count()
-    return counted.selectExpr(
-        "least(user_id, other_id) AS user_id",
-        "greatest(user_id, other_id) AS other_id",
-        "count / (movies + other_movies - count) AS similarity",
-    ).where(F.col("similarity") >= threshold)
+    compared = similarities_among(matrix, candidates).where(F.col("jaccard") >= threshold)
+    return compared.selectExpr(*USER_PAIR, "jaccard AS similarity")

@@ -44,7 +44,8 @@ class RatingMatrix:
     @classmethod
     def of(cls, ratings: DataFrame, scale: Scale = FIVE_STARS) -> "RatingMatrix":
         """Build the matrix from usable ratings, at most one per user and movie."""
-        ratings = materialize(ratings.select(*PAIR, "rating"), "ratings")
+        ids = (F.col(name).cast("bigint") for name in PAIR)
+        ratings = materialize(ratings.select(*ids, F.col("rating").cast("double")), "ratings")
         (users, user_totals), (movies, movie_totals) = concurrently(
             ratings.sparkSession,
             lambda: materialize_with(

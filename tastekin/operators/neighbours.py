@@ -3,8 +3,9 @@
 All other users compete for a place on a user's list, including the many of similarity 0. Those
 are counted, never listed: they rank between the positive and the negative neighbours.
 
-*Lists* have one row per user: the neighbours' ``ids`` and ``scores``, best first, and the number
-of ``zeros``. ``links`` turns them into one row per neighbour.
+*Lists* have one row per user: the neighbours' ``ids`` and ``scores``, best first, and the numbers
+of ``positives`` and ``zeros`` that rank before the negative ones. ``links`` turns them into one row
+per neighbour.
 """
 
 from pyspark.sql import DataFrame
@@ -12,14 +13,20 @@ from pyspark.sql import functions as F
 
 from tastekin.operators.blockbusters import SetAside
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.similarity import COSINE, JACCARD, USER_PAIR, Measure, similarity_rows
-from tastekin.scaling.products import entries
+from tastekin.operators.similarity import (
+    COSINE,
+    JACCARD,
+    USER_PAIR,
+    Measure,
+    entries,
+    similarity_rows,
+)
+from tastekin.scaling.products import unpack
 from tastekin.scaling.skew import best_first, top_k
 from tastekin.session import concurrently
 from tastekin.sources.scratch import materialize, materialize_with
 
-# The rank of the neighbour at index ``at`` of a list.
-RANK = "int(at + 1 + if(scores[at] < 0, zeros, 0))"
+_COLUMNS = ["user_id", "ids", "scores", "positives", "zeros"]
 
 
 def neighbour_lists(
@@ -33,18 +40,27 @@ def neighbour_lists(
     if aside is None:
         return _from_whole_rows(matrix, cells, k, measure)
     # A list that is full of positive neighbours is final. The few others need their whole row.
-    full = _to_lists(aside.closest(k)).where(F.size("ids") == k).withColumn("zeros", F.expr("0L"))
-    full = materialize(full, "neighbours")
+    full = _to_lists(aside.closest(k)).where(F.size("ids") == k)
+    full = materialize(full.selectExpr("*", f"{k}L AS positives", "0L AS zeros"), "neighbours")
     rest = _from_whole_rows(matrix, cells.join(full, "user_id", "left_anti"), k, measure)
     return rest.unionByName(full)
 
 
-def links(lists: DataFrame, *carried: str) -> DataFrame:
-    """A row per ``user_id`` and ``neighbour_id`` with ``rank``, ``similarity`` and ``carried``."""
-    unpacked = lists.select("*", F.posexplode("ids").alias("at", "neighbour_id"))
-    return unpacked.selectExpr(
-        "user_id", "neighbour_id", f"{RANK} AS rank", "scores[at] AS similarity", *carried
-    )
+def count_within(k: int) -> str:
+    """SQL for how many of a list's neighbours rank among the first ``k``."""
+    return f"int(least(size(ids), greatest(least(positives, {k}), {k} - zeros)))"
+
+
+def shortened(lists: DataFrame, length: str) -> DataFrame:
+    """Lists cut to a length given in SQL."""
+    return lists.withColumns({n: F.expr(f"slice({n}, 1, {length})") for n in ("ids", "scores")})
+
+
+def links(lists: DataFrame) -> DataFrame:
+    """One row per ``user_id`` and ``neighbour_id``, with ``rank`` and ``similarity``."""
+    rank = "int(at + 1 + if(at < positives, 0, zeros)) AS rank"
+    unpacked = unpack(lists, "user_id", rank, neighbour_id="ids", similarity="scores")
+    return unpacked.select("user_id", "neighbour_id", "rank", "similarity")
 
 
 def positive_links(
@@ -67,7 +83,7 @@ def measure_agreement(matrix: RatingMatrix, k: int) -> DataFrame:
 
     def positive_ids(measure: Measure, name: str) -> DataFrame:
         lists = neighbour_lists(matrix, k, measure)
-        return lists.selectExpr("user_id", f"filter(ids, (id, at) -> scores[at] > 0) AS {name}")
+        return lists.selectExpr("user_id", f"slice(ids, 1, least(positives, {k})) AS {name}")
 
     cosine, jaccard = concurrently(
         matrix.spark,
@@ -86,20 +102,15 @@ def measure_agreement(matrix: RatingMatrix, k: int) -> DataFrame:
 def _from_whole_rows(matrix: RatingMatrix, cells: DataFrame, k: int, measure: Measure) -> DataFrame:
     """Lists for the users of ``cells``, from their similarities to all who share a movie."""
     zeros = F.lit(matrix.summary.users - 1) - F.col("nonzeros")
-    # The lists of a split row stay whole until its pieces are merged and its zeros are known.
-    length = f"if(piece = 0, greatest(positives, {k} - zeros), size(ids))"
-
-    def trimmed(records: DataFrame) -> DataFrame:
-        cut = {name: F.expr(f"slice({name}, 1, {length})") for name in ("ids", "scores")}
-        return records.withColumn("zeros", zeros).withColumns(cut)
-
-    records = trimmed(similarity_rows(matrix, cells, measure, keep=k))
+    records = similarity_rows(matrix, cells, measure, keep=k).withColumn("zeros", zeros)
+    # The pieces of a split row stay whole until they are merged and its zeros are known.
+    records = shortened(records, f"if(piece = 0, {count_within(k)}, size(ids))")
     records, found = materialize_with(records, "neighbours", pieces=F.expr("count_if(piece > 0)"))
-    columns = ["user_id", "ids", "scores", "zeros"]
     if not found["pieces"]:
-        return records.select(*columns)
-    merged = materialize(trimmed(_merge_pieces(records.where("piece > 0"), k)), "neighbours")
-    return records.where("piece = 0").select(*columns).unionByName(merged.select(*columns))
+        return records.select(_COLUMNS)
+    merged = _merge_pieces(records.where("piece > 0"), k).withColumn("zeros", zeros)
+    merged = materialize(shortened(merged, count_within(k)).select(_COLUMNS), "neighbours")
+    return records.where("piece = 0").select(_COLUMNS).unionByName(merged)
 
 
 def _merge_pieces(pieces: DataFrame, k: int) -> DataFrame:
@@ -108,7 +119,7 @@ def _merge_pieces(pieces: DataFrame, k: int) -> DataFrame:
     )
     scored = entries(pieces, "user_id").withColumnRenamed("similarity", "score")
     best = top_k(scored, ["user_id"], best_first("score", "other_id"), k)
-    return _to_lists(best).join(counts, "user_id").withColumn("piece", F.lit(0))
+    return _to_lists(best).join(counts, "user_id")
 
 
 def _to_lists(best: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.functions.numbers import ratio_or_zero, within_unit
+from tastekin.functions.numbers import within_unit
 from tastekin.kernels import rows as kernels
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.scaling.products import entries, factor, multiply
+from tastekin.scaling.products import factor, match_sums, matches, multiply, packs, unpack
 from tastekin.scaling.skew import attach, best_first, ranked
 from tastekin.sources.scratch import materialize
 
@@ -62,6 +62,11 @@ def by_user(cells: DataFrame, value: str) -> DataFrame:
     return factor(cells, id="user_id", key="movie_id", value=value, degree="raters")
 
 
+def by_movie(cells: DataFrame, value: str) -> DataFrame:
+    """Cells of the matrix as a factor in which movies meet on users."""
+    return factor(cells, id="movie_id", key="user_id", value=value, degree="movies")
+
+
 def similarity_rows(
     matrix: RatingMatrix, cells: DataFrame, measure: Measure, keep: int | None = None
 ) -> DataFrame:
@@ -82,45 +87,41 @@ def overlapping_pairs(matrix: RatingMatrix, measure: Measure) -> DataFrame:
     return pairs.select(*USER_PAIR, "common", "similarity")
 
 
-def shared_movies(matrix: RatingMatrix, sized_pairs: DataFrame) -> DataFrame:
-    """One row per pair and movie that both users rated, with the ``product`` of their weights.
-
-    The pairs are distinct and carry both users' counts, ``movies`` and ``other_movies``. Only the
-    lighter user's movies are walked, so a pair with a bulk account costs no more than any other.
-    """
-    oriented = sized_pairs.selectExpr(
-        "*",
-        "if(movies <= other_movies, user_id, other_id) AS lighter",
-        "if(movies <= other_movies, other_id, user_id) AS heavier",
-    )
-    walked = matrix.cells.selectExpr("user_id AS lighter", "movie_id", "weight")
-    probed = matrix.cells.selectExpr("user_id AS heavier", "movie_id", "weight AS other_weight")
-    shared = oriented.join(walked, "lighter").join(probed, ["heavier", "movie_id"])
-    return shared.selectExpr(*sized_pairs.columns, "movie_id", "weight * other_weight AS product")
-
-
-def with_sizes(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    """Add how many movies the two users rated, ``movies`` and ``other_movies``; 0 if unknown."""
-    own = matrix.users.select("user_id", "movies")
-    other = own.toDF("other_id", "other_movies")
-    sized = pairs.join(own, "user_id", "left").join(other, "other_id", "left")
-    return sized.fillna(0, ["movies", "other_movies"])
+def entries(records: DataFrame, *kept: str) -> DataFrame:
+    """Records of a product as ``other_id``, ``similarity`` and, if they have it, ``common``."""
+    common = {"common": "commons"} if "commons" in records.columns else {}
+    return unpack(records, *kept, other_id="ids", similarity="scores", **common)
 
 
 def compare_pairs(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """Add ``cosine`` and ``jaccard`` to rows with ``user_id`` and ``other_id``; 0 if unknown."""
-    overlaps = _with_overlap(matrix, pairs, "sum(product) AS dot", "count(*) AS common")
-    return overlaps.select(
-        *pairs.columns,
-        within_unit(F.coalesce("dot", F.lit(0.0))).alias("cosine"),
-        ratio_or_zero("common", F.expr("movies + other_movies - common")).alias("jaccard"),
+    compared = similarities_among(matrix, pairs).toDF("_low", "_high", "cosine", "jaccard")
+    ordered = pairs.withColumns({"_low": _in_order(F.least), "_high": _in_order(F.greatest)})
+    answered = attach(ordered, compared, ["_low", "_high"]).fillna(0.0, ["cosine", "jaccard"])
+    return answered.drop("_low", "_high")
+
+
+def similarities_among(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """The pairs that share a movie, once and smaller id first, with ``cosine`` and ``jaccard``."""
+    sums = (
+        match_sums(*_intersections(matrix, _oriented(matrix, pairs)), matrix.summary.ratings)
+        .groupBy(F.least("row", "key").alias("user_id"), F.greatest("row", "key").alias("other_id"))
+        .agg(F.sum("count").alias("common"), within_unit(F.sum("pull")).alias("cosine"))
     )
+    jaccard = "common / (movies + other_movies - common) AS jaccard"
+    return _with_sizes(matrix, sums).selectExpr(*USER_PAIR, "cosine", jaccard)
 
 
 def compare_movie_sets(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """Add the two users' ``common_ids`` and the sizes of both differences and of the union."""
-    overlaps = _with_overlap(matrix, pairs, "sort_array(collect_list(movie_id)) AS common_ids")
-    return overlaps.withColumn("common_ids", F.expr("coalesce(common_ids, array())")).selectExpr(
+    oriented = _oriented(matrix, pairs)
+    shared = (
+        matches(*_intersections(matrix, oriented), matrix.summary.ratings)
+        .groupBy("row", "key")
+        .agg(F.sort_array(F.collect_list("id")).alias("common_ids"))
+    )
+    compared = attach(oriented, shared, ["row", "key"])
+    return compared.withColumn("common_ids", F.expr("ifnull(common_ids, array())")).selectExpr(
         *pairs.columns,
         "common_ids",
         "movies - size(common_ids) AS only_user",
@@ -142,9 +143,36 @@ def rank_by_similarity(matrix: RatingMatrix, user_id: int) -> DataFrame:
     return ranked(similarities, [], best_first("similarity", "other_id"))
 
 
-def _with_overlap(matrix: RatingMatrix, pairs: DataFrame, *aggregates: str) -> DataFrame:
-    """The pairs ``with_sizes`` and with aggregates of their ``shared_movies``, null if none."""
-    sized = materialize(with_sizes(matrix, pairs), "sized-pairs")
-    wanted = sized.select(*USER_PAIR, "movies", "other_movies").distinct()
-    overlaps = shared_movies(matrix, wanted).groupBy(*USER_PAIR).agg(*map(F.expr, aggregates))
-    return attach(sized, overlaps, USER_PAIR)
+def _in_order(pick: Callable[..., Column]) -> Column:
+    """The smaller or greater of the two users, or null unless there are both."""
+    return F.when(F.isnotnull("user_id") & F.isnotnull("other_id"), pick(*USER_PAIR))
+
+
+def _with_sizes(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    own = matrix.users.select("user_id", "movies")
+    other = own.toDF("other_id", "other_movies")
+    sized = pairs.join(own, "user_id", "left").join(other, "other_id", "left")
+    return sized.fillna(0, ["movies", "other_movies"])
+
+
+def _oriented(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """Add both users' numbers of movies, the heavier user as ``row`` and the lighter as ``key``.
+
+    Only the lighter user's movies travel, so a pair with a bulk account costs no more than others.
+    """
+    first_is_heavier = "movies > other_movies OR (movies = other_movies AND user_id > other_id)"
+    return _with_sizes(matrix, pairs).selectExpr(
+        "*",
+        f"if({first_is_heavier}, user_id, other_id) AS row",
+        f"if({first_is_heavier}, other_id, user_id) AS key",
+    )
+
+
+def _intersections(matrix: RatingMatrix, oriented: DataFrame) -> tuple[DataFrame, ...]:
+    """The lists, wanted keys and cells whose matches are the movies that the pairs share."""
+    sizes = "least(movies, other_movies) AS degree", "greatest(movies, other_movies) AS length"
+    wanted = oriented.selectExpr("row", "key", *sizes).where("degree > 0").distinct()
+    wanted = materialize(wanted, "pairs")
+    cells = by_movie(matrix.cells, "weight")
+    lists = packs(cells).selectExpr("key AS row", "ids", "values AS scores")
+    return attach(lists, wanted.select("row").distinct(), "row", "left_semi"), wanted, cells

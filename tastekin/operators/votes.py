@@ -5,99 +5,84 @@ Where they far outnumber it, the list is looked up among them instead, so that a
 walked once per ask.
 
 Throughout, ``lists`` have ``user_id``, ``ids`` and ``scores``, possibly in several rows per user,
-and ``asks`` are distinct users and movies.
+``asks`` are distinct users and movies, and ``tags`` is SQL for bigints parallel to a list's ids.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.kernels import rows as kernels
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.ratings import PAIR
 from tastekin.operators.similarity import by_user
-from tastekin.scaling.products import apply_by_row, deal, stripes
-from tastekin.scaling.skew import attach, union_all
+from tastekin.scaling.products import match_sums, matches, unpack
+from tastekin.scaling.skew import attach
 from tastekin.session import Limits
 from tastekin.sources.scratch import materialize_counted
 
 # Up to this many asks, such as one batch of a stream, only their own movies are packed.
 BROADCAST_ROWS = 100_000
+_NAMES = {
+    "row": "user_id",
+    "key": "movie_id",
+    "id": "other_id",
+    "value": "dev",
+    "score": "similarity",
+}
 
 
-def votes(matrix: RatingMatrix, lists: DataFrame, asks: DataFrame, tags: str) -> DataFrame:
-    """A row per ask and voter, with ``other_id``, ``dev``, ``similarity`` and the voter's ``tag``.
+def votes(
+    matrix: RatingMatrix, lists: DataFrame, asks: DataFrame, tags: str | None = None
+) -> DataFrame:
+    """A row per ask and voter, with ``other_id``, ``dev``, ``similarity`` and ``tag``."""
+    lists, raters, travelling, crowded = _route(matrix, _as_rows(lists, tags), asks)
+    found = matches(lists, travelling, raters, matrix.summary.ratings)
+    if crowded is not None:
+        found = found.unionByName(_look_up(lists, crowded, raters))
+    return found.withColumnsRenamed(_NAMES)
 
-    ``tags`` is SQL for an array of integers that runs parallel to a list's ids.
-    """
-    lists = lists.withColumn("tags", F.expr(tags).cast("array<bigint>"))
-    meetings, looked_up = _route(matrix, lists, asks)
-    matched = apply_by_row(
-        meetings,
-        kernels.list_matches,
-        "keys ARRAY<BIGINT>, ids ARRAY<BIGINT>, values ARRAY<DOUBLE>, scores ARRAY<DOUBLE>, "
-        "tags ARRAY<BIGINT>",
-    )
-    found = matched.selectExpr("row", "inline(arrays_zip(keys, ids, values, scores, tags))")
-    return union_all([found.toDF(*PAIR, "other_id", "dev", "similarity", "tag"), *looked_up])
 
+def tallies(
+    matrix: RatingMatrix, lists: DataFrame, asks: DataFrame, tags: str | None = None
+) -> DataFrame:
+    """The votes largely added up, in a few rows per ask and ``tag``.
 
-def tallies(matrix: RatingMatrix, lists: DataFrame, asks: DataFrame) -> DataFrame:
-    """The votes already ``weighed`` and largely added up: a few rows per ask that has any."""
-    meetings, looked_up = _route(matrix, lists, asks)
-    fields = "keys ARRAY<BIGINT>, pulls ARRAY<DOUBLE>, forces ARRAY<DOUBLE>"
-    summed = apply_by_row(meetings, kernels.sum_matches, fields)
-    found = summed.selectExpr("row", "inline(arrays_zip(keys, pulls, forces))")
-    return union_all([found.toDF(*PAIR, "pull", "force"), *map(weighed, looked_up)])
+    ``pull`` sums similarity times deviation, and ``force`` the absolute similarity.
+    """
+    lists, raters, travelling, crowded = _route(matrix, _as_rows(lists, tags), asks)
+    found = match_sums(lists, travelling, raters, matrix.summary.ratings).drop("count")
+    if crowded is not None:
+        sums = ["row", "key", "tag", "score * value AS pull", "abs(score) AS force"]
+        found = found.unionByName(_look_up(lists, crowded, raters).selectExpr(*sums))
+    return found.withColumnsRenamed(_NAMES)
 
 
-def weighed(cast: DataFrame) -> DataFrame:
-    """Votes as ``pull``, similarity times deviation, and ``force``, the similarity's size."""
-    return cast.selectExpr(*PAIR, "similarity * dev AS pull", "abs(similarity) AS force")
+def _as_rows(lists: DataFrame, tags: str | None) -> DataFrame:
+    tagged = [f"{tags} AS tags"] if tags else []
+    return lists.selectExpr("user_id AS row", "ids", "scores", *tagged)
 
 
 def _route(
     matrix: RatingMatrix, lists: DataFrame, asks: DataFrame
-) -> tuple[DataFrame, list[DataFrame]]:
-    """The meetings of the asks whose raters travel, and the others' votes if there can be any."""
-    few = Limits.of(matrix.spark).pack_size
-    sized = asks.select(*PAIR).join(matrix.movies, "movie_id")
-    if matrix.summary.most_raters <= few:
-        return _meetings(matrix, matrix.cells, lists, sized), []
-    lengths = lists.groupBy("user_id").agg(F.expr("sum(size(ids)) AS length"))
-    sized, count = materialize_counted(attach(sized, lengths, "user_id", "inner"), "asks")
-    cells = matrix.cells
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame | None]:
+    """The lists and raters needed, the asks whose raters travel, and any others there may be."""
+    limits, summary = Limits.of(matrix.spark), matrix.summary
+    raters = by_user(matrix.cells, "dev")
+    wanted = asks.select(*PAIR).join(matrix.movies, "movie_id")
+    wanted = wanted.selectExpr("user_id AS row", "movie_id AS key", "raters AS degree")
+    if summary.most_raters <= limits.pack_size and summary.ratings <= limits.piece_size:
+        return lists, raters, wanted.withColumn("length", F.lit(summary.users)), None
+
+    lengths = lists.groupBy("row").agg(F.expr("sum(size(ids)) AS length"))
+    wanted, count = materialize_counted(attach(wanted, lengths, "row", "inner"), "asks")
+    lists = attach(lists, wanted.select("row").distinct(), "row", "left_semi")
     if count <= BROADCAST_ROWS:
-        cells = cells.join(F.broadcast(sized.select("movie_id")), "movie_id", "left_semi")
-    travel = F.col("raters") <= F.greatest(F.lit(few), "length")
-    looked_up = _look_up(cells.where(F.col("raters") > few), lists, sized.where(~travel))
-    return _meetings(matrix, cells, lists, sized.where(travel)), [looked_up]
+        raters = raters.join(F.broadcast(wanted.select("key")), "key", "left_semi")
+    travel = F.col("degree") <= F.greatest(F.lit(limits.pack_size), "length")
+    return lists, raters, wanted.where(travel), wanted.where(~travel)
 
 
-def _meetings(
-    matrix: RatingMatrix, cells: DataFrame, lists: DataFrame, asks: DataFrame
-) -> DataFrame:
-    """Each user's list and the raters of the movies they ask about, dealt out as one row."""
-    wanted = asks.selectExpr("bigint(user_id) AS row", "movie_id AS key", "raters AS degree")
-    raters = stripes(wanted, by_user(cells, "dev")).selectExpr("*", "0Y AS listed", "ids AS tags")
-    listed = lists.where("size(ids) > 0").selectExpr(
-        "*",
-        "user_id AS row",
-        "0L AS key",
-        "1Y AS listed",
-        "scores AS values",
-        "size(ids) AS degree",
-    )
-    columns = ["row", "key", "listed", "ids", "values", *{"tags"}.intersection(lists.columns)]
-    loads = wanted.select("row", "degree").union(listed.select("row", "degree"))
-    return deal(raters.select(columns).union(listed.select(columns)), loads, matrix.summary.ratings)
-
-
-def _look_up(cells: DataFrame, lists: DataFrame, asks: DataFrame) -> DataFrame:
-    tag = ["tags[at] AS tag"] if "tags" in lists.columns else []
-    listed = (
-        asks.join(lists, "user_id")
-        .selectExpr("*", "posexplode(ids) AS (at, other_id)")
-        .selectExpr(*PAIR, "other_id", "scores[at] AS similarity", *tag)
-    )
-    voters = cells.selectExpr("user_id AS other_id", "movie_id", "dev")
-    return listed.join(voters, ["other_id", "movie_id"])
+def _look_up(lists: DataFrame, wanted: DataFrame, raters: DataFrame) -> DataFrame:
+    tag = "tags[at] AS tag" if "tags" in lists.columns else "0L AS tag"
+    listed = unpack(wanted.join(lists, "row"), "row", "key", tag, id="ids", score="scores")
+    many = F.col("degree") > Limits.of(lists.sparkSession).pack_size
+    return listed.join(raters.where(many).drop("degree"), ["key", "id"])

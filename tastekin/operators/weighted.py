@@ -4,7 +4,9 @@ All of them move the user's mean by ``sum(similarity * dev) / sum(abs(similarity
 where there is nobody to weigh. They differ in whose votes count.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,10 +16,10 @@ from tastekin.functions.stars import Scale
 from tastekin.operators.baseline import Baseline, apply_deviations, mean_deviations
 from tastekin.operators.blockbusters import SetAside
 from tastekin.operators.matrix import MatrixSummary, RatingMatrix
-from tastekin.operators.neighbours import RANK, neighbour_lists
+from tastekin.operators.neighbours import count_within, neighbour_lists, shortened
 from tastekin.operators.ratings import PAIR, distinct_pairs
 from tastekin.operators.similarity import USER_PAIR, Measure, similarity_rows
-from tastekin.operators.votes import tallies, votes, weighed
+from tastekin.operators.votes import tallies, votes
 from tastekin.scaling.skew import attach, best_first, top_k
 from tastekin.sources.scratch import materialize
 from tastekin.sources.store import Store
@@ -69,7 +71,10 @@ class GivenSimilarities:
         """The pairs with their weighted ``deviation`` and ``prediction``."""
         raters = self.matrix.cells.selectExpr("user_id AS other_id", "movie_id", "dev")
         cast = attach(raters, distinct_pairs(pairs), "movie_id", "inner")
-        return _predict(self.matrix, pairs, weighed(cast.join(self.similarities, USER_PAIR)))
+        weighed = cast.join(self.similarities, USER_PAIR).selectExpr(
+            *PAIR, "similarity * dev AS pull", "abs(similarity) AS force"
+        )
+        return _predict(self.matrix, pairs, weighed)
 
 
 @dataclass(frozen=True)
@@ -94,27 +99,44 @@ class NearestNeighbours:
 
     def truncated(self, k: int) -> "NearestNeighbours":
         """The model that a fit with fewer neighbours would give."""
-        if k > self.k:
-            raise ValueError(f"The model has {self.k} neighbours, but {k} are asked for.")
-        near = f"(entry, at) -> {RANK} <= {k}"
-        cut = {name: F.expr(f"filter({name}, {near})") for name in ("ids", "scores")}
-        return replace(self, lists=self.lists.withColumns(cut), k=k)
-
-    def votes(self, asks: DataFrame) -> DataFrame:
-        """The votes on distinct users and movies, each with the voter's ``rank`` on the list."""
-        ranks = f"transform(ids, (id, at) -> {RANK})"
-        cast = votes(self.matrix, self.lists, asks, tags=ranks)
-        return cast.withColumnRenamed("tag", "rank")
+        self._require(k)
+        return replace(self, lists=shortened(self.lists, count_within(k)), k=k)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """The pairs with their weighted ``deviation`` and ``prediction``."""
         return _predict(self.matrix, pairs, tallies(self.matrix, self.lists, distinct_pairs(pairs)))
 
+    def predict_at(self, pairs: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        """Each pair at each size ``k``, with its ``prediction`` and whether votes ``supported`` it.
+
+        A shorter list is the start of a longer one, so one set of votes serves all sizes.
+        """
+        self._require(max(sizes))
+        # Each neighbour is tagged with the smallest size at which it counts.
+        bounds = pairwise(sorted({0, *sizes, self.k}))
+        runs = (f"array_repeat({b}L, {count_within(b)} - {count_within(a)})" for a, b in bounds)
+        tags = f"concat({', '.join(runs)})"
+        within = "FILTER (WHERE tag <= {})".format
+        by_size = ", ".join(f"sum(pull) {within(k)} / sum(force) {within(k)}" for k in sizes)
+        deviations = (
+            tallies(self.matrix, self.lists, distinct_pairs(pairs), tags)
+            .groupBy(*PAIR)
+            .agg(F.expr(f"array({by_size}) AS deviations"))
+        )
+        rows = self.matrix.user_means.predict(attach(pairs, deviations, PAIR), "_mean")
+        prediction = self.matrix.scale.rating("_mean", F.expr("ifnull(deviations[at], 0)"))
+        return rows.select("*", F.posexplode(F.lit(list(sizes))).alias("at", "k")).select(
+            *pairs.columns,
+            "k",
+            prediction.alias("prediction"),
+            F.expr("deviations[at] IS NOT NULL AS supported"),
+        )
+
     def explain(self, pairs: DataFrame, reasons: int = 3) -> DataFrame:
         """Each pair with the neighbours whose ``contribution`` moved it most, by ``rank``."""
         pair = Window.partitionBy(*PAIR)
         share = F.expr("similarity * dev") / F.sum(F.abs("similarity")).over(pair)
-        shares = self.votes(distinct_pairs(pairs)).select(
+        shares = votes(self.matrix, self.lists, distinct_pairs(pairs)).select(
             *PAIR,
             F.col("other_id").alias("neighbour_id"),
             "similarity",
@@ -141,6 +163,10 @@ class NearestNeighbours:
         summary, scale = MatrixSummary(**saved["summary"]), Scale(**saved["scale"])
         return cls(RatingMatrix(cells, users, movies, summary, scale), lists, saved["k"])
 
+    def _require(self, k: int) -> None:
+        if k > self.k:
+            raise ValueError(f"The model has {self.k} neighbours, but {k} are asked for.")
+
 
 def _predict(matrix: RatingMatrix, pairs: DataFrame, sums: DataFrame) -> DataFrame:
     deviated = attach(pairs, _deviations(sums), PAIR)

@@ -6,7 +6,7 @@ arrays, and every left cell picks up its key's arrays as a *stripe*. Stripes are
 row and summed there, so pairs exist only inside a task, one row at a time.
 
 Neither a hot key nor a hot row makes a large group: a key's cells are cut into packs of about
-``Limits.pack_size``, and a row's products into pieces of about ``Limits.piece_size``.
+``Limits.pack_size``, and a row's entries into pieces of at most about ``Limits.piece_size``.
 """
 
 from collections.abc import Sequence
@@ -20,11 +20,14 @@ from tastekin.scaling.skew import attach, task_count
 from tastekin.session import Limits
 from tastekin.sources.scratch import materialize_counted
 
+# A wide row's entries travel one by one, which costs several times more, so its pieces are smaller.
+LOOSE_ENTRY_COST = 6
+
 
 def factor(table: DataFrame, id: str, key: str, value: str, degree: str) -> DataFrame:
     """Pick the columns or SQL expressions that make a table a factor of a product."""
     return table.selectExpr(
-        f"bigint({id}) AS id", f"{key} AS key", f"double({value}) AS value", f"{degree} AS degree"
+        f"{id} AS id", f"{key} AS key", f"double({value}) AS value", f"{degree} AS degree"
     )
 
 
@@ -46,33 +49,72 @@ def multiply(
     details = "commons ARRAY<BIGINT>" if keep is None else "positives BIGINT, nonzeros BIGINT"
     left = left.withColumnRenamed("id", "row")
     met = stripes(left, right).select("row", "value", "ids", "values")
-    return apply_by_row(
+    return _apply_by_row(
         deal(met, left, size),
         partial(kernels.sum_row, combine=combine, keep=keep),
         f"ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, {details}",
     )
 
 
-def entries(records: DataFrame, *columns: str) -> DataFrame:
-    """Unpack records into ``columns``, ``other_id``, ``similarity`` and, if kept, ``common``."""
-    common = ["commons[at] AS common"] if "commons" in records.columns else []
-    unpacked = records.select("*", F.posexplode("ids").alias("at", "other_id"))
-    return unpacked.selectExpr(*columns, "other_id", "scores[at] AS similarity", *common)
+def matches(lists: DataFrame, wanted: DataFrame, right: DataFrame, size: int) -> DataFrame:
+    """The right cells of each wanted key whose ``id`` is on the list of the row that wants it.
+
+    A match has its ``row``, ``key``, ``id`` and ``value``, and the list's ``score`` and ``tag``.
+
+    Args:
+        lists: ``row``, ``ids`` and ``scores``, in any number of parts, for the rows that want
+            a key. They may have parallel ``tags``, small integers from 0, which are otherwise 0.
+        wanted: distinct ``row`` and ``key``, with the key's ``degree`` and the list's ``length``.
+    """
+    found = _apply_by_row(
+        _meet(lists, wanted, right, size),
+        kernels.list_matches,
+        "keys ARRAY<BIGINT>, ids ARRAY<BIGINT>, values ARRAY<DOUBLE>, scores ARRAY<DOUBLE>, "
+        "tags ARRAY<BIGINT>",
+    )
+    return unpack(found, "row", key="keys", id="ids", value="values", score="scores", tag="tags")
+
+
+def match_sums(lists: DataFrame, wanted: DataFrame, right: DataFrame, size: int) -> DataFrame:
+    """The ``matches`` added up by ``row``, ``key`` and ``tag``, in several parts for a wide row.
+
+    ``pull`` sums score times value, ``force`` the absolute score, and ``count`` the matches.
+    """
+    found = _apply_by_row(
+        _meet(lists, wanted, right, size),
+        kernels.sum_matches,
+        "keys ARRAY<BIGINT>, tags ARRAY<BIGINT>, pulls ARRAY<DOUBLE>, forces ARRAY<DOUBLE>, "
+        "counts ARRAY<BIGINT>",
+    )
+    return unpack(
+        found, "row", key="keys", tag="tags", pull="pulls", force="forces", count="counts"
+    )
+
+
+def unpack(records: DataFrame, *kept: str, **arrays: str) -> DataFrame:
+    """One row per index ``at`` of parallel arrays, with the ``kept`` SQL and the named elements."""
+    first = next(iter(arrays.values()))
+    indexed = records.selectExpr("*", f"posexplode({first}) AS (at, _)")
+    return indexed.selectExpr(*kept, *(f"{array}[at] AS {name}" for name, array in arrays.items()))
 
 
 def stripes(left: DataFrame, right: DataFrame, key: Sequence[str] = ("key",)) -> DataFrame:
-    """Each left cell once per pack of its key, with the pack's ``ids`` and ``values``.
+    """Each left cell once for each of the ``packs`` of its key, together with that pack."""
+    return attach(in_every_pack(left), packs(right, key).hint("merge"), [*key, "pack"], "inner")
 
-    Any further column of the right cells is packed too, likewise under its name with an s added.
+
+def packs(cells: DataFrame, key: Sequence[str] = ("key",)) -> DataFrame:
+    """One row per key and ``pack``, with its cells' ``ids`` and ``values`` as parallel arrays.
+
+    Any further column of the cells is packed too, likewise under its name with an s added.
     """
-    fields = [name for name in right.columns if name not in (*key, "degree")]
-    packed = (
-        in_one_pack(right)
+    fields = [name for name in cells.columns if name not in (*key, "degree")]
+    return (
+        in_one_pack(cells)
         .groupBy(*key, "pack")
         .agg(F.collect_list(F.struct(*fields)).alias("cells"))
         .selectExpr(*key, "pack", *(f"cells.{name} AS {name}s" for name in fields))
     )
-    return attach(in_every_pack(left), packed.hint("merge"), [*key, "pack"], "inner")
 
 
 def in_one_pack(cells: DataFrame) -> DataFrame:
@@ -82,8 +124,8 @@ def in_one_pack(cells: DataFrame) -> DataFrame:
 
 def in_every_pack(cells: DataFrame) -> DataFrame:
     """Repeat each cell for every ``pack`` of its key."""
-    packs = F.sequence(F.lit(0), _pack_count(cells.sparkSession) - 1)
-    return cells.withColumn("pack", F.explode(packs))
+    numbers = F.sequence(F.lit(0), _pack_count(cells.sparkSession) - 1)
+    return cells.withColumn("pack", F.explode(numbers))
 
 
 def deal(met: DataFrame, loads: DataFrame, size: int) -> DataFrame:
@@ -97,19 +139,14 @@ def deal(met: DataFrame, loads: DataFrame, size: int) -> DataFrame:
     return dealt.sortWithinPartitions("row", "piece")
 
 
-def apply_by_row(dealt: DataFrame, kernel: kernels.Kernel, fields: str) -> DataFrame:
-    """One record per ``row`` and ``piece`` of dealt stripes, with the ``fields`` a kernel gives."""
-    work = partial(kernels.apply_by_row, kernel=kernel)
-    return dealt.mapInArrow(work, f"row BIGINT, piece BIGINT, {fields}")
-
-
 def wide_rows(loads: DataFrame, size: int) -> DataFrame | None:
     """The rows with too many entries for one piece, with their number of ``pieces``."""
-    piece_size = Limits.of(loads.sparkSession).piece_size
-    if size <= piece_size:
+    limit = Limits.of(loads.sparkSession).piece_size
+    if size <= limit:
         return None
-    pieces = loads.groupBy("row").agg(F.ceil(F.sum("degree") / piece_size).alias("pieces"))
-    wide, count = materialize_counted(pieces.where("pieces > 1"), "wide-rows")
+    totals = loads.groupBy("row").agg(F.sum("degree").alias("entries")).where(f"entries > {limit}")
+    pieces = totals.selectExpr("row", f"ceil(entries * {LOOSE_ENTRY_COST} / {limit}) AS pieces")
+    wide, count = materialize_counted(pieces, "wide-rows")
     return wide if count else None
 
 
@@ -125,5 +162,22 @@ def cut_into_pieces(met: DataFrame, wide: DataFrame | None) -> DataFrame:
     return spread.withColumns(cut | {"piece": piece}).drop("at", "pieces")
 
 
+def _meet(lists: DataFrame, wanted: DataFrame, right: DataFrame, size: int) -> DataFrame:
+    """Deal each row's list out together with the stripes of the keys it wants."""
+    probes = stripes(wanted, right).selectExpr("*", "0Y AS listed", "ids AS tags")
+    listed = lists.where("size(ids) > 0").selectExpr(
+        "*", "0L AS key", "1Y AS listed", "scores AS values"
+    )
+    tags = ["tags"] if "tags" in lists.columns else []
+    columns = ["row", "key", "listed", "ids", "values", *tags]
+    loads = wanted.groupBy("row").agg(F.expr("sum(degree) + max(length) AS degree"))
+    return deal(probes.select(columns).union(listed.select(columns)), loads, size)
+
+
+def _apply_by_row(dealt: DataFrame, kernel: kernels.Kernel, fields: str) -> DataFrame:
+    work = partial(kernels.apply_by_row, kernel=kernel)
+    return dealt.mapInArrow(work, f"row BIGINT, piece BIGINT, {fields}")
+
+
 def _pack_count(spark: SparkSession) -> Column:
     return F.ceil(F.col("degree") / Limits.of(spark).pack_size)
