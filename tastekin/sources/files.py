@@ -21,6 +21,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -14,7 +14,11 @@ from tastekin.session import concurrently
 from tastekin.sources.files import SharedPath
 from tastekin.sources.scratch import scratch_path, write_and_scan
 
+# A table's folders are merged beyond these numbers, so that reading it stays cheap.
+MAX_APPENDS = 1000
 MAX_PENDING_UPSERTS = 8
+# Upserts are merged into the table itself, not only with each other, from this share of its size.
+REWRITE_SHARE = 0.25
 
 
 class Store:
@@ -74,12 +78,13 @@ class Store:
         table = self._tables[name]
         part, _ = self._write(name, rows.select(StructType.fromJson(table["schema"]).names))
         table["parts"].append(part)
+        if len(table["parts"]) > MAX_APPENDS:
+            self.replace(name, self.read(name))
 
     def upsert(self, name: str, changes: DataFrame) -> DataFrame:
         """Insert or update one row per key, or remove it if its optional ``deleted`` is true.
 
-        Only the changes are written, and they are returned. Readers merge them in, and the table
-        is rewritten once more than ``MAX_PENDING_UPSERTS`` have piled up.
+        Only the changes are written, and they are returned. Readers merge them in.
         """
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
@@ -87,7 +92,7 @@ class Store:
         part, written = self._write(name, changes)
         table["upserts"].append(part)
         if len(table["upserts"]) > MAX_PENDING_UPSERTS:
-            self.replace(name, self.read(name), table["key"])
+            self._merge_upserts(name)
         return written
 
     def commit(self, **properties: object) -> None:
@@ -97,6 +102,17 @@ class Store:
         self._manifest(self.commits).publish_text(json.dumps(manifest))
         self.commits += 1
 
+    def _merge_upserts(self, name: str) -> None:
+        table = self._tables[name]
+        if self._size(table["upserts"]) >= REWRITE_SHARE * self._size(table["parts"]):
+            self.replace(name, self.read(name), table["key"])
+        else:
+            part, _ = self._write(name, self._newest_changes(table).drop("_age", "_newest"))
+            table["upserts"] = [part]
+
+    def _size(self, parts: list[str]) -> int:
+        return sum(SharedPath(self.spark, self._path(part)).size() for part in parts)
+
     def _newest_changes(self, table: dict) -> DataFrame:
         schema = StructType.fromJson(table["schema"]).add("deleted", "boolean")
         upserts = (

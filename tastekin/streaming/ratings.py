@@ -21,11 +21,12 @@ def stream_current_ratings(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a table of each user's current rating of each movie, from the feed alone."""
+    winners = feed.winning_events(stream_table(spark, folder, "rating_feed")).drop("rated_at")
     store = Store(spark, output, "stream_current_ratings")
-    store.declare(feed.LEDGER, feed.LEDGER_SCHEMA, key=PAIR)
-    events = stream_table(spark, folder, "rating_feed")
-    follow(events, store, lambda batch: feed.apply_events(store, batch), every)
-    return feed.current_ratings(store).select(*PAIR, "event_id", "rating")
+    store.declare("ratings", winners.schema, key=PAIR)
+    changes = winners.withColumn("deleted", F.col("rating") == feed.WITHDRAWN)
+    follow(changes, store, lambda changed: store.upsert("ratings", changed), every, mode="update")
+    return store.read("ratings")
 
 
 STREAM_CURRENT_RATINGS_SQL = f"""

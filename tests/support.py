@@ -43,7 +43,10 @@ def add_rows(folder, **tables):
         path = Path(folder) / f"{name}.parquet"
         if name in tables or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(tables.get(name, []), schema), path / f"{uuid4()}.parquet")
+            # A running stream must not see the file before it is complete.
+            draft = path / "_draft"
+            pq.write_table(arrow_table(tables.get(name, []), schema), draft)
+            draft.rename(path / f"{uuid4()}.parquet")
     return str(folder)
 
 

@@ -1,5 +1,8 @@
 """Stored and streamed results, when input comes in instalments and runs are cut short."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -68,6 +71,28 @@ def test_a_stream_counts_every_row_once_whatever_happens(spark, tmp_path, output
     assert_same_rows(job(spark, folder, output), expected)
 
 
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, output):
+    job, folder = live_ratings.stream_current_ratings, add_rows(tmp_path, **instalment(0, of=2))
+
+    def wait_for_commits(count):
+        deadline = time.monotonic() + 120
+        while Store(spark, output).commits < count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, folder, output, every="1 second")
+        try:
+            wait_for_commits(1)
+            add_rows(tmp_path, **instalment(1, of=2))
+            wait_for_commits(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_same_rows(running.result(), run_sql(definition(job), folder)[1])
+
+
 def test_streamed_lines_end_up_as_a_batch_load_has_them(spark, tmp_path, output):
     folder = add_rows(tmp_path, rating_files=TABLES["rating_files"])
     assert live_loading.stream_load_ratings(spark, folder, output).isEmpty()

@@ -7,7 +7,7 @@ import pytest
 
 from tastekin.session import concurrently, with_defaults
 from tastekin.sources.scratch import materialize, scratch_path, short_lived_scratch
-from tastekin.sources.store import MAX_PENDING_UPSERTS, Store
+from tastekin.sources.store import Store
 from tests.support import assert_same_rows, frame
 
 SCHEMA = "id BIGINT, name STRING"
@@ -26,18 +26,32 @@ def test_writes_are_invisible_until_committed(spark, tmp_path):
     assert_same_rows(store.read("names"), [(1, "a"), (2, "b")])
 
 
-def test_upserts_and_deletes_outlast_a_rewrite(spark, tmp_path):
-    expected = {}
-    for step in range(MAX_PENDING_UPSERTS + 3):
-        store = Store(spark, str(tmp_path))
-        assert store.commits == step
-        store.declare("names", SCHEMA, key=["id"])
-        changes = {step % 3: f"version {step}", (step + 1) % 3: None, 10 + step: "stays"}
+@pytest.mark.parametrize("starting_rows", [0, 5000])
+def test_upserts_and_deletes_outlast_merging(spark, tmp_path, monkeypatch, starting_rows):
+    monkeypatch.setattr("tastekin.sources.store.MAX_PENDING_UPSERTS", 2)
+    expected = {id: str(id**3) for id in range(starting_rows)}
+    store = Store(spark, str(tmp_path))
+    start = store.replace("names", frame(spark, expected.items(), SCHEMA), key=["id"])
+    for step in range(5):
+        changes = {step % 3: f"take {step}", (step + 1) % 3: None, 10 + step: None, ~step: "new"}
         rows = frame(spark, changes.items(), SCHEMA)
-        store.upsert("names", rows.selectExpr("*", "name IS NULL AS deleted"))
+        store.upsert("names", rows.selectExpr("*", "name IS NULL AS deleted").coalesce(1))
         store.commit()
+        store = Store(spark, str(tmp_path))
         expected = {id: name for id, name in (expected | changes).items() if name}
+        assert store.commits == step + 1
         assert_same_rows(store.read("names"), expected.items())
+    never_rewritten = start.inputFiles()[0] in store.read("names").inputFiles()
+    assert never_rewritten == (starting_rows > 0)
+
+
+def test_appends_outlast_merging(spark, monkeypatch):
+    monkeypatch.setattr("tastekin.sources.store.MAX_APPENDS", 2)
+    store = Store(spark)
+    store.declare("names", SCHEMA)
+    for _ in range(4):
+        store.append("names", frame(spark, [(1, "again")], SCHEMA))
+    assert_same_rows(store.read("names"), [(1, "again")] * 4)
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
