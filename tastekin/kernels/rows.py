@@ -41,7 +41,7 @@ def overlap_over_union(slots: np.ndarray, own: np.ndarray, other: np.ndarray) ->
 def sum_row(row: int, entries: Entries, combine: Combine, keep: int | None) -> dict:
     """Combine the entries of each id into a score; with ``keep``, list only the best others."""
     ids, slots = np.unique(entries["ids"], return_inverse=True)
-    scores = combine(slots, entries["value"], entries["values"])
+    scores = combine(slots, entries["value"], entries["values"]).astype(float, copy=False)
     scores[np.abs(scores) < NEGLIGIBLE] = 0.0
     if keep is None:
         return {"ids": ids, "scores": scores, "commons": np.bincount(slots)}
@@ -51,6 +51,12 @@ def sum_row(row: int, entries: Entries, combine: Combine, keep: int | None) -> d
     return {"ids": ids[kept], "scores": scores[kept], "positives": positives, "nonzeros": len(ids)}
 
 
+def sum_row_above(row: int, entries: Entries, combine: Combine) -> dict:
+    """Like ``sum_row``, for all ids that are greater than the row's own."""
+    above = np.flatnonzero(entries["ids"] > row)
+    return sum_row(row, {name: values[above] for name, values in entries.items()}, combine, None)
+
+
 def list_matches(row: int, entries: Entries) -> dict:
     """The entries whose id is also among the ``listed`` ones, with that one's value and tag."""
     listed = np.flatnonzero(entries["listed"])

@@ -16,18 +16,22 @@ from tastekin.functions.numbers import within_unit
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.ratings import PAIR
 from tastekin.operators.similarity import USER_PAIR, Measure, entries, similarity_rows
-from tastekin.scaling.skew import attach, top_k
+from tastekin.scaling.skew import attach
 from tastekin.scaling.threshold import Pass, Shelves, best_items
 from tastekin.session import Limits
 from tastekin.sources.scratch import materialize
 
+# A lookup per partner costs about this many times more than summing the partner up in a task.
+DOMINANCE = 8
+
 
 @dataclass(frozen=True)
 class SetAside:
     """The blockbuster that each user has set aside.
 
     Attributes:
-        fans: ``user_id``, the ``blockbuster`` and the user's ``own`` value on it.
+        fans: ``user_id``, the ``blockbuster`` and the user's ``own`` value on it. It is
+            ``dominant`` if it dwarfs all of the user's other blockbusters.
         remaining: the cells that were not set aside.
         raters: every ``blockbuster`` with each rater ``other_id`` and their value ``other``.
     """
@@ -46,10 +50,10 @@ class SetAside:
             return None
         on_blockbuster = f"raters > {limit} AND {measure.value} <> 0"
         value = f"double({measure.value})"
-        most_rated = [F.desc("raters"), F.asc("movie_id")]
-        fans = top_k(cells.where(on_blockbuster), ["user_id"], most_rated, 1).selectExpr(
-            "user_id", "movie_id AS blockbuster", f"{value} AS own"
-        )
+        biggest = f"max(struct(raters, movie_id AS blockbuster, {value} AS own)) AS biggest"
+        dominant = f"max(raters) >= {DOMINANCE} * (sum(raters) - max(raters)) AS dominant"
+        fans = cells.where(on_blockbuster).groupBy("user_id").agg(F.expr(biggest), F.expr(dominant))
+        fans = fans.select("user_id", "biggest.blockbuster", "biggest.own", "dominant")
         fans = materialize(fans, "fans")
         remaining = cells.join(fans.withColumnRenamed("blockbuster", "movie_id"), PAIR, "left_anti")
         raters = matrix.cells.where(on_blockbuster).selectExpr(
@@ -77,9 +81,11 @@ class SetAside:
     def closest(self, k: int) -> DataFrame:
         """Up to ``k`` users of greatest positive ``score`` for each fan, with their ``rank``.
 
-        Fans whose list cannot be proved final from the blockbuster's strongest raters get no rows.
+        Fans get no rows if their blockbuster is not dominant, so that this would save nothing, or
+        if their list cannot be proved final from its strongest raters.
         """
-        cells = self.remaining.join(self.fans, "user_id", "left_semi")
+        fans = self.fans.where("dominant")
+        cells = self.remaining.join(fans, "user_id", "left_semi")
         partners = materialize(similarity_rows(self.matrix, cells, self.measure), "partners")
 
         def score(current: Pass) -> DataFrame:
@@ -98,12 +104,12 @@ class SetAside:
             stock=self.raters.withColumns(
                 {"side": F.signum("other"), "value": direction * F.abs("other")}
             ),
-            follows=self.fans.withColumn("side", F.signum("own")),
+            follows=fans.withColumn("side", F.signum("own")),
             ceiling=lambda value: self.measure.through_one_movie(
                 F.col("own"), value * direction * F.col("side")
             ),
         )
-        users = self.fans.select("user_id", F.lit(k).alias("list_size"))
+        users = fans.select("user_id", F.lit(k).alias("list_size"))
         return best_items(shelves, users, score, k, depths=(k + k // 4 + 20, 10 * k + 100))
 
     def lone_votes(self, asks: DataFrame) -> DataFrame:

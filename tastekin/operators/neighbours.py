@@ -33,13 +33,15 @@ def neighbour_lists(
     matrix: RatingMatrix, k: int, measure: Measure = COSINE, users: DataFrame | None = None
 ) -> DataFrame:
     """The lists of the ``k`` nearest neighbours, for all users or just for those in ``users``."""
+    if k < 1:
+        raise ValueError("At least one neighbour is needed.")
     cells = matrix.cells
     if users is not None:
         cells = cells.join(materialize(users.select("user_id").distinct(), "users"), "user_id")
     aside = SetAside.of(matrix, cells, measure)
     if aside is None:
         return _from_whole_rows(matrix, cells, k, measure)
-    # A list that is full of positive neighbours is final. The few others need their whole row.
+    # A list that is full of positive neighbours is final. All other users need their whole row.
     full = _to_lists(aside.closest(k)).where(F.size("ids") == k)
     full = materialize(full.selectExpr("*", f"{k}L AS positives", "0L AS zeros"), "neighbours")
     rest = _from_whole_rows(matrix, cells.join(full, "user_id", "left_anti"), k, measure)

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from tastekin.functions.numbers import within_unit
 from tastekin.kernels import rows as kernels
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.scaling.products import factor, match_sums, matches, multiply, packs, unpack
+from tastekin.scaling.products import (
+    factor,
+    match_sums,
+    matches,
+    multiply,
+    packs,
+    square_above_diagonal,
+    unpack,
+)
 from tastekin.scaling.skew import attach, best_first, ranked
 from tastekin.sources.scratch import materialize
 
@@ -82,9 +90,8 @@ def overlapping_pairs(matrix: RatingMatrix, measure: Measure) -> DataFrame:
     The result itself grows with the square of a movie's audience. No other operator builds on it.
     """
     cells = by_user(matrix.cells, measure.value)
-    records = multiply(cells, cells, matrix.summary.ratings, measure.combine)
-    pairs = entries(records, "row AS user_id").where("user_id < other_id")
-    return pairs.select(*USER_PAIR, "common", "similarity")
+    records = square_above_diagonal(cells, matrix.summary.ratings, measure.combine)
+    return entries(records, "row AS user_id").select(*USER_PAIR, "common", "similarity")
 
 
 def entries(records: DataFrame, *kept: str) -> DataFrame:

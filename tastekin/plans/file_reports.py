@@ -107,9 +107,9 @@ def recommender(
     records = delimited.read_lines(spark, personal)
     pooled = sheet.with_sheet(ratings, sheet.sheet_ratings(records, user_id))
     result = figures.recommender_figures(pooled, sheet.sheet_titles(records), user_id)
-    result = materialize(result, "report")
+    result = materialize(result, "report").orderBy("section", "rank")
     if report:
-        checked, *best = sorted(result.collect())
+        checked, *best = result.collect()
         document = {
             "Meta": {"data": data, "personal": personal},
             "R.1": {figures.USUAL.prediction_name: checked.prediction},
@@ -155,10 +155,10 @@ def _times(train: DataFrame, test: DataFrame, layout: dict[str, dict[str, str]],
 
 def _publish(result: DataFrame, report: str | None, meta: dict, times: dict) -> DataFrame:
     """Compute a report's dozen or so figures and nest them by section; a sweep becomes a list."""
-    result = materialize(result, "report")
+    result = materialize(result, "report").orderBy(result.columns)
     if report:
         sections: dict = {}
-        for row in sorted(result.collect()):
+        for row in result.collect():
             section = sections.setdefault(row.section, {})
             if row.section == figures.SWEEP_SECTION:
                 section.setdefault(row.metric, []).append([row.k, row.value])

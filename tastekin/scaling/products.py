@@ -22,6 +22,7 @@ from tastekin.sources.scratch import materialize_counted
 
 # A wide row's entries travel one by one, which costs several times more, so its pieces are smaller.
 LOOSE_ENTRY_COST = 6
+_SCORES = "ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 
 
 def factor(table: DataFrame, id: str, key: str, value: str, degree: str) -> DataFrame:
@@ -47,13 +48,15 @@ def multiply(
     ``size`` is at least the number of right cells.
     """
     details = "commons ARRAY<BIGINT>" if keep is None else "positives BIGINT, nonzeros BIGINT"
-    left = left.withColumnRenamed("id", "row")
-    met = stripes(left, right).select("row", "value", "ids", "values")
-    return _apply_by_row(
-        deal(met, left, size),
-        partial(kernels.sum_row, combine=combine, keep=keep),
-        f"ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, {details}",
-    )
+    kernel = partial(kernels.sum_row, combine=combine, keep=keep)
+    return _apply_by_row(_dealt_stripes(left, right, size), kernel, f"{_SCORES}, {details}")
+
+
+def square_above_diagonal(cells: DataFrame, size: int, combine: kernels.Combine) -> DataFrame:
+    """``multiply`` for a factor and itself, with each pair only in the row of its smaller id."""
+    kernel = partial(kernels.sum_row_above, combine=combine)
+    fields = f"{_SCORES}, commons ARRAY<BIGINT>"
+    return _apply_by_row(_dealt_stripes(cells, cells, size), kernel, fields)
 
 
 def matches(lists: DataFrame, wanted: DataFrame, right: DataFrame, size: int) -> DataFrame:
@@ -162,6 +165,11 @@ def cut_into_pieces(met: DataFrame, wide: DataFrame | None) -> DataFrame:
     return spread.withColumns(cut | {"piece": piece}).drop("at", "pieces")
 
 
+def _dealt_stripes(left: DataFrame, right: DataFrame, size: int) -> DataFrame:
+    left = left.withColumnRenamed("id", "row")
+    return deal(stripes(left, right).select("row", "value", "ids", "values"), left, size)
+
+
 def _meet(lists: DataFrame, wanted: DataFrame, right: DataFrame, size: int) -> DataFrame:
     """Deal each row's list out together with the stripes of the keys it wants."""
     probes = stripes(wanted, right).selectExpr("*", "0Y AS listed", "ids AS tags")

@@ -65,7 +65,8 @@ class Pass:
         length = self.depth or self.entries
         stock = self.tops.selectExpr(*key, f"{item} AS id", "value", f"{length} AS degree")
         met = stripes(follows.withColumn("degree", F.lit(length)), stock, key)
-        spread = met.repartition(task_count(met.sparkSession, self.waiting * length), "user_id")
+        by = ["user_id"] if self.depth else ["user_id", "pack"]
+        spread = met.repartition(task_count(met.sparkSession, self.waiting * length), *by)
         unpacked = f"inline(arrays_zip(ids, values)) AS ({item}, value)"
         return spread.selectExpr(*follows.columns, unpacked)
 
@@ -86,6 +87,8 @@ def best_items(
         depths: how far down the shelves each pass reads. None reads everything and so finishes
             all lists. Without it, the caller must see to the users who got no list.
     """
+    if longest < 1:
+        raise ValueError("Lists must have at least one place.")
     item, final = shelves.item, []
     users = users.select("user_id", "list_size")
     waiting = users.count()

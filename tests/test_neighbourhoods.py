@@ -11,6 +11,7 @@ from tastekin.operators.movies import audiences
 from tastekin.operators.neighbours import links, neighbour_lists
 from tastekin.operators.similarity import COSINE, JACCARD
 from tastekin.operators.weighted import AllRaters, NearestNeighbours
+from tastekin.session import Limits
 from tests.brute_force import BruteForce
 from tests.samples import BULK, CONTRARIAN, SECOND_BULK, awkward_ratings
 from tests.support import assert_same_rows, frame, ratings_frame
@@ -40,10 +41,18 @@ def predict_everything(predictor):
 def test_the_ratings_are_as_awkward_as_intended(tight_spark):
     matrix = RatingMatrix.of(ratings_frame(tight_spark, RATINGS))
     assert bulk_accounts(matrix, 8) == [BULK, SECOND_BULK]
-    assert SetAside.of(matrix, matrix.cells, COSINE).closest(1).count() > len(TRUTH.devs) / 2
     assert min(TRUTH.neighbours(CONTRARIAN, 40).values()) < 0
 
 
+def test_everybody_with_a_single_blockbuster_is_spared_its_raters(tight_spark):
+    matrix = RatingMatrix.of(ratings_frame(tight_spark, RATINGS))
+    hot = matrix.movies.where(f"raters > {Limits.of(tight_spark).hot_key_size}").collect()
+    fans = [u for u, devs in TRUTH.devs.items() if sum(bool(devs.get(m)) for m, _ in hot) == 1]
+    expected = [(u, v, score, rank) for u, v, rank, score in TRUTH.links(2) if u in fans]
+    assert len(hot) > 1 and 20 < len(fans) < len(TRUTH.devs)
+    assert_same_rows(SetAside.of(matrix, matrix.cells, COSINE).closest(2), expected)
+
+
 @pytest.mark.parametrize(
     ("measure", "k"), [("cosine", 1), ("cosine", 40), ("jaccard", 2), ("cosine", 1500)]
 )
