@@ -57,6 +57,18 @@ def sum_row_above(row: int, entries: Entries, combine: Combine) -> dict:
     return sum_row(row, {name: values[above] for name, values in entries.items()}, combine, None)
 
 
+def sum_row_and_one_more(row: int, entries: Entries, combine: Combine, keep: int) -> dict:
+    """Like ``sum_row``, adding a meeting of ``own`` and ``others`` for each id that has one.
+
+    Entries whose value is NaN only bring their id into play.
+    """
+    met, rated = (np.flatnonzero(~np.isnan(entries[name])) for name in ("values", "others"))
+    more = rated[np.unique(entries["ids"][rated], return_index=True)[1]]
+    sources = {"ids": "ids", "value": "own", "values": "others"}
+    whole = {name: np.append(entries[name][met], entries[sources[name]][more]) for name in sources}
+    return sum_row(row, whole, combine, keep)
+
+
 def list_matches(row: int, entries: Entries) -> dict:
     """The entries whose id is also among the ``listed`` ones, with that one's value and tag."""
     listed = np.flatnonzero(entries["listed"])

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from tastekin.functions.numbers import within_unit
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.ratings import PAIR
-from tastekin.operators.similarity import USER_PAIR, Measure, entries, similarity_rows
+from tastekin.operators.similarity import Measure, by_user
+from tastekin.scaling.products import multiply_and_add
 from tastekin.scaling.skew import attach
-from tastekin.scaling.threshold import Pass, Shelves, best_items
+from tastekin.scaling.threshold import Pass, Shelves
 from tastekin.session import Limits
 from tastekin.sources.scratch import materialize
 
-# A lookup per partner costs about this many times more than summing the partner up in a task.
-DOMINANCE = 8
+# All fans of a blockbuster pick up the same strongest raters, so those are salted over many keys.
+SHELF_COPIES = 64
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,7 @@ class SetAside:
     """The blockbuster that each user has set aside.
 
     Attributes:
-        fans: ``user_id``, the ``blockbuster`` and the user's ``own`` value on it. It is
-            ``dominant`` if it dwarfs all of the user's other blockbusters.
+        fans: ``user_id``, the ``blockbuster`` and the user's ``own`` value on it.
         remaining: the cells that were not set aside.
         raters: every ``blockbuster`` with each rater ``other_id`` and their value ``other``.
     """
@@ -51,9 +51,8 @@ class SetAside:
         on_blockbuster = f"raters > {limit} AND {measure.value} <> 0"
         value = f"double({measure.value})"
         biggest = f"max(struct(raters, movie_id AS blockbuster, {value} AS own)) AS biggest"
-        dominant = f"max(raters) >= {DOMINANCE} * (sum(raters) - max(raters)) AS dominant"
-        fans = cells.where(on_blockbuster).groupBy("user_id").agg(F.expr(biggest), F.expr(dominant))
-        fans = fans.select("user_id", "biggest.blockbuster", "biggest.own", "dominant")
+        fans = cells.where(on_blockbuster).groupBy("user_id").agg(F.expr(biggest))
+        fans = fans.select("user_id", "biggest.blockbuster", "biggest.own")
         fans = materialize(fans, "fans")
         remaining = cells.join(fans.withColumnRenamed("blockbuster", "movie_id"), PAIR, "left_anti")
         raters = matrix.cells.where(on_blockbuster).selectExpr(
@@ -78,26 +77,9 @@ class SetAside:
             }
         ).select(*pairs.columns, "lone_similarity")
 
-    def closest(self, k: int) -> DataFrame:
-        """Up to ``k`` users of greatest positive ``score`` for each fan, with their ``rank``.
-
-        Fans get no rows if their blockbuster is not dominant, so that this would save nothing, or
-        if their list cannot be proved final from its strongest raters.
-        """
-        fans = self.fans.where("dominant")
-        cells = self.remaining.join(fans, "user_id", "left_semi")
-        partners = materialize(similarity_rows(self.matrix, cells, self.measure), "partners")
-
-        def score(current: Pass) -> DataFrame:
-            known = entries(partners.join(current.users, "user_id", "left_semi"), "user_id")
-            both = known.union(current.offers().selectExpr(*USER_PAIR, "0D", "0L"))
-            once = both.groupBy(*USER_PAIR).agg(
-                F.expr("sum(similarity) AS similarity"), F.expr("sum(common) AS common")
-            )
-            scored = self.complete(once).withColumnRenamed("similarity", "score")
-            return scored.where("score > 0 AND user_id <> other_id")
-
-        direction = self.measure.direction
+    def strongest_raters(self, depth: int) -> Pass:
+        """For each fan, the raters who are closest through the blockbuster alone."""
+        fans, direction = self.fans, self.measure.direction
         shelves = Shelves(
             key=["blockbuster", "side"],
             item="other_id",
@@ -109,8 +91,32 @@ class SetAside:
                 F.col("own"), value * direction * F.col("side")
             ),
         )
-        users = fans.select("user_id", F.lit(k).alias("list_size"))
-        return best_items(shelves, users, score, k, depths=(k + k // 4 + 20, 10 * k + 100))
+        return Pass.begin(shelves, depth, fans.select("user_id"), self.matrix.summary.users)
+
+    def closest(self, strongest: Pass, k: int) -> DataFrame:
+        """The fans' best ``k`` among their partners and these raters, as records of a product.
+
+        Partners travel with their value on the blockbuster, once for each blockbuster that needs
+        them. They are on side 0, and the strongest raters on the side of their opinion.
+        """
+        fans = strongest.shelves.follows
+        own, others = (
+            by_user(cells, self.measure.value).where("value <> 0").withColumn("side", F.lit(0.0))
+            for cells in (self.remaining, self.matrix.cells)
+        )
+        own = own.join(fans.selectExpr("user_id AS id", "blockbuster", "own"), "id")
+        others = attach(others, own.select("key", "blockbuster").distinct(), "key", "inner")
+        raters = self.raters.withColumnRenamed("other_id", "id")
+        others = others.join(raters, ["id", "blockbuster"], "left")
+
+        shelf = ["blockbuster", "side", "double('NaN') AS value", f"{strongest.depth} AS degree"]
+        one_copy = f"pmod(xxhash64(user_id), {SHELF_COPIES}) AS key"
+        all_copies = f"explode(sequence(0L, {SHELF_COPIES - 1}L)) AS key"
+        tops = strongest.tops.selectExpr("other_id AS id", "other", all_copies, *shelf)
+        left = own.unionByName(fans.selectExpr("user_id AS id", "own", one_copy, *shelf))
+        right = others.unionByName(tops)
+        size, combine = self.matrix.summary.ratings, self.measure.combine
+        return multiply_and_add(left, right, size, combine, k).withColumnRenamed("row", "user_id")
 
     def lone_votes(self, asks: DataFrame) -> DataFrame:
         """Per asked user and movie, the raters' votes as if each shared only the blockbuster.

@@ -40,12 +40,17 @@ def neighbour_lists(
         cells = cells.join(materialize(users.select("user_id").distinct(), "users"), "user_id")
     aside = SetAside.of(matrix, cells, measure)
     if aside is None:
-        return _from_whole_rows(matrix, cells, k, measure)
-    # A list that is full of positive neighbours is final. All other users need their whole row.
-    full = _to_lists(aside.closest(k)).where(F.size("ids") == k)
-    full = materialize(full.selectExpr("*", f"{k}L AS positives", "0L AS zeros"), "neighbours")
-    rest = _from_whole_rows(matrix, cells.join(full, "user_id", "left_anti"), k, measure)
-    return rest.unionByName(full)
+        return _as_lists(matrix, similarity_rows(matrix, cells, measure, keep=k), k)
+
+    # Reading a margin beyond k makes up for raters whom their other movies pull away.
+    strongest = aside.strongest_raters(depth=k + k // 4 + 20)
+    full = _as_lists(matrix, aside.closest(strongest, k), k).where(F.col("positives") >= k)
+    last = full.selectExpr("user_id", f"get(ids, {k - 1}) other_id", f"get(scores, {k - 1}) score")
+    # Lists that cannot be proved final are redone from the user's whole row.
+    doubtful, _ = strongest.unsettled(last)
+    final = full.join(doubtful, "user_id", "left_anti")
+    rest = similarity_rows(matrix, cells.join(final, "user_id", "left_anti"), measure, keep=k)
+    return final.unionByName(_as_lists(matrix, rest, k))
 
 
 def count_within(k: int) -> str:
@@ -101,10 +106,10 @@ def measure_agreement(matrix: RatingMatrix, k: int) -> DataFrame:
     )
 
 
-def _from_whole_rows(matrix: RatingMatrix, cells: DataFrame, k: int, measure: Measure) -> DataFrame:
-    """Lists for the users of ``cells``, from their similarities to all who share a movie."""
+def _as_lists(matrix: RatingMatrix, records: DataFrame, k: int) -> DataFrame:
+    """Compute the records of a product that keeps ``k``, and turn them into one list per user."""
     zeros = F.lit(matrix.summary.users - 1) - F.col("nonzeros")
-    records = similarity_rows(matrix, cells, measure, keep=k).withColumn("zeros", zeros)
+    records = records.withColumn("zeros", zeros)
     # The pieces of a split row stay whole until they are merged and its zeros are known.
     records = shortened(records, f"if(piece = 0, {count_within(k)}, size(ids))")
     records, found = materialize_with(records, "neighbours", pieces=F.expr("count_if(piece > 0)"))
@@ -119,12 +124,7 @@ def _merge_pieces(pieces: DataFrame, k: int) -> DataFrame:
     counts = pieces.groupBy("user_id").agg(
         F.expr("sum(positives) AS positives"), F.expr("sum(nonzeros) AS nonzeros")
     )
-    scored = entries(pieces, "user_id").withColumnRenamed("similarity", "score")
-    best = top_k(scored, ["user_id"], best_first("score", "other_id"), k)
-    return _to_lists(best).join(counts, "user_id")
-
-
-def _to_lists(best: DataFrame) -> DataFrame:
-    in_order = F.expr("sort_array(collect_list(struct(rank, other_id, score))) AS best")
-    lists = best.groupBy("user_id").agg(in_order)
-    return lists.selectExpr("user_id", "best.other_id AS ids", "best.score AS scores")
+    best = top_k(entries(pieces, "user_id"), ["user_id"], best_first("similarity", "other_id"), k)
+    in_order = F.expr("sort_array(collect_list(struct(rank, other_id, similarity))) AS best")
+    lists = best.groupBy("user_id").agg(in_order).join(counts, "user_id")
+    return lists.selectExpr("*", "best.other_id AS ids", "best.similarity AS scores")

@@ -22,7 +22,8 @@ from tastekin.sources.scratch import materialize_counted
 
 # A wide row's entries travel one by one, which costs several times more, so its pieces are smaller.
 LOOSE_ENTRY_COST = 6
-_SCORES = "ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
+_ALL_SCORES = "ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, commons ARRAY<BIGINT>"
+_BEST_SCORES = "ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, positives BIGINT, nonzeros BIGINT"
 
 
 def factor(table: DataFrame, id: str, key: str, value: str, degree: str) -> DataFrame:
@@ -47,16 +48,27 @@ def multiply(
 
     ``size`` is at least the number of right cells.
     """
-    details = "commons ARRAY<BIGINT>" if keep is None else "positives BIGINT, nonzeros BIGINT"
+    fields = _ALL_SCORES if keep is None else _BEST_SCORES
     kernel = partial(kernels.sum_row, combine=combine, keep=keep)
-    return _apply_by_row(_dealt_stripes(left, right, size), kernel, f"{_SCORES}, {details}")
+    return _apply_by_row(_dealt_stripes(left, right, size), kernel, fields)
+
+
+def multiply_and_add(
+    left: DataFrame, right: DataFrame, size: int, combine: kernels.Combine, keep: int
+) -> DataFrame:
+    """``multiply`` with one more key for every row, whose right cells need not travel.
+
+    Left cells carry their row's ``own`` value on that key, and right cells their id's value as
+    ``other``, null if it has none. A right cell whose ``value`` is NaN only names a candidate.
+    """
+    kernel = partial(kernels.sum_row_and_one_more, combine=combine, keep=keep)
+    return _apply_by_row(_dealt_stripes(left, right, size), kernel, _BEST_SCORES)
 
 
 def square_above_diagonal(cells: DataFrame, size: int, combine: kernels.Combine) -> DataFrame:
     """``multiply`` for a factor and itself, with each pair only in the row of its smaller id."""
     kernel = partial(kernels.sum_row_above, combine=combine)
-    fields = f"{_SCORES}, commons ARRAY<BIGINT>"
-    return _apply_by_row(_dealt_stripes(cells, cells, size), kernel, fields)
+    return _apply_by_row(_dealt_stripes(cells, cells, size), kernel, _ALL_SCORES)
 
 
 def matches(lists: DataFrame, wanted: DataFrame, right: DataFrame, size: int) -> DataFrame:
@@ -166,8 +178,10 @@ def cut_into_pieces(met: DataFrame, wide: DataFrame | None) -> DataFrame:
 
 
 def _dealt_stripes(left: DataFrame, right: DataFrame, size: int) -> DataFrame:
+    """Any further column that both factors have is a part of the key."""
     left = left.withColumnRenamed("id", "row")
-    return deal(stripes(left, right).select("row", "value", "ids", "values"), left, size)
+    key = [n for n in left.columns if n in right.columns and n not in ("value", "degree")]
+    return deal(stripes(left, right, key).drop(*key, "pack", "degree"), left, size)
 
 
 def _meet(lists: DataFrame, wanted: DataFrame, right: DataFrame, size: int) -> DataFrame:

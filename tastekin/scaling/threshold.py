@@ -52,6 +52,13 @@ class Pass:
     tops: DataFrame
     entries: int
 
+    @classmethod
+    def begin(cls, shelves: Shelves, depth: int | None, users: DataFrame, waiting: int) -> "Pass":
+        """Read the shelves to a depth, or entirely."""
+        downwards = [F.desc("grade"), F.asc(shelves.item)]
+        tops = top_k(_graded(shelves), shelves.key, downwards, depth) if depth else shelves.stock
+        return cls(shelves, depth, users, waiting, *materialize_counted(tops, "shelf-tops"))
+
     def follows(self) -> DataFrame:
         """The shelves that the waiting users follow."""
         return self.shelves.follows.join(self.users, "user_id", "left_semi")
@@ -70,6 +77,35 @@ class Pass:
         unpacked = f"inline(arrays_zip(ids, values)) AS ({item}, value)"
         return spread.selectExpr(*follows.columns, unpacked)
 
+    def unsettled(self, last_places: DataFrame) -> tuple[DataFrame, int]:
+        """The users whose list something below a top might still enter, and their number.
+
+        ``last_places`` has the last item and ``score`` of every full list. What lies below the cut
+        has the cut's grade and a greater id, or a lower grade and any id.
+        """
+        key, item, ceiling = self.shelves.key, self.shelves.item, self.shelves.ceiling
+        cuts = self.tops.where(F.col("rank") == self.depth)
+        below = (
+            _graded(self.shelves)
+            .join(cuts.selectExpr(*key, "grade AS cut", f"{item} AS cut_id"), key)
+            .groupBy(*key, "cut_id")
+            .agg(
+                F.expr("max(value) FILTER (WHERE grade = cut) AS level"),
+                F.expr("max(value) FILTER (WHERE grade < cut) AS lower"),
+            )
+        )
+        bars = last_places.select(
+            "user_id", nine_decimals("score").alias("bar"), F.col(item).alias("bar_id")
+        )
+        wins_tie = "level = bar AND cut_id < bar_id"
+        open_lists = (
+            attach(self.follows(), below, key, "inner")
+            .withColumns({name: nine_decimals(ceiling(F.col(name))) for name in ("level", "lower")})
+            .join(bars, "user_id", "left")
+            .where(f"bar IS NULL OR lower >= bar OR level > bar OR ({wins_tie})")
+        )
+        return materialize_counted(self.users.join(open_lists, "user_id", "left_semi"), "waiting")
+
 
 def best_items(
     shelves: Shelves,
@@ -93,11 +129,11 @@ def best_items(
     users = users.select("user_id", "list_size")
     waiting = users.count()
     for depth in depths:
-        current = Pass(shelves, depth, users, waiting, *_tops(shelves, depth))
+        current = Pass.begin(shelves, depth, users, waiting)
         scored = score(current).select("user_id", item, "score")
         best = top_k(scored, ["user_id"], best_first("score", item), longest).join(users, "user_id")
         best = materialize(best.where("rank <= list_size"), "best")
-        users, waiting = _still_waiting(current, best) if depth else (users, 0)
+        users, waiting = current.unsettled(best.where("rank = list_size")) if depth else (users, 0)
         final.append(best.join(users, "user_id", "left_anti") if waiting else best)
         if not waiting:
             break
@@ -106,39 +142,3 @@ def best_items(
 
 def _graded(shelves: Shelves) -> DataFrame:
     return shelves.stock.withColumn("grade", F.rint(F.col("value") * GRADES_PER_UNIT))
-
-
-def _tops(shelves: Shelves, depth: int | None) -> tuple[DataFrame, int]:
-    downwards = [F.desc("grade"), F.asc(shelves.item)]
-    tops = top_k(_graded(shelves), shelves.key, downwards, depth) if depth else shelves.stock
-    return materialize_counted(tops, "shelf-tops")
-
-
-def _still_waiting(current: Pass, best: DataFrame) -> tuple[DataFrame, int]:
-    """The users whose list something below a shelf's top might still enter.
-
-    What lies below the cut has its grade and a greater id, or a lower grade and any id.
-    """
-    shelves = current.shelves
-    key, item = shelves.key, shelves.item
-    cuts = current.tops.where(F.col("rank") == current.depth)
-    below = (
-        _graded(shelves)
-        .join(cuts.selectExpr(*key, "grade AS cut", f"{item} AS cut_id"), key)
-        .groupBy(*key, "cut_id")
-        .agg(
-            F.expr("max(value) FILTER (WHERE grade = cut) AS level"),
-            F.expr("max(value) FILTER (WHERE grade < cut) AS lower"),
-        )
-    )
-    ceilings = {name: nine_decimals(shelves.ceiling(F.col(name))) for name in ("level", "lower")}
-    bars = best.where("rank = list_size").select(
-        "user_id", nine_decimals("score").alias("bar"), F.col(item).alias("bar_id")
-    )
-    open_lists = (
-        attach(current.follows(), below, key, "inner")
-        .withColumns(ceilings)
-        .join(bars, "user_id", "left")
-        .where("bar IS NULL OR lower >= bar OR level > bar OR (level = bar AND cut_id < bar_id)")
-    )
-    return materialize_counted(current.users.join(open_lists, "user_id", "left_semi"), "waiting")

@@ -9,8 +9,9 @@ from tastekin.operators.crowds import bulk_accounts
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.movies import audiences
 from tastekin.operators.neighbours import links, neighbour_lists
-from tastekin.operators.similarity import COSINE, JACCARD
+from tastekin.operators.similarity import COSINE, JACCARD, entries
 from tastekin.operators.weighted import AllRaters, NearestNeighbours
+from tastekin.scaling.skew import best_first, top_k
 from tastekin.session import Limits
 from tests.brute_force import BruteForce
 from tests.samples import BULK, CONTRARIAN, SECOND_BULK, awkward_ratings
@@ -48,9 +49,16 @@ def test_everybody_with_a_single_blockbuster_is_spared_its_raters(tight_spark):
     matrix = RatingMatrix.of(ratings_frame(tight_spark, RATINGS))
     hot = matrix.movies.where(f"raters > {Limits.of(tight_spark).hot_key_size}").collect()
     fans = [u for u, devs in TRUTH.devs.items() if sum(bool(devs.get(m)) for m, _ in hot) == 1]
-    expected = [(u, v, score, rank) for u, v, rank, score in TRUTH.links(2) if u in fans]
     assert len(hot) > 1 and 20 < len(fans) < len(TRUTH.devs)
-    assert_same_rows(SetAside.of(matrix, matrix.cells, COSINE).closest(2), expected)
+
+    aside = SetAside.of(matrix, matrix.cells, COSINE)
+    strongest = aside.strongest_raters(depth=8)
+    found = entries(aside.closest(strongest, 2), "user_id").toDF("user_id", "other_id", "score")
+    found = top_k(found, ["user_id"], best_first("score", "other_id"), 2)
+    expected = [(u, v, score, rank) for u, v, rank, score in TRUTH.links(2) if u in fans]
+    assert_same_rows([row for row in found.collect() if row.user_id in fans], expected)
+    doubtful, _ = strongest.unsettled(found.where("rank = 2"))
+    assert not {row.user_id for row in doubtful.collect()} & set(fans)
 
 
 @pytest.mark.parametrize(
