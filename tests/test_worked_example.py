@@ -7,7 +7,7 @@ from tastekin.functions.stars import Scale
 from tastekin.operators.baseline import Baseline
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.predictors import fit_predictors
-from tastekin.operators.recommend import recommend
+from tastekin.operators.recommend import recommend, recommend_with
 from tastekin.operators.similarity import compare_pairs
 from tastekin.operators.weighted import GivenSimilarities, NearestNeighbours
 from tests.support import assert_same_rows, frame, ratings_frame
@@ -115,6 +115,13 @@ def test_strangers_keep_opposites_off_a_short_list(predictors, k, last):
     assert [row.prediction for row in lists] == six_decimals([3.333333, 3.333333, last])
 
 
+def test_any_predictor_can_recommend_to_one_user(train, predictors):
+    by_mean = recommend_with(predictors["movie"], train, user_id=1, n=2)
+    assert_same_rows(by_mean, [(1, 1, 60, 5.0), (1, 2, 40, 3.0)])
+    by_neighbours = recommend_with(predictors["two neighbours"], train, user_id=2)
+    assert_same_rows(by_neighbours, [(2, 1, 60, 5.0), (2, 2, 50, 3.0), (2, 3, 30, 1.0)])
+
+
 def test_similarities_of_one_give_the_baseline(spark, predictors, held_out):
     ones = [(user, other, 1.0) for user in (*TRAIN, 9) for other in TRAIN]
     ones = frame(spark, ones, "user_id BIGINT, other_id BIGINT, similarity DOUBLE")
