@@ -13,8 +13,8 @@ def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The length of each list."""
-    return pc.list_value_length(lists).to_numpy()
+    """The length of each list, and 0 for a null."""
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
 def split(lists: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
@@ -39,6 +39,35 @@ def scramble(ids: np.ndarray) -> np.ndarray:
     return ((ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> 32).astype(np.int64)
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Distinct 64-bit hashes of distinct integers, by the finaliser of SplitMix64."""
+    values = values.astype(np.uint64)
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
+
+
+def bounds(counts: np.ndarray) -> np.ndarray:
+    """Where each of some consecutive runs starts, followed by where the last one ends."""
+    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+
+
+def owners(counts: np.ndarray) -> np.ndarray:
+    """For each element of some consecutive runs, the number of its run."""
+    return np.repeat(np.arange(len(counts)), counts)
+
+
+def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+    """``counts[i]`` consecutive integers from ``starts[i]``, for each ``i`` in turn."""
+    edges = bounds(counts)
+    return np.arange(edges[-1]) + np.repeat(starts - edges[:-1], counts)
+
+
+def to_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
+    """Consecutive runs of values as a column of lists."""
+    return pa.ListArray.from_arrays(bounds(counts).astype(np.int32), values)
+
+
 def nine_decimals(scores: np.ndarray) -> np.ndarray:
     """Scores in whole billionths, as rankings compare them."""
     return np.floor(scores * STEPS_PER_UNIT + 0.5)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.operators.matrix import RatingMatrix
+from tastekin.scaling.components import connected_components
 from tastekin.scaling.skew import attach
 from tastekin.sources.scratch import materialize, materialize_counted
 
@@ -30,39 +31,11 @@ def hubs(matrix: RatingMatrix, links: DataFrame) -> DataFrame:
 
 def communities(matrix: RatingMatrix, links: DataFrame) -> DataFrame:
     """Per user, the smallest id and the number of ``members`` among those mutual links lead to."""
-    edges = mutual_links(links).toDF("node", "other")
-    labels = connected_components(edges).toDF("user_id", "label")
-    labelled = matrix.users.join(labels, "user_id", "left")
-    labelled = labelled.selectExpr("user_id", "ifnull(label, user_id) AS label")
-    labelled = materialize(labelled, "labels")
-    groups = labelled.groupBy("label").agg(
-        F.min("user_id").alias("community_id"), F.count("*").alias("members")
-    )
-    return attach(labelled, groups, "label", "inner").drop("label")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of symmetric edges a ``label``: some node of its component, for all alike.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the one
-    with the least hash among itself and its neighbours. That shrinks the graph by a constant factor
-    each time, so the number of steps is logarithmic however long the chains are.
-    """
-    merges = []
-    edges, remaining = materialize_counted(edges, "edges")
-    while remaining or not merges:
-        choices = edges.selectExpr("node", "explode(array(node, other)) AS choice")
-        choice = F.expr(f"min_by(choice, xxhash64({len(merges)}, choice)) AS label")
-        merge = materialize(choices.groupBy("node").agg(choice), "merge")
-        merges.append(merge)
-        merged = edges.join(merge, "node").join(merge.toDF("other", "other_label"), "other")
-        between = merged.selectExpr("label AS node", "other_label AS other").where("node <> other")
-        edges, remaining = materialize_counted(between.distinct(), "edges")
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = attach(merge, labels.toDF("label", "final"), "label")
-        labels = later.selectExpr("node", "ifnull(final, label) AS label")
-    return labels
+    labels = connected_components(mutual_links(links).where("user_id < neighbour_id"))
+    labelled = matrix.users.join(labels.toDF("user_id", "component"), "user_id", "left")
+    labelled = labelled.selectExpr("user_id", "ifnull(component, user_id) AS community_id")
+    sizes = labelled.groupBy("community_id").agg(F.count("*").alias("members"))
+    return attach(labelled, sizes, "community_id", "inner").select(*labelled.columns, "members")
 
 
 def influence(

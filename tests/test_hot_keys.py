@@ -5,8 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tastekin.operators.graph import connected_components
 from tastekin.plans import statistics
+from tastekin.scaling.components import connected_components
 from tastekin.scaling.products import deal, stripes
 from tastekin.scaling.skew import attach, ranked, top_k
 from tastekin.scaling.threshold import Shelves, best_items
@@ -101,10 +101,10 @@ def test_a_long_tie_with_last_bit_noise_needs_no_second_pass(spark):
     assert search_one_shelf(spark, values, (5, None)) == ([0, 1, 2], [5])
 
 
-def test_components_of_long_chains(spark):
-    nodes = random.Random(0).sample(range(-5000, 5000), 600)
-    chains = [nodes[:2], nodes[2:100], nodes[100:]]
+def test_components_of_long_chains_and_a_hub(either_spark):
+    nodes = random.Random(0).sample(range(-5000, 5000), 800)
+    chains, star = [nodes[:2], nodes[2:100], nodes[100:600]], nodes[600:]
     edges = [edge[::way] for chain in chains for edge in zip(chain, chain[1:]) for way in (1, -1)]
-    labels = connected_components(frame(spark, edges, "node BIGINT, other BIGINT"))
-    found = labels.groupBy("label").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    assert sorted(row.nodes for row in found.collect()) == sorted(map(sorted, chains))
+    edges += [(max(star), node) for node in star]
+    labels = connected_components(frame(either_spark, edges, "node BIGINT, other BIGINT"))
+    assert_same_rows(labels, [(node, min(group)) for group in (*chains, star) for node in group])
