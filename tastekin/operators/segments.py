@@ -1,44 +1,98 @@
 """Taste segments: spherical k-means on the users' unit-length deviation vectors.
 
 A centre has one coordinate per movie, so centres are a table like any other, and both halves of a
-step are a join and a sum. Only the centres' lengths leave the cluster.
+step are a join and a sum. Vectors this sparse hardly move from where k-means starts, so it starts
+from the structure of the data: from clusters in the leading singular vectors of the matrix.
 """
 
-from pyspark.sql import DataFrame
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.functions.numbers import double, ratio_or_zero
+from tastekin.functions.numbers import NEGLIGIBLE, double, ratio_or_zero
+from tastekin.kernels.dense import central_directions
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.sources.scratch import materialize, materialize_with
 
+POWER_STEPS = 6
+SEED_USERS = 5000
+
 
 def taste_segments(
-    matrix: RatingMatrix, segments: int = 8, steps: int = 6, seed: int = 0
+    matrix: RatingMatrix, segments: int = 8, tolerance: float = 0.002, seed: int = 0
 ) -> DataFrame:
     """Each user's ``segment``, from 0, and ``affinity``: the cosine to that segment's centre.
 
-    Users start in random segments and move only to a nearer centre. Those who always give the same
-    rating point nowhere, and so stay where they started, with affinity 0.
+    Users move only to a nearer centre, until no more than the share ``tolerance`` of them does.
+    Those who always give the same rating point nowhere, and so stay where they are, at affinity 0.
     """
+    members, moved = _first_segments(matrix, segments, seed), np.inf
+    while moved > tolerance * matrix.summary.users:
+        members, moved = _step(matrix, members, segments)
+    return members
+
+
+def _step(matrix: RatingMatrix, members: DataFrame, segments: int) -> tuple[DataFrame, int]:
+    """The members after each went to the nearest centre, and how many changed their segment."""
     names = [f"centre_{segment}" for segment in range(segments)]
     sums = [F.expr(f"sum(if(segment = {s}, weight, 0)) AS {name}") for s, name in enumerate(names)]
     norms = {name: F.expr(f"sqrt(sum({name} * {name}))") for name in names}
-    start = F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(segments)).cast("int")
-    members = matrix.users.select("user_id", start.alias("segment"), F.lit(0.0).alias("affinity"))
-    for _ in range(steps):
-        cells = matrix.cells.join(members, "user_id")
-        centres = cells.groupBy("movie_id").agg(*sums)
-        centres, lengths = materialize_with(centres, "centres", **norms)
-        cosines = (
-            ratio_or_zero(F.expr(f"sum(weight * {name})"), double(lengths[name])) for name in names
-        )
-        compared = (
-            cells.join(centres, "movie_id")
-            .groupBy("user_id", "segment")
-            .agg(F.array(*cosines).alias("cosines"))
-            .withColumn("affinity", F.array_max("cosines"))
-        )
-        nearest = "int(array_position(cosines, affinity)) - 1"
-        moved = f"if(cosines[segment] < affinity, {nearest}, segment) AS segment"
-        members = materialize(compared.selectExpr("user_id", moved, "affinity"), "segments")
-    return members
+    cells = matrix.cells.join(members, "user_id")
+    centres, lengths = materialize_with(cells.groupBy("movie_id").agg(*sums), "centres", **norms)
+    cosines = (ratio_or_zero(F.expr(f"sum(weight * {n})"), double(lengths[n])) for n in names)
+    compared = (
+        cells.join(centres, "movie_id")
+        .groupBy("user_id", "segment")
+        .agg(F.array(*cosines).alias("cosines"))
+        .withColumn("affinity", F.array_max("cosines"))
+        .withColumn("moves", F.expr(f"cosines[segment] < affinity - {NEGLIGIBLE}"))
+    )
+    nearest = "if(moves, int(array_position(cosines, affinity)) - 1, segment) AS segment"
+    members = compared.selectExpr("user_id", nearest, "affinity", "moves")
+    members, found = materialize_with(members, "segments", moved=F.count_if("moves"))
+    return members.drop("moves"), found["moved"]
+
+
+def _first_segments(matrix: RatingMatrix, segments: int, seed: int) -> DataFrame:
+    """All users by the nearest of some directions, which are fitted on at most ``SEED_USERS``."""
+    axes = [f"axis_{number}" for number in range(segments)]
+    places = materialize(_leading_coordinates(matrix, axes, seed), "places")
+    off_centre = places.where(" OR ".join(f"{axis} <> 0" for axis in axes))
+    sample = off_centre.orderBy(F.xxhash64("user_id")).select(axes).take(SEED_USERS)
+    centres = central_directions(np.array(sample or np.eye(segments)), segments, seed)
+    nearness = F.array(*_combinations(axes, centres))
+    segment = (F.array_position(nearness, F.array_max(nearness)) - 1).cast("int")
+    return materialize(places.select("user_id", segment.alias("segment")), "segments")
+
+
+def _leading_coordinates(matrix: RatingMatrix, axes: list[str], seed: int) -> DataFrame:
+    """Each user's coordinates on orthonormal axes that power iteration turns to the main tastes."""
+
+    def passed(values: DataFrame, over: str, to: str) -> DataFrame:
+        sums = (F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes)
+        return matrix.cells.join(values, over).groupBy(to).agg(*sums)
+
+    noise = (f"xxhash64({seed}, '{axis}', movie_id) / 1e19D AS {axis}" for axis in axes)
+    movies = matrix.movies.selectExpr("movie_id", *noise)
+    pairs = list(combinations_with_replacement(axes, 2))
+    for _ in range(POWER_STEPS):
+        movies = passed(passed(movies, "movie_id", "user_id"), "user_id", "movie_id")
+        products = {f"{a}_{b}": F.expr(f"ifnull(sum({a} * {b}), 0)") for a, b in pairs}
+        movies, products = materialize_with(movies, "axes", **products)
+        gram = np.zeros((len(axes), len(axes)))
+        gram[np.triu_indices(len(axes))] = [products[f"{a}_{b}"] for a, b in pairs]
+        movies = movies.select("movie_id", *_combinations(axes, _orthonormaliser(gram)))
+    return passed(movies, "movie_id", "user_id")
+
+
+def _orthonormaliser(gram: np.ndarray) -> np.ndarray:
+    """Rows that combine vectors into orthonormal ones, or into 0 where too few are independent."""
+    squares, turn = np.linalg.eigh(gram, "U")
+    return (turn / np.sqrt(np.where(squares > squares[-1] * 1e-12, squares, np.inf))).T
+
+
+def _combinations(axes: list[str], weights: np.ndarray) -> list[Column]:
+    sums = (" + ".join(f"{w}D * {axis}" for w, axis in zip(row, axes)) for row in weights)
+    return [F.expr(total).alias(axis) for total, axis in zip(sums, axes)]
