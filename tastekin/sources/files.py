@@ -11,6 +11,7 @@ class SharedPath:
     """A file or folder, reached through the Hadoop file system that serves its URI scheme."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._gateway = spark.sparkContext._gateway
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path(location)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -33,13 +34,16 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create the file or replace its content."""
-        self._write(self._path, text)
+        """Create the file or replace it, so that no reader and no crash finds it half written."""
+        overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+        system = self._system
+        files = self._hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        files.rename(self._draft(text), self._path, overwrite)
 
     def publish_text(self, text: str) -> None:
         """Create the file so that it appears whole or not at all. It must not exist yet."""
-        draft = self._hadoop.Path(self._path.getParent(), f"_draft-{uuid4().hex}")
-        self._write(draft, text)
+        draft = self._draft(text)
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
@@ -55,16 +59,23 @@ class SharedPath:
         try:
             yield
         finally:
-            self._system.delete(self._path, True)
+            self.remove_own_folder()
+
+    def remove_own_folder(self) -> None:
+        """Remove a folder, which the caller must have created in this same run."""
+        self._system.delete(self._path, True)
 
     def _make_new_folder(self) -> None:
         if self.exists():
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
 
-    def _write(self, path, text: str) -> None:
-        stream = self._system.create(path, True)
+    def _draft(self, text: str):
+        """A new hidden file beside this one, with the text."""
+        draft = self._hadoop.Path(self._path.getParent(), f"_draft-{uuid4().hex}")
+        stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        return draft

@@ -2,6 +2,7 @@
 
 import json
 from bisect import bisect_left
+from collections import deque
 from collections.abc import Sequence
 from functools import partial, reduce
 from uuid import uuid4
@@ -14,11 +15,14 @@ from tastekin.session import concurrently
 from tastekin.sources.files import SharedPath
 from tastekin.sources.scratch import scratch_path, write_and_scan
 
-# A table's folders are merged beyond these numbers, so that reading it stays cheap.
-MAX_APPENDS = 1000
+# Appends are merged in tiers of this many, so a row is rewritten only logarithmically often.
+APPENDS_PER_MERGE = 32
+# Upserts are merged beyond this number, so that reading a table stays cheap.
 MAX_PENDING_UPSERTS = 8
 # Upserts are merged into the table itself, not only with each other, from this share of its size.
 REWRITE_SHARE = 0.25
+# Superseded folders are left for this many commits, so that running readers can finish.
+GRACE_COMMITS = 100
 
 
 class Store:
@@ -26,7 +30,10 @@ class Store:
 
     Every write goes to a new folder, and ``commit`` publishes a small manifest that names the
     current ones. Readers therefore never see half an update, a stopped run leaves the last commit
-    readable, and nothing is overwritten or deleted. A store has one writer at a time.
+    readable, and nothing is overwritten. A store has one writer at a time.
+
+    A long-running writer removes the folders that it wrote itself, some time after they were
+    superseded. What earlier runs wrote is never removed.
 
     Without a ``folder`` the store lies in scratch space and ends with the application. A job that
     builds on what it finds gives its name as ``owner``, and is refused the store of any other.
@@ -39,6 +46,8 @@ class Store:
         manifest = json.loads(self._manifest(self.commits - 1).read_text()) if self.commits else {}
         self.properties: dict = manifest.get("properties", {})
         self._tables: dict = manifest.get("tables", {})
+        self._own_parts: set[str] = set()
+        self._superseded: deque[set[str]] = deque()
         if owner and self.properties.setdefault("owner", None if self.commits else owner) != owner:
             raise ValueError(f"{self.folder} was not written by {owner}.")
 
@@ -76,10 +85,14 @@ class Store:
     def append(self, name: str, rows: DataFrame) -> None:
         """Add the table's columns of the rows to a table without a key."""
         table = self._tables[name]
-        part, _ = self._write(name, rows.select(StructType.fromJson(table["schema"]).names))
-        table["parts"].append(part)
-        if len(table["parts"]) > MAX_APPENDS:
-            self.replace(name, self.read(name))
+        schema = StructType.fromJson(table["schema"])
+        table["parts"].append(self._write(name, rows.select(schema.names))[0])
+        appends = table["appends"] = table.get("appends", 0) + 1
+        while appends % APPENDS_PER_MERGE == 0:
+            tier = map(self._path, table["parts"][-APPENDS_PER_MERGE:])
+            merged, _ = self._write(name, self.spark.read.schema(schema).parquet(*tier))
+            table["parts"][-APPENDS_PER_MERGE:] = [merged]
+            appends //= APPENDS_PER_MERGE
 
     def upsert(self, name: str, changes: DataFrame) -> DataFrame:
         """Insert or update one row per key, or remove it if its optional ``deleted`` is true.
@@ -101,6 +114,15 @@ class Store:
         manifest = {"tables": self._tables, "properties": self.properties}
         self._manifest(self.commits).publish_text(json.dumps(manifest))
         self.commits += 1
+        self._expire_own_parts()
+
+    def _expire_own_parts(self) -> None:
+        in_use = {part for t in self._tables.values() for part in (*t["parts"], *t["upserts"])}
+        self._superseded.append(self._own_parts - in_use)
+        self._own_parts &= in_use
+        if len(self._superseded) > GRACE_COMMITS:
+            for part in self._superseded.popleft():
+                SharedPath(self.spark, self._path(part)).remove_own_folder()
 
     def _merge_upserts(self, name: str) -> None:
         table = self._tables[name]
@@ -127,7 +149,9 @@ class Store:
 
     def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
         part = f"{name}/{self.commits:08d}-{uuid4().hex[:12]}"
-        return part, write_and_scan(rows, self._path(part))
+        written = write_and_scan(rows, self._path(part))
+        self._own_parts.add(part)
+        return part, written
 
     def _count_commits(self) -> int:
         """Manifests are numbered without gaps, so a binary search spares listing them all."""

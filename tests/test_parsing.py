@@ -69,11 +69,13 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     assert [row.line for row in lines] == [f"{k}{n:04}" for k in sizes for n in range(sizes[k])]
 
 
-def test_the_last_line_of_the_last_file_wins(spark, tmp_path):
-    (tmp_path / "1.tsv").write_text("1\t1\t1\n" * 50)
-    (tmp_path / "2.tsv").write_text("1\t1\t5\n1\t1\t2")
+def test_the_last_line_of_the_last_file_wins_without_a_sort(spark, tmp_path, capsys):
+    (tmp_path / "pärt 99999 %.tsv").write_text("1\t1\t1\n" * 50)
+    (tmp_path / "pärt 100000 %.tsv").write_text("1\t1\t5\n1\t1\t2")
     ratings = delimited.parse_lines(delimited.read_lines(spark, str(tmp_path / "*.tsv")))
     assert_same_rows(latest(ratings, "line_id"), [(1, 1, 2.0)])
+    latest(ratings, "line_id").explain()
+    assert "Sort" not in capsys.readouterr().out
 
 
 def test_written_lines_parse_as_they_did_before(spark, tmp_path):

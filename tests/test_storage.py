@@ -45,13 +45,30 @@ def test_upserts_and_deletes_outlast_merging(spark, tmp_path, monkeypatch, start
     assert never_rewritten == (starting_rows > 0)
 
 
-def test_appends_outlast_merging(spark, monkeypatch):
-    monkeypatch.setattr("tastekin.sources.store.MAX_APPENDS", 2)
-    store = Store(spark)
+def test_appends_are_merged_in_tiers(spark, monkeypatch):
+    monkeypatch.setattr("tastekin.sources.store.APPENDS_PER_MERGE", 2)
+    store, folders = Store(spark), []
     store.declare("names", SCHEMA)
-    for _ in range(4):
+    for _ in range(7):
         store.append("names", frame(spark, [(1, "again")], SCHEMA))
-    assert_same_rows(store.read("names"), [(1, "again")] * 4)
+        folders.append({Path(name).parent for name in store.read("names").inputFiles()})
+    assert_same_rows(store.read("names"), [(1, "again")] * 7)
+    assert list(map(len, folders)) == [1, 1, 2, 1, 2, 2, 3] and folders[3] < folders[6]
+
+
+def test_a_long_run_removes_what_it_superseded_but_nothing_of_earlier_runs(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tastekin.sources.store.GRACE_COMMITS", 2)
+    earlier_run = Store(spark, str(tmp_path))
+    earlier = earlier_run.replace("names", frame(spark, [(0, "earlier")], SCHEMA))
+    earlier_run.commit()
+    store = Store(spark, str(tmp_path))
+    for version in range(6):
+        store.replace("names", frame(spark, [(version, "later")], SCHEMA))
+        store.commit()
+    assert len(list((tmp_path / "names").iterdir())) == 1 + 2 + 1
+    assert_same_rows(earlier.union(store.read("names")), [(0, "earlier"), (5, "later")])
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
