@@ -2,16 +2,20 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
 from tastekin.jobs import FILE_JOBS, TABLE_JOBS
 from tastekin.session import start_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = FILE_JOBS | TABLE_JOBS,
+    about: str = "Predict ratings, recommend movies.",
+) -> None:
     """Run the job that the arguments name, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, about).parse_args(arguments))
     job, master, save = (options.pop(name) for name in ("job", "master", "save"))
     result = job(start_session(f"tastekin {job.__name__}", master), **options)
     if result is None:
@@ -22,13 +26,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable], about: str) -> argparse.ArgumentParser:
     """A parser that leaves the chosen function in ``job``."""
-    parser = argparse.ArgumentParser("tastekin", description="Predict ratings, recommend movies.")
+    parser = argparse.ArgumentParser("tastekin", description=about)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in (FILE_JOBS | TABLE_JOBS).items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+    for name, job in jobs.items():
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         _add_options(command, job)
         command.add_argument("--master", help="Spark master; by default that of spark-submit")

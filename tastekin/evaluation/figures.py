@@ -23,6 +23,7 @@ from tastekin.scaling.skew import union_all
 from tastekin.session import concurrently
 
 SWEEP_SECTION = "N.2"
+_SHEET_LAST = f"line_id + if(source = 'personal', {10**36}BD, 0)"
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,8 @@ def knn_figures(
     train: DataFrame, test: DataFrame, spot: SpotCheck = USUAL, sizes: Sequence[int] = SWEEP
 ) -> DataFrame:
     """N.1, similarities and a prediction with few neighbours, and N.2, the error at each ``k``."""
-    model = NearestNeighbours.fit(RatingMatrix.of(latest(train, "line_id")), max(spot.k, *sizes))
+    matrix = RatingMatrix.of(latest(train, "line_id"))
+    model = NearestNeighbours.fit(matrix, max(spot.k, *sizes), spot.added_to(test))
     pair = spot.pair(train.sparkSession)
     small = model.narrowed(pair).truncated(spot.k)
 
@@ -124,7 +126,7 @@ def recommender_figures(
     ``ratings`` come from ``sheet.with_sheet``. The sheet wins over the data, then the later line.
     """
     pair, owner = spot.pair(ratings.sparkSession), one_row(ratings.sparkSession, user_id=user_id)
-    matrix = RatingMatrix.of(latest(ratings, F.expr("struct(source = 'personal', line_id)")))
+    matrix = RatingMatrix.of(latest(ratings, F.expr(_SHEET_LAST)))
     model = NearestNeighbours.fit(matrix, users=owner.union(pair.select("user_id")))
     checked = model.predict(pair).selectExpr("*", "1 AS rank", "string(NULL) AS title")
     best = recommend(model, users=owner).join(titles, "movie_id", "left")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 NEGLIGIBLE = 1e-9
 STEPS_PER_UNIT = 1e9
+# Values that differ only by floating-point noise share a grade.
+GRADES_PER_UNIT = 1e12
 
 
 def column(value: Column | str) -> Column:

@@ -1,13 +1,14 @@
 """Work on one piece of one row of a sparse product: add up or intersect its stripes."""
 
 from collections.abc import Callable, Iterable, Iterator
+from enum import IntEnum
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 
-from tastekin.functions.numbers import NEGLIGIBLE
+from tastekin.functions.numbers import GRADES_PER_UNIT, NEGLIGIBLE
 from tastekin.kernels.arrays import best, flat, lengths, to_batch
 
 ENTRIES_PER_BATCH = 250_000
@@ -20,6 +21,16 @@ Kernel = Callable[[int, Entries], dict]
 Combine = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
+class Role(IntEnum):
+    """What an entry is for: the first three build the similarities that weigh the last two."""
+
+    WALKED = 0
+    LOOKED_UP = 1
+    SHELVED = 2
+    VOTE = 3
+    CORRECTION = 4
+
+
 def dot_product(slots: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Per slot, the sum of the values' products."""
     return np.bincount(slots, own * other)
@@ -53,20 +64,54 @@ def sum_row(row: int, entries: Entries, combine: Combine, keep: int | None) -> d
 
 def sum_row_above(row: int, entries: Entries, combine: Combine) -> dict:
     """Like ``sum_row``, for all ids that are greater than the row's own."""
-    above = np.flatnonzero(entries["ids"] > row)
-    return sum_row(row, {name: values[above] for name, values in entries.items()}, combine, None)
+    return sum_row(row, _some(entries, entries["ids"] > row), combine, None)
+
+
+def sum_row_once_each(row: int, entries: Entries, combine: Combine, keep: int) -> dict:
+    """Like ``sum_row``, for entries in which an id may come ``via`` the same key several times."""
+    return sum_row(row, _once_each(entries), combine, keep)
 
 
-def sum_row_and_one_more(row: int, entries: Entries, combine: Combine, keep: int) -> dict:
-    """Like ``sum_row``, adding a meeting of ``own`` and ``others`` for each id that has one.
+def stock_shelf(row: int, entries: Entries, combine: Combine, depth: int) -> dict:
+    """The ``depth`` best positive scores by grade and id, and two more that bound all the others.
 
-    Entries whose value is NaN only bring their id into play.
+    Those two are the greatest further score of the last one's grade, and the greatest of any lower.
     """
-    met, rated = (np.flatnonzero(~np.isnan(entries[name])) for name in ("values", "others"))
-    more = rated[np.unique(entries["ids"][rated], return_index=True)[1]]
-    sources = {"ids": "ids", "value": "own", "values": "others"}
-    whole = {name: np.append(entries[name][met], entries[sources[name]][more]) for name in sources}
-    return sum_row(row, whole, combine, keep)
+    ids, slots = np.unique(entries["ids"], return_inverse=True)
+    scores = combine(slots, entries["value"], entries["values"])
+    ids, scores = ids[scores > 0], scores[scores > 0]
+    grades = np.rint(scores * GRADES_PER_UNIT)
+    kept, rest = np.split(np.argsort(-grades, kind="stable"), [depth])
+    for others in np.split(rest, [np.count_nonzero(grades[rest] == grades[kept[-1:]])]):
+        kept = np.append(kept, others[np.argsort(scores[others])[-1:]])
+    return {"ids": ids[kept], "scores": scores[kept]}
+
+
+def weigh_votes(row: int, entries: Entries, combine: Combine) -> dict:
+    """Per key voted ``via``, the sums of score times vote and of absolute score.
+
+    A correction counts only by how much its score differs from what was looked up alone.
+    """
+    is_vote = entries["role"] >= Role.VOTE
+    votes = _once_each(_some(entries, is_vote))
+    voters, voter = np.unique(votes["ids"], return_inverse=True)
+    met = _some(entries, ~is_vote & (len(voters) > 0))
+    met = _once_each(_some(met, voters[np.searchsorted(voters[:-1], met["ids"])] == met["ids"]))
+
+    def weights(meetings: Entries) -> np.ndarray:
+        scores, found = np.zeros(len(voters)), sum_row(row, meetings, combine, None)
+        scores[np.searchsorted(voters, found["ids"])] = found["scores"]
+        return scores[voter]
+
+    whole, counted = weights(met), votes["role"] == Role.CORRECTION
+    if counted.any():
+        counted = counted * weights(_some(met, met["role"] == Role.LOOKED_UP))
+    keys, slots = np.unique(votes["via"], return_inverse=True)
+    return {
+        "keys": keys,
+        "pulls": np.bincount(slots, (whole - counted) * votes["values"]).astype(float),
+        "forces": np.bincount(slots, np.abs(whole) - np.abs(counted)).astype(float),
+    }
 
 
 def list_matches(row: int, entries: Entries) -> dict:
@@ -122,6 +167,24 @@ def apply_by_row(batches: Iterable[pa.RecordBatch], kernel: Kernel) -> Iterator[
         yield to_batch(records)
 
 
+def _some(entries: Entries, chosen: np.ndarray) -> Entries:
+    places = np.flatnonzero(chosen)
+    return {name: values[places] for name, values in entries.items()}
+
+
+def _once_each(entries: Entries) -> Entries:
+    """One entry per id and ``via``. Only lookups repeat: once for each group that an id is in."""
+    role, ids, via = entries["role"], entries["ids"], entries["via"]
+    kept = (role == Role.WALKED) | (role == Role.VOTE)
+    if kept.all():
+        return entries
+    lookups = np.flatnonzero(~kept)
+    lookups = lookups[np.lexsort((ids[lookups], via[lookups]))]
+    later, earlier = lookups[1:], lookups[:-1]
+    kept[lookups] = np.append(True, (ids[later] != ids[earlier]) | (via[later] != via[earlier]))
+    return _some(entries, kept)
+
+
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Entries]]:
     """Flatten each batch into entries and cut it where the row or piece changes."""
     for batch in batches:

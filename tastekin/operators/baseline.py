@@ -87,7 +87,7 @@ class Baseline:
         """Write the model. It replaces an earlier one only once complete."""
         store = Store(self.movies.sparkSession, folder)
         store.replace_all(users=self.user_means.means, movies=self.movies)
-        store.commit(mean=self.user_means.overall, scale=asdict(self.scale))
+        store.commit(k=0, mean=self.user_means.overall, scale=asdict(self.scale))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Baseline":

@@ -1,139 +1,134 @@
-"""Similarities that run through a movie which a large part of all users rated.
+"""Nearest neighbours of users who rated movies that a large part of all users rated.
 
-Pairing such a movie's raters with each other is quadratic. So each user's most-rated blockbuster
-is *set aside*. Partners are found through the user's other movies, and the blockbuster's part in
-those similarities is added by a lookup. Everybody else shares only that one movie with the user,
-which makes their similarity a simple function of one value that can be sorted or summed once for
-all users. Nothing is approximated.
+Pairing such a movie's raters with each other is quadratic. So all of a user's blockbusters are set
+aside. Partners are found through the user's other movies, and what the blockbusters add to those
+similarities is looked up. Everybody else shares only blockbusters with the user.
+
+Users who lean the same way on the same blockbusters share a *shelf*, which a *stand-in* stocks for
+them all: a made-up user who is at least as similar to every rater as any of them. So only the top
+of the shelf has to be compared, and its cut bounds all the rest. Nothing is approximated.
 """
 
 from dataclasses import dataclass
+from math import isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastekin.functions.numbers import within_unit
+from tastekin.kernels.rows import Role
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.ratings import PAIR
+from tastekin.operators.meetings import Meetings
 from tastekin.operators.similarity import Measure, by_user
-from tastekin.scaling.products import multiply_and_add
+from tastekin.scaling.products import multiply_once_each, stock_shelves
 from tastekin.scaling.skew import attach
 from tastekin.scaling.threshold import Pass, Shelves
 from tastekin.session import Limits
-from tastekin.sources.scratch import materialize
+from tastekin.sources.scratch import materialize_with
 
-# All fans of a blockbuster pick up the same strongest raters, so those are salted over many keys.
-SHELF_COPIES = 64
+# A bound and the similarity that it bounds are rounded along different paths.
+ROUNDING = 1e-14
 
 
 @dataclass(frozen=True)
-class SetAside:
-    """The blockbuster that each user has set aside.
+class Fans:
+    """Users who share a shelf with others, and one pass over the tops of those shelves.
 
     Attributes:
-        fans: ``user_id``, the ``blockbuster`` and the user's ``own`` value on it.
-        remaining: the cells that were not set aside.
-        raters: every ``blockbuster`` with each rater ``other_id`` and their value ``other``.
+        set_aside: the fans' cells on blockbusters, as a factor by user.
+        strongest: the pass, whose items are raters as ``other_id``.
     """
 
     matrix: RatingMatrix
     measure: Measure
-    fans: DataFrame
-    remaining: DataFrame
-    raters: DataFrame
+    set_aside: DataFrame
+    strongest: Pass
 
     @classmethod
-    def of(cls, matrix: RatingMatrix, cells: DataFrame, measure: Measure) -> "SetAside | None":
-        """Set blockbusters aside from some users' ``cells``; None if the matrix has none."""
+    def among(
+        cls, matrix: RatingMatrix, cells: DataFrame, measure: Measure, depth: int
+    ) -> "Fans | None":
+        """The fans among the users of some ``cells``; None if shelves that deep would spare none.
+
+        Deeper passes sort fans into finer shelves, so both cost the same and bounds get tighter.
+        """
         limit = Limits.of(matrix.spark).hot_key_size
-        if matrix.summary.most_raters <= limit:
+        if matrix.summary.most_raters <= max(limit, depth):
+            return None
+        own = _on_blockbusters(cells.where(F.col("movies") <= limit), measure, limit)
+        shelved = _shelved(own, measure, fineness=isqrt(depth) // 4 + 1)
+        shelved, found = materialize_with(shelved, "fans", fans=F.count_if("first"))
+        if not found["fans"]:
             return None
-        on_blockbuster = f"raters > {limit} AND {measure.value} <> 0"
-        value = f"double({measure.value})"
-        biggest = f"max(struct(raters, movie_id AS blockbuster, {value} AS own)) AS biggest"
-        fans = cells.where(on_blockbuster).groupBy("user_id").agg(F.expr(biggest))
-        fans = fans.select("user_id", "biggest.blockbuster", "biggest.own")
-        fans = materialize(fans, "fans")
-        remaining = cells.join(fans.withColumnRenamed("blockbuster", "movie_id"), PAIR, "left_anti")
-        raters = matrix.cells.where(on_blockbuster).selectExpr(
-            "user_id AS other_id", "movie_id AS blockbuster", f"{value} AS other"
+        raters = _on_blockbusters(matrix.cells, measure, limit).selectExpr("*", "sign(value) side")
+        stock = stock_shelves(
+            _stand_ins(shelved, measure), raters, matrix.summary.ratings, measure.combine, depth
         )
-        return cls(matrix, measure, fans, remaining, raters)
+        follows = shelved.where("first").select("id", "shelf", "own", "least", "count")
+        follows = follows.withColumnRenamed("id", "user_id")
 
-    def complete(self, pairs: DataFrame) -> DataFrame:
-        """Bring the blockbuster into the ``similarity`` of pairs that also have ``common``.
+        def ceiling(score: Column) -> Column:
+            return measure.ceiling(score, *map(F.col, ("own", "least", "count"))) + ROUNDING
 
-        ``lone_similarity`` is what a pair would have through the blockbuster alone.
-        """
-        met = pairs.join(self.fans, "user_id", "left")
-        met = met.join(self.raters, ["other_id", "blockbuster"], "left")
-        similarity, common, own, other = map(F.col, ("similarity", "common", "own", "other"))
-        whole = self.measure.with_one_more(similarity, common, own, other)
-        lone = self.measure.through_one_movie(own, other)
-        return met.withColumns(
-            {
-                "similarity": within_unit(F.coalesce(whole, similarity)),
-                "lone_similarity": F.coalesce(lone, F.lit(0.0)),
-            }
-        ).select(*pairs.columns, "lone_similarity")
-
-    def strongest_raters(self, depth: int) -> Pass:
-        """For each fan, the raters who are closest through the blockbuster alone."""
-        fans, direction = self.fans, self.measure.direction
-        shelves = Shelves(
-            key=["blockbuster", "side"],
-            item="other_id",
-            stock=self.raters.withColumns(
-                {"side": F.signum("other"), "value": direction * F.abs("other")}
-            ),
-            follows=fans.withColumn("side", F.signum("own")),
-            ceiling=lambda value: self.measure.through_one_movie(
-                F.col("own"), value * direction * F.col("side")
-            ),
+        stock = stock.toDF("shelf", "other_id", "value")
+        shelves = Shelves(["shelf"], "other_id", stock, follows, ceiling)
+        strongest = Pass.begin(shelves, depth, follows.select("user_id"), found["fans"])
+        return cls(matrix, measure, shelved, strongest)
+
+    def closest(self, k: int) -> DataFrame:
+        """The fans' best ``k`` among their partners and their shelves' tops, as product records."""
+        matrix, strongest = self.matrix, self.strongest
+        limit = Limits.of(matrix.spark).hot_key_size
+        raters = _on_blockbusters(matrix.cells, self.measure, limit)
+        partners = by_user(matrix.cells, self.measure.value)
+        partners = partners.where(f"value <> 0 AND degree <= {limit}")
+        walked = partners.join(strongest.users.toDF("id"), "id", "left_semi")
+        shelf = "shelf AS key", f"{strongest.depth}L AS degree"
+        followed = strongest.shelves.follows.selectExpr("user_id AS id", *shelf)
+        tops = strongest.tops.selectExpr("other_id AS id", *shelf)
+        meetings = Meetings.all_of(
+            [
+                Meetings.walked(walked, partners, Role.WALKED),
+                Meetings.looked_up(self.set_aside, raters, walked, partners, Role.LOOKED_UP),
+                Meetings.looked_up(self.set_aside, raters, followed, tops, Role.SHELVED),
+            ]
         )
-        return Pass.begin(shelves, depth, fans.select("user_id"), self.matrix.summary.users)
+        records = multiply_once_each(*meetings, matrix.summary.ratings, self.measure.combine, k)
+        return records.withColumnRenamed("row", "user_id")
 
-    def closest(self, strongest: Pass, k: int) -> DataFrame:
-        """The fans' best ``k`` among their partners and these raters, as records of a product.
 
-        Partners travel with their value on the blockbuster, once for each blockbuster that needs
-        them. They are on side 0, and the strongest raters on the side of their opinion.
-        """
-        fans = strongest.shelves.follows
-        own, others = (
-            by_user(cells, self.measure.value).where("value <> 0").withColumn("side", F.lit(0.0))
-            for cells in (self.remaining, self.matrix.cells)
-        )
-        own = own.join(fans.selectExpr("user_id AS id", "blockbuster", "own"), "id")
-        others = attach(others, own.select("key", "blockbuster").distinct(), "key", "inner")
-        raters = self.raters.withColumnRenamed("other_id", "id")
-        others = others.join(raters, ["id", "blockbuster"], "left")
-
-        shelf = ["blockbuster", "side", "double('NaN') AS value", f"{strongest.depth} AS degree"]
-        one_copy = f"pmod(xxhash64(user_id), {SHELF_COPIES}) AS key"
-        all_copies = f"explode(sequence(0L, {SHELF_COPIES - 1}L)) AS key"
-        tops = strongest.tops.selectExpr("other_id AS id", "other", all_copies, *shelf)
-        left = own.unionByName(fans.selectExpr("user_id AS id", "own", one_copy, *shelf))
-        right = others.unionByName(tops)
-        size, combine = self.matrix.summary.ratings, self.measure.combine
-        return multiply_and_add(left, right, size, combine, k).withColumnRenamed("row", "user_id")
-
-    def lone_votes(self, asks: DataFrame) -> DataFrame:
-        """Per asked user and movie, the raters' votes as if each shared only the blockbuster.
-
-        Rows have a ``pull``, similarity times deviation, and a ``force``, the similarity's size.
-        Raters are summed up by kind, once for all users who ask about the movie.
-        """
-        meeting = ["movie_id", "blockbuster"]
-        asked = asks.join(self.fans, "user_id")
-        voters = self.matrix.cells.selectExpr("movie_id", "user_id AS other_id", "dev")
-        crowds = (
-            attach(voters, asked.select(*meeting).distinct(), "movie_id", "inner")
-            .join(self.raters, ["other_id", "blockbuster"])
-            .withColumn("kind", self.measure.kind(F.col("other")))
-            .groupBy(*meeting, "kind")
-            .agg(F.expr("sum(dev * other / kind) AS devs"), F.expr("sum(other / kind) AS heads"))
-        )
-        unit = self.measure.through_one_movie(F.col("own"), F.col("kind"))
-        met = attach(asked, crowds, meeting, "inner").withColumn("unit", unit)
-        return met.selectExpr(*PAIR, "unit * devs AS pull", "abs(unit) * heads AS force")
+def _on_blockbusters(cells: DataFrame, measure: Measure, limit: int) -> DataFrame:
+    return by_user(cells, measure.value).where(f"value <> 0 AND degree > {limit}")
+
+
+def _shelved(own: DataFrame, measure: Measure, fineness: int) -> DataFrame:
+    """The cells of users who are not alone on their ``shelf``, with their ``bearing`` there.
+
+    Each also has its user's ``count`` of cells and largest value ``own``, the ``least`` such value
+    on the shelf, and whether it is its user's ``first``.
+    """
+    user = Window.partitionBy("id")
+    sized = own.withColumns(
+        {
+            "own": F.max(F.abs("value")).over(user),
+            "count": F.count("*").over(user),
+            "first": F.col("key") == F.min("key").over(user),
+        }
+    ).withColumn("bearing", F.col("value") / measure.extent(F.col("own"), F.col("count")))
+    # Steps of asinh are even among values up to 1, and grow in proportion among larger ones.
+    step = f"floor(asinh(bearing * sqrt(count)) * {fineness})"
+    leaning = F.bit_xor(F.expr(f"xxhash64(key, abs(value) = own, {step})")).over(user)
+    placed = sized.withColumn("shelf", leaning)
+    shelves = placed.groupBy("shelf").agg(
+        F.min("own").alias("least"), F.count_if("first").alias("fans")
+    )
+    return attach(placed, shelves.where("fans > 1").drop("fans"), "shelf", "inner")
+
+
+def _stand_ins(shelved: DataFrame, measure: Measure) -> DataFrame:
+    """Per shelf, blockbuster and ``side`` of opinion, the bearing that agrees most with it."""
+    towards = f"side * {measure.direction}"
+    return (
+        shelved.selectExpr("*", "explode(array(-1D, 1D)) AS side")
+        .groupBy(F.col("shelf").alias("id"), "key", "side", "degree")
+        .agg(F.expr(f"{towards} * max({towards} * bearing) AS value"))
+    )

@@ -11,7 +11,7 @@ per neighbour.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.operators.blockbusters import SetAside
+from tastekin.operators.blockbusters import Fans
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.similarity import (
     COSINE,
@@ -22,11 +22,13 @@ from tastekin.operators.similarity import (
     similarity_rows,
 )
 from tastekin.scaling.products import unpack
-from tastekin.scaling.skew import best_first, top_k
+from tastekin.scaling.skew import best_first, top_k, union_all
 from tastekin.session import concurrently
 from tastekin.sources.scratch import materialize, materialize_with
 
 _COLUMNS = ["user_id", "ids", "scores", "positives", "zeros"]
+# By this factor each pass reads further down the shelves for the fans whose lists are in doubt.
+DEEPENING = 4
 
 
 def neighbour_lists(
@@ -38,19 +40,20 @@ def neighbour_lists(
     cells = matrix.cells
     if users is not None:
         cells = cells.join(materialize(users.select("user_id").distinct(), "users"), "user_id")
-    aside = SetAside.of(matrix, cells, measure)
-    if aside is None:
-        return _as_lists(matrix, similarity_rows(matrix, cells, measure, keep=k), k)
-
     # Reading a margin beyond k makes up for raters whom their other movies pull away.
-    strongest = aside.strongest_raters(depth=k + k // 4 + 20)
-    full = _as_lists(matrix, aside.closest(strongest, k), k).where(F.col("positives") >= k)
-    last = full.selectExpr("user_id", f"get(ids, {k - 1}) other_id", f"get(scores, {k - 1}) score")
-    # Lists that cannot be proved final are redone from the user's whole row.
-    doubtful, _ = strongest.unsettled(last)
-    final = full.join(doubtful, "user_id", "left_anti")
-    rest = similarity_rows(matrix, cells.join(final, "user_id", "left_anti"), measure, keep=k)
-    return final.unionByName(_as_lists(matrix, rest, k))
+    final, waiting, depth = [], cells, k + k // 4 + 20
+    while fans := Fans.among(matrix, waiting, measure, depth):
+        full = _as_lists(matrix, fans.closest(k), k).where(F.col("positives") >= k)
+        last = f"get(ids, {k - 1}) AS other_id", f"get(scores, {k - 1}) AS score"
+        doubtful, in_doubt = fans.strongest.unsettled(full.selectExpr("user_id", *last))
+        final.append(full.join(doubtful, "user_id", "left_anti"))
+        # A few whole rows cost less than one more pass over the matrix.
+        if in_doubt * matrix.summary.most_raters <= matrix.summary.ratings:
+            break
+        waiting, depth = cells.join(doubtful, "user_id", "left_semi"), depth * DEEPENING
+    if final:
+        cells = cells.join(union_all(final), "user_id", "left_anti")
+    return union_all([*final, _as_lists(matrix, similarity_rows(matrix, cells, measure, k), k)])
 
 
 def count_within(k: int) -> str:

@@ -9,7 +9,12 @@ from tastekin.operators.baseline import Baseline, GroupMeans, OverallMean, Predi
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.ratings import latest
 from tastekin.operators.similarity import COSINE, JACCARD
-from tastekin.operators.weighted import AllRaters, NearestNeighbours, uniform_predictor
+from tastekin.operators.weighted import (
+    AllRaters,
+    GivenSimilarities,
+    NearestNeighbours,
+    uniform_predictor,
+)
 from tastekin.session import concurrently
 
 # These count every rating, also when a user rated a movie several times.
@@ -30,18 +35,34 @@ NAMES = (*ON_ALL_RATINGS, *ON_MATRIX)
 
 
 def fit_predictors(
-    ratings: DataFrame, names: Sequence[str] = NAMES, order: str = "rating_id"
+    ratings: DataFrame,
+    names: Sequence[str] = NAMES,
+    order: str = "rating_id",
+    users: DataFrame | None = None,
 ) -> dict[str, Predictor]:
-    """Fit the named predictors side by side. ``order`` tells which of two ratings is the later."""
+    """Fit the named predictors side by side. ``order`` tells which of two ratings is the later.
+
+    If only some ``users`` will be asked about, neighbours are searched for those alone.
+    """
+    if not names or set(names) - set(NAMES):
+        raise ValueError(f"Name one or more of these predictors: {', '.join(NAMES)}.")
     matrix = RatingMatrix.of(latest(ratings, order)) if ON_MATRIX.keys() & set(names) else None
+    on_matrix = ON_MATRIX | {"knn": partial(ON_MATRIX["knn"], users=users)}
 
     def fit(name: str) -> Predictor:
-        return ON_MATRIX[name](matrix) if name in ON_MATRIX else ON_ALL_RATINGS[name](ratings)
+        return on_matrix[name](matrix) if name in on_matrix else ON_ALL_RATINGS[name](ratings)
 
     fitted = concurrently(ratings.sparkSession, *(partial(fit, name) for name in names))
     return dict(zip(names, fitted))
 
 
+def predict_by_similarities(
+    ratings: DataFrame, pairs: DataFrame, similarities: DataFrame
+) -> DataFrame:
+    """The pairs as predicted from the ratings by ``GivenSimilarities``."""
+    return GivenSimilarities(RatingMatrix.of(latest(ratings)), similarities).predict(pairs)
+
+
 def side_by_side(pairs: DataFrame, predictors: dict[str, Predictor]) -> DataFrame:
     """The pairs with one column of predictions for each predictor, under its name."""
     for name, predictor in predictors.items():

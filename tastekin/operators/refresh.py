@@ -8,8 +8,8 @@ model move together.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.operators.baseline import mean_deviations, mean_ratings, normalize
-from tastekin.operators.feed import current_ratings
+from tastekin.operators.baseline import mean_deviations, normalize
+from tastekin.operators.feed import WITHDRAWN, current_ratings
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.neighbours import positive_links
 from tastekin.operators.recommend import recommend
@@ -20,23 +20,36 @@ from tastekin.sources.store import Store
 
 USERS, MOVIES, NEIGHBOURS, RECOMMENDATIONS = "users", "movies", "neighbours", "recommendations"
 LINK = ["user_id", "neighbour_id"]
+# Sums of stars are kept as decimals, so that no number of updates lets rounding errors pile up.
+_EXACT = "DECIMAL(27, 15)"
 
 
 def start_user_means(store: Store) -> None:
-    """Store each user's number of ``ratings`` and ``mean``."""
-    store.replace(USERS, mean_ratings(current_ratings(store), "user_id"), key=["user_id"])
+    """Store each user's number of ``ratings`` and sum of ``stars``."""
+    rows = current_ratings(store).selectExpr("user_id", "1", f"CAST(rating AS {_EXACT})")
+    store.replace(USERS, _user_totals(rows), key=["user_id"])
 
 
 def update_user_means(store: Store, changes: DataFrame) -> None:
-    """Recompute the means of the users who changed a rating."""
-    fresh = mean_ratings(_sharing("user_id", current_ratings(store), changes), "user_id")
-    _upsert_totals(store, USERS, changes.select("user_id"), fresh)
+    """Move the totals by what the changes add and replace, however many ratings a user has."""
+    differences = changes.selectExpr(
+        "user_id",
+        f"int(rating <> {WITHDRAWN}) - int(replaced <> {WITHDRAWN})",
+        f"CAST(rating AS {_EXACT}) - CAST(replaced AS {_EXACT})",
+    )
+    totals = _user_totals(_sharing("user_id", store.read(USERS), changes).union(differences))
+    store.upsert(USERS, totals.withColumn("deleted", F.col("ratings") == 0))
+
+
+def user_means(store: Store) -> DataFrame:
+    """Each user's number of ``ratings`` and ``mean``."""
+    return store.read(USERS).selectExpr("user_id", "ratings", "double(stars / ratings) AS mean")
 
 
 def start_baseline(store: Store) -> None:
     """Store the users' means and each movie's number of ``ratings`` and mean ``deviation``."""
     start_user_means(store)
-    deviations = mean_deviations(normalize(current_ratings(store), store.read(USERS)))
+    deviations = mean_deviations(normalize(current_ratings(store), user_means(store)))
     store.replace(MOVIES, deviations, key=["movie_id"])
 
 
@@ -47,7 +60,8 @@ def update_baseline(store: Store, changes: DataFrame) -> None:
     moved = _sharing("user_id", ratings, changes).select("movie_id")
     moved = materialize(moved.union(changes.select("movie_id")).distinct(), "moved")
     affected = ratings.join(moved, "movie_id", "left_semi")
-    _upsert_totals(store, MOVIES, moved, mean_deviations(normalize(affected, store.read(USERS))))
+    fresh = moved.join(mean_deviations(normalize(affected, user_means(store))), "movie_id", "left")
+    store.upsert(MOVIES, fresh.withColumn("deleted", F.isnull("ratings")))
 
 
 def start_neighbours(store: Store, k: int = 10) -> None:
@@ -109,7 +123,8 @@ def _sharing(key: str, rows: DataFrame, others: DataFrame) -> DataFrame:
     return attach(rows, others.select(key).distinct(), key, "left_semi")
 
 
-def _upsert_totals(store: Store, name: str, keys: DataFrame, fresh: DataFrame) -> None:
-    """Write the fresh totals of the given keys, and delete the keys that have no rating left."""
-    totals = keys.distinct().join(fresh, keys.columns, "left")
-    store.upsert(name, totals.withColumn("deleted", F.isnull("ratings")))
+def _user_totals(amounts: DataFrame) -> DataFrame:
+    by_user = amounts.toDF("user_id", "ratings", "stars").groupBy("user_id")
+    return by_user.agg(
+        F.sum("ratings").alias("ratings"), F.sum("stars").cast(_EXACT).alias("stars")
+    )

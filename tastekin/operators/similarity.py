@@ -31,37 +31,42 @@ class Measure:
     Attributes:
         value: the column of the matrix's cells that the measure reads.
         combine: the similarity from both users' values on all shared movies.
-        with_one_more: the similarity after one more shared movie, from the similarity and number
-            of shared movies so far and the two values.
+        through_one_movie: the similarity from both users' values, if they share a single movie.
         direction: 1 if a value of greater size makes users more similar, -1 if less.
         kind: sorts values into a few kinds, within which similarity is proportional to the value.
+        extent: from the largest of some of a user's values and their count, what to divide them by
+            so that users who rank all others alike get alike values.
+        ceiling: the most that those values can give, from what a stand-in's give, their largest,
+            the least such largest among all whom the stand-in stands for, and their count.
     """
 
     value: str
     combine: kernels.Combine
-    with_one_more: Callable[[Column, Column, Column, Column], Column]
+    through_one_movie: Callable[[Column, Column], Column]
     direction: int
     kind: Callable[[Column], Column]
-
-    def through_one_movie(self, own: Column, other: Column) -> Column:
-        """The similarity of users who share a single movie."""
-        return self.with_one_more(F.lit(0.0), F.lit(0), own, other)
+    extent: Callable[[Column, Column], Column]
+    ceiling: Callable[[Column, Column, Column, Column], Column]
 
 
 COSINE = Measure(
     value="weight",
     combine=kernels.cosine,
-    with_one_more=lambda similarity, common, own, other: similarity + own * other,
+    through_one_movie=lambda own, other: own * other,
     direction=1,
     kind=F.signum,
+    extent=lambda own, count: own * F.sqrt(count),
+    ceiling=lambda score, own, least, count: score * own * F.sqrt(count),
 )
 
 JACCARD = Measure(
     value="movies",
     combine=kernels.overlap_over_union,
-    with_one_more=lambda similarity, common, own, other: (common + 1) / (own + other - common - 1),
+    through_one_movie=lambda own, other: 1 / (own + other - 1),
     direction=-1,
     kind=lambda size: size,
+    extent=lambda own, count: F.lit(1.0),
+    ceiling=lambda score, own, least, count: count / (own - least + count / score),
 )
 
 

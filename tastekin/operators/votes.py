@@ -30,11 +30,9 @@ _NAMES = {
 }
 
 
-def votes(
-    matrix: RatingMatrix, lists: DataFrame, asks: DataFrame, tags: str | None = None
-) -> DataFrame:
-    """A row per ask and voter, with ``other_id``, ``dev``, ``similarity`` and ``tag``."""
-    lists, raters, travelling, crowded = _route(matrix, _as_rows(lists, tags), asks)
+def votes(matrix: RatingMatrix, lists: DataFrame, asks: DataFrame) -> DataFrame:
+    """A row per ask and voter, with ``other_id``, ``dev`` and ``similarity``."""
+    lists, raters, travelling, crowded = _route(matrix, _as_rows(lists, None), asks)
     found = matches(lists, travelling, raters, matrix.summary.ratings)
     if crowded is not None:
         found = found.unionByName(_look_up(lists, crowded, raters))

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import NEGLIGIBLE, within_unit
 from tastekin.functions.stars import Scale
+from tastekin.operators.all_votes import all_tallies
 from tastekin.operators.baseline import Baseline, apply_deviations, mean_deviations
-from tastekin.operators.blockbusters import SetAside
 from tastekin.operators.matrix import MatrixSummary, RatingMatrix
 from tastekin.operators.neighbours import count_within, neighbour_lists, shortened
 from tastekin.operators.ratings import PAIR, distinct_pairs
-from tastekin.operators.similarity import USER_PAIR, Measure, similarity_rows
+from tastekin.operators.similarity import COSINE, USER_PAIR, Measure
 from tastekin.operators.votes import tallies, votes
+from tastekin.scaling.products import factor, packs
 from tastekin.scaling.skew import attach, best_first, top_k
 from tastekin.sources.scratch import materialize
 from tastekin.sources.store import Store
@@ -42,44 +43,33 @@ class AllRaters:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """The pairs with their weighted ``deviation`` and ``prediction``."""
-        asks = distinct_pairs(pairs)
-        cells = attach(self.matrix.cells, pairs.select("user_id").distinct(), "user_id", "inner")
-        aside = SetAside.of(self.matrix, cells, self.measure)
-        if aside is None:
-            rows = similarity_rows(self.matrix, cells, self.measure).drop("commons")
-            rows = materialize(rows, "similarities")
-            return _predict(self.matrix, pairs, tallies(self.matrix, rows, asks))
-        rows = similarity_rows(self.matrix, aside.remaining, self.measure)
-        rows = materialize(rows, "similarities")
-        cast = votes(self.matrix, rows, asks, tags="commons").withColumnRenamed("tag", "common")
-        corrections = aside.complete(cast).selectExpr(
-            *PAIR,
-            "(similarity - lone_similarity) * dev AS pull",
-            "abs(similarity) - abs(lone_similarity) AS force",
-        )
-        return _predict(self.matrix, pairs, aside.lone_votes(asks).unionByName(corrections))
+        sums = all_tallies(self.matrix, self.measure, distinct_pairs(pairs))
+        return _predict(self.matrix, pairs, sums)
 
 
 @dataclass(frozen=True)
 class GivenSimilarities:
-    """Votes weighed by a table of the caller's own: ``user_id``, ``other_id``, ``similarity``."""
+    """Votes weighed by a table of the caller's own: ``user_id``, ``other_id``, ``similarity``.
+
+    It has at most one row for each direction of a pair. Missing and null similarities count as 0.
+    """
 
     matrix: RatingMatrix
     similarities: DataFrame
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """The pairs with their weighted ``deviation`` and ``prediction``."""
-        raters = self.matrix.cells.selectExpr("user_id AS other_id", "movie_id", "dev")
-        cast = attach(raters, distinct_pairs(pairs), "movie_id", "inner")
-        weighed = cast.join(self.similarities, USER_PAIR).selectExpr(
-            *PAIR, "similarity * dev AS pull", "abs(similarity) AS force"
-        )
-        return _predict(self.matrix, pairs, weighed)
+        given = self.similarities.select(*USER_PAIR, "similarity").dropna().where("similarity <> 0")
+        counted = attach(given, given.groupBy("user_id").count(), "user_id", "inner")
+        cells = factor(counted, "bigint(other_id)", "bigint(user_id)", "similarity", "count")
+        lists = packs(cells).selectExpr("key AS user_id", "ids", "values AS scores")
+        lists = materialize(lists, "similarities")
+        return _predict(self.matrix, pairs, tallies(self.matrix, lists, distinct_pairs(pairs)))
 
 
 @dataclass(frozen=True)
 class NearestNeighbours:
-    """Only the user's ``k`` nearest neighbours by adjusted cosine vote."""
+    """Only the user's ``k`` nearest neighbours vote, each by their similarity."""
 
     matrix: RatingMatrix
     lists: DataFrame
@@ -87,10 +77,14 @@ class NearestNeighbours:
 
     @classmethod
     def fit(
-        cls, matrix: RatingMatrix, k: int = NEIGHBOURS, users: DataFrame | None = None
+        cls,
+        matrix: RatingMatrix,
+        k: int = NEIGHBOURS,
+        users: DataFrame | None = None,
+        measure: Measure = COSINE,
     ) -> "NearestNeighbours":
         """Find everybody's neighbours, or only those of the ``users`` who will be asked about."""
-        return cls(matrix, neighbour_lists(matrix, k, users=users), k)
+        return cls(matrix, neighbour_lists(matrix, k, measure, users), k)
 
     def narrowed(self, users: DataFrame) -> "NearestNeighbours":
         """The same model, holding only the lists of the given users."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tastekin.evaluation import figures
 from tastekin.evaluation.timing import time_predictors
 from tastekin.scaling.skew import union_all
-from tastekin.session import with_defaults
+from tastekin.session import job
 from tastekin.sources import delimited, sheet
 from tastekin.sources.delimited import TAB
 from tastekin.sources.files import SharedPath
@@ -32,9 +32,13 @@ BASELINE_TIMES = {
     }
 }
 CLUSTER_TIMES = {"D.2": {"baseline": "1.DistributedBaseline"}}
+PERSONALIZED_TIMES = {
+    "P.4": {"uniform": "1.Ones", "cosine": "2.AdjustedCosine", "jaccard": "3.Jaccard"}
+}
 KNN_TIMES = {"N.3": {"knn": "1.kNN"}}
 
 
+@job
 def baseline(
     spark: SparkSession,
     train: str,
@@ -50,6 +54,7 @@ def baseline(
     return _publish(figures.baseline_figures(*ratings), report, meta, times)
 
 
+@job
 def distributed_baseline(
     spark: SparkSession,
     train: str,
@@ -66,15 +71,23 @@ def distributed_baseline(
     return _publish(figures.cluster_figures(*ratings), report, meta, times)
 
 
+@job
 def personalized(
-    spark: SparkSession, train: str, test: str, separator: str = TAB, report: str | None = None
+    spark: SparkSession,
+    train: str,
+    test: str,
+    separator: str = TAB,
+    report: str | None = None,
+    measurements: int = 0,
 ) -> DataFrame:
     """Report how uniform, adjusted-cosine and Jaccard weights compare."""
     ratings = _load(spark, {"train": train, "test": test}, separator, report)
-    meta = {"1.Train": train, "2.Test": test, "3.Measurements": 0}
-    return _publish(figures.personalized_figures(*ratings), report, meta, {})
+    meta = {"1.Train": train, "2.Test": test, "3.Measurements": measurements}
+    times = _times(*ratings, PERSONALIZED_TIMES, measurements)
+    return _publish(figures.personalized_figures(*ratings), report, meta, times)
 
 
+@job
 def knn(
     spark: SparkSession,
     train: str,
@@ -90,6 +103,7 @@ def knn(
     return _publish(figures.knn_figures(*ratings), report, meta, times)
 
 
+@job
 def recommender(
     spark: SparkSession,
     data: str,
@@ -128,7 +142,7 @@ def _load(
 ) -> list[DataFrame]:
     """The ratings of each named path. The malformed lines of all are set aside."""
     lines = union_all(
-        delimited.read_lines(with_defaults(spark), path).withColumn("dataset", F.lit(name))
+        delimited.read_lines(spark, path).withColumn("dataset", F.lit(name))
         for name, path in paths.items()
     )
     parsed = delimited.keep_parsed(delimited.parse_lines(lines, separator))

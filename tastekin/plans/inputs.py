@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastekin.operators import feed
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.ratings import latest, usable
+from tastekin.operators.ratings import PAIR, latest, usable
 from tastekin.sources.store import Store
 from tastekin.sources.tables import read_table
 
@@ -21,6 +21,11 @@ def held_out(spark: SparkSession, folder: str) -> DataFrame:
     return usable(read_table(spark, folder, "test_ratings"))
 
 
+def prediction_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``request_id`` with the user and movie to predict a rating for."""
+    return read_table(spark, folder, "prediction_requests").select("request_id", *PAIR)
+
+
 def training_matrix(spark: SparkSession, folder: str) -> RatingMatrix:
     """The matrix of each user's last training rating of each movie."""
     return RatingMatrix.of(latest(training(spark, folder)))

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekin.plans import sql
+from tastekin.session import job
 from tastekin.sources import delimited, sheet
 from tastekin.sources.store import Store
 from tastekin.sources.tables import read_table
 
 
+@job
 def load_ratings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load all rating files, each by its own separator, into one typed table.
 
@@ -26,6 +28,7 @@ SELECT line_id, dataset, user_id, movie_id, rating
 FROM {sql.LISTED_LINES} WHERE status = 'accepted'"""
 
 
+@job
 def rejected_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     """List the malformed rating lines with a reason, so that senders can repair them."""
     return delimited.rejected(_parsed_lines(spark, folder))
@@ -39,6 +42,7 @@ SELECT line_id, file_id,
 FROM {sql.LISTED_LINES} WHERE status = 'rejected'"""
 
 
+@job
 def rating_count_check(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each rating file whether it holds as many ratings as its sender declared."""
     files = read_table(spark, folder, "rating_files")
@@ -52,6 +56,7 @@ FROM (SELECT file_id, {sql.STATUS_COUNTS}, f.declared_rows
       FROM {sql.LISTED_LINES} FULL JOIN rating_files f USING (file_id) GROUP BY ALL)"""
 
 
+@job
 def personal_ratings(
     spark: SparkSession, folder: str, user_id: int = sheet.SHEET_USER
 ) -> DataFrame:
@@ -62,6 +67,7 @@ def personal_ratings(
 PERSONAL_RATINGS_SQL = f"SELECT * FROM {sql.SHEET_RATINGS}"
 
 
+@job
 def personal_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Build the lookup from movie to title out of the personal sheet."""
     return sheet.sheet_titles(read_table(spark, folder, "personal_lines"))
@@ -70,6 +76,7 @@ def personal_titles(spark: SparkSession, folder: str) -> DataFrame:
 PERSONAL_TITLES_SQL = f"SELECT * FROM {sql.SHEET_TITLES}"
 
 
+@job
 def augmented_ratings(
     spark: SparkSession, folder: str, user_id: int = sheet.SHEET_USER
 ) -> DataFrame:

@@ -3,83 +3,130 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastekin.operators.baseline import Baseline
-from tastekin.operators.predictors import fit_predictors, simple_predictions, with_means
-from tastekin.operators.ratings import PAIR, one_row
+from tastekin.operators.history import averages_at
+from tastekin.operators.predictors import (
+    fit_predictors,
+    predict_by_similarities,
+    simple_predictions,
+    with_means,
+)
+from tastekin.operators.ratings import latest
 from tastekin.operators.similarity import COSINE, JACCARD
 from tastekin.operators.weighted import NEIGHBOURS, AllRaters, NearestNeighbours, uniform_predictor
 from tastekin.plans import sql
-from tastekin.plans.inputs import training, training_matrix
+from tastekin.plans.inputs import prediction_requests, training, training_matrix
+from tastekin.session import job
 from tastekin.sources.tables import read_table
 
 _REQUESTS_SQL = "(SELECT request_id, user_id, movie_id FROM prediction_requests)"
 
 
+@job
 def predict_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict by the overall mean, by the user's mean and by the movie's mean."""
     users, movies = fit_predictors(training(spark, folder), ("user", "movie")).values()
-    return with_means(_requests(spark, folder), users, movies)
+    return with_means(prediction_requests(spark, folder), users, movies)
 
 
 PREDICT_AVERAGES_SQL = f"SELECT * FROM {sql.means(sql.TRAIN, _REQUESTS_SQL)}"
 
 
+@job
+def point_in_time_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Give those three means as they stood when each request came, from the feed up to then."""
+    requests, feed = (read_table(spark, folder, n) for n in ("prediction_requests", "rating_feed"))
+    return averages_at(requests, latest(training(spark, folder)), feed)
+
+
+POINT_IN_TIME_AVERAGES_SQL = f"""
+WITH known AS (
+    SELECT request_id, k.user_id, k.movie_id, rating, NULL AS event
+    FROM prediction_requests, {sql.KEPT} k
+    UNION ALL
+    SELECT request_id, e.user_id, e.movie_id, rating, [epoch_us(rated_at), event_id]
+    FROM prediction_requests JOIN {sql.VALID_EVENTS} e ON received_at < requested_at),
+standing AS (
+    SELECT request_id, user_id AS rater, movie_id AS rated, rating FROM known
+    QUALIFY row_number() OVER (PARTITION BY request_id, user_id, movie_id
+                               ORDER BY event DESC NULLS LAST) = 1 AND rating <> 0)
+SELECT request_id, avg(rating) AS global_mean,
+       count(*) FILTER (rater = user_id) AS user_ratings,
+       coalesce(avg(rating) FILTER (rater = user_id), avg(rating)) AS user_mean,
+       count(*) FILTER (rated = movie_id) AS movie_ratings,
+       coalesce(avg(rating) FILTER (rated = movie_id), avg(rating)) AS movie_mean
+FROM prediction_requests LEFT JOIN standing USING (request_id) GROUP BY request_id"""
+
+
+@job
 def predict_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Predict from the user's mean and the movie's mean deviation."""
-    return Baseline.fit(training(spark, folder)).predict(_requests(spark, folder))
+    return Baseline.fit(training(spark, folder)).predict(prediction_requests(spark, folder))
 
 
 PREDICT_BASELINE_SQL = f"SELECT * FROM {sql.baseline(sql.TRAIN, _REQUESTS_SQL)}"
 
 
-def explain_baseline_prediction(
-    spark: SparkSession, folder: str, user_id: int = 1, movie_id: int = 1
-) -> DataFrame:
-    """Show the three means and the deviation behind the baseline's prediction for one pair."""
-    pair = one_row(spark, user_id=user_id, movie_id=movie_id)
-    return simple_predictions(training(spark, folder), pair)
+@job
+def explain_baseline_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Show the three means and the deviation behind the baseline's answer to each request."""
+    return simple_predictions(training(spark, folder), prediction_requests(spark, folder))
 
 
-_ONE_PAIR_SQL = "(SELECT 1::BIGINT AS user_id, 1::BIGINT AS movie_id)"
 EXPLAIN_BASELINE_PREDICTION_SQL = f"""
-SELECT * FROM {sql.baseline(sql.TRAIN, sql.means(sql.TRAIN, _ONE_PAIR_SQL))}"""
+SELECT * FROM {sql.baseline(sql.TRAIN, sql.means(sql.TRAIN, _REQUESTS_SQL))}"""
 
 
+@job
 def predict_uniform(spark: SparkSession, folder: str) -> DataFrame:
     """Predict from all raters of the movie, weighted equally."""
-    return uniform_predictor(training_matrix(spark, folder)).predict(_requests(spark, folder))
+    predictor = uniform_predictor(training_matrix(spark, folder))
+    return predictor.predict(prediction_requests(spark, folder))
 
 
 PREDICT_UNIFORM_SQL = f"SELECT * FROM {sql.baseline(sql.KEPT, _REQUESTS_SQL)}"
 
 
+@job
 def predict_cosine(spark: SparkSession, folder: str) -> DataFrame:
     """Predict from all raters of the movie, weighted by adjusted cosine similarity."""
-    return AllRaters(training_matrix(spark, folder), COSINE).predict(_requests(spark, folder))
+    predictor = AllRaters(training_matrix(spark, folder), COSINE)
+    return predictor.predict(prediction_requests(spark, folder))
 
 
 PREDICT_COSINE_SQL = f"SELECT * FROM {sql.all_raters(sql.KEPT, _REQUESTS_SQL, 'cosine')}"
 
 
+@job
 def predict_jaccard(spark: SparkSession, folder: str) -> DataFrame:
     """Predict from all raters of the movie, weighted by Jaccard similarity."""
-    return AllRaters(training_matrix(spark, folder), JACCARD).predict(_requests(spark, folder))
+    predictor = AllRaters(training_matrix(spark, folder), JACCARD)
+    return predictor.predict(prediction_requests(spark, folder))
 
 
 PREDICT_JACCARD_SQL = f"SELECT * FROM {sql.all_raters(sql.KEPT, _REQUESTS_SQL, 'jaccard')}"
 
 
+@job
+def predict_from_similarities(spark: SparkSession, folder: str, similarities: str) -> DataFrame:
+    """Predict with your own weights: a Parquet table of user_id, other_id and similarity."""
+    requests, given = prediction_requests(spark, folder), spark.read.parquet(similarities)
+    return predict_by_similarities(training(spark, folder), requests, given)
+
+
+@job
 def predict_knn(spark: SparkSession, folder: str, k: int = NEIGHBOURS) -> DataFrame:
     """Predict from the user's nearest neighbours."""
-    requests = _requests(spark, folder)
+    requests = prediction_requests(spark, folder)
     return NearestNeighbours.fit(training_matrix(spark, folder), k, requests).predict(requests)
 
 
 PREDICT_KNN_SQL = f"SELECT * FROM {sql.knn(sql.KEPT, _REQUESTS_SQL)}"
 
 
+@job
 def explain_knn_predictions(spark: SparkSession, folder: str, k: int = NEIGHBOURS) -> DataFrame:
     """Name the three neighbours who moved each nearest-neighbour prediction most."""
-    requests = _requests(spark, folder)
+    requests = prediction_requests(spark, folder)
     reasons = NearestNeighbours.fit(training_matrix(spark, folder), k, requests).explain(requests)
     return reasons.select("request_id", "rank", "neighbour_id", "similarity", "contribution")
 
@@ -95,7 +142,3 @@ FROM (SELECT *,
       JOIN (SELECT * EXCLUDE (rank) FROM {sql.votes(sql.KEPT, sql.neighbours(sql.KEPT, 300))})
       USING (user_id, movie_id))
 WHERE abs(contribution) >= 1e-9 QUALIFY rank <= 3"""
-
-
-def _requests(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "prediction_requests").select("request_id", *PAIR)

@@ -30,11 +30,9 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY {order} DESC)
 
 TRAIN, TEST = usable("train_ratings"), usable("test_ratings")
 KEPT = latest(TRAIN)
-WINNING_EVENTS = latest(
-    f"""(FROM rating_feed WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
-AND rated_at IS NOT NULL AND (rating = 0 OR {ON_SCALE}))""",
-    "(rated_at, event_id)",
-)
+VALID_EVENTS = f"""(FROM rating_feed WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
+AND rated_at IS NOT NULL AND (rating = 0 OR {ON_SCALE}))"""
+WINNING_EVENTS = latest(VALID_EVENTS, "(rated_at, event_id)")
 MERGED = f"""(
 SELECT user_id, movie_id, coalesce(e.rating, s.rating) AS rating,
        CASE WHEN e.rating IS NULL THEN 'kept'
@@ -175,12 +173,27 @@ LEFT JOIN (SELECT user_id, avg(rating) AS of_user FROM {ratings} GROUP BY ALL) U
 LEFT JOIN (SELECT movie_id, avg(rating) AS of_movie FROM {ratings} GROUP BY 1) USING (movie_id))"""
 
 
-def sweep(ratings: str, test: str) -> str:
+def by_predictor(pairs: str) -> dict[str, str]:
+    """The pairs with their ``prediction``, by the name of each predictor."""
+    averages = {
+        name: f"(SELECT *, {name}_mean AS prediction FROM {means(TRAIN, pairs)})"
+        for name in ("global", "user", "movie")
+    }
+    return averages | {
+        "baseline": baseline(TRAIN, pairs),
+        "uniform": baseline(KEPT, pairs),
+        "cosine": all_raters(KEPT, pairs, "cosine"),
+        "jaccard": all_raters(KEPT, pairs, "jaccard"),
+        "knn": knn(KEPT, pairs),
+    }
+
+
+def sweep(ratings: str, test: str, measure: str = "cosine") -> str:
     """The error and coverage at nine neighbourhood sizes."""
     sizes = "(SELECT unnest([10, 30, 50, 100, 200, 300, 400, 800, 943]) AS k)"
     shifts = f"""(
 SELECT k, user_id, movie_id, sum(similarity * dev) / sum(abs(similarity)) AS d
-FROM {votes(ratings, neighbours(ratings, 943))} SEMI JOIN {test} USING (user_id, movie_id)
+FROM {votes(ratings, neighbours(ratings, 943, measure))} SEMI JOIN {test} USING (user_id, movie_id)
 JOIN {sizes} ON rank <= k GROUP BY ALL)"""
     key = "k, user_id, movie_id"
     return f"""(
@@ -209,3 +222,15 @@ FROM {predicted} QUALIFY rank <= {n})"""
 
 def recommendations(ratings: str, n: int | str = 3, users: str | None = None) -> str:
     return best_movies(knn(ratings, unseen(ratings, users)), n)
+
+
+def answers(predicted: str) -> str:
+    """Each recommendation request's list, from predictions for all its user's candidates."""
+    longest = "(SELECT max(coalesce(list_size, 3)) FROM recommendation_requests)"
+    return f"""(
+SELECT request_id, rank, r.user_id, movie_id, prediction
+FROM recommendation_requests r JOIN {best_movies(predicted, longest)} l
+  ON l.user_id IS NOT DISTINCT FROM r.user_id AND rank <= coalesce(list_size, 3))"""
+
+
+REQUESTED_CANDIDATES = unseen(KEPT, "recommendation_requests")

@@ -8,9 +8,11 @@ from tastekin.operators.baseline import GroupMeans, mean_deviations, normalize
 from tastekin.operators.ratings import PAIR, latest
 from tastekin.plans import sql
 from tastekin.plans.inputs import held_out, training
+from tastekin.session import job
 from tastekin.sources.tables import read_table
 
 
+@job
 def rating_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Size up the training data: rows, usable ratings, users, movies and the overall mean."""
     return statistics.summarize(read_table(spark, folder, "train_ratings"))
@@ -23,6 +25,7 @@ SELECT (SELECT count(*) FROM train_ratings) AS rows_read, count(*) AS ratings,
 FROM {sql.TRAIN}"""
 
 
+@job
 def user_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Give each user's number of ratings and of movies, and their mean rating."""
     return statistics.averages(training(spark, folder), "user_id", movies="movie_id")
@@ -33,6 +36,7 @@ SELECT user_id, count(*) AS ratings, count(DISTINCT movie_id) AS movies, avg(rat
 FROM {sql.TRAIN} GROUP BY user_id"""
 
 
+@job
 def movie_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Give each rated movie's number of ratings and of raters, and its mean rating."""
     return statistics.averages(training(spark, folder), "movie_id", raters="user_id")
@@ -43,6 +47,7 @@ SELECT movie_id, count(*) AS ratings, count(DISTINCT user_id) AS raters, avg(rat
 FROM {sql.TRAIN} GROUP BY movie_id"""
 
 
+@job
 def movie_deviations(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how far above or below their own means each movie's raters put it."""
     return mean_deviations(_normalized(spark, folder)).withColumnRenamed("deviation", "mean_dev")
@@ -52,6 +57,7 @@ MOVIE_DEVIATIONS_SQL = f"""
 SELECT movie_id, ratings, d AS mean_dev FROM {sql.movie_deviations(sql.TRAIN)}"""
 
 
+@job
 def catalogue_rating_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Give each catalogue movie's mean and spread of ratings, to find divisive and unrated ones."""
     return statistics.rating_spread(training(spark, folder), read_table(spark, folder, "movies"))
@@ -63,6 +69,7 @@ SELECT movie_id, title, count(rating) AS ratings, coalesce(avg(rating), 0) AS me
 FROM movies LEFT JOIN {sql.TRAIN} USING (movie_id) GROUP BY movie_id, title"""
 
 
+@job
 def normalized_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Express each rating as a share of the room between its user's mean and the scale's end."""
     scale = FIVE_STARS.room("rating", "user_mean").alias("scale")
@@ -76,6 +83,7 @@ SELECT rating_id, user_id, movie_id, mean AS user_mean,
 FROM {sql.deviations(sql.TRAIN)}"""
 
 
+@job
 def unit_norm_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Scale each user's deviations to unit length, which turns a cosine into a dot product."""
     return statistics.unit_vectors(latest(training(spark, folder)))
@@ -84,6 +92,7 @@ def unit_norm_ratings(spark: SparkSession, folder: str) -> DataFrame:
 UNIT_NORM_RATINGS_SQL = f"SELECT user_id, movie_id, norm, weight FROM {sql.deviations(sql.KEPT)}"
 
 
+@job
 def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Export one sparse taste vector per user: the movies rated and their unit-length weights."""
     return statistics.profiles(unit_norm_ratings(spark, folder))
@@ -95,6 +104,7 @@ SELECT user_id, max(norm) AS norm, list(movie_id ORDER BY movie_id) AS movie_ids
 FROM {sql.deviations(sql.KEPT)} GROUP BY user_id"""
 
 
+@job
 def repeated_rating_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """List where a user rated a movie more than once, and the rating that neighbourhoods keep."""
     return statistics.repeated_pairs(training(spark, folder))
@@ -106,6 +116,7 @@ SELECT user_id, movie_id, count(*) AS ratings, count(DISTINCT rating) AS distinc
 FROM {sql.TRAIN} GROUP BY user_id, movie_id HAVING count(*) > 1"""
 
 
+@job
 def holdout_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Flag the test ratings that are cold starts, and those that leak from training."""
     test = held_out(spark, folder).select("rating_id", *PAIR)
@@ -121,11 +132,13 @@ SELECT rating_id, user_id, movie_id,
 FROM {sql.TEST} t"""
 
 
+@job
 def approx_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the raters and rated movies per month and overall, to follow the matrix's growth."""
     return statistics.monthly_activity(training(spark, folder))
 
 
+@job
 def neighbour_search_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Show which sizes of audience the work of a neighbour search lies in, before running one."""
     return statistics.search_cost(training(spark, folder))

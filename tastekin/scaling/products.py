@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tastekin.kernels import rows as kernels
 from tastekin.scaling.skew import attach, task_count
 from tastekin.session import Limits
-from tastekin.sources.scratch import materialize_counted
+from tastekin.sources.scratch import materialize, materialize_counted
 
 # A wide row's entries travel one by one, which costs several times more, so its pieces are smaller.
 LOOSE_ENTRY_COST = 6
@@ -53,16 +53,37 @@ def multiply(
     return _apply_by_row(_dealt_stripes(left, right, size), kernel, fields)
 
 
-def multiply_and_add(
+def multiply_once_each(
     left: DataFrame, right: DataFrame, size: int, combine: kernels.Combine, keep: int
 ) -> DataFrame:
-    """``multiply`` with one more key for every row, whose right cells need not travel.
+    """``multiply`` for factors with a ``role``, in which two ids meet once ``via`` each value."""
+    kernel = partial(kernels.sum_row_once_each, combine=combine, keep=keep)
+    return _apply_by_row(_dealt_stripes(left, right, size), kernel, _BEST_SCORES)
+
 
-    Left cells carry their row's ``own`` value on that key, and right cells their id's value as
-    ``other``, null if it has none. A right cell whose ``value`` is NaN only names a candidate.
+def weigh_votes(
+    left: DataFrame, right: DataFrame, size: int, combine: kernels.Combine
+) -> DataFrame:
+    """Use such a product's scores where they arise, to weigh the cells whose role is a vote.
+
+    Gives ``row``, the ``key`` voted via, ``pull`` and ``force``, as ``match_sums`` does.
     """
-    kernel = partial(kernels.sum_row_and_one_more, combine=combine, keep=keep)
-    return _apply_by_row(_dealt_stripes(left, right, size), kernel, _BEST_SCORES)
+    kernel = partial(kernels.weigh_votes, combine=combine)
+    fields = "keys ARRAY<BIGINT>, pulls ARRAY<DOUBLE>, forces ARRAY<DOUBLE>"
+    found = _apply_by_row(_dealt_stripes(left, right, size), kernel, fields)
+    return unpack(found, "row", key="keys", pull="pulls", force="forces")
+
+
+def stock_shelves(
+    left: DataFrame, right: DataFrame, size: int, combine: kernels.Combine, depth: int
+) -> DataFrame:
+    """Of the product's positive scores, as ``row``, ``id`` and ``score``, just enough to tell each
+    row's best ``depth`` and the greatest below them.
+    """
+    kernel = partial(kernels.stock_shelf, combine=combine, depth=depth)
+    fields = "ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
+    found = _apply_by_row(_dealt_stripes(left, right, size), kernel, fields)
+    return materialize(unpack(found, "row", id="ids", score="scores"), "stock")
 
 
 def square_above_diagonal(cells: DataFrame, size: int, combine: kernels.Combine) -> DataFrame:
@@ -181,7 +202,7 @@ def _dealt_stripes(left: DataFrame, right: DataFrame, size: int) -> DataFrame:
     """Any further column that both factors have is a part of the key."""
     left = left.withColumnRenamed("id", "row")
     key = [n for n in left.columns if n in right.columns and n not in ("value", "degree")]
-    return deal(stripes(left, right, key).drop(*key, "pack", "degree"), left, size)
+    return deal(stripes(left, right, key).drop("key", "pack", "degree"), left, size)
 
 
 def _meet(lists: DataFrame, wanted: DataFrame, right: DataFrame, size: int) -> DataFrame:

@@ -69,3 +69,18 @@ def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataF
     shifts = runs.select(*by, "_range", (through_run - F.col("_last")).alias("_shift"))
     shifted = attach(placed, shifts, [*by, "_range"], "inner")
     return shifted.select(*rows.columns, F.expr("_place + _shift AS rank"))
+
+
+def running_totals(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Sequence[str]
+) -> DataFrame:
+    """Replace each amount by its total within the group up to that row, across ranges as above."""
+    in_ranges = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    placed = materialize(in_ranges, "ranges")
+    runs = placed.groupBy(*by, "_range").agg(*(F.sum(name).alias(name) for name in amounts))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (F.sum(name).over(earlier).alias(f"_{name}") for name in amounts)
+    so_far = Window.partitionBy(*by, "_range").orderBy(*order)
+    totals = {n: F.sum(n).over(so_far) + F.ifnull(f"_{n}", F.lit(0)) for n in amounts}
+    shifted = placed.join(runs.select(*by, "_range", *carried), [*by, "_range"])
+    return shifted.withColumns(totals).select(rows.columns)

@@ -7,19 +7,20 @@ are scored, and a list is final as soon as it is full of items that nothing furt
 outrank. The other users go on to a deeper pass. Depths decide the cost, never a list's content.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.functions.numbers import nine_decimals
+from tastekin.functions.numbers import GRADES_PER_UNIT, nine_decimals
 from tastekin.scaling.products import stripes
 from tastekin.scaling.skew import attach, best_first, task_count, top_k, union_all
+from tastekin.session import Limits
 from tastekin.sources.scratch import materialize, materialize_counted
 
-# Values that differ only by floating-point noise share a grade, within which shelves go by id.
-GRADES_PER_UNIT = 1e12
+# By this factor each pass reads further down the shelves than the one before.
+DEEPENING = 8
 
 
 @dataclass(frozen=True)
@@ -46,17 +47,17 @@ class Pass:
     """One pass: the ``users`` still ``waiting``, and the ``entries`` in the shelves' ``tops``."""
 
     shelves: Shelves
-    depth: int | None
+    depth: int
     users: DataFrame
     waiting: int
     tops: DataFrame
     entries: int
 
     @classmethod
-    def begin(cls, shelves: Shelves, depth: int | None, users: DataFrame, waiting: int) -> "Pass":
-        """Read the shelves to a depth, or entirely."""
+    def begin(cls, shelves: Shelves, depth: int, users: DataFrame, waiting: int) -> "Pass":
+        """Read the shelves to a depth. Within a grade of value they go by id."""
         downwards = [F.desc("grade"), F.asc(shelves.item)]
-        tops = top_k(_graded(shelves), shelves.key, downwards, depth) if depth else shelves.stock
+        tops = top_k(_graded(shelves), shelves.key, downwards, depth)
         return cls(shelves, depth, users, waiting, *materialize_counted(tops, "shelf-tops"))
 
     def follows(self) -> DataFrame:
@@ -69,10 +70,11 @@ class Pass:
         Everybody may follow the same shelf, so tops are handed out packed and unpacked by user.
         """
         key, item, follows = self.shelves.key, self.shelves.item, self.follows()
-        length = self.depth or self.entries
+        length = max(1, min(self.depth, self.entries))
         stock = self.tops.selectExpr(*key, f"{item} AS id", "value", f"{length} AS degree")
         met = stripes(follows.withColumn("degree", F.lit(length)), stock, key)
-        by = ["user_id"] if self.depth else ["user_id", "pack"]
+        in_one_pack = length <= Limits.of(met.sparkSession).pack_size
+        by = ["user_id"] if in_one_pack else ["user_id", "pack"]
         spread = met.repartition(task_count(met.sparkSession, self.waiting * length), *by)
         unpacked = f"inline(arrays_zip(ids, values)) AS ({item}, value)"
         return spread.selectExpr(*follows.columns, unpacked)
@@ -112,7 +114,8 @@ def best_items(
     users: DataFrame,
     score: Callable[[Pass], DataFrame],
     longest: int,
-    depths: Sequence[int | None],
+    depth: int,
+    waiting: int | None = None,
 ) -> DataFrame:
     """The final lists of best items, as ``user_id``, the item, ``score`` and ``rank``.
 
@@ -120,23 +123,22 @@ def best_items(
         users: one row per ``user_id`` with the ``list_size`` wanted, at most ``longest``.
         score: gives the true ``score`` of all of a pass's offers and of any items that no ceiling
             covers, once each. It may leave out those that are ineligible or outranked.
-        depths: how far down the shelves each pass reads. None reads everything and so finishes
-            all lists. Without it, the caller must see to the users who got no list.
+        depth: how far down the shelves the first pass reads.
+        waiting: about how many users there are, if that is known without counting them.
     """
     if longest < 1:
         raise ValueError("Lists must have at least one place.")
     item, final = shelves.item, []
     users = users.select("user_id", "list_size")
-    waiting = users.count()
-    for depth in depths:
+    waiting = users.count() if waiting is None else waiting
+    while waiting or not final:
         current = Pass.begin(shelves, depth, users, waiting)
         scored = score(current).select("user_id", item, "score")
         best = top_k(scored, ["user_id"], best_first("score", item), longest).join(users, "user_id")
         best = materialize(best.where("rank <= list_size"), "best")
-        users, waiting = current.unsettled(best.where("rank = list_size")) if depth else (users, 0)
+        users, waiting = current.unsettled(best.where("rank = list_size"))
         final.append(best.join(users, "user_id", "left_anti") if waiting else best)
-        if not waiting:
-            break
+        depth *= DEEPENING
     return union_all(final).select("user_id", item, "score", "rank")
 
 

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass, fields
+from functools import wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -33,6 +34,16 @@ def with_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def job(run: Callable) -> Callable:
+    """Mark an entry point. It takes a session first, and runs ``with_defaults`` in it."""
+
+    @wraps(run)
+    def run_with_defaults(spark: SparkSession, *arguments: object, **options: object):
+        return run(with_defaults(spark), *arguments, **options)
+
+    return run_with_defaults
+
+
 @dataclass(frozen=True)
 class Limits:
     """Sizes at which a key is split or sidestepped. They change plans, never results.
@@ -41,16 +52,14 @@ class Limits:
 
     Attributes:
         pack_size: ratings of one movie or user that travel together as one array.
-        piece_size: products that one task sums in memory for one user or movie.
+        piece_size: products of one user or movie, or links, that one task holds in memory.
         hot_key_size: ratings beyond which a movie is a blockbuster, or a user a bulk account,
             whose ratings are looked up rather than walked.
-        shard_size: ratings of one user or movie that a factor fit solves for in one task.
     """
 
     pack_size: int = 1024
     piece_size: int = 1_000_000
     hot_key_size: int = 8000
-    shard_size: int = 50_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Limits":

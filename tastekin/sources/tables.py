@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastekin.session import with_defaults
 from tastekin.sources.files import SharedPath
 
 _RATINGS = "rating_id BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP"
@@ -29,8 +28,8 @@ BYTES_PER_BATCH = 16 * 2**30
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan an input table by its declared schema, with the library's session defaults on."""
-    return with_defaults(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """Scan an input table by its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,5 +38,5 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if SharedPath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{folder}/{{{name}.parquet}}"
-    reader = with_defaults(spark).readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name])
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekin.plans import sql
+from tastekin.session import job
 from tastekin.sources import delimited
 from tastekin.sources.store import Store
 from tastekin.sources.tables import read_table, stream_table
@@ -12,6 +13,7 @@ from tastekin.streaming.runner import add_to_totals, follow
 TOTALS = "dataset STRING, accepted BIGINT, skipped BIGINT, rejected BIGINT, stars DOUBLE"
 
 
+@job
 def stream_load_ratings(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -11,12 +11,14 @@ from tastekin.functions.dates import MICROS_PER_HOUR, micros_between, utc_day
 from tastekin.operators import feed, refresh
 from tastekin.operators.ratings import PAIR, usable
 from tastekin.plans import sql
-from tastekin.plans.maintenance import open_store
+from tastekin.plans.inputs import open_store
+from tastekin.session import job
 from tastekin.sources.store import Store
 from tastekin.sources.tables import stream_table
 from tastekin.streaming.runner import follow
 
 
+@job
 def stream_current_ratings(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -33,6 +35,7 @@ STREAM_CURRENT_RATINGS_SQL = f"""
 SELECT user_id, movie_id, event_id, rating FROM {sql.WINNING_EVENTS} WHERE rating <> 0"""
 
 
+@job
 def stream_user_averages(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -43,7 +46,7 @@ def stream_user_averages(
         refresh.update_user_means(store, feed.apply_events(store, batch))
 
     follow(stream_table(spark, folder, "rating_feed"), store, update, every)
-    return store.read(refresh.USERS).withColumnRenamed("mean", "mean_rating")
+    return refresh.user_means(store).withColumnRenamed("mean", "mean_rating")
 
 
 STREAM_USER_AVERAGES_SQL = f"""
@@ -51,6 +54,7 @@ SELECT user_id, count(*) AS ratings, avg(rating) AS mean_rating
 FROM {sql.MERGED} GROUP BY user_id"""
 
 
+@job
 def stream_daily_movie_ratings(
     spark: SparkSession,
     folder: str,

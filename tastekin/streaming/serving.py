@@ -11,26 +11,27 @@ from tastekin.evaluation.holdout import absolute_error
 from tastekin.functions.dates import MICROS_PER_HOUR, micros_between, period_index, utc_day
 from tastekin.operators.baseline import Baseline
 from tastekin.operators.ratings import PAIR, usable
+from tastekin.operators.requests import Requests, with_titles
 from tastekin.operators.weighted import NearestNeighbours
 from tastekin.plans import sql
 from tastekin.plans.inputs import training, training_matrix
+from tastekin.plans.recommendation import RECOMMEND_ON_REQUEST_SQL
+from tastekin.session import job
 from tastekin.sources.store import Store
-from tastekin.sources.tables import stream_table
+from tastekin.sources.tables import read_table, stream_table
 from tastekin.streaming.runner import add_to_totals, follow
 
 _EVENTS_SQL = f"(SELECT DISTINCT * FROM {sql.usable('rating_feed')})"
 
 
+@job
 def stream_predictions(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Answer each prediction request once as it arrives, by the user's nearest neighbours."""
     store = Store(spark, output, "stream_predictions")
     store.declare("answers", "request_id BIGINT, prediction DOUBLE")
-    saved = f"{store.folder}/model"
-    if not Store(spark, saved).commits:
-        NearestNeighbours.fit(training_matrix(spark, folder)).save(saved)
-    model = NearestNeighbours.load(spark, saved)
+    model = _fixed_neighbours(store, folder)
 
     def update(requests: DataFrame) -> None:
         store.append("answers", model.narrowed(requests).predict(requests))
@@ -43,6 +44,32 @@ STREAM_PREDICTIONS_SQL = f"""
 SELECT request_id, prediction FROM {sql.knn(sql.KEPT, "prediction_requests")}"""
 
 
+@job
+def stream_recommendations(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Answer each recommendation request once as it arrives, with titles from the catalogue."""
+    store = Store(spark, output, "stream_recommendations")
+    store.declare(
+        "answers",
+        "request_id BIGINT, rank INT, user_id BIGINT, movie_id BIGINT, title STRING, "
+        "prediction DOUBLE",
+    )
+    model, titles = _fixed_neighbours(store, folder), read_table(spark, folder, "movies")
+
+    def update(batch: DataFrame) -> None:
+        requests = Requests.of(batch, model.matrix.cells)
+        answers = requests.answered_by(model.narrowed(requests.users))
+        store.append("answers", with_titles(answers, titles))
+
+    follow(stream_table(spark, folder, "recommendation_requests"), store, update, every)
+    return store.read("answers")
+
+
+STREAM_RECOMMENDATIONS_SQL = RECOMMEND_ON_REQUEST_SQL
+
+
+@job
 def stream_error_monitor(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -75,6 +102,7 @@ SELECT make_timestamp(epoch_us(received_at))::DATE AS received_on, count(*) AS s
 FROM {sql.baseline(sql.TRAIN, _EVENTS_SQL)} GROUP BY 1"""
 
 
+@job
 def stream_request_outcomes(
     spark: SparkSession,
     folder: str,
@@ -114,6 +142,13 @@ def _rating_events(spark: SparkSession, folder: str) -> DataFrame:
     return usable(stream_table(spark, folder, "rating_feed")).dropDuplicates(["event_id"])
 
 
+def _fixed_neighbours(store: Store, folder: str) -> NearestNeighbours:
+    saved = f"{store.folder}/model"
+    if not Store(store.spark, saved).commits:
+        NearestNeighbours.fit(training_matrix(store.spark, folder)).save(saved)
+    return NearestNeighbours.load(store.spark, saved)
+
+
 def _fixed_baseline(store: Store, folder: str) -> Baseline:
     saved = f"{store.folder}/model"
     if not Store(store.spark, saved).commits:

@@ -9,7 +9,7 @@ from tastekin.session import with_defaults
 pytest.register_assert_rewrite("tests.support")
 
 # So small that a few dozen users already have split packs, split rows and blockbusters.
-TIGHT_LIMITS = {"pack_size": 8, "piece_size": 150, "hot_key_size": 20, "shard_size": 25}
+TIGHT_LIMITS = {"pack_size": 8, "piece_size": 150, "hot_key_size": 20}
 
 
 @pytest.fixture(scope="session")
@@ -48,4 +48,6 @@ def either_spark(request):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample tables at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])

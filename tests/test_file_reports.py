@@ -96,7 +96,7 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, tmp_path):
 
 
 def test_every_job_explains_itself(capsys):
-    parser = cli.build_parser()
+    parser = cli.build_parser(FILE_JOBS | TABLE_JOBS, "All jobs.")
     for name in FILE_JOBS | TABLE_JOBS:
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastekin.plans import statistics
 from tastekin.scaling.components import connected_components
 from tastekin.scaling.products import deal, stripes
-from tastekin.scaling.skew import attach, ranked, top_k
+from tastekin.scaling.skew import attach, ranked, running_totals, top_k
 from tastekin.scaling.threshold import Shelves, best_items
 from tastekin.session import Limits, with_defaults
 from tests.brute_force import ranking
@@ -58,6 +58,12 @@ def test_ranks_run_on_across_tasks(lopsided, by):
     assert_same_rows(top_k(lopsided, by, [F.desc("id")], 1500), expected.where("rank <= 1500"))
 
 
+def test_running_totals_run_on_across_tasks(lopsided):
+    rows = lopsided.withColumn("amount", F.col("id") % 7 - 2)
+    expected = rows.selectExpr("id", "key", "sum(amount) OVER (PARTITION BY key ORDER BY id DESC)")
+    assert_same_rows(running_totals(rows, ["key"], [F.desc("id")], ["amount"]), expected)
+
+
 def test_no_pack_or_piece_grows_with_a_hot_key(tight_spark):
     limits, raters = Limits.of(tight_spark), 3000
     right = tight_spark.range(raters).selectExpr("id", "1 key", "1D value", f"{raters} degree")
@@ -76,7 +82,7 @@ def test_scans_get_only_the_rows_and_columns_needed(spark, data_dir, capsys):
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double>" in plan
 
 
-def search_one_shelf(spark, values, depths):
+def search_one_shelf(spark, values, depth):
     """The best three of ``{item: value}`` for a single user, and the depths that were read."""
     read = []
 
@@ -86,19 +92,24 @@ def search_one_shelf(spark, values, depths):
 
     stock = frame(spark, values.items(), "item BIGINT, value DOUBLE").withColumn("shelf", F.lit(0))
     user = spark.range(1).selectExpr("id AS user_id", "0 AS shelf", "3 AS list_size")
-    best = best_items(Shelves(["shelf"], "item", stock, user, lambda v: v), user, score, 3, depths)
+    best = best_items(Shelves(["shelf"], "item", stock, user, lambda v: v), user, score, 3, depth)
     return [row.item for row in best.orderBy("rank").collect()], read
 
 
 def test_a_near_tie_far_down_a_shelf_is_not_missed(spark):
     values = {item: 0.5 + item * 1e-11 for item in range(30)}
-    assert search_one_shelf(spark, values, (5, None)) == (ranking(values)[:3], [5, None])
-    assert search_one_shelf(spark, values, (5,)) == ([], [5])
+    assert search_one_shelf(spark, values, 5) == (ranking(values)[:3], [5, 40])
+
+
+@pytest.mark.parametrize("catalogue", [100, 10_000])
+def test_how_far_a_shelf_is_read_does_not_grow_with_it(spark, catalogue):
+    values = {item: 0.5 + item * 1e-11 if item < 30 else 1 / item for item in range(catalogue)}
+    assert search_one_shelf(spark, values, 5) == (ranking(values)[:3], [5, 40])
 
 
 def test_a_long_tie_with_last_bit_noise_needs_no_second_pass(spark):
     values = {item: 0.5 + (item % 3) * 2**-53 for item in range(300)}
-    assert search_one_shelf(spark, values, (5, None)) == ([0, 1, 2], [5])
+    assert search_one_shelf(spark, values, 5) == ([0, 1, 2], [5])
 
 
 def test_components_of_long_chains_and_a_hub(either_spark):

@@ -3,11 +3,11 @@
 import pytest
 
 from tastekin.operators import recommend as recommending
+from tastekin.operators.audiences import audiences
 from tastekin.operators.baseline import Baseline
-from tastekin.operators.blockbusters import SetAside
+from tastekin.operators.blockbusters import Fans
 from tastekin.operators.crowds import bulk_accounts
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.movies import audiences
 from tastekin.operators.neighbours import links, neighbour_lists
 from tastekin.operators.similarity import COSINE, JACCARD, entries
 from tastekin.operators.weighted import AllRaters, NearestNeighbours
@@ -51,9 +51,13 @@ def test_everybody_with_a_single_blockbuster_is_spared_its_raters(tight_spark):
     fans = [u for u, devs in TRUTH.devs.items() if sum(bool(devs.get(m)) for m, _ in hot) == 1]
     assert len(hot) > 1 and 20 < len(fans) < len(TRUTH.devs)
 
-    aside = SetAside.of(matrix, matrix.cells, COSINE)
-    strongest = aside.strongest_raters(depth=8)
-    found = entries(aside.closest(strongest, 2), "user_id").toDF("user_id", "other_id", "score")
+    shelved = Fans.among(matrix, matrix.cells, COSINE, depth=8)
+    strongest = shelved.strongest
+    # Whoever is the only one to lean their way gains nothing from a shelf.
+    leanings = {u: [(m, TRUTH.devs[u][m] > 0) for m, _ in hot if TRUTH.devs[u].get(m)] for u in fans}
+    fans = [u for u in fans if list(leanings.values()).count(leanings[u]) > 1]
+    assert len(fans) > 20
+    found = entries(shelved.closest(2), "user_id").toDF("user_id", "other_id", "score")
     found = top_k(found, ["user_id"], best_first("score", "other_id"), 2)
     expected = [(u, v, score, rank) for u, v, rank, score in TRUTH.links(2) if u in fans]
     assert_same_rows([row for row in found.collect() if row.user_id in fans], expected)
@@ -86,7 +90,7 @@ def test_predictions_from_all_raters(matrix, measure):
 
 
 def test_recommendations_do_not_depend_on_the_depths(model, monkeypatch):
-    monkeypatch.setattr(recommending, "NEIGHBOUR_DEPTHS", (2, None))
+    monkeypatch.setattr(recommending, "NEIGHBOUR_DEPTH", 2)
     assert_same_rows(recommending.recommend(model, n=7), TRUTH.recommendations(K, 7))
 
 

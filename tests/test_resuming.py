@@ -17,13 +17,14 @@ from tests.samples import LONER, awkward_tables
 from tests.support import add_rows, assert_same_rows, run_sql
 
 TABLES = awkward_tables(seed=2)
-ARRIVING = ("rating_feed", "prediction_requests", "rating_lines")
+ARRIVING = ("rating_feed", "prediction_requests", "recommendation_requests", "rating_lines")
 STREAMS = [
     live_loading.stream_load_ratings,
     live_ratings.stream_current_ratings,
     live_ratings.stream_user_averages,
     live_ratings.stream_daily_movie_ratings,
     serving.stream_predictions,
+    serving.stream_recommendations,
     serving.stream_error_monitor,
     serving.stream_request_outcomes,
 ]
@@ -164,3 +165,15 @@ def test_scoring_needs_a_complete_model_and_nothing_else(spark, tmp_path, output
     models.fit_and_save(spark, everything, output)
     expected = run_sql(models.SCORE_FROM_SAVED_MODEL_SQL, everything)[1]
     assert_same_rows(models.score_saved(spark.newSession(), only_test, output), expected)
+
+
+def test_a_release_replaces_the_model_only_once_it_is_complete(spark, tmp_path, output):
+    folder = add_rows(tmp_path / "tables", **TABLES)
+    models.fit_and_save(spark, folder, output, k=2)
+    before = models.score_saved(spark, folder, output).collect()
+    run_into_power_cut(models.release_tuned_model, spark, folder, output)
+    assert_same_rows(models.score_saved(spark, folder, output), before)
+    chosen = models.release_tuned_model(spark, folder, output).where("chosen").first()
+    errors = [row.abs_error for row in models.score_saved(spark, folder, output).collect()]
+    assert Store(spark, output).properties["k"] == chosen.k
+    assert sum(errors) / len(errors) == pytest.approx(chosen.test_mae)
