@@ -6,7 +6,6 @@ before. Position ids and attention intervals let a model see every conversation
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import batched, chain, takewhile
 
 import numpy as np
@@ -92,9 +91,9 @@ def read_back(trees: DataFrame, vocabulary: str) -> DataFrame:
     Returns ``conv_id``, ``tree_id``, the ``formatted`` text, the ``turns`` parsed from that, and
     the unescaped ``loss_text`` under the loss mask.
     """
-    unfold = partial(_unfold, ranks=trees.sparkSession.sparkContext.broadcast(read_ranks(vocabulary)))
+    ranks = trees.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
     return trees.drop("position_ids").mapInArrow(
-        lambda batches: _batches(unfold(batches), _READ_BACK), from_arrow_schema(_READ_BACK)
+        lambda batches: _batches(_unfold(batches, ranks), _READ_BACK), from_arrow_schema(_READ_BACK)
     )
 
 
@@ -140,9 +139,10 @@ class _Tree:
         for ids, mask in new_turns:
             parent = self.turns[self._path[-1]] if self._path else None
             position = self.position_ids[parent["end"] - 1] + 1 if parent else 0
+            ancestors = _visible(parent) if parent else []
             span = {"start": len(self.token_ids), "end": len(self.token_ids) + len(ids)}
             self._path.append(len(self.turns))
-            self.turns.append(span | {"sharers": 0, "ancestors": _visible(parent) if parent else []})
+            self.turns.append(span | {"sharers": 0, "ancestors": ancestors})
             self.token_ids += ids
             self.position_ids += range(position, position + len(ids))
             self.loss_mask += mask
@@ -171,7 +171,8 @@ def _grow(batches: Iterator[pa.RecordBatch], ranks: Broadcast, max_tokens: int)
         encoded[shared:] = [_encode(tokenizer, *turn) for turn in conversation["turns"][shared:]]
         added = sum(len(ids) for ids, _ in encoded[shared:])
         overflows = added and len(tree.token_ids) + added > max_tokens
-        if tree.conversations and (overflows or not shared or conversation["shard"] != last["shard"]):
+        related = shared and conversation["shard"] == last["shard"]
+        if tree.conversations and (overflows or not related):
             yield tree.row()
             tree, shared = _Tree(), 0
         tree.add(conversation["conv_id"], shared, encoded[shared:])

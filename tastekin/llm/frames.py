@@ -19,14 +19,14 @@ _WHILE_STORING = {
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared checkpoint folder, free their shuffles, and return a scan."""
-    with _storing(rows.sparkSession):
+    with storing(rows.sparkSession):
         return materialize(rows, label)
 
 
 def stored_with(rows: DataFrame, label: str, total: Column | str = "count(*)") -> tuple:
     """Like ``stored``, and return one aggregate of the rows too: 0 where it would be null."""
     total = F.expr(total) if isinstance(total, str) else total
-    with _storing(rows.sparkSession):
+    with storing(rows.sparkSession):
         table, totals = materialize_with(rows, label, total=total)
     return table, totals["total"] or 0
 
@@ -58,7 +58,8 @@ def unwrapped(wrapped: DataFrame, **results: Column) -> DataFrame:
 
 
 @contextmanager
-def _storing(spark: SparkSession) -> Iterator[None]:
+def storing(spark: SparkSession) -> Iterator[None]:
+    """Settings for writing corpus-sized tables, where the session's owner has chosen none."""
     unset = [key for key in _WHILE_STORING if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, _WHILE_STORING[key])

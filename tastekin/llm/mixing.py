@@ -121,8 +121,8 @@ def _targets(sources: DataFrame, budget: float, max_passes: int) -> DataFrame:
 
 
 def _cutoffs(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """Narrow each boundary bucket down until it holds one draw, which is taken if that is nearer."""
-    quotas = targets.withColumn("passes", F.expr("ifnull(floor(try_divide(target, source_size)), 0)"))
+    """Narrow each boundary bucket down to one draw, which is taken if that is nearer."""
+    quotas = targets.selectExpr("*", "ifnull(floor(try_divide(target, source_size)), 0) AS passes")
     quotas = quotas.selectExpr(*_QUOTA, "target - passes * source_size AS wanted", "0L AS parent")
     settled = [quotas.where("wanted <= 0").selectExpr(*_QUOTA, "0L AS threshold")]
     unsettled = quotas.where("wanted > 0")

@@ -143,5 +143,19 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     return recipe.mix(read_corpus_table(spark, folder, "documents")).decisions(recipe.MIX_SHARE)
 
 
+JOBS = (
+    pack_documents,
+    format_conversations,
+    simhash_near_duplicates,
+    repeated_word_windows,
+    word_piece_counts,
+    repeated_byte_strings,
+    embedding_near_duplicates,
+    toxicity_scores,
+    nearest_embeddings,
+    mix_sources,
+)
+
+
 def _sha256(content: Column | str) -> Column:
     return F.sha2(content, 256)

@@ -43,7 +43,7 @@ class Anchoring:
         return 1 << most.bit_length() - 1
 
     def anchors(self, texts: DataFrame) -> DataFrame:
-        """Per run, its span of suffixes, its anchor's ``key``, and the bytes that ``lead`` to it."""
+        """Each run's span of suffixes, its anchor's ``key``, and the bytes that ``lead`` to it."""
         length, width = self.length, self.width
         return texts.mapInArrow(
             lambda batches: (_anchors(batch, length, width) for batch in text_chunks(batches)),

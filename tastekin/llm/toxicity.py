@@ -62,7 +62,8 @@ class ToxicityModel:
         features = _telling_features(examples, toxic_share, max_features)
         encode = partial(_encode, features=features, swaps=IdentitySwaps(identity_terms))
         rows = examples.mapInArrow(encode, _ROWS).toArrow().sort_by("doc_id")
-        labelled, paired = rows.filter(rows["toxic"].is_valid()), rows.filter(rows["toxic"].is_null())
+        labelled = rows.filter(rows["toxic"].is_valid())
+        paired = rows.filter(rows["toxic"].is_null())
         weights, bias = paired_logistic.fit(
             _columns(labelled, len(features)),
             labelled["toxic"].to_numpy(),
@@ -79,7 +80,8 @@ class ToxicityModel:
         def chances(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in (batch[part] for batch in batches for part in chunks(batch)):
                 row, feature, value = feature_counts(plain_texts(texts), features)
-                yield pa.array(sigmoid(bias + np.bincount(row, value * weights[feature], len(texts))))
+                evidence = np.bincount(row, value * weights[feature], len(texts))
+                yield pa.array(sigmoid(bias + evidence))
 
         return chances(text)
 

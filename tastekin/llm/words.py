@@ -69,7 +69,8 @@ class Words:
     def distinct(self) -> tuple[list[bytes], np.ndarray]:
         """The distinct words, and for every word its index among them."""
         buffers = [None, pa.py_buffer(self._places), pa.py_buffer(self._spaced)]
-        coded = pa.Array.from_buffers(pa.large_binary(), self.first[-1], buffers).dictionary_encode()
+        words = pa.Array.from_buffers(pa.large_binary(), self.first[-1], buffers)
+        coded = words.dictionary_encode()
         return text_bytes(coded.dictionary)[0].tobytes().split(), coded.indices.to_numpy()
 
     def totals(self, values: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ def components(nodes, linked):
             node = waiting.pop()
             if node not in smallest:
                 smallest[node] = first
-                waiting += [other for other in nodes if other not in smallest and linked(node, other)]
+                waiting += [new for new in nodes if new not in smallest and linked(node, new)]
     return smallest
 
 

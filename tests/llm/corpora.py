@@ -38,7 +38,8 @@ def repetitive_texts(seed):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a" * 700, "ab " * 300, "\x00" * 250, prose(seed + 1, 23) * 3]
     for number in range(40):
         start = rng.randrange(40)
-        quoted = rng.choice([" ", " ", "\n", "  "]).join(passage[start : start + rng.randint(8, 40)])
+        blank = rng.choice([" ", " ", "\n", "  "])
+        quoted = blank.join(passage[start : start + rng.randint(8, 40)])
         before, after = (prose(rng.random(), rng.randint(0, 30)) for _ in range(2))
         texts.append(f"{before} {quoted} {after}".strip())
         if number % 5 == 0:

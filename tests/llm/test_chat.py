@@ -77,7 +77,8 @@ def test_shared_turns_appear_once_and_each_conversation_sees_only_itself(spark,
             seen = [place for span in spans for place in range(span.start, span.end)]
             alone = [(turn[0], tokenizer.encode_turn(*turn)) for turn in conversations[conv_id]]
             learned = [token for role, parts in alone if role == "assistant" for token in parts[1]]
-            assert [tree.token_ids[p] for p in seen] == [t for _, ids in alone for t in sum(ids, [])]
+            whole = [token for _, parts in alone for part in parts for token in part]
+            assert [tree.token_ids[p] for p in seen] == whole
             assert [tree.position_ids[p] for p in seen] == list(range(len(seen)))
             assert [tree.token_ids[p] for p in seen if tree.loss_mask[p]] == learned
 

@@ -81,7 +81,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder):
     odd = [(1000 + i, text) for i, text in enumerate(texts)] + [(1003, "one"), (None, "no id")]
     docs = read_corpus_table(spark, folder, "documents")
     docs = docs.union(frame(spark, odd, SCHEMAS["documents"]))
-    tables = [docs.withColumns({name: F.lit("mine") for name in ("score", "removed", "size", "row")})]
+    tables = [docs.withColumns(dict.fromkeys(("score", "removed", "size", "row"), F.lit("mine")))]
     for name, stage in corpus_pipeline.STAGES:
         tables.append(stored(stage(spark, tables[-1], folder), name))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
@@ -101,7 +101,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder):
     }
     assert all(row.n_chars == len(row.text) for row in cut if gone[row.doc_id])
     assert set(mixed) <= set(cut) and max(Counter(mixed).values()) == 2
-    assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(r.doc_id for r in mixed)
+    first_pieces = Counter(row.doc_id for row in packed if row.piece == 0)
+    assert first_pieces == Counter(row.doc_id for row in mixed)
 
 
 def test_the_pipeline_without_documents(spark, tmp_path):

@@ -64,7 +64,7 @@ def test_removed_bytes_are_those_of_trying_every_string(spark, length, shard_byt
     texts = repetitive_texts(length)
     data = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
     expected = [
-        (i, len(data[i]), spans_of(gone), bytes(b for at, b in enumerate(data[i]) if at not in gone))
+        (i, len(data[i]), spans_of(gone), bytes(b for n, b in enumerate(data[i]) if n not in gone))
         for i, gone in repeated_places(data, length).items()
     ]
     docs = untidy_frame(spark, texts).withColumn("removed", F.lit("clash"))
