@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekin.llm import recipe
-from tastekin.llm.frames import stored, unwrapped
+from tastekin.llm.frames import storing, unwrapped
 from tastekin.llm.inputs import read_corpus_table
 from tastekin.llm.packing import assemble, pack
 from tastekin.llm.simhash import drop_near_duplicates
 from tastekin.llm.substrings import remove_repeated_windows
 from tastekin.session import start_session
+from tastekin.sources.scratch import scratch_path, short_lived_scratch, write_and_scan
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,10 +76,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each reading the Parquet table of the one before."""
+    """Apply all stages to ``documents``, each reading the Parquet table of the one before.
+
+    A stage's own intermediates are removed as soon as its table is written.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        table = scratch_path(spark, name)
+        with short_lived_scratch(spark), storing(spark):
+            docs = write_and_scan(stage(spark, docs, sf_dir), table)
     return docs
 
 
