@@ -1,20 +1,19 @@
 """Cross-polytope hashing of directions, with multiprobe (Andoni and others, 2015).
 
 A hash turns a unit vector by three rounds of random signs and a fast Hadamard transform, and names
-the signed axis nearest to it. A table's bucket is the pair of two such hashes.
+the signed axis nearest to it. A bucket is named by its table and by several such hashes.
 """
 
 from dataclasses import dataclass
+from math import ceil, prod
 
 import numpy as np
 
 from tastekin.llm.vectors import unit
 
-AXES = 64
-CORNERS = 2 * AXES
-BUCKETS = CORNERS**2
+MOST_AXES = 64
 ROUNDS = 3
-VECTORS_AT_ONCE = 32
+VECTORS_AT_ONCE = 64
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -31,42 +30,60 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CrossPolytopeHash:
-    """The hash functions of some tables, for vectors of one dimension."""
+    """The hashes of some tables, with the number of ``axes`` that each hash chooses from."""
 
     dimension: int
     tables: int
+    axes: tuple[int, ...]
     seed: int
 
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's bucket in each table."""
-        signs, parts = self._signs(), range(VECTORS_AT_ONCE, len(vectors), VECTORS_AT_ONCE)
-        nearness = (self._nearness(part, signs) for part in np.split(vectors, parts))
-        corners = np.concatenate([part.argmax(axis=3) for part in nearness])
-        return (corners[..., 0] * CORNERS + corners[..., 1]).astype(np.int16)
+    @classmethod
+    def with_buckets(
+        cls, least: int, dimension: int, tables: int, seed: int
+    ) -> "CrossPolytopeHash":
+        """Full hashes and a last, smaller one, for at least the given buckets per table."""
+        axes = [MOST_AXES]
+        while (missing := least / prod(2 * count for count in axes)) > 1:
+            axes.append(min(MOST_AXES, ceil(missing / 2)))
+        return cls(dimension, tables, tuple(axes), seed)
+
+    @property
+    def buckets(self) -> int:
+        """The buckets per table. Those of table ``t`` are numbered from ``t * buckets``."""
+        return prod(2 * count for count in self.axes)
 
     def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """By vector and table, the ``count`` buckets whose two corners are together nearest."""
-        nearness = self._nearness(vectors, self._signs())
-        corners = np.argsort(-nearness, axis=3)
-        nearness = np.take_along_axis(nearness, corners, axis=3)
-        # The i-th and the j-th nearest corner make a bucket no better than i * j - 1 others.
-        places = np.arange(1, CORNERS + 1)
-        first, second = np.nonzero(np.outer(places, places) <= count)
-        together = nearness[:, :, 0].take(first, axis=2) + nearness[:, :, 1].take(second, axis=2)
-        best = np.argpartition(-together, count - 1, axis=2)[..., :count]
-        high = np.take_along_axis(corners[:, :, 0], first[best], axis=2)
-        return high * CORNERS + np.take_along_axis(corners[:, :, 1], second[best], axis=2)
-
-    def _signs(self) -> np.ndarray:
-        width = max(AXES, 1 << (self.dimension - 1).bit_length())
-        shape = (ROUNDS, width, 1, 2 * self.tables)
-        return np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
-
-    def _nearness(self, vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
-        """The inner products with all signed axes, by vector, table and hash."""
-        turned = np.zeros((signs.shape[1], len(vectors), 1), np.float32)
-        turned[: self.dimension, :, 0] = unit(vectors).T
-        for round_signs in signs:
-            turned = hadamard(turned * round_signs)
-        along = np.moveaxis(turned[:AXES], 0, 2).copy().reshape(len(vectors), self.tables, 2, AXES)
-        return np.concatenate([along, -along], axis=3)
+        """By vector and table, the ``count`` buckets whose signed axes are together nearest.
+
+        The first is the vector's own bucket.
+        """
+        width = max(MOST_AXES, 1 << (self.dimension - 1).bit_length())
+        shape = (len(self.axes), ROUNDS, width, 1, self.tables)
+        signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
+        parts = np.split(unit(vectors), range(VECTORS_AT_ONCE, len(vectors), VECTORS_AT_ONCE))
+        return np.concatenate([self._probes(part, signs, count) for part in parts])
+
+    def _probes(self, units: np.ndarray, signs: np.ndarray, count: int) -> np.ndarray:
+        buckets = np.tile(np.arange(self.tables)[:, None], (len(units), 1, 1))
+        totals = np.zeros(buckets.shape, np.float32)
+        for axes, hash_signs in zip(self.axes, signs):
+            along = _rotated(units, hash_signs)[..., :axes]
+            nearness = np.concatenate([along, -along], axis=2)
+            corners = np.argsort(-nearness, axis=2)
+            # The i-th bucket so far with the j-th corner is no better than i * j - 1 others.
+            places = np.outer(np.arange(buckets.shape[2]) + 1, np.arange(2 * axes) + 1)
+            so_far, corner = np.nonzero(places <= count)
+            totals = totals[..., so_far] + np.take_along_axis(nearness, corners[..., corner], 2)
+            buckets = buckets[..., so_far] * 2 * axes + corners[..., corner]
+            best = np.argsort(-totals, axis=2)[..., :count]
+            totals, buckets = (np.take_along_axis(values, best, 2) for values in (totals, buckets))
+        return buckets
+
+
+def _rotated(units: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """The coordinates after each table's pseudo-rotation, by vector and table."""
+    turned = np.zeros((signs.shape[1], len(units), 1), np.float32)
+    turned[: units.shape[1], :, 0] = units.T
+    for round_signs in signs:
+        turned = hadamard(turned * round_signs)
+    return np.moveaxis(turned, 0, 2).copy()

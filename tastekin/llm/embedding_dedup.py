@@ -41,7 +41,7 @@ def embedding_groups(rows: DataFrame, threshold: float = 0.9, tile_size: int = 8
     columns are ignored, and no rows give no rows.
     """
     rows = one_row_per_id(rows.select("vec_id", "embedding"), "vec_id", "embedding")
-    dimension = usual_dimension(rows)
+    dimension, _ = usual_dimension(rows)
     vectors = comparable(rows, dimension)
     distinct = vectors.groupBy("embedding").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")

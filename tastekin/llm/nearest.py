@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, from multiprobe cross-polytope tables.
 
-The index is cut into shards by the hash of the id, so a crowded bucket is spread over all of them,
-and a vector is held once however many tables there are. A task takes one shard and one block of
-queries, looks up the probed buckets, and ranks just the vectors found there, exactly.
+The number of buckets grows with the index, and a query travels only to the buckets that it probes.
+There it is ranked exactly against the bucket's vectors, in tiles if either side is crowded. Tables
+are searched a few at a time, which bounds the copies on disk, and each pass reports only what beats
+the lists so far.
 """
 
 from collections.abc import Iterator
@@ -11,50 +12,45 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tastekin.kernels.arrays import bounds, flat, ranges, to_lists
-from tastekin.llm.cross_polytope import BUCKETS, VECTORS_AT_ONCE, CrossPolytopeHash
-from tastekin.llm.frames import one_row_per_id, stored_with
+from tastekin.kernels.arrays import flat, to_lists
+from tastekin.llm.cross_polytope import CrossPolytopeHash
+from tastekin.llm.frames import one_row_per_id, stored
 from tastekin.llm.vectors import comparable, matrix, usual_dimension
 from tastekin.scaling.skew import top_k
 
-PROBE_GROWTH = 1.4
+PROBE_GROWTH = 1.25
+QUERIES_AT_ONCE = 64
+# A matrix product and a plain sum of the same terms differ by less than this share of the lengths.
+ROUNDING = 1e-12
+
 _FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every comparable vector with its bucket in each table.
+    """Every comparable vector as ``vec_id`` and ``embedding``, with its ``buckets``, one per table.
 
     Vectors that are null, zero, not finite or not of the table's usual dimension take no part, in
     the index or as queries. Nor do rows without an id, and of rows that share one the smallest
     vector counts. Other columns are ignored. An empty index, or no query, gives no rows.
-
-    Attributes:
-        entries: ``vec_id``, ``embedding`` and ``buckets``.
-        size: the number of entries.
-        hashing: the hash functions.
     """
 
     entries: DataFrame
-    size: int
     hashing: CrossPolytopeHash
 
     @classmethod
-    def of(cls, rows: DataFrame, tables: int = 32, seed: int = 0) -> "VectorIndex":
-        """Index all rows of ``vec_id`` and ``embedding``."""
+    def of(
+        cls, rows: DataFrame, tables: int = 12, bucket_size: int = 128, seed: int = 0
+    ) -> "VectorIndex":
+        """Index all rows, in enough buckets that they hold at most ``bucket_size`` on average."""
         rows = one_row_per_id(rows.select("vec_id", "embedding"), "vec_id", "embedding")
-        hashing = CrossPolytopeHash(usual_dimension(rows), tables, seed)
-
-        @F.arrow_udf("ARRAY<SMALLINT>")
-        def buckets(embeddings: pa.Array) -> pa.Array:
-            hashed = hashing.buckets(matrix(embeddings))
-            return to_lists(hashed.ravel(), np.full(len(hashed), tables))
-
-        entries = comparable(rows, hashing.dimension).withColumn("buckets", buckets("embedding"))
-        return cls(*stored_with(entries, "index"), hashing)
+        dimension, count = usual_dimension(rows)
+        hashing = CrossPolytopeHash.with_buckets(ceil(count / bucket_size), dimension, tables, seed)
+        entries = comparable(rows, dimension).withColumn("buckets", _buckets(hashing, probes=1))
+        return cls(stored(entries, "index"), hashing)
 
     def search(
         self,
@@ -62,115 +58,144 @@ class VectorIndex:
         k: int,
         recall: float = 0.96,
         tuning_queries: int = 256,
-        values_per_task: int = 1 << 20,
+        tables_per_pass: int = 4,
+        tile_size: int = 1024,
     ) -> DataFrame:
         """The ``k`` vectors of largest inner product found for each query, but for its own id.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go to the
         smaller id, and a list is short only if the index is. As many buckets are probed as it
         takes to reach ``recall`` against brute force on a sample of at most ``tuning_queries``.
-        A shard, and a block of queries, holds about ``values_per_task`` vector components.
+        A task ranks about ``tile_size`` vectors for as many queries at a time.
         """
         hashing = self.hashing
         queries = one_row_per_id(queries.select("vec_id", "embedding"), "vec_id", "embedding")
-        queries, asked = stored_with(comparable(queries, hashing.dimension), "queries")
-        sample = queries.orderBy(F.xxhash64("vec_id")).limit(tuning_queries)
-        probes = self.probes_for(sample.toArrow(), k, recall)
-        # These few are candidates for all, to fill the lists of queries in empty regions.
-        spares = self.entries.select("vec_id").orderBy("vec_id").limit(k + 1).toArrow()["vec_id"]
-        per_task = max(1, values_per_task // hashing.dimension)
-        counts = {"shard": ceil(self.size / per_task) or 1, "block": ceil(asked / per_task) or 1}
-
-        def dealt(rows: DataFrame, own: str, other: str):
-            rows = rows.withColumn(own, F.expr(f"pmod(xxhash64(vec_id), {counts[own]})"))
-            copies = rows.withColumn(other, F.expr(f"explode(sequence(0L, {counts[other] - 1}))"))
-            return copies.groupBy("shard", "block")
-
-        tasks = dealt(self.entries, "shard", "block").cogroup(dealt(queries, "block", "shard"))
-        found = tasks.applyInArrow(
-            lambda shard, block: _search_shard(shard, block, hashing, probes, spares, k), _FOUND
-        )
-        return _nearest(found, k).select("query_id", "rank", "vec_id", "score")
-
-    def probes_for(self, sample: pa.Table, k: int, recall: float) -> int:
-        """The probes per table that find this share of some queries' true nearest neighbours."""
-        if not len(sample):
-            return 1
-        scored = self.entries.mapInArrow(
-            lambda batches: _brute_force(batches, sample, k), f"{_FOUND}, buckets ARRAY<SMALLINT>"
-        )
-        truth = _nearest(scored, k).select("query_id", "buckets").toArrow()
-        asker = truth["query_id"].to_numpy()
-        homes = flat(truth["buckets"]).reshape(-1, self.hashing.tables, 1)
-        wanted = [homes[asker == query_id] for query_id in sample["vec_id"].to_numpy()]
-        probes = 1
-        while probes < BUCKETS:
-            probed = _probed(self.hashing, matrix(sample["embedding"]), probes)
-            hits = sum((own == seen).any(axis=(1, 2)).sum() for own, seen in zip(wanted, probed))
-            if hits >= recall * len(truth):
-                break
-            probes = min(BUCKETS, ceil(probes * PROBE_GROWTH))
-        return probes
+        queries = comparable(queries, hashing.dimension)
+        # Of equal vectors only the first k + 1 can be on any list, since ties go to the smaller id.
+        entries = top_k(self.entries, ["embedding"], [F.asc("vec_id")], k + 1).drop("rank")
+        entries = stored(entries, "contenders")
+        sample = queries.orderBy(F.xxhash64("vec_id")).limit(tuning_queries).toArrow()
+        probes = _probes_needed(entries, hashing, sample, k, recall)
+        queries = stored(queries.withColumn("buckets", _buckets(hashing, probes)), "queries")
+        residents, visitors = _by_bucket(entries), _by_bucket(queries)
+        crowded = _crowded_buckets(residents, visitors, tile_size)
+
+        best = _first_lists(entries, queries, k)
+        for table in range(0, hashing.tables, tables_per_pass):
+            first, end = table * hashing.buckets, (table + tables_per_pass) * hashing.buckets
+            in_pass = F.col("bucket").between(first, end - 1)
+            bars = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bar")
+            barred = _by_bucket(queries.join(bars, "vec_id", "left"))
+            tiles = _tiled(residents.where(in_pass), crowded, "row", "column").cogroup(
+                _tiled(barred.where(in_pass), crowded, "column", "row")
+            )
+            found = tiles.applyInArrow(lambda held, asked: _best_pairs(held, asked, k), _FOUND)
+            best = stored(_nearest(found.union(best.drop("rank")), k), "nearest")
+        return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _buckets(hashing: CrossPolytopeHash, probes: int) -> Column:
+    """The ``probes`` nearest buckets of a row's embedding in every table."""
+
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def probed(embeddings: pa.Array) -> pa.Array:
+        buckets = hashing.probes(matrix(embeddings), probes)
+        return to_lists(buckets.ravel(), np.full(len(buckets), buckets[0].size))
+
+    return probed("embedding")
+
+
+def _probes_needed(
+    entries: DataFrame, hashing: CrossPolytopeHash, sample: pa.Table, k: int, recall: float
+) -> int:
+    """The probes per table that find the given share of some queries' true nearest neighbours."""
+    scored = entries.mapInArrow(lambda batches: _against(batches, k, queries=sample), _FOUND)
+    truth = entries.join(F.broadcast(_nearest(scored, k)), "vec_id")
+    truth = truth.select("query_id", "buckets").toArrow()
+    if not len(truth):
+        return 1
+    homes = flat(truth["buckets"]).reshape(-1, hashing.tables, 1)
+    wanted = [homes[truth["query_id"].to_numpy() == asker] for asker in sample["vec_id"].to_numpy()]
+    probes = 1
+    while probes < hashing.buckets:
+        probed = hashing.probes(matrix(sample["embedding"]), probes)
+        hits = sum((own == seen).any(axis=(1, 2)).sum() for own, seen in zip(wanted, probed))
+        if hits >= recall * len(truth):
+            break
+        probes = min(hashing.buckets, ceil(probes * PROBE_GROWTH))
+    return probes
+
+
+def _first_lists(entries: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Lists of the smallest ids, so that a query in an empty region still gets a full one."""
+    spares = entries.orderBy("vec_id").limit(k + 1).toArrow()
+    found = queries.mapInArrow(lambda batches: _against(batches, k, entries=spares), _FOUND)
+    return stored(_nearest(found, k), "nearest")
+
+
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.explode("buckets")).drop("buckets")
+
+
+def _crowded_buckets(residents: DataFrame, visitors: DataFrame, tile_size: int) -> DataFrame:
+    """The buckets that make more than one tile, with their ``rows`` and ``columns`` of tiles."""
+    both = residents.selectExpr("bucket", "true AS held")
+    both = both.union(visitors.selectExpr("bucket", "false"))
+    grid = both.groupBy("bucket").agg(
+        F.expr(f"greatest(1, ceil(count_if(held) / {tile_size})) AS rows"),
+        F.expr(f"greatest(1, ceil(count_if(NOT held) / {tile_size})) AS columns"),
+    )
+    return stored(grid.where("rows * columns > 1"), "crowded")
+
+
+def _tiled(side: DataFrame, crowded: DataFrame, own: str, other: str) -> GroupedData:
+    """Deal one side of each bucket out along its ``own`` axis, and copy it along the ``other``."""
+    dealt = side.join(crowded, "bucket", "left").selectExpr(
+        *side.columns,
+        f"pmod(xxhash64(vec_id), ifnull({own}s, 1)) AS {own}",
+        f"explode(sequence(0L, ifnull({other}s, 1) - 1)) AS {other}",
+    )
+    return dealt.groupBy("bucket", "row", "column")
 
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:
-    return top_k(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
-
-
-def _probed(hashing: CrossPolytopeHash, queries: np.ndarray, probes: int) -> Iterator[np.ndarray]:
-    """For each query in turn, the buckets to look up in each table."""
-    for at in range(0, len(queries), VECTORS_AT_ONCE):
-        yield from hashing.probes(queries[at : at + VECTORS_AT_ONCE], probes)
-
-
-def _search_shard(
-    shard: pa.Table,
-    block: pa.Table,
-    hashing: CrossPolytopeHash,
-    probes: int,
-    spares: pa.ChunkedArray,
-    k: int,
-) -> pa.Table:
-    if not len(shard) or not len(block):
-        return pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"}).empty_table()
-    table_start = np.arange(hashing.tables) * BUCKETS
-    slots = (flat(shard["buckets"]).reshape(len(shard), -1) + table_start).ravel()
-    members = np.argsort(slots) // hashing.tables
-    sizes = np.bincount(slots, minlength=hashing.tables * BUCKETS)
-    starts, always = bounds(sizes), np.isin(shard["vec_id"].to_numpy(), spares.to_numpy())
-
-    def candidates(buckets: np.ndarray) -> np.ndarray:
-        probed, chosen = (buckets + table_start[:, None]).ravel(), always.copy()
-        chosen[members[ranges(starts[probed], sizes[probed])]] = True
-        return np.flatnonzero(chosen)
-
-    lookups = map(candidates, _probed(hashing, matrix(block["embedding"]), probes))
-    return _rerank(shard.select(["vec_id", "embedding"]), block, lookups, k)
-
-
-def _brute_force(
-    batches: Iterator[pa.RecordBatch], queries: pa.Table, k: int
+    """Each query's best ``k``, of which any may have been found in several tables."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
+
+
+def _against(
+    batches: Iterator[pa.RecordBatch], k: int, **fixed_side: pa.Table
 ) -> Iterator[pa.RecordBatch]:
+    """``_best_pairs`` between a few ``entries`` or ``queries`` and each batch of the other side."""
     for batch in batches:
-        everything = [slice(None)] * len(queries)
-        yield from _rerank(pa.table(batch), queries, everything, k).to_batches()
-
-
-def _rerank(entries: pa.Table, queries: pa.Table, candidates: Iterator, k: int) -> pa.Table:
-    """Each query's ``k`` best candidates, with any further columns of the entries."""
-    ids, vectors = entries["vec_id"].to_numpy(), matrix(entries["embedding"])
-    query_ids, numbers = queries["vec_id"].to_numpy(), np.arange(len(entries))
-    best_rows, best_scores = [], []
-    for query_id, query, rows in zip(query_ids, matrix(queries["embedding"]), candidates):
-        # Unlike a matrix product this rounds alike in every row, so equal vectors tie exactly.
-        scores, others = np.einsum("ij,j->i", vectors[rows], query), ids[rows] != query_id
-        scores, rows = scores[others], numbers[rows][others]
-        if len(rows) > k:
-            contending = ~(scores < np.partition(scores, -k)[-k])
-            scores, rows = scores[contending], rows[contending]
-        order = np.lexsort((ids[rows], -scores))[:k]
-        best_rows.append(rows[order])
-        best_scores.append(scores[order])
-    best = entries.drop_columns("embedding").take(np.concatenate(best_rows))
-    best = best.add_column(0, "query_id", [np.repeat(query_ids, list(map(len, best_rows)))])
-    return best.add_column(2, "score", [np.concatenate(best_scores)])
+        sides = {"entries": batch, "queries": batch} | fixed_side
+        yield from _best_pairs(**sides, k=k).to_batches()
+
+
+def _best_pairs(entries: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` best entries, of those that reach its ``bar`` if it has one."""
+    found = [pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"}).empty_table()]
+    if len(entries):
+        ids, vectors = entries["vec_id"].to_numpy(), matrix(entries["embedding"])
+        for at in range(0, len(queries), QUERIES_AT_ONCE):
+            found.append(_rerank(ids, vectors, queries[at : at + QUERIES_AT_ONCE], k))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _rerank(ids: np.ndarray, vectors: np.ndarray, queries: pa.Table, k: int) -> pa.Table:
+    query_ids, asked = queries["vec_id"].to_numpy(), matrix(queries["embedding"])
+    others = query_ids[:, None] != ids
+    rough = np.where(others, asked @ vectors.T, -np.inf)
+    bars = np.partition(rough, last := max(0, len(ids) - k))[:, last]
+    if "bar" in queries.column_names:
+        bars = np.fmax(bars, queries["bar"].to_numpy())
+    margins = ROUNDING * np.linalg.norm(asked, axis=1) * np.linalg.norm(vectors, axis=1).max()
+    query, entry = np.nonzero(others & ~(rough < (bars - margins)[:, None]))
+    # Unlike a matrix product this rounds alike in every tile, so equal vectors tie exactly.
+    scores = np.einsum("ij,ij->i", asked[query], vectors[entry])
+    order = np.lexsort((ids[entry], -scores, query))
+    best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+    return pa.table(
+        {"query_id": query_ids[query[best]], "vec_id": ids[entry[best]], "score": scores[best]}
+    )

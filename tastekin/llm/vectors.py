@@ -17,11 +17,10 @@ def comparable(rows: DataFrame, dimension: int | None = None) -> DataFrame:
     return rows if dimension is None else rows.where(F.size("embedding") == dimension)
 
 
-def usual_dimension(rows: DataFrame) -> int:
-    """The most common dimension among the comparable embeddings: the smaller on ties, else 1."""
+def usual_dimension(rows: DataFrame) -> tuple[int, int]:
+    """The most common dimension of comparable embeddings, the smaller on ties, and their count."""
     counts = comparable(rows).groupBy(F.size("embedding").alias("dimension")).count()
-    usual = counts.orderBy(F.desc("count"), "dimension").first()
-    return usual["dimension"] if usual else 1
+    return tuple(counts.orderBy(F.desc("count"), "dimension").first() or (1, 0))
 
 
 def matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:

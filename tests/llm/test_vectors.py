@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastekin.llm.cross_polytope import BUCKETS, CrossPolytopeHash, hadamard
+from tastekin.llm.cross_polytope import CrossPolytopeHash, hadamard
 from tastekin.llm.embedding_dedup import PrincipalAxes, Tile, embedding_groups
 from tastekin.llm.nearest import VectorIndex
 from tests.llm.brute_force import components
@@ -64,20 +64,22 @@ def test_the_fast_transform_is_the_hadamard_matrix():
 
 
 def test_probes_start_at_the_own_bucket_and_end_with_all():
-    hashing, vectors = CrossPolytopeHash(100, tables=3, seed=0), clustered(4, 100)
-    assert (hashing.probes(vectors, 1)[..., 0] == hashing.buckets(vectors)).all()
-    assert (hashing.buckets(vectors) == hashing.buckets(8 * vectors)).all()
-    assert (np.sort(hashing.probes(vectors, BUCKETS)) == np.arange(BUCKETS)).all()
+    hashing, vectors = CrossPolytopeHash.with_buckets(50_000, 100, 3, seed=0), clustered(4, 100)
+    everywhere = hashing.probes(vectors, hashing.buckets)
+    assert hashing.axes == (64, 64, 2)
+    assert (np.sort(everywhere).reshape(4, -1) == np.arange(3 * hashing.buckets)).all()
+    for count in (1, 20):
+        assert (hashing.probes(8 * vectors, count) == everywhere[..., :count]).all()
 
 
-@pytest.mark.parametrize("values_per_task", [1 << 20, 4000])
+@pytest.mark.parametrize("bucket_size, tile_size", [(4, 1024), (128, 20)])
 @pytest.mark.parametrize("shape", ["clustered", "uniform"])
-def test_search_finds_nine_in_ten_true_neighbours(spark, shape, values_per_task):
+def test_search_finds_nine_in_ten_true_neighbours(spark, shape, bucket_size, tile_size):
     vectors = np.random.default_rng(0).normal(size=(3000, 40))
     vectors = clustered(3000, 40) if shape == "clustered" else vectors
     table, _ = embeddings(spark, vectors)
-    index, queries = VectorIndex.of(table), table.where("vec_id % 10 = 0")
-    found = index.search(queries, 10, tuning_queries=60, values_per_task=values_per_task)
+    index, queries = VectorIndex.of(table, bucket_size=bucket_size), table.where("vec_id % 10 = 0")
+    found = index.search(queries, 10, tuning_queries=60, tile_size=tile_size)
     lists = found.orderBy("query_id", "rank").toPandas().to_numpy().reshape(300, 10, 4)
     products = vectors[::10] @ vectors.T
     products[range(300), range(0, 3000, 10)] = -np.inf
@@ -94,6 +96,12 @@ def test_short_lists_hold_everyone_and_ties_go_to_the_smaller_id(spark):
     assert_same_rows(found, [(0, 1, 4, 2.0), (0, 2, 9, 2.0), (0, 3, 6, -1.0)])
 
 
+def test_a_crowd_of_equal_vectors_lists_its_first_members(spark):
+    table = frame(spark, [(i, [0.1, 0.7, 0.2]) for i in range(3000)], EMBEDDING)
+    found = VectorIndex.of(table).search(table.where("vec_id IN (1, 2999)"), 2).drop("score")
+    assert_same_rows(found, [(1, 1, 0), (1, 2, 2), (2999, 1, 0), (2999, 2, 1)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [1.0, 2.0])]])
 def test_nothing_to_compare(spark, rows):
     table = frame(spark, rows, EMBEDDING)
