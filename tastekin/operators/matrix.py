@@ -10,7 +10,7 @@ from tastekin.functions.stars import FIVE_STARS, Scale
 from tastekin.operators.baseline import GroupMeans
 from tastekin.operators.ratings import PAIR
 from tastekin.session import concurrently
-from tastekin.sources.scratch import materialize, materialize_with
+from tastekin.sources.scratch import materialize, materialize_with, materialized
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,11 @@ class RatingMatrix:
     def of(cls, ratings: DataFrame, scale: Scale = FIVE_STARS) -> "RatingMatrix":
         """Build the matrix from usable ratings, at most one per user and movie."""
         ids = (F.col(name).cast("bigint") for name in PAIR)
-        ratings = materialize(ratings.select(*ids, F.col("rating").cast("double")), "ratings")
+        with materialized(ratings.select(*ids, F.col("rating").cast("double")), "ratings") as typed:
+            return cls._of_table(typed, scale)
+
+    @classmethod
+    def _of_table(cls, ratings: DataFrame, scale: Scale) -> "RatingMatrix":
         (users, user_totals), (movies, movie_totals) = concurrently(
             ratings.sparkSession,
             lambda: materialize_with(

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tastekin.sources.files import SharedPath
 
+# Intermediates are mostly distinct doubles, on which building dictionaries is wasted time.
+_OPTIONS = {"parquet.enable.dictionary": "false"}
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
@@ -42,9 +44,15 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows now and return a scan of the result."""
-    # Intermediates are mostly distinct doubles, on which building dictionaries is wasted time.
-    options = {"parquet.enable.dictionary": "false"}
-    return write_and_scan(rows, scratch_path(rows.sparkSession, label), **options)
+    return write_and_scan(rows, scratch_path(rows.sparkSession, label), **_OPTIONS)
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a table that is needed only within the block."""
+    folder = scratch_path(rows.sparkSession, label)
+    with SharedPath(rows.sparkSession, folder).temporary_folder():
+        yield write_and_scan(rows, f"{folder}/rows", **_OPTIONS)
 
 
 def materialize_with(rows: DataFrame, label: str, **totals: Column) -> tuple[DataFrame, dict]:
