@@ -2,13 +2,15 @@
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from tastekin.kernels.arrays import bounds, owners, ranges
 from tastekin.llm.inputs import vocabulary_path
@@ -17,6 +19,7 @@ from tastekin.llm.words import WordMemo, Words, text_bytes, text_chunks
 TOKEN_ID = np.dtype("<u4")
 WORDS_PER_CALL = 256
 
+_PROBE = "Words,  apart\n\tor Not..."
 _PIECE = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 
 
@@ -31,29 +34,89 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
     words, which lets a task tokenise each distinct word just once.
     """
     definition = vocabulary_path(tokenizer).read_text(encoding="utf-8")
-    _require_separate_words(Tokenizer.from_str(definition))
+    _Encoder(definition).require_separate_words()
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     cut = partial(_cut, definition=shared, capacity=capacity, end_id=end_id)
     return docs.selectExpr("CAST(doc_id AS BIGINT)", "text").mapInArrow(cut, _PIECE)
 
 
-def _require_separate_words(tokenizer: Tokenizer) -> None:
-    probe = "Words,  apart\n\tor not."
-    whole, *words = tokenizer.encode_batch([probe, *probe.split()], add_special_tokens=False)
-    if whole.ids != [token for word in words for token in word.ids]:
-        raise ValueError("The tokenizer must drop the white space between words.")
+class _Encoder:
+    """Gives the very ids that a tokenizer gives, while asking it about each distinct word once."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            vocabulary = tokenizer.get_vocab().items()
+            self._ends_word[[i for token, i in vocabulary if token.endswith(suffix)]] = True
+        self._memo = WordMemo()
+        added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._is_stop = np.isin(np.arange(256), [ord(c) for c in punctuation if c not in added])
+        probe = f"{_PROBE} {'s'.join(punctuation)} {added} {added.title()}"
+        plainer = _plainer(pa.array([probe]), self._is_stop)[0].as_py().decode()
+        self._may_simplify = self._encode(plainer) == self._encode(probe)
+
+    def require_separate_words(self) -> None:
+        if self._encode(_PROBE) != b"".join(map(self._encode, _PROBE.split())):
+            raise ValueError("The tokenizer must drop the white space between words.")
+
+    def documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each followed by ``end_id``, and how many each has."""
+        words = Words(_plainer(texts, self._is_stop) if self._may_simplify else texts)
+        distinct, index = words.distinct()
+        encoded = pa.array(self._memo.values(distinct, self._encode_words), pa.large_binary())
+        encoded = encoded.take(index)
+        counts = words.totals(pc.binary_length(encoded).to_numpy()) // TOKEN_ID.itemsize
+        ids = text_bytes(encoded)[0].view(TOKEN_ID)
+        return np.insert(ids, np.cumsum(counts), end_id), counts + 1
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        of_letters = self._encode_together(filter(str.isalpha, words))
+        return [next(of_letters) if word.isalpha() else self._encode(word) for word in words]
+
+    def _encode_together(self, words: Iterator[str]) -> Iterator[bytes]:
+        """Words of letters, many to a call. They can be told apart if each ends just once."""
+        for some in batched(words, WORDS_PER_CALL):
+            data = self._encode(" ".join(some))
+            ends = np.flatnonzero(self._ends_word[np.frombuffer(data, TOKEN_ID)]) + 1
+            if len(ends) == len(some):
+                ends = (ends * TOKEN_ID.itemsize).tolist()
+                yield from [data[start:end] for start, end in zip([0, *ends], ends)]
+            else:
+                yield from map(self._encode, some)
+
+    def _encode(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_ID).tobytes()
+
+
+def _plainer(texts: pa.Array, is_stop: np.ndarray) -> pa.Array:
+    """Texts with a third fewer distinct words: "a Word," becomes "a word ,".
+
+    A tokenizer that lower-cases, and that parts letters from punctuation, sees no difference.
+    """
+    data, edges = text_bytes(texts)
+    small = (data >= ord("a")) & (data <= ord("z"))
+    # The second bytes of the small letters from ß to ÿ, between which lies the division sign.
+    small[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x9F) & (data[1:] != 0xB7)
+    capital = (data >= ord("A")) & (data <= ord("Z"))
+    blank = (data == ord(" ")) | (data == ord("\n"))
+    data = data.copy()
+    data[np.flatnonzero(blank[:-2] & capital[1:-1] & small[2:]) + 1] += ord("a") - ord("A")
+    breaks = np.flatnonzero(small[:-1] & ~small[1:]) + 1
+    breaks = breaks[is_stop[data[breaks]]]
+    buffers = edges + np.searchsorted(breaks, edges), np.insert(data, breaks, ord(" "))
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, *map(pa.py_buffer, buffers)])
 
 
 def _cut(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(definition.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-    word_ids = WordMemo(partial(_encode_words, tokenizer))
+    encoder = _Encoder(definition.value)
     for batch in text_chunks(batches):
-        ids, totals = _document_ids(Words(batch["text"]), word_ids, end_id)
+        ids, totals = encoder.documents(batch["text"], end_id)
         pieces = -(-totals // capacity)
         document, piece = owners(pieces), ranges(0, pieces)
         length = np.minimum(capacity, totals[document] - piece * capacity)
@@ -68,25 +131,3 @@ def _cut(
                 "ids": pa.Array.from_buffers(pa.binary(), len(piece), buffers),
             }
         )
-
-
-def _document_ids(words: Words, word_ids: WordMemo, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all documents in a row, and how many each has."""
-    distinct, index = words.distinct()
-    encoded = pa.array(word_ids(distinct), pa.large_binary()).take(index)
-    counts = words.totals(pc.binary_length(encoded).to_numpy()) // TOKEN_ID.itemsize
-    ids = text_bytes(encoded)[0].view(TOKEN_ID)
-    return np.insert(ids, np.cumsum(counts), end_id), counts + 1
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """The ids of each word. Many go into one call, parted by a token that no word can hold."""
-    parting, encoded = tokenizer.token_to_id("\n"), []
-    for at in range(0, len(words), WORDS_PER_CALL):
-        lines = "\n".join(words[at : at + WORDS_PER_CALL]) + "\n"
-        (encoding,) = tokenizer.encode_batch_fast([lines], add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID)
-        ends = np.flatnonzero(ids == parting) * TOKEN_ID.itemsize
-        data, starts = ids.tobytes(), [0, *(ends + TOKEN_ID.itemsize).tolist()]
-        encoded += [data[start:end] for start, end in zip(starts, ends.tolist())]
-    return encoded

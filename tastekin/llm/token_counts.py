@@ -1,6 +1,7 @@
 """Word-piece token counts of whole texts, without building any piece and without a shuffle."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,12 @@ def with_token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     @F.arrow_udf(", ".join(f"{name} BIGINT" for name in COUNTS))
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = Automaton(**tables.value)
-        pieces_of = WordMemo(lambda words: list(map(automaton.count, words)))
+        memo, count_each = WordMemo(), partial(map, Automaton(**tables.value).count)
         for texts in batches:
             for part in chunks(texts):
                 words = Words(texts[part])
                 distinct, index = words.distinct()
-                pieces = np.array(pieces_of(distinct), np.int64)[index]
+                pieces = np.array(memo.values(distinct, count_each), np.int64)[index]
                 unknown = words.totals(pieces == 0)
                 counts = [words.counts, words.totals(pieces) + unknown, unknown]
                 yield pa.StructArray.from_arrays(counts, COUNTS)

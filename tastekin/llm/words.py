@@ -3,7 +3,7 @@
 A word is a maximal run of characters other than the space and the controls from tab to return.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -81,20 +81,22 @@ class Words:
 class WordMemo:
     """Applies a costly function of words once per distinct word, in bounded memory."""
 
-    def __init__(self, compute: Callable[[list[str]], list]):
-        self._compute = compute
+    def __init__(self):
         self._known = {}
         self._bytes = 0
 
-    def __call__(self, words: list[bytes]) -> list:
-        """The values of some distinct words."""
+    def values(self, words: list[bytes], compute: Callable[[list[str]], Iterable]) -> list:
+        """The values of some distinct words. ``compute`` gets those that are not known yet."""
         if self._bytes > REMEMBERED_BYTES:
             self._known, self._bytes = {}, 0
         known = self._known
-        new = [word for word in words if word not in known]
-        known.update(zip(new, self._compute([word.decode(errors="replace") for word in new])))
+        values = list(map(known.get, words))
+        missing = [at for at, value in enumerate(values) if value is None]
+        new = [words[at].decode(errors="replace") for at in missing]
+        for at, value in zip(missing, compute(new)):
+            known[words[at]] = values[at] = value
         self._bytes += sum(map(len, new)) + BYTES_PER_ENTRY * len(new)
-        return [known[word] for word in words]
+        return values
 
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
