@@ -22,7 +22,7 @@ from tastekin.operators.similarity import (
     similarity_rows,
 )
 from tastekin.scaling.products import unpack
-from tastekin.scaling.skew import best_first, top_k, union_all
+from tastekin.scaling.skew import attach, best_first, top_k, union_all
 from tastekin.session import concurrently
 from tastekin.sources.scratch import materialize, materialize_with
 
@@ -39,7 +39,7 @@ def neighbour_lists(
         raise ValueError("At least one neighbour is needed.")
     cells = matrix.cells
     if users is not None:
-        cells = cells.join(materialize(users.select("user_id").distinct(), "users"), "user_id")
+        cells = attach(cells, users.select("user_id").distinct(), "user_id", "left_semi")
     # Reading a margin beyond k makes up for raters whom their other movies pull away.
     final, waiting, depth = [], cells, k + k // 4 + 20
     while fans := Fans.among(matrix, waiting, measure, depth):
