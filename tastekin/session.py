@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     # Otherwise Spark leaves a skewed join unsplit whenever an aggregation on its key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Each batch for Python is held several times over, outside the heap, and that memory is kept.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Streams remember every event id, which outgrows the heap that the default state store uses.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
