@@ -17,10 +17,11 @@ from tastekin.llm.inputs import read_corpus_table
 from tastekin.llm.packing import assemble, pack
 from tastekin.llm.simhash import drop_near_duplicates
 from tastekin.llm.substrings import remove_repeated_windows
-from tastekin.session import start_session
+from tastekin.session import job, start_session
 from tastekin.sources.scratch import scratch_path, short_lived_scratch, write_and_scan
 
 
+@job
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier, trained on the folder's labelled documents, finds toxic.
 
@@ -29,6 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(recipe.toxicity_model(spark, sf_dir).score("text") < recipe.TOXIC_SCORE)
 
 
+@job
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest id from each group of SimHash near duplicates.
 
@@ -37,6 +39,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return drop_near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.MAX_DIFFERING_BITS)
 
 
+@job
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occurred earlier, and drop documents that had nothing else.
 
@@ -50,6 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return unwrapped(left, text=F.col("text"), n_chars=n_chars)
 
 
+@job
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's weight demands: not at all, once or twice.
 
@@ -58,6 +62,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return recipe.mix(docs).select(docs, recipe.MIX_SHARE)
 
 
+@job
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, repeats too, and place its pieces with their ``ids`` in sequences.
 
