@@ -18,14 +18,17 @@ from tastekin.llm.substrings import remove_repeated_windows
 from tastekin.llm.suffix_dedup import remove_repeated_strings
 from tastekin.llm.token_counts import with_token_counts
 from tastekin.llm.words import BLANKS
+from tastekin.session import job
 
 
+@job
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     pieces = recipe.pieces(read_corpus_table(spark, folder, "documents"))
     return pack(pieces.drop("ids"), recipe.SEQUENCE_TOKENS)
 
 
+@job
 def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Each conversation's turns and learned text, as read back from the prefix trees."""
     return conversation_digests(read_corpus_table(spark, folder, "conversations"))
@@ -46,6 +49,7 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
     )
 
 
+@job
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and the first document of its group of near duplicates."""
     docs = read_corpus_table(spark, folder, "documents")
@@ -53,6 +57,7 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+@job
 def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier passage, and a digest of the others."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
@@ -85,12 +90,14 @@ FROM texts LEFT JOIN kept USING (doc_id)
 """
 
 
+@job
 def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's words, word-piece tokens and unknown words."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
     return with_token_counts(docs, recipe.WORD_PIECE_VOCABULARY).drop("text")
 
 
+@job
 def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of each document repeat an earlier string, and a digest of the others."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
@@ -103,6 +110,7 @@ def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's number of near duplicates, its group, and whether it is the one to keep."""
     return embedding_groups(read_corpus_table(spark, folder, "embeddings"), recipe.MIN_COSINE)
@@ -125,6 +133,7 @@ FROM reached GROUP BY vec_id
 """
 
 
+@job
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out from training."""
     docs = read_corpus_table(spark, folder, "documents")
@@ -132,12 +141,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.selectExpr("doc_id", f"{recipe.HELD_OUT} AS held_out", "score", "predicted")
 
 
+@job
 def nearest_embeddings(spark: SparkSession, folder: str, every: int = 20, k: int = 20) -> DataFrame:
     """The nearest among all vectors, for each whose id is a multiple of ``every``."""
     rows = read_corpus_table(spark, folder, "embeddings")
     return VectorIndex.of(rows).search(rows.where(F.col("vec_id") % every == 0), k)
 
 
+@job
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
     return recipe.mix(read_corpus_table(spark, folder, "documents")).decisions(recipe.MIX_SHARE)

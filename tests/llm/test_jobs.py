@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tastekin import cli
 from tastekin.llm import queries
 from tastekin.llm.frames import stored
 from tastekin.llm.inputs import SCHEMAS, read_corpus_table
@@ -74,6 +75,14 @@ def test_sample_documents_pack_almost_without_waste(spark, folder):
     assert sequences <= ceil(tokens / 4096) + 1
 
 
+def test_a_job_runs_from_the_command_line(spark, folder, tmp_path):
+    jobs, saved = {job.__name__: job for job in queries.JOBS}, str(tmp_path / "counts")
+    cli.main(["word_piece_counts", "--folder", folder, "--save", saved], jobs)
+    texts = by_sql("SELECT doc_id, text FROM documents", folder, "documents")
+    counted = spark.read.parquet(saved).select("doc_id", "n_words")
+    assert_same_rows(counted, [(doc_id, len(words_of(text))) for doc_id, text in texts])
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark, folder):
     # Made-up rows: odd texts, a row twice, a row without an id, and a passage in two documents.
     passage = prose(0, 60)
