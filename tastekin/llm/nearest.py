@@ -77,17 +77,16 @@ class VectorIndex:
         sample = queries.orderBy(F.xxhash64("vec_id")).limit(tuning_queries).toArrow()
         probes = _probes_needed(entries, hashing, sample, k, recall)
         queries = stored(queries.withColumn("buckets", _buckets(hashing, probes)), "queries")
-        residents, visitors = _by_bucket(entries), _by_bucket(queries)
-        crowded = _crowded_buckets(residents, visitors, tile_size)
+        crowded = _crowded_buckets(entries, queries, tile_size)
 
         best = _first_lists(entries, queries, k)
         for table in range(0, hashing.tables, tables_per_pass):
-            first, end = table * hashing.buckets, (table + tables_per_pass) * hashing.buckets
-            in_pass = F.col("bucket").between(first, end - 1)
             bars = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bar")
-            barred = _by_bucket(queries.join(bars, "vec_id", "left"))
-            tiles = _tiled(residents.where(in_pass), crowded, "row", "column").cogroup(
-                _tiled(barred.where(in_pass), crowded, "column", "row")
+            barred = queries.join(bars, "vec_id", "left")
+            residents = _by_bucket(entries, table, tables_per_pass)
+            visitors = _by_bucket(barred, table * probes, tables_per_pass * probes)
+            tiles = _tiled(residents, crowded, "row", "column").cogroup(
+                _tiled(visitors, crowded, "column", "row")
             )
             found = tiles.applyInArrow(lambda held, asked: _best_pairs(held, asked, k), _FOUND)
             best = stored(_nearest(found.union(best.drop("rank")), k), "nearest")
@@ -133,14 +132,16 @@ def _first_lists(entries: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return stored(_nearest(found, k), "nearest")
 
 
-def _by_bucket(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", F.explode("buckets")).drop("buckets")
+def _by_bucket(rows: DataFrame, start: int, count: int) -> DataFrame:
+    """Each row once for each ``bucket`` in a slice of its buckets."""
+    bucket = F.explode(F.slice("buckets", start + 1, count))
+    return rows.withColumn("bucket", bucket).drop("buckets")
 
 
-def _crowded_buckets(residents: DataFrame, visitors: DataFrame, tile_size: int) -> DataFrame:
+def _crowded_buckets(entries: DataFrame, queries: DataFrame, tile_size: int) -> DataFrame:
     """The buckets that make more than one tile, with their ``rows`` and ``columns`` of tiles."""
-    both = residents.selectExpr("bucket", "true AS held")
-    both = both.union(visitors.selectExpr("bucket", "false"))
+    both = entries.selectExpr("explode(buckets) AS bucket", "true AS held")
+    both = both.union(queries.selectExpr("explode(buckets)", "false"))
     grid = both.groupBy("bucket").agg(
         F.expr(f"greatest(1, ceil(count_if(held) / {tile_size})) AS rows"),
         F.expr(f"greatest(1, ceil(count_if(NOT held) / {tile_size})) AS columns"),
