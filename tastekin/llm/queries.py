@@ -61,7 +61,7 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier passage, and a digest of the others."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
-    kept = _sha256(F.trim(F.regexp_replace("text", BLANKS, " ")))
+    kept = _sha256(F.trim(F.regexp_replace(F.ifnull("text", F.lit("")), BLANKS, " ")))
     return remove_repeated_windows(docs, recipe.WINDOW_WORDS).select(
         "doc_id", "n_words", "n_removed", kept.alias("kept_sha256")
     )

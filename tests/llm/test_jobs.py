@@ -18,7 +18,7 @@ from tastekin.llm import queries
 from tastekin.llm.frames import stored
 from tastekin.llm.inputs import SCHEMAS, read_corpus_table
 from tests.llm.brute_force import repeated_places
-from tests.llm.corpora import ODD_TEXTS, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, prose, repetitive_texts, words_of
 from tests.support import arrow_table, assert_same_rows, frame
 
 
@@ -33,7 +33,17 @@ def by_sql(query, folder, table):
         return connection.sql(query).fetchall()
 
 
-def test_word_windows_match_their_sql(spark, folder):
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def documents_folder(request, folder, tmp_path_factory):
+    if request.param == "sample":
+        return folder
+    path = tmp_path_factory.mktemp("odd") / "documents.parquet"
+    pq.write_table(arrow_table(repetitive_texts(0).items(), SCHEMAS["documents"]), path)
+    return str(path.parent)
+
+
+def test_word_windows_match_their_sql(spark, documents_folder):
+    folder = documents_folder
     expected = by_sql(queries.REPEATED_WORD_WINDOWS_SQL, folder, "documents")
     assert any(n_removed for _, _, n_removed, _ in expected)
     assert_same_rows(queries.repeated_word_windows(spark, folder), expected)
@@ -49,8 +59,9 @@ def test_embedding_groups_match_their_sql(spark, tmp_path):
     assert_same_rows(queries.embedding_near_duplicates(spark, str(tmp_path)), expected)
 
 
-def test_byte_string_digests(spark, folder):
-    data = dict(by_sql("SELECT doc_id, encode(text) FROM documents", folder, "documents"))
+def test_byte_string_digests(spark, documents_folder):
+    folder, texts = documents_folder, "SELECT doc_id, encode(coalesce(text, '')) FROM documents"
+    data = dict(by_sql(texts, folder, "documents"))
     expected = []
     for doc_id, gone in repeated_places(data, 100).items():
         kept = bytes(byte for at, byte in enumerate(data[doc_id]) if at not in gone)
