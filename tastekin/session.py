@@ -9,6 +9,13 @@ from functools import wraps
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# These take effect only when a session starts.
+STARTUP_SETTINGS = {
+    # One pass of a job generates more classes than Spark keeps, so loops and streams recompile all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the caller of every column expression takes several round trips to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 DEFAULT_SETTINGS = {
     # Otherwise Spark leaves a skewed join unsplit whenever an aggregation on its key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -24,7 +31,7 @@ DEFAULT_SETTINGS = {
 
 def start_session(name: str, master: str | None = None) -> SparkSession:
     """Start a session on ``master``, or on whatever spark-submit chose."""
-    builder = SparkSession.builder.appName(name)
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS)
     return with_defaults((builder.master(master) if master else builder).getOrCreate())
 
 

@@ -1,5 +1,6 @@
 """Neighbours, predictions and recommendations against brute force, with and without hot keys."""
 
+import numpy as np
 import pytest
 
 from tastekin.operators import recommend as recommending
@@ -54,7 +55,7 @@ def test_everybody_with_a_single_blockbuster_is_spared_its_raters(tight_spark):
     shelved = Fans.among(matrix, matrix.cells, COSINE, depth=8)
     strongest = shelved.strongest
     # Whoever is the only one to lean their way gains nothing from a shelf.
-    leanings = {u: [(m, TRUTH.devs[u][m] > 0) for m, _ in hot if TRUTH.devs[u].get(m)] for u in fans}
+    leanings = {u: [np.sign(TRUTH.devs[u].get(movie, 0)) for movie, _ in hot] for u in fans}
     fans = [u for u in fans if list(leanings.values()).count(leanings[u]) > 1]
     assert len(fans) > 20
     found = entries(shelved.closest(2), "user_id").toDF("user_id", "other_id", "score")
