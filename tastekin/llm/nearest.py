@@ -8,6 +8,7 @@ the lists so far.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -79,12 +80,14 @@ class VectorIndex:
         queries = stored(queries.withColumn("buckets", _buckets(hashing, probes)), "queries")
         crowded = _crowded_buckets(entries, queries, tile_size)
 
-        best = _first_lists(entries, queries, k)
-        for table in range(0, hashing.tables, tables_per_pass):
+        best = _first_lists(entries, queries, k, tile_size)
+        # The first pass has the lowest bars and so reports most, which is why it takes one table.
+        edges = sorted({1, *range(0, hashing.tables, tables_per_pass), hashing.tables})
+        for first, end in pairwise(edges):
             bars = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bar")
             barred = queries.join(bars, "vec_id", "left")
-            residents = _by_bucket(entries, table, tables_per_pass)
-            visitors = _by_bucket(barred, table * probes, tables_per_pass * probes)
+            residents = _by_bucket(entries, first, end)
+            visitors = _by_bucket(barred, first * probes, end * probes)
             tiles = _tiled(residents, crowded, "row", "column").cogroup(
                 _tiled(visitors, crowded, "column", "row")
             )
@@ -125,16 +128,16 @@ def _probes_needed(
     return probes
 
 
-def _first_lists(entries: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Lists of the smallest ids, so that a query in an empty region still gets a full one."""
-    spares = entries.orderBy("vec_id").limit(k + 1).toArrow()
+def _first_lists(entries: DataFrame, queries: DataFrame, k: int, tile_size: int) -> DataFrame:
+    """Lists from one tile of the smallest ids. They set first bars, and leave no list short."""
+    spares = entries.orderBy("vec_id").limit(max(tile_size, k + 1)).toArrow()
     found = queries.mapInArrow(lambda batches: _against(batches, k, entries=spares), _FOUND)
     return stored(_nearest(found, k), "nearest")
 
 
-def _by_bucket(rows: DataFrame, start: int, count: int) -> DataFrame:
+def _by_bucket(rows: DataFrame, start: int, end: int) -> DataFrame:
     """Each row once for each ``bucket`` in a slice of its buckets."""
-    bucket = F.explode(F.slice("buckets", start + 1, count))
+    bucket = F.explode(F.slice("buckets", start + 1, end - start))
     return rows.withColumn("bucket", bucket).drop("buckets")
 
 
