@@ -22,6 +22,8 @@ from tastekin.scaling.skew import attach
 LEARNED_ROLE = "assistant"
 SHARD_BYTES_PER_TOKEN = 8
 BYTES_PER_TURN = 16
+# A shared turn is tokenised once, but a task still reads every copy. So only this much is saved.
+SHARING_SAVES = 0.6
 ROWS_PER_BATCH = 64
 
 _SPAN = {"start": pa.int32(), "end": pa.int32()}
@@ -100,8 +102,8 @@ def read_back(trees: DataFrame, vocabulary: str) -> DataFrame:
 def _shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
     """Each ``conv_id`` with a ``shard``, which is that of all with the same first turn if few.
 
-    Where more than ``shard_bytes`` follow some prefix, the subtrees below the longest such prefix
-    are dealt out to as many shards as they fill. Equal conversations are dealt out by their ids.
+    Where the conversations with some prefix exceed ``shard_bytes``, the subtrees below the longest
+    such prefix are dealt out to as many shards as they fill, and equal conversations by their ids.
     """
     turns = rows.selectExpr(
         "conv_id",
@@ -117,9 +119,9 @@ def _shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
         "depth",
         F.bit_xor(F.xxhash64("depth", "content")).over(so_far).alias("prefix"),
         F.coalesce(F.lead("content").over(in_order), F.xxhash64("conv_id")).alias("branch"),
-        (F.sum("bytes").over(whole) - F.sum("bytes").over(so_far) + BYTES_PER_TURN).alias("rest"),
+        (F.sum("bytes").over(whole) - SHARING_SAVES * F.sum("bytes").over(so_far)).alias("load"),
     )
-    sizes = prefixes.groupBy("prefix").agg(F.ceil(F.sum("rest") / shard_bytes).alias("shards"))
+    sizes = prefixes.groupBy("prefix").agg(F.ceil(F.sum("load") / shard_bytes).alias("shards"))
     cuts = attach(prefixes, sizes.where("shards > 1"), "prefix").where("shards > 1 OR depth = 1")
     shard = "max_by(xxhash64(prefix, pmod(branch, ifnull(shards, 1))), depth) AS shard"
     return cuts.groupBy("conv_id").agg(F.expr(shard))
