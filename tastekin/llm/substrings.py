@@ -50,8 +50,10 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     marked = beside(docs, repeats.repeated_spans(candidates, firsts, window), "doc_id")
     marked = marked.withColumn("removed", F.expr("ifnull(removed, array())"))
     cut = F.arrow_udf(_cut_words, "text BINARY, n_words BIGINT")
+    # Behind a generator a text is cut once, not again by a second worker for a later filter.
+    once = F.explode(F.array(cut(F.col("row.text").cast("binary"), "removed")))
     return unwrapped(
-        marked.withColumn("cut", cut(F.col("row.text").cast("binary"), "removed")),
+        marked.withColumn("cut", once),
         text=F.col("cut.text").cast("string"),
         n_words=F.col("cut.n_words"),
         n_removed=F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"),
