@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from tastekin.kernels.arrays import owners, ranges
 from tastekin.llm import repeats
 from tastekin.llm.difference_cover import DifferenceCover
-from tastekin.llm.frames import beside, one_row_per_id, unwrapped
+from tastekin.llm.frames import beside, one_row_per_id, stored, unwrapped
 from tastekin.llm.repeats import ROOM, cut_out, merged, on_one_line
 from tastekin.llm.words import Words, text_chunks, word_bounds
 
@@ -43,7 +43,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
         "doc_id BIGINT, key BIGINT, start INT, end INT",
     )
     candidates = repeats.shared_anchors(anchors)
-    windows = texts.join(candidates, "doc_id").mapInArrow(
+    # Storing the texts concerned frees the shuffle of all texts before that of the windows begins.
+    windows = stored(texts.join(candidates, "doc_id"), "concerned").mapInArrow(
         partial(_extend, window=window), "doc_id BIGINT, start INT, high BIGINT, low BIGINT"
     )
     firsts = repeats.earliest(windows, "high", "low").withColumn("end", F.col("start") + 1)
