@@ -4,16 +4,19 @@ On the principal axes of the unit vectors, the first coordinates differ most. A
 the product so far plus the product of the norms of what is left, so most pairs are ruled out from
 a few coordinates. Vectors are cut into tiles along the first axis, and tiles too far apart on it
 never meet. Whatever passes all bounds is decided in double precision on the original vectors.
+
+Tiles meet in passes, each with its nearest partners first. A pass shuffles four copies of a vector
+at most and leaves one row per linked vector, so disk use is linear however many tiles must meet.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise, product
-from math import sqrt
+from itertools import count, pairwise, product
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tastekin.kernels.forest import united
@@ -23,18 +26,28 @@ from tastekin.scaling.components import connected_components
 from tastekin.scaling.skew import ranked
 
 # The bound is tested where the axes so far hold these shares of the variance.
-VARIANCE_SHARES = (0.35, 0.6, 0.85)
+VARIANCE_SHARES = (0.45, 0.7, 0.85)
 # Bounds are taken in single precision, whose rounding errors stay far below this margin.
 MARGIN = 1e-3
 BLOCK_SIZE = 512
+# In one pass a tile meets this many later tiles, and as many earlier ones.
+PARTNERS_PER_PASS = 2
+# The fewest vectors that are worth a task, and the most coordinates that a tile may hold.
+FEWEST_VECTORS = 4096
+MOST_COORDINATES = 2 << 20
+
+_LINKS = "node BIGINT, root BIGINT, linked BIGINT"
 
 
-def embedding_groups(rows: DataFrame, threshold: float = 0.9, tile_size: int = 8192) -> DataFrame:
+def embedding_groups(
+    rows: DataFrame, threshold: float = 0.9, tile_size: int | None = None
+) -> DataFrame:
     """Link the embeddings whose cosine is at least ``threshold``, and return one row per vector.
 
     Returns ``vec_id``, ``n_links`` (the other vectors linked directly), ``component_id`` (the
     smallest id that links lead to) and ``kept`` (whether that is its own). Equal vectors are
-    compared as one, and a task compares two tiles of ``tile_size`` vectors at a time.
+    compared as one, and a task compares two tiles of ``tile_size`` vectors at a time: by default as
+    many as fit in memory and leave no core idle. The result does not depend on that size.
 
     Vectors that are null, zero, not finite or not of the table's usual dimension link with nothing.
     Rows without an id are left out, and of rows that share one the smallest vector counts. Other
@@ -46,20 +59,14 @@ def embedding_groups(rows: DataFrame, threshold: float = 0.9, tile_size: int = 8
     distinct = vectors.groupBy("embedding").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")
     )
-    distinct = stored(distinct, "distinct")
+    distinct, size = stored_with(distinct, "distinct")
     axes = PrincipalAxes.of(distinct, dimension)
-    links = (
-        _tile_pairs(distinct, axes, threshold, tile_size)
-        .groupBy("left", "right")
-        .applyInArrow(
-            lambda pair: _compare_tiles(pair, axes, threshold),
-            "node BIGINT, root BIGINT, linked BIGINT",
-        )
-    )
-    links = stored(links, "links")
-    components = connected_components(links.where("node <> root").select("node", "root"))
-    degrees = links.groupBy("node").agg(F.sum("linked").alias("linked"))
-    facts = distinct.join(degrees, "node", "left").join(components, "node", "left")
+    tiled = _tiled(distinct, axes, tile_size or _tile_size(rows.sparkSession, size, dimension))
+    links = None
+    for pairs in _passes(tiled, reach=sqrt(2 - 2 * threshold) + MARGIN):
+        new = pairs.applyInArrow(lambda pair: _compare_tiles(pair, axes, threshold), _LINKS)
+        links = _one_link_each(stored(new if links is None else new.union(links), "links"))
+    facts = distinct.join(links, "node", "left")
     found = vectors.join(facts, "embedding").drop("embedding")
     return (
         rows.selectExpr("CAST(vec_id AS BIGINT)")
@@ -67,7 +74,7 @@ def embedding_groups(rows: DataFrame, threshold: float = 0.9, tile_size: int = 8
         .selectExpr(
             "vec_id",
             "ifnull(copies - 1, 0) + ifnull(linked, 0) AS n_links",
-            "coalesce(component, node, vec_id) AS component_id",
+            "coalesce(root, node, vec_id) AS component_id",
         )
         .withColumn("kept", F.expr("vec_id = component_id"))
     )
@@ -87,44 +94,49 @@ class PrincipalAxes:
         cells = sums.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow()
         moments = np.zeros((dimension + 1, dimension + 1))
         moments.flat[cells["cell"].to_numpy()] = cells["moment"].to_numpy()
-        count, total = max(moments[0, 0], 1), moments[0, 1:]
-        variances, rotation = np.linalg.eigh(moments[1:, 1:] - np.outer(total, total) / count)
+        size, total = max(moments[0, 0], 1), moments[0, 1:]
+        variances, rotation = np.linalg.eigh(moments[1:, 1:] - np.outer(total, total) / size)
         held = np.cumsum(np.maximum(variances[::-1], 0))
         stops = np.searchsorted(held, held[-1] * np.array(VARIANCE_SHARES)) + 1
         return cls(np.ascontiguousarray(rotation[:, ::-1]), tuple(np.unique(stops).tolist()))
 
 
 class Tile:
-    """Vectors as given, and on the principal axes in stages, with the norms left after each."""
+    """Vectors as given, and on the principal axes in stages.
+
+    A stage ends with the norms of what is left after it and before it. The latter has a minus sign
+    in ``facing``, so one matrix product adds the stage's terms to a bound and tightens the rest.
+    """
 
     def __init__(self, vectors: np.ndarray, axes: PrincipalAxes):
         self.vectors = rescaled(vectors)
         self.squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
-        rotated = (unit(vectors) @ axes.rotation).astype(np.float32)
-        self.stages = [
-            (rotated[:, start:stop].copy(), np.linalg.norm(rotated[:, stop:], axis=1))
-            for start, stop in pairwise((0, *axes.stops))
-        ]
+        rotated = (self.vectors @ axes.rotation / np.sqrt(self.squares)[:, None]).astype(np.float32)
+        self.stages, self.facing, before = [], [], np.zeros(len(vectors), np.float32)
+        for start, stop in pairwise((0, *axes.stops)):
+            after = np.linalg.norm(rotated[:, stop:], axis=1)
+            self.stages.append(np.column_stack([rotated[:, start:stop], after, before]))
+            self.facing.append(np.column_stack([rotated[:, start:stop], after, -before]))
+            before = after
 
     def blocks(self) -> list[np.ndarray]:
-        count = len(self.vectors)
-        return np.split(np.arange(count), range(BLOCK_SIZE, count, BLOCK_SIZE))
+        size = len(self.vectors)
+        return np.split(np.arange(size), range(BLOCK_SIZE, size, BLOCK_SIZE))
 
     def contenders(
         self, rows: np.ndarray, other: "Tile", columns: np.ndarray, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """Those of its own rows and the other's that are in a pair which no bound rules out."""
-        so_far = np.zeros((len(rows), len(columns)), np.float32)
-        for (own, own_rest), (theirs, their_rest) in zip(self.stages, other.stages):
-            so_far += own[rows] @ theirs[columns].T
-            bound = np.outer(own_rest[rows], their_rest[columns])
-            bound += so_far
-            possible = bound >= threshold - MARGIN
-            in_rows, in_columns = possible.any(axis=1), possible.any(axis=0)
-            rows, columns = rows[in_rows], columns[in_columns]
+        bound = None
+        for own, theirs in zip(self.stages, other.facing):
+            change = own.take(rows, axis=0) @ theirs.take(columns, axis=0).T
+            bound = change if bound is None else bound + change
+            possible = bound.max(axis=1) >= threshold - MARGIN
+            rows, bound = rows[possible], bound[possible]
             if not len(rows):
-                break
-            so_far = so_far[in_rows].compress(in_columns, axis=1)
+                return rows, columns[:0]
+            possible = bound.max(axis=0) >= threshold - MARGIN
+            columns, bound = columns[possible], bound.compress(possible, axis=1)
         return rows, columns
 
     def cosines(self, rows: np.ndarray, other: "Tile", columns: np.ndarray) -> np.ndarray:
@@ -139,10 +151,14 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"cell": np.arange(len(moments)), "moment": moments})
 
 
-def _tile_pairs(
-    distinct: DataFrame, axes: PrincipalAxes, threshold: float, tile_size: int
-) -> DataFrame:
-    """Each vector with its ``tile``, once for every pair ``left <= right`` that the tile is in."""
+def _tile_size(spark: SparkSession, vectors: int, dimension: int) -> int:
+    """Larger tiles mean fewer passes, but each pass should have a pair of tiles for every core."""
+    per_core = ceil(vectors * PARTNERS_PER_PASS / spark.sparkContext.defaultParallelism)
+    return min(max(per_core, FEWEST_VECTORS), ceil(MOST_COORDINATES / dimension))
+
+
+def _tiled(distinct: DataFrame, axes: PrincipalAxes, tile_size: int) -> DataFrame:
+    """Each vector with its ``height`` on the first axis, and its ``tile`` in that order."""
     first_axis = axes.rotation[:, 0].copy()
 
     @F.arrow_udf("DOUBLE")
@@ -151,16 +167,32 @@ def _tile_pairs(
 
     placed = stored(distinct.withColumn("height", height("embedding")), "heights")
     placed = ranked(placed, [], [F.asc("height"), F.asc("node")])
-    tiled = stored(placed.withColumn("tile", F.expr(f"(rank - 1) div {tile_size}")), "tiles")
+    return stored(placed.withColumn("tile", F.expr(f"(rank - 1) div {tile_size}")), "tiles")
+
+
+def _passes(tiled: DataFrame, reach: float) -> Iterator[GroupedData]:
+    """Vectors grouped by pairs of tiles ``left <= right``, ever further apart, within ``reach``."""
     extents = tiled.groupBy("tile").agg(F.min("height").alias("low"), F.max("height").alias("high"))
-    extents, tiles = stored_with(extents, "extents")
-    later = extents.selectExpr("tile AS left", "high", f"explode(sequence(tile, {tiles - 1})) tile")
-    reach = sqrt(2 - 2 * threshold) + MARGIN
-    pairs = later.join(extents.drop("high"), "tile").where(F.col("low") - F.col("high") <= reach)
-    sides = pairs.selectExpr(
-        "left", "tile AS right", "explode(array_distinct(array(left, tile))) AS tile"
-    )
-    return tiled.drop("height", "rank").join(stored(sides, "tile-pairs"), "tile")
+    extents = stored(extents, "extents")
+    for nearest in count(0, PARTNERS_PER_PASS):
+        partners = f"sequence(tile + {nearest}, tile + {nearest + PARTNERS_PER_PASS - 1})"
+        later = extents.selectExpr("tile AS left", "high", f"explode({partners}) AS tile")
+        pairs = later.join(extents.drop("high"), "tile").where(F.expr("low - high") <= reach)
+        sides = pairs.selectExpr(
+            "left", "tile AS right", "explode(array_distinct(array(left, tile))) AS tile"
+        )
+        sides, size = stored_with(sides, "tile-pairs")
+        if nearest and not size:
+            return
+        # Tiles are small for the work they cause, so their bytes must not set the task count.
+        copies = tiled.drop("height", "rank").join(sides, "tile")
+        yield copies.repartition(max(1, 2 * size), "left", "right").groupBy("left", "right")
+
+
+def _one_link_each(links: DataFrame) -> DataFrame:
+    """Each ``node`` once, with all it is ``linked`` to added up and the smallest ``root``."""
+    roots = connected_components(links.select("node", "root")).toDF("node", "root")
+    return roots.join(links.groupBy("node").agg(F.sum("linked").alias("linked")), "node")
 
 
 def _compare_tiles(pair: pa.Table, axes: PrincipalAxes, threshold: float) -> pa.Table:
@@ -175,6 +207,8 @@ def _compare_tiles(pair: pa.Table, axes: PrincipalAxes, threshold: float) -> pa.
         if rows[0] >= columns[-1] + shift:
             continue
         rows, columns = left.contenders(rows, right, columns, threshold)
+        if not len(rows):
+            continue
         near = left.cosines(rows, right, columns) >= threshold
         columns = columns + shift
         near &= rows[:, None] < columns

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastekin.llm.cross_polytope import CrossPolytopeHash, hadamard
-from tastekin.llm.embedding_dedup import PrincipalAxes, Tile, embedding_groups
+from tastekin.llm.embedding_dedup import PrincipalAxes, Tile, _passes, embedding_groups
 from tastekin.llm.nearest import VectorIndex
 from tests.llm.brute_force import components
 from tests.llm.corpora import EMBEDDING, unusable_vectors
@@ -58,6 +58,15 @@ def test_bounds_rule_unrelated_vectors_out_before_the_last_axis(spark):
     assert (rows.tolist(), columns.tolist()) == ([5], [299])
 
 
+@pytest.mark.parametrize("reach, furthest", [(0.25, 2), (2.0, 6)])
+def test_tiles_in_reach_meet_once_and_no_pass_makes_many_copies(spark, reach, furthest):
+    tiled = spark.range(7).selectExpr("id AS tile", "id / 10 AS height")
+    passes = [pairs.count().collect() for pairs in _passes(tiled, reach)]
+    met = sorted((left, right) for pairs in passes for left, right, _ in pairs)
+    assert met == [(a, b) for a in range(7) for b in range(a, 7) if b - a <= furthest]
+    assert max(sum(copies for *_, copies in pairs) for pairs in passes) <= 4 * 7
+
+
 def test_the_fast_transform_is_the_hadamard_matrix():
     signs = [[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)]
     assert np.allclose(hadamard(np.eye(16, dtype=np.float32)), np.array(signs) / 4)
