@@ -34,6 +34,11 @@ def to_batch(records: list[dict]) -> pa.RecordBatch:
     return pa.record_batch({name: to_column([r[name] for r in records]) for name in records[0]})
 
 
+def coded(values: np.ndarray) -> np.ndarray:
+    """Each value's number among the distinct ones, in order of first appearance."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def scramble(ids: np.ndarray) -> np.ndarray:
     """Fibonacci hashes, which spread ids evenly even if they all share a divisor."""
     return ((ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> 32).astype(np.int64)

@@ -1,17 +1,15 @@
-"""Work on one piece of one row of a sparse product: add up or intersect its stripes."""
+"""Work on the pieces of rows of a sparse product: add up or intersect their stripes."""
 
 from collections.abc import Callable, Iterable, Iterator
 from enum import IntEnum
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tastekin.functions.numbers import GRADES_PER_UNIT, NEGLIGIBLE
-from tastekin.kernels.arrays import best, flat, lengths, to_batch
-
-ENTRIES_PER_BATCH = 250_000
+from tastekin.kernels.arrays import best, bounds, coded, flat, lengths, owners, to_batch
 
 # The entries of one piece of a row, as equally long arrays by column name.
 Entries = dict[str, np.ndarray]
@@ -114,59 +112,63 @@ def weigh_votes(row: int, entries: Entries, combine: Combine) -> dict:
     }
 
 
-def list_matches(row: int, entries: Entries) -> dict:
-    """The entries whose id is also among the ``listed`` ones, with that one's value and tag."""
-    listed = np.flatnonzero(entries["listed"])
-    listed = listed[np.argsort(entries["ids"][listed])]
-    probes = np.flatnonzero(entries["listed"] == 0) if len(listed) else listed
-    listed_ids, probe_ids = entries["ids"][listed], entries["ids"][probes]
-    nearest = np.searchsorted(listed_ids[:-1], probe_ids)
-    found = listed_ids[nearest] == probe_ids
-    probes, matches = probes[found], listed[nearest[found]]
-    return {
-        "keys": entries["key"][probes],
-        "ids": entries["ids"][probes],
-        "values": entries["values"][probes],
-        "scores": entries["values"][matches],
-        "tags": entries["tags"][matches] if "tags" in entries else np.zeros_like(matches),
-    }
+def list_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries whose id is also ``listed`` in their piece, with that one's value and tag."""
+    return (pa.record_batch(_matches(stripes)) for stripes in _whole_pieces(batches))
 
 
-def sum_matches(row: int, entries: Entries) -> dict:
-    """Per key and tag, the matches' sums of score times value and of absolute score, and count."""
-    matches = list_matches(row, entries)
-    keys, slots = np.unique(matches["keys"], return_inverse=True)
-    tags = np.zeros_like(keys)
-    if "tags" in entries:
-        span = matches["tags"].max(initial=0) + 1
-        both, slots = np.unique(slots * span + matches["tags"], return_inverse=True)
-        keys, tags = keys[both // span], both % span
-    return {
-        "keys": keys,
-        "tags": tags,
-        "pulls": np.bincount(slots, matches["scores"] * matches["values"]).astype(float),
-        "forces": np.bincount(slots, np.abs(matches["scores"])).astype(float),
-        "counts": np.bincount(slots),
-    }
+def sum_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per row, key and tag, the matches' count and sums of score times value and absolute score."""
+    for found in map(_matches, _whole_pieces(batches)):
+        slots = coded(found["row"])
+        for name in ("key", "tag"):
+            slots = coded(slots * len(slots) + coded(found[name]))
+        sample = np.empty(slots.max(initial=-1) + 1, dtype=int)
+        sample[slots] = np.arange(len(slots))
+        yield pa.record_batch(
+            {name: found[name][sample] for name in ("row", "key", "tag")}
+            | {
+                "pull": np.bincount(slots, found["score"] * found["value"]).astype(float),
+                "force": np.bincount(slots, np.abs(found["score"])).astype(float),
+                "count": np.bincount(slots),
+            }
+        )
 
 
 def apply_by_row(batches: Iterable[pa.RecordBatch], kernel: Kernel) -> Iterator[pa.RecordBatch]:
     """Run a kernel on each ``row`` and ``piece`` of sorted stripes, giving one record for each."""
-    records, size = [], 0
-    for (row, piece), runs in groupby(_runs(batches), key=itemgetter(0)):
-        parts = [entries for _, entries in runs]
-        entries = parts[0]
-        if len(parts) > 1:
-            entries = {name: np.concatenate([part[name] for part in parts]) for name in entries}
-        records.append({"row": row, "piece": piece} | kernel(row, entries))
-        size += len(entries["ids"]) + 1
-        if size >= ENTRIES_PER_BATCH:
-            yield to_batch(records)
-            records, size = [], 0
-    if records:
+    for stripes in _whole_pieces(batches):
+        starts, sizes = _piece_starts(stripes), lengths(stripes["ids"])
+        entries = {
+            name: flat(values) if pa.types.is_list(values.type) else values.to_numpy().repeat(sizes)
+            for name, values in zip(stripes.column_names, stripes.columns)
+            if name not in ("row", "piece")
+        }
+        records = stripes.select(["row", "piece"]).take(starts).to_pylist()
+        cuts = bounds(np.add.reduceat(sizes, starts)).tolist()
+        for record, (start, end) in zip(records, pairwise(cuts)):
+            record |= kernel(record["row"], {name: e[start:end] for name, e in entries.items()})
         yield to_batch(records)
 
 
+def _matches(stripes: pa.Table) -> Entries:
+    """All pieces are intersected at once, by a number for each piece and id."""
+    ids, values = flat(stripes["ids"]), flat(stripes["values"])
+    stripe = owners(lengths(stripes["ids"]))
+    piece = owners(np.diff(_piece_starts(stripes), append=len(stripes)))
+    cells, is_listed = piece[stripe] * len(ids) + coded(ids), stripes["listed"].to_numpy()[stripe]
+    listed, probes = np.flatnonzero(is_listed), np.flatnonzero(is_listed == 0)
+    places = pc.index_in(cells[probes], pa.array(cells[listed])).fill_null(-1).to_numpy()
+    probes, listed = probes[places >= 0], listed[places[places >= 0]]
+    tagged = "tags" in stripes.column_names
+    return {name: stripes[name].to_numpy()[stripe[probes]] for name in ("row", "key")} | {
+        "id": ids[probes],
+        "value": values[probes],
+        "score": values[listed],
+        "tag": flat(stripes["tags"])[listed] if tagged else np.zeros_like(listed),
+    }
+
+
 def _some(entries: Entries, chosen: np.ndarray) -> Entries:
     places = np.flatnonzero(chosen)
     return {name: values[places] for name, values in entries.items()}
@@ -185,19 +187,21 @@ def _once_each(entries: Entries) -> Entries:
     return _some(entries, kept)
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Entries]]:
-    """Flatten each batch into entries and cut it where the row or piece changes."""
-    for batch in batches:
-        rows, pieces = batch["row"].to_numpy(), batch["piece"].to_numpy()
-        sizes = lengths(batch["ids"])
-        entries = {
-            name: flat(values) if pa.types.is_list(values.type) else values.to_numpy().repeat(sizes)
-            for name, values in zip(batch.column_names, batch.columns)
-            if name not in ("row", "piece")
-        }
-        opens = np.ones(len(rows), dtype=bool)
-        opens[1:] = (rows[1:] != rows[:-1]) | (pieces[1:] != pieces[:-1])
-        cuts = np.append((np.cumsum(sizes) - sizes)[opens], sizes.sum()).tolist()
-        keys = zip(rows[opens].tolist(), pieces[opens].tolist())
-        for key, start, end in zip(keys, cuts, cuts[1:]):
-            yield key, {name: values[start:end] for name, values in entries.items()}
+def _whole_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same stripes about a batch at a time, cut only where the row or piece changes."""
+    held, open_piece = [], None
+    for batch in filter(len, batches):
+        last = int(_piece_starts(batch)[-1])
+        piece = batch["row"][last], batch["piece"][last]
+        if piece != open_piece and (held or last):
+            yield pa.Table.from_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+        open_piece = piece
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _piece_starts(stripes: pa.Table | pa.RecordBatch) -> np.ndarray:
+    rows, pieces = stripes["row"].to_numpy(), stripes["piece"].to_numpy()
+    return np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]) | (pieces[1:] != pieces[:-1])))

@@ -102,13 +102,8 @@ def matches(lists: DataFrame, wanted: DataFrame, right: DataFrame, size: int) ->
             a key. They may have parallel ``tags``, small integers from 0, which are otherwise 0.
         wanted: distinct ``row`` and ``key``, with the key's ``degree`` and the list's ``length``.
     """
-    found = _apply_by_row(
-        _meet(lists, wanted, right, size),
-        kernels.list_matches,
-        "keys ARRAY<BIGINT>, ids ARRAY<BIGINT>, values ARRAY<DOUBLE>, scores ARRAY<DOUBLE>, "
-        "tags ARRAY<BIGINT>",
-    )
-    return unpack(found, "row", key="keys", id="ids", value="values", score="scores", tag="tags")
+    schema = "row BIGINT, key BIGINT, id BIGINT, value DOUBLE, score DOUBLE, tag BIGINT"
+    return _meet(lists, wanted, right, size).mapInArrow(kernels.list_matches, schema)
 
 
 def match_sums(lists: DataFrame, wanted: DataFrame, right: DataFrame, size: int) -> DataFrame:
@@ -116,15 +111,8 @@ def match_sums(lists: DataFrame, wanted: DataFrame, right: DataFrame, size: int)
 
     ``pull`` sums score times value, ``force`` the absolute score, and ``count`` the matches.
     """
-    found = _apply_by_row(
-        _meet(lists, wanted, right, size),
-        kernels.sum_matches,
-        "keys ARRAY<BIGINT>, tags ARRAY<BIGINT>, pulls ARRAY<DOUBLE>, forces ARRAY<DOUBLE>, "
-        "counts ARRAY<BIGINT>",
-    )
-    return unpack(
-        found, "row", key="keys", tag="tags", pull="pulls", force="forces", count="counts"
-    )
+    schema = "row BIGINT, key BIGINT, tag BIGINT, pull DOUBLE, force DOUBLE, count BIGINT"
+    return _meet(lists, wanted, right, size).mapInArrow(kernels.sum_matches, schema)
 
 
 def unpack(records: DataFrame, *kept: str, **arrays: str) -> DataFrame:
