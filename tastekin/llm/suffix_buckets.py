@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.kernels.arrays import lengths, mixed, owners, ranges
-from tastekin.llm.frames import stored_with
+from tastekin.llm.frames import stored, stored_with
 from tastekin.llm.repeats import earliest
 from tastekin.llm.words import text_bytes, text_chunks
 from tastekin.scaling.skew import union_all
@@ -53,7 +53,8 @@ class Anchoring:
     def runs(self, texts: DataFrame, candidates: DataFrame) -> DataFrame:
         """The ``text`` of each candidate run: the first ``length`` bytes of all its suffixes."""
         length = self.length
-        return texts.join(candidates, "doc_id").mapInArrow(
+        # Storing the texts concerned frees the shuffle of all texts before that of the runs begins.
+        return stored(texts.join(candidates, "doc_id"), "concerned").mapInArrow(
             lambda batches: _cut_runs(batches, length),
             "doc_id BIGINT, start INT, lead INT, text BINARY",
         )
