@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
@@ -14,8 +15,15 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a corpus table by its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """Scan a corpus table's declared columns. Numbers that are stored in 64 bits stay so."""
+    path = f"{folder}/{name}.parquet"
+    wide = {
+        field.name: field
+        for field in spark.read.parquet(path).schema
+        if field.dataType.simpleString() in ("bigint", "array<double>")
+    }
+    fields = [wide.get(field.name, field) for field in StructType.fromDDL(SCHEMAS[name])]
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
 def vocabulary_path(name: str) -> Path:

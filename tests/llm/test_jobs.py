@@ -49,9 +49,10 @@ def test_word_windows_match_their_sql(spark, documents_folder):
     assert_same_rows(queries.repeated_word_windows(spark, folder), expected)
 
 
-def test_embedding_groups_match_their_sql(spark, tmp_path):
-    vectors = np.random.default_rng(0).normal(size=(150, 6)).astype(np.float32)
-    embeddings = pa.array([*vectors, None, [0] * 6], pa.list_(pa.float32()))
+@pytest.mark.parametrize("precision", [pa.float32(), pa.float64()], ids=str)
+def test_embedding_groups_match_their_sql(spark, tmp_path, precision):
+    vectors = np.random.default_rng(0).normal(size=(150, 6)).tolist()
+    embeddings = pa.array([*vectors, None, [0] * 6], pa.list_(precision))
     table = pa.table({"vec_id": range(152), "embedding": embeddings})
     pq.write_table(table, tmp_path / "embeddings.parquet")
     expected = by_sql(queries.EMBEDDING_NEAR_DUPLICATES_SQL, tmp_path, "embeddings")
