@@ -23,7 +23,7 @@ from tastekin.kernels.forest import united
 from tastekin.llm.frames import one_row_per_id, stored, stored_with
 from tastekin.llm.vectors import comparable, matrix, rescaled, unit, usual_dimension
 from tastekin.scaling.components import connected_components
-from tastekin.scaling.skew import ranked
+from tastekin.scaling.skew import attach, ranked
 
 # The bound is tested where the axes so far hold these shares of the variance.
 VARIANCE_SHARES = (0.45, 0.7, 0.85)
@@ -66,15 +66,17 @@ def embedding_groups(
     for pairs in _passes(tiled, reach=sqrt(2 - 2 * threshold) + MARGIN):
         new = pairs.applyInArrow(lambda pair: _compare_tiles(pair, axes, threshold), _LINKS)
         links = _one_link_each(stored(new if links is None else new.union(links), "links"))
-    facts = distinct.join(links, "node", "left")
-    found = vectors.join(facts, "embedding").drop("embedding")
+    # Most vectors are their own node, so only those with copies are looked up by value.
+    copied = vectors.join(distinct.where("copies > 1"), "embedding")
     return (
         rows.selectExpr("CAST(vec_id AS BIGINT)")
-        .join(found, "vec_id", "left")
+        .join(copied.select("vec_id", "node", "copies"), "vec_id", "left")
+        .withColumn("node", F.ifnull("node", "vec_id"))
+        .transform(attach, links, "node")
         .selectExpr(
             "vec_id",
             "ifnull(copies - 1, 0) + ifnull(linked, 0) AS n_links",
-            "coalesce(root, node, vec_id) AS component_id",
+            "ifnull(root, node) AS component_id",
         )
         .withColumn("kept", F.expr("vec_id = component_id"))
     )
