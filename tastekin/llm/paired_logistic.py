@@ -47,17 +47,27 @@ class SparseColumns:
         """Each column's inner product with one number per row."""
         return np.bincount(self._columns, self._values * by_row[self._rows], self.shape[1])
 
+    def times(self, by_column: np.ndarray) -> np.ndarray:
+        """Each row's inner product with one number per column."""
+        terms = self._values * by_column[self._columns]
+        return np.bincount(self._rows, terms, self.shape[0]).astype(float)
+
 
 def fit(
-    examples: SparseColumns, labels: np.ndarray, changes: SparseColumns, penalties: Penalties
+    examples: SparseColumns,
+    labels: np.ndarray,
+    changes: SparseColumns,
+    penalties: Penalties,
+    start: tuple[np.ndarray, float],
 ) -> tuple[np.ndarray, float]:
     """Weights and a bias, by coordinate descent on the features that are in use or would help.
 
     Each row of ``changes`` is the difference between the features of a counterfactual pair. The
-    bias starts from half an example of each class, so it is finite with one class or none.
+    bias starts from half an example of each class, so it is finite with one class or none. The
+    descent begins at the weights and bias ``start``.
     """
-    weights, bias = np.zeros(examples.shape[1]), 0.0
-    logits, gaps = np.zeros(len(labels)), np.zeros(changes.shape[0])
+    weights, bias = start[0].copy(), start[1]
+    logits, gaps = bias + examples.times(weights), changes.times(weights)
 
     def step_bias() -> float:
         nonlocal bias

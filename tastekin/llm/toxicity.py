@@ -14,14 +14,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.kernels.arrays import flat, lengths, owners, to_lists
+from tastekin.kernels.arrays import bounds, flat, lengths, owners, to_lists
 from tastekin.llm import paired_logistic
 from tastekin.llm.counterfactuals import IDENTITY_TERMS, IdentitySwaps
-from tastekin.llm.frames import stored_with
+from tastekin.llm.frames import stored, stored_with
 from tastekin.llm.paired_logistic import Penalties, SparseColumns, sigmoid
-from tastekin.llm.text_features import FEATURE_BITS, feature_counts, plain_texts
+from tastekin.llm.simhash import simhash_groups
+from tastekin.llm.text_features import FEATURE_BITS, feature_counts, places_among, plain_texts
 from tastekin.llm.words import chunks, text_chunks
 
+# A pass adds about this many entries to the matrix. Common words mostly stand in for each other,
+# so once a few are in, the others are seldom needed.
+ENTRIES_PER_PASS = 2_000_000
+# Slopes are summed as whole numbers, so that no sum depends on the order of its terms.
+SLOPE_UNITS = 1 << 30
+
 _ROWS = "doc_id BIGINT, toxic INT, features ARRAY<INT>, values ARRAY<FLOAT>"
 
 
@@ -39,38 +46,43 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = 40_000,
-        max_features: int = 4096,
+        features_per_pass: int = 4096,
         penalties: Penalties = Penalties(),
         identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     ) -> "ToxicityModel":
         """Learn from the ``text`` of the documents whose ``doc_id`` has a label ``toxic``, 0 or 1.
 
-        At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Spark
-        finds the ``max_features`` features that go most clearly with toxicity and encodes the
-        examples by them, and just that bounded matrix is collected and solved.
+        Exact and near copies that share a label count once. Of the documents that leaves, at most
+        ``max_examples`` are used, chosen by a hash of their id.
+
+        Any of their features can get a weight. The first fit is on the ``features_per_pass`` that
+        go most clearly with toxicity. Spark then sums the slope of the loss along all others, those
+        steeper than the L1 penalty are added, and the fit goes on until there are none. Only the
+        columns of the features taken in are collected.
 
         Null ids and labels are ignored. An id with several labels is toxic if any says so, and one
         with several texts stands for the smallest. Without labels every text scores 0.5.
         """
         known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
         known = known.agg(F.expr("max(int(toxic <> 0)) AS toxic"))
-        known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+        known = _once_per_group(docs, stored(known, "labels"))
         sample = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
         examples = docs.select("doc_id", "text").join(sample, "doc_id")
         examples = examples.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+        swaps = IdentitySwaps(identity_terms)
+        examples = examples.withColumn("has_pairs", _has_pairs(swaps))
         examples, toxic_share = stored_with(examples, "examples", "avg(toxic)")
-        features = _telling_features(examples, toxic_share, max_features)
-        encode = partial(_encode, features=features, swaps=IdentitySwaps(identity_terms))
-        rows = examples.mapInArrow(encode, _ROWS).toArrow().sort_by("doc_id")
-        labelled = rows.filter(rows["toxic"].is_valid())
-        paired = rows.filter(rows["toxic"].is_null())
-        weights, bias = paired_logistic.fit(
-            _columns(labelled, len(features)),
-            labelled["toxic"].to_numpy(),
-            _columns(paired, len(features)),
-            penalties,
-        )
-        return cls(features[weights > 0], weights[weights > 0], bias)
+        features = _telling_features(examples, toxic_share, features_per_pass)
+        model = cls(features, np.zeros(len(features)), 0.0)
+        while True:
+            model = _refitted(model, examples, swaps, penalties)
+            entering = _helpful_features(model, examples, swaps, penalties, features_per_pass)
+            if not len(entering):
+                used = model.weights > 0
+                return cls(model.features[used], model.weights[used], model.bias)
+            places = np.searchsorted(model.features, entering)
+            features = np.insert(model.features, places, entering)
+            model = cls(features, np.insert(model.weights, places, 0.0), model.bias)
 
     def score(self, text: Column | str) -> Column:
         """The chance, from 0 to 1, that a whole text is toxic. Null scores as empty text does."""
@@ -94,6 +106,87 @@ class ToxicityModel:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _once_per_group(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The smallest ``doc_id`` for each label ``toxic`` in each group of labelled near duplicates.
+
+    Labels are kept apart, since a text and its copy with an insult added show just what is toxic.
+    """
+    groups = simhash_groups(docs.select("doc_id", "text").join(known, "doc_id", "left_semi"))
+    firsts = groups.join(known, "doc_id").groupBy("component_id", "toxic")
+    return stored(firsts.agg(F.min("doc_id").alias("doc_id")).drop("component_id"), "originals")
+
+
+def _has_pairs(swaps: IdentitySwaps) -> Column:
+    """Whether a row's text names a group. Knowing that spares every pass a search of the others."""
+
+    @F.arrow_udf("BOOLEAN")
+    def names_group(texts: pa.Array) -> pa.Array:
+        return pa.array([any(swaps.pairs(text)) for text in plain_texts(texts)], pa.bool_())
+
+    return names_group("text")
+
+
+def _refitted(
+    start: ToxicityModel, examples: DataFrame, swaps: IdentitySwaps, penalties: Penalties
+) -> ToxicityModel:
+    """The best model over the features of ``start``, which all stay in it, used or not."""
+    encode = partial(_encode, features=start.features, swaps=swaps)
+    rows = examples.mapInArrow(encode, _ROWS).toArrow().sort_by("doc_id")
+    labelled = rows.filter(rows["toxic"].is_valid())
+    paired = rows.filter(rows["toxic"].is_null())
+    weights, bias = paired_logistic.fit(
+        _columns(labelled, len(start.features)),
+        labelled["toxic"].to_numpy(),
+        _columns(paired, len(start.features)),
+        penalties,
+        (start.weights, start.bias),
+    )
+    return ToxicityModel(start.features, weights, bias)
+
+
+def _helpful_features(
+    model: ToxicityModel, examples: DataFrame, swaps: IdentitySwaps, penalties: Penalties, most: int
+) -> np.ndarray:
+    """One pass's share of the features outside the model whose use would lower the loss, sorted."""
+    descend = partial(_descents, model=model, swaps=swaps, pairing=penalties.pairing)
+    parts = examples.mapInArrow(descend, "feature BIGINT, descent BIGINT, entries BIGINT")
+    sums = parts.groupBy("feature").agg(*(F.sum(n).alias(n) for n in ("descent", "entries")))
+    helpful = sums.where(F.col("descent") > penalties.l1 * SLOPE_UNITS)
+    steepest = helpful.orderBy(F.desc("descent"), "feature").limit(most).toArrow()
+    fitting = bounds(steepest["entries"].to_numpy())[:-1] < ENTRIES_PER_PASS
+    return np.sort(steepest["feature"].to_numpy()[fitting])
+
+
+def _descents(
+    batches: Iterator[pa.RecordBatch], model: ToxicityModel, swaps: IdentitySwaps, pairing: float
+) -> Iterator[pa.RecordBatch]:
+    """How fast the log loss and the pairing term fall along each feature outside the model."""
+
+    def evidence(cells: tuple, rows: int) -> np.ndarray:
+        row, feature, value = cells
+        known, place = places_among(feature, model.features)
+        return np.bincount(row[known], value[known] * model.weights[place], rows)
+
+    def summed(cells: tuple, residuals: np.ndarray) -> pa.RecordBatch:
+        row, feature, value = cells
+        coded = pa.array(feature).dictionary_encode()
+        distinct, index = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        descent = np.bincount(index, np.rint(value * residuals[row] * SLOPE_UNITS)).astype(np.int64)
+        sums = {"feature": distinct, "descent": descent, "entries": np.bincount(index)}
+        inside, _ = places_among(distinct, model.features)
+        return pa.record_batch({name: np.delete(column, inside) for name, column in sums.items()})
+
+    for batch in text_chunks(batches):
+        texts = plain_texts(batch["text"])
+        cells = feature_counts(texts)
+        chances = sigmoid(model.bias + evidence(cells, len(texts)))
+        yield summed(cells, batch["toxic"].to_numpy() - chances)
+        if pairs := _pairs(batch, texts, swaps):
+            _, originals, swapped = zip(*pairs)
+            changes = _differences(feature_counts(originals), feature_counts(swapped))
+            yield summed(changes, -pairing * evidence(changes, len(pairs)))
+
+
 def _telling_features(examples: DataFrame, toxic_share: float, most: int) -> np.ndarray:
     """The features whose excess of toxic examples is largest in standard deviations, sorted."""
     counts = examples.mapInArrow(_tally, "feature BIGINT, texts BIGINT, toxic BIGINT")
@@ -118,7 +211,7 @@ def _encode(
     for batch in text_chunks(batches):
         texts = plain_texts(batch["text"])
         yield _sparse_rows(batch["doc_id"], batch["toxic"], *feature_counts(texts, features))
-        if pairs := [(i, *pair) for i, text in enumerate(texts) for pair in swaps.pairs(text)]:
+        if pairs := _pairs(batch, texts, swaps):
             source, originals, swapped = zip(*pairs)
             changes = _differences(
                 feature_counts(originals, features), feature_counts(swapped, features)
@@ -128,6 +221,11 @@ def _encode(
             yield rows.filter(lengths(rows["features"]) > 0)
 
 
+def _pairs(batch: pa.RecordBatch, texts: list[str], swaps: IdentitySwaps) -> list[tuple]:
+    rows = np.flatnonzero(batch["has_pairs"].to_numpy(zero_copy_only=False))
+    return [(row, *pair) for row in rows for pair in swaps.pairs(texts[row])]
+
+
 def _differences(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     cells = np.concatenate([row << FEATURE_BITS | feature for row, feature, _ in (left, right)])
     cells, index = np.unique(cells, return_inverse=True)

@@ -77,6 +77,36 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(biased):
     assert first.weights.tolist() == second.weights.tolist()
 
 
+@pytest.mark.parametrize("ending", ["", " copy {}"], ids=["exact", "near"])
+def test_copies_of_one_long_text_crowd_out_neither_words_nor_examples(spark, biased, ending):
+    docs, labels = biased
+    long_text, ids = f"{prose(-1, 5000)} idiot", range(2000, 2300)
+    docs = docs.union(frame(spark, [(i, long_text + ending.format(i)) for i in ids], DOCUMENT))
+    once, often = (
+        ToxicityModel.fit(docs, labels.union(frame(spark, [(i, 1) for i in some], LABEL)), 700)
+        for some in (ids[:1], ids)
+    )
+    abusive = [f"My new neighbour is a {insult}." for insult in ("moron", "fool", "creep")]
+    assert min(scores(spark, often, abusive)) > 0.9
+    assert often.weights.tolist() == once.weights.tolist()
+
+
+def test_a_near_copy_with_another_label_still_counts(spark):
+    texts = [prose(i // 2, 3000) + " moron" * (i % 2) for i in range(40)]
+    labels = frame(spark, [(i, i % 2) for i in range(40)], LABEL)
+    model = ToxicityModel.fit(frame(spark, enumerate(texts), DOCUMENT), labels)
+    clean, toxic = scores(spark, model, ["baker", "moron"])
+    assert clean < 0.1 and toxic > 0.9
+
+
+def test_the_fit_does_not_depend_on_how_many_features_a_pass_takes(spark, biased, model):
+    narrow = ToxicityModel.fit(*biased, 40_000, 4)
+    words = ("idiot", "moron", "fool", "creep", "teacher")
+    texts = [f"My {who} neighbour is a {what}." for who in (*GROUPS, "old") for what in words]
+    assert len(narrow.features) > 4
+    assert scores(spark, narrow, texts) == pytest.approx(scores(spark, model, texts), abs=0.005)
+
+
 def test_without_labels_every_text_scores_a_half(spark):
     model = ToxicityModel.fit(frame(spark, [], DOCUMENT), frame(spark, [], LABEL))
     assert scores(spark, model, [None, "idiot"]) == [0.5, 0.5]
