@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tastekin.kernels.forest import united
 from tastekin.llm.frames import one_row_per_id, stored, stored_with
-from tastekin.llm.vectors import comparable, matrix, rescaled, unit, usual_dimension
+from tastekin.llm.vectors import comparable, dimension_counts, has_dimension, matrix, rescaled, unit
 from tastekin.scaling.components import connected_components
 from tastekin.scaling.skew import attach, ranked
 
@@ -49,23 +49,24 @@ def embedding_groups(
     compared as one, and a task compares two tiles of ``tile_size`` vectors at a time: by default as
     many as fit in memory and leave no core idle. The result does not depend on that size.
 
-    Vectors that are null, zero, not finite or not of the table's usual dimension link with nothing.
+    A vector is compared with all of its own dimension, unless it is null, zero or not finite.
     Rows without an id are left out, and of rows that share one the smallest vector counts. Other
     columns are ignored, and no rows give no rows.
     """
     rows = one_row_per_id(rows.select("vec_id", "embedding"), "vec_id", "embedding")
-    dimension, _ = usual_dimension(rows)
-    vectors = comparable(rows, dimension)
+    vectors = comparable(rows)
     distinct = vectors.groupBy("embedding").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")
     )
-    distinct, size = stored_with(distinct, "distinct")
-    axes = PrincipalAxes.of(distinct, dimension)
-    tiled = _tiled(distinct, axes, tile_size or _tile_size(rows.sparkSession, size, dimension))
-    links = None
-    for pairs in _passes(tiled, reach=sqrt(2 - 2 * threshold) + MARGIN):
-        new = pairs.applyInArrow(lambda pair: _compare_tiles(pair, axes, threshold), _LINKS)
-        links = _one_link_each(stored(new if links is None else new.union(links), "links"))
+    distinct = stored(distinct, "distinct")
+    tile_sizes = {}
+    for dimension, size in dimension_counts(distinct).items():
+        if size > (most := tile_size or _tile_size(rows.sparkSession, size, dimension)):
+            tile_sizes[dimension] = most
+    links = _links_in_single_tiles(distinct.where(~has_dimension(*tile_sizes)), threshold)
+    for dimension, most in tile_sizes.items():
+        alike = distinct.where(has_dimension(dimension))
+        links = links.union(_links_across_tiles(alike, dimension, threshold, most))
     # Most vectors are their own node, so only those with copies are looked up by value.
     copied = vectors.join(distinct.where("copies > 1"), "embedding")
     return (
@@ -102,6 +103,12 @@ class PrincipalAxes:
         stops = np.searchsorted(held, held[-1] * np.array(VARIANCE_SHARES)) + 1
         return cls(np.ascontiguousarray(rotation[:, ::-1]), tuple(np.unique(stops).tolist()))
 
+    @classmethod
+    def spanning(cls, vectors: np.ndarray) -> "PrincipalAxes":
+        """Axes for one tile by itself, in one stage. They are no more than its vectors."""
+        rotation = np.linalg.svd(unit(vectors), full_matrices=False).Vh.T
+        return cls(rotation, (rotation.shape[1],))
+
 
 class Tile:
     """Vectors as given, and on the principal axes in stages.
@@ -146,6 +153,27 @@ class Tile:
         return self.vectors[rows] @ other.vectors[columns].T / np.sqrt(squares)
 
 
+def _links_in_single_tiles(distinct: DataFrame, threshold: float) -> DataFrame:
+    """The links of all dimensions that make one tile each, in one pass however many they are."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare_tiles(tile, PrincipalAxes.spanning(matrix(tile["embedding"])), threshold)
+
+    tiles = distinct.selectExpr("*", "size(embedding) AS dimension", "0 AS tile", "0 AS right")
+    return _one_link_each(stored(tiles.groupBy("dimension").applyInArrow(compare, _LINKS), "links"))
+
+
+def _links_across_tiles(
+    distinct: DataFrame, dimension: int, threshold: float, tile_size: int
+) -> DataFrame:
+    """The links among any number of vectors of one dimension."""
+    axes, links = PrincipalAxes.of(distinct, dimension), None
+    for pairs in _passes(_tiled(distinct, axes, tile_size), sqrt(2 - 2 * threshold) + MARGIN):
+        new = pairs.applyInArrow(lambda pair: _compare_tiles(pair, axes, threshold), _LINKS)
+        links = _one_link_each(stored(new if links is None else new.union(links), "links"))
+    return links
+
+
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sum of outer products of a task's unit vectors, each with a 1 put before it."""
     padded = (np.insert(unit(matrix(batch["embedding"])), 0, 1, axis=1) for batch in batches)

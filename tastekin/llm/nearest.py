@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tastekin.kernels.arrays import flat, to_lists
 from tastekin.llm.cross_polytope import CrossPolytopeHash
 from tastekin.llm.frames import one_row_per_id, stored
-from tastekin.llm.vectors import comparable, matrix, usual_dimension
-from tastekin.scaling.skew import top_k
+from tastekin.llm.vectors import comparable, dimension_counts, has_dimension, matrix
+from tastekin.scaling.skew import top_k, union_all
 
 PROBE_GROWTH = 1.25
 QUERIES_AT_ONCE = 64
@@ -34,13 +34,17 @@ _FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 class VectorIndex:
     """Every comparable vector as ``vec_id`` and ``embedding``, with its ``buckets``, one per table.
 
-    Vectors that are null, zero, not finite or not of the table's usual dimension take no part, in
-    the index or as queries. Nor do rows without an id, and of rows that share one the smallest
-    vector counts. Other columns are ignored. An empty index, or no query, gives no rows.
+    A query is answered from the vectors of its own dimension. Each dimension has its own tables in
+    ``hashings``, but for the ``rare`` ones, whose vectors make a single bucket.
+
+    Vectors that are null, zero or not finite take no part, in the index or as queries. Nor do rows
+    without an id, and of rows that share one the smallest vector counts. Other columns are ignored.
+    An empty index, or no query, gives no rows.
     """
 
     entries: DataFrame
-    hashing: CrossPolytopeHash
+    hashings: tuple[CrossPolytopeHash, ...]
+    rare: tuple[int, ...]
 
     @classmethod
     def of(
@@ -48,10 +52,19 @@ class VectorIndex:
     ) -> "VectorIndex":
         """Index all rows, in enough buckets that they hold at most ``bucket_size`` on average."""
         rows = one_row_per_id(rows.select("vec_id", "embedding"), "vec_id", "embedding")
-        dimension, count = usual_dimension(rows)
-        hashing = CrossPolytopeHash.with_buckets(ceil(count / bucket_size), dimension, tables, seed)
-        entries = comparable(rows, dimension).withColumn("buckets", _buckets(hashing, probes=1))
-        return cls(stored(entries, "index"), hashing)
+        vectors = comparable(rows)
+        counts = dimension_counts(vectors)
+        rare = tuple(dimension for dimension, count in counts.items() if count <= bucket_size)
+        hashings = tuple(
+            CrossPolytopeHash.with_buckets(ceil(count / bucket_size), dimension, tables, seed)
+            for dimension, count in counts.items()
+            if count > bucket_size
+        )
+        entries = _in_single_buckets(vectors, rare)
+        for hashing in hashings:
+            alike = vectors.where(has_dimension(hashing.dimension))
+            entries = entries.union(alike.withColumn("buckets", _buckets(hashing, probes=1)))
+        return cls(stored(entries, "index"), hashings, rare)
 
     def search(
         self,
@@ -69,31 +82,68 @@ class VectorIndex:
         takes to reach ``recall`` against brute force on a sample of at most ``tuning_queries``.
         A task ranks about ``tile_size`` vectors for as many queries at a time.
         """
-        hashing = self.hashing
         queries = one_row_per_id(queries.select("vec_id", "embedding"), "vec_id", "embedding")
-        queries = comparable(queries, hashing.dimension)
+        queries = comparable(queries)
         # Of equal vectors only the first k + 1 can be on any list, since ties go to the smaller id.
         entries = top_k(self.entries, ["embedding"], [F.asc("vec_id")], k + 1).drop("rank")
         entries = stored(entries, "contenders")
-        sample = queries.orderBy(F.xxhash64("vec_id")).limit(tuning_queries).toArrow()
-        probes = _probes_needed(entries, hashing, sample, k, recall)
-        queries = stored(queries.withColumn("buckets", _buckets(hashing, probes)), "queries")
-        crowded = _crowded_buckets(entries, queries, tile_size)
-
-        best = _first_lists(entries, queries, k, tile_size)
-        # The first pass has the lowest bars and so reports most, which is why it takes one table.
-        edges = sorted({1, *range(0, hashing.tables, tables_per_pass), hashing.tables})
-        for first, end in pairwise(edges):
-            bars = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bar")
-            barred = queries.join(bars, "vec_id", "left")
-            residents = _by_bucket(entries, first, end)
-            visitors = _by_bucket(barred, first * probes, end * probes)
-            tiles = _tiled(residents, crowded, "row", "column").cogroup(
-                _tiled(visitors, crowded, "column", "row")
-            )
-            found = tiles.applyInArrow(lambda held, asked: _best_pairs(held, asked, k), _FOUND)
-            best = stored(_nearest(found.union(best.drop("rank")), k), "nearest")
-        return best.select("query_id", "rank", "vec_id", "score")
+        settings, lists = (k, recall, tuning_queries, tables_per_pass, tile_size), []
+        for hashing in self.hashings:
+            sides = (side.where(has_dimension(hashing.dimension)) for side in (entries, queries))
+            lists.append(_search_tables(*sides, hashing, *settings))
+        if self.rare or not lists:
+            sides = (_in_single_buckets(side, self.rare) for side in (entries, queries))
+            lists.append(_search_single_buckets(*sides, k, tile_size))
+        return union_all(lists).select("query_id", "rank", "vec_id", "score")
+
+
+def _search_tables(
+    entries: DataFrame,
+    queries: DataFrame,
+    hashing: CrossPolytopeHash,
+    k: int,
+    recall: float,
+    tuning_queries: int,
+    tables_per_pass: int,
+    tile_size: int,
+) -> DataFrame:
+    """The lists of the queries of one dimension."""
+    sample = queries.orderBy(F.xxhash64("vec_id")).limit(tuning_queries).toArrow()
+    probes = _probes_needed(entries, hashing, sample, k, recall)
+    queries = stored(queries.withColumn("buckets", _buckets(hashing, probes)), "queries")
+    crowded = _crowded_buckets(entries, queries, tile_size)
+
+    best = _first_lists(entries, queries, k, tile_size)
+    # The first pass has the lowest bars and so reports most, which is why it takes one table.
+    edges = sorted({1, *range(0, hashing.tables, tables_per_pass), hashing.tables})
+    for first, end in pairwise(edges):
+        bars = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bar")
+        barred = queries.join(bars, "vec_id", "left")
+        residents = _by_bucket(entries, first, end)
+        visitors = _by_bucket(barred, first * probes, end * probes)
+        tiles = _tiled(residents, crowded, "row", "column").cogroup(
+            _tiled(visitors, crowded, "column", "row")
+        )
+        found = tiles.applyInArrow(lambda held, asked: _best_pairs(held, asked, k), _FOUND)
+        best = stored(_nearest(found.union(best.drop("rank")), k), "nearest")
+    return best
+
+
+def _search_single_buckets(
+    entries: DataFrame, queries: DataFrame, k: int, tile_size: int
+) -> DataFrame:
+    """Exact lists for the rare dimensions, in one pass however many they are."""
+    crowded = _crowded_buckets(entries, queries, tile_size)
+    tiles = _tiled(_by_bucket(entries, 0, 1), crowded, "row", "column").cogroup(
+        _tiled(_by_bucket(queries, 0, 1), crowded, "column", "row")
+    )
+    return _nearest(tiles.applyInArrow(lambda held, asked: _best_pairs(held, asked, k), _FOUND), k)
+
+
+def _in_single_buckets(vectors: DataFrame, dimensions: tuple[int, ...]) -> DataFrame:
+    """The vectors of some dimensions, each with its dimension as its only bucket."""
+    buckets = F.array(F.size("embedding").cast("bigint"))
+    return vectors.where(has_dimension(*dimensions)).withColumn("buckets", buckets)
 
 
 def _buckets(hashing: CrossPolytopeHash, probes: int) -> Column:

@@ -123,7 +123,8 @@ WITH RECURSIVE vectors AS (
         AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
 links AS (
     SELECT a.vec_id, b.vec_id AS other FROM vectors a JOIN vectors b
-    ON a.vec_id <> b.vec_id AND list_cosine_similarity(a.v, b.v) >= 0.9),
+    ON a.vec_id <> b.vec_id
+        AND CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) END >= 0.9),
 reached(vec_id, other) AS (
     SELECT vec_id, vec_id FROM embeddings
     UNION SELECT r.vec_id, l.other FROM reached r JOIN links l ON l.vec_id = r.other)

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.kernels.arrays import flat
@@ -11,16 +11,19 @@ _FINITE = "forall(embedding, x -> ifnull(abs(x) < double('inf'), false))"
 _NOT_ZERO = "exists(embedding, x -> x <> 0)"
 
 
-def comparable(rows: DataFrame, dimension: int | None = None) -> DataFrame:
-    """``vec_id`` and ``embedding`` where that is finite, not zero, and of any given dimension."""
-    rows = rows.selectExpr("CAST(vec_id AS BIGINT)", "embedding").where(_FINITE).where(_NOT_ZERO)
-    return rows if dimension is None else rows.where(F.size("embedding") == dimension)
+def comparable(rows: DataFrame) -> DataFrame:
+    """``vec_id`` and ``embedding`` where that is finite and not zero."""
+    return rows.selectExpr("CAST(vec_id AS BIGINT)", "embedding").where(_FINITE).where(_NOT_ZERO)
 
 
-def usual_dimension(rows: DataFrame) -> tuple[int, int]:
-    """The most common dimension of comparable embeddings, the smaller on ties, and their count."""
-    counts = comparable(rows).groupBy(F.size("embedding").alias("dimension")).count()
-    return tuple(counts.orderBy(F.desc("count"), "dimension").first() or (1, 0))
+def has_dimension(*dimensions: int) -> Column:
+    """Whether a row's ``embedding`` has one of the given numbers of components."""
+    return F.size("embedding").isin(list(dimensions))
+
+
+def dimension_counts(vectors: DataFrame) -> dict[int, int]:
+    """How many embeddings there are of each dimension, from the smallest on."""
+    return dict(sorted(vectors.groupBy(F.size("embedding")).count().collect()))
 
 
 def matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:

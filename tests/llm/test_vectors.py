@@ -38,10 +38,41 @@ def test_groups_are_those_of_comparing_all_pairs(spark, dimension, tile_size):
     table, junk = embeddings(spark, vectors)
     groups = components(range(700), lambda a, b: near[a, b])
     expected = [(i, int(near[i].sum()) - 1, groups[i], groups[i] == i) for i in range(700)]
-    expected += [(i, 0, i, True) for i in junk]
+    # The two equal vectors that lack a component are of no use to the rest, but link to each other.
+    first, second = junk[-1], junk[len(junk) // 2 - 1]
+    expected += [(first, 1, first, True), (second, 1, first, False)]
+    expected += [(i, 0, i, True) for i in junk if i not in (first, second)]
     assert_same_rows(embedding_groups(table, 0.9, tile_size), expected)
 
 
+@pytest.fixture(scope="module")
+def mixed(spark):
+    """Vectors of two common and three rare dimensions, and their table."""
+    counts = {8: 40, 5: 30, 3: 6, 700: 3, 9: 1}
+    vectors = [vector for size, count in counts.items() for vector in clustered(count, size)]
+    vectors += [vectors[70], 2 * vectors[76]]
+    return vectors, frame(spark, [(i, v.tolist()) for i, v in enumerate(vectors)], EMBEDDING)
+
+
+def test_vectors_of_every_dimension_are_linked(mixed):
+    vectors, table = mixed
+    units, ids = [vector / np.linalg.norm(vector) for vector in vectors], range(len(vectors))
+    near = np.array([[len(a) == len(b) and a @ b >= 0.9 for b in units] for a in units])
+    groups = components(ids, lambda a, b: near[a, b])
+    expected = [(i, int(near[i].sum()) - 1, groups[i], groups[i] == i) for i in ids]
+    assert_same_rows(embedding_groups(table, 0.9, tile_size=20), expected)
+
+
+def test_queries_of_every_dimension_are_answered(mixed):
+    (vectors, table), expected = mixed, []
+    for query, asked in enumerate(vectors):
+        others = [i for i, vector in enumerate(vectors) if i != query and len(vector) == len(asked)]
+        nearest = sorted(others, key=lambda i: -asked @ vectors[i])[:3]
+        expected += [(query, rank, i) for rank, i in enumerate(nearest, 1)]
+    found = VectorIndex.of(table, tables=2, bucket_size=10).search(table, 3)
+    assert_same_rows(found.drop("score"), expected)
+
+
 def test_a_cosine_just_at_the_threshold_links(spark):
     rows = [(1, [3.0, 1.0, 0.0]), (2, [3.0, 0.0, 1.0]), (3, [3.0, -1.0, -1e-7])]
     expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
