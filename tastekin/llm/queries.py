@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tastekin.llm import recipe
 from tastekin.llm.chat_trees import prefix_trees, read_back
+from tastekin.llm.decontamination import Benchmark
 from tastekin.llm.embedding_dedup import embedding_groups
+from tastekin.llm.filter_audit import filter_interactions, quality_verdicts
+from tastekin.llm.hard_negatives import mine_negatives
 from tastekin.llm.inputs import read_corpus_table
 from tastekin.llm.nearest import VectorIndex
 from tastekin.llm.packing import pack
@@ -155,6 +158,125 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     return recipe.mix(read_corpus_table(spark, folder, "documents")).decisions(recipe.MIX_SHARE)
 
 
+@job
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in each order of applying them."""
+    labels = read_corpus_table(spark, folder, "labels").groupBy("doc_id")
+    labels = labels.agg(F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic"))
+    verdicts = quality_verdicts(read_corpus_table(spark, folder, "documents"), ["lang"])
+    labelled = verdicts.join(labels, "doc_id", "left")
+    losses = {"good_lost": "good", "toxic_lost": "toxic"}
+    return filter_interactions(labelled, "lang", recipe.FILTERS, losses)
+
+
+FILTER_ORDER_AUDIT_SQL = r"""
+WITH RECURSIVE letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, letters WHERE NOT contains(filter_order, letter)),
+texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+verdicts AS MATERIALIZED (
+    SELECT part, doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+        concat(if(len(words) < 200, 'A', ''),
+            if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+            if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+            if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts),
+steps AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+        translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM verdicts, orders, range(1, 6) AS numbers(step) WHERE length(filter_order) = 5)
+SELECT part, filter_order, step::INT AS step, count(*) FILTER (NOT fails AND NOT gone) AS kept,
+    count(*) FILTER (fails AND NOT gone) AS removed, count(*) FILTER (fails AND gone) AS redundant,
+    count(*) FILTER (failed = letter) AS unique_fails,
+    count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
+    count(*) FILTER (fails AND NOT gone AND toxic) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM steps GROUP BY part, filter_order, step, letter
+"""
+
+
+@job
+def hard_negatives(spark: SparkSession, folder: str, every: int = 100) -> DataFrame:
+    """Positives and their hard negatives, for each vector whose id is a multiple of ``every``."""
+    return training_triples(read_corpus_table(spark, folder, "embeddings"), every)
+
+
+def training_triples(rows: DataFrame, every: int = 100) -> DataFrame:
+    """``hard_negatives`` for any labelled embeddings."""
+    return mine_negatives(rows, F.col("vec_id") % every == 0)
+
+
+HARD_NEGATIVES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS v
+    FROM embeddings
+    WHERE label IS NOT NULL
+        AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+scores AS MATERIALIZED (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS alike,
+        list_inner_product(list_resize(a.v, len(b.v), 0), b.v)::BIGINT AS score
+    FROM vectors a JOIN vectors b ON a.vec_id <> b.vec_id WHERE a.vec_id % 100 = 0),
+positives AS (
+    FROM scores WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, p.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT
+        AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.alike AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score QUALIFY rank <= 10
+"""
+
+
+@job
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat a benchmark's, and a digest of the items they are."""
+    items = read_corpus_table(spark, folder, "benchmark")
+    benchmark = Benchmark.of(items, recipe.BENCHMARK_WINDOW_WORDS)
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return benchmark.overlaps(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        _sha256(listed).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+BENCHMARK_OVERLAPS_SQL = r"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT true, item_id, text FROM benchmark
+        UNION ALL SELECT false, doc_id, text FROM documents) AS given(is_item, id, text)),
+sizes AS (SELECT DISTINCT least(len(words), 10) AS size FROM texts WHERE is_item AND words <> []),
+words AS (
+    SELECT is_item, id, size, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts JOIN sizes ON NOT is_item OR size = least(len(words), 10)),
+windows AS MATERIALIZED (
+    SELECT is_item, id, size, place, string_agg(word, ' ') OVER ahead AS phrase FROM words
+    WINDOW ahead AS (PARTITION BY is_item, id, size ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND size - 1 FOLLOWING)
+    QUALIFY count(*) OVER ahead = size),
+hits AS (
+    SELECT d.id, i.id::VARCHAR AS item, unnest(range(d.place, d.place + d.size)) AS place
+    FROM windows d JOIN windows i USING (phrase) WHERE i.is_item AND NOT d.is_item)
+SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit,
+    count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+    n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item GROUP BY id
+"""
+
+
 JOBS = (
     pack_documents,
     format_conversations,
@@ -166,6 +288,9 @@ JOBS = (
     toxicity_scores,
     nearest_embeddings,
     mix_sources,
+    filter_order_audit,
+    hard_negatives,
+    benchmark_overlaps,
 )
 
 

@@ -17,6 +17,9 @@ MAX_DIFFERING_BITS = 3
 WINDOW_WORDS = 20
 STRING_BYTES = 100
 MIN_COSINE = 0.9
+BENCHMARK_WINDOW_WORDS = 10
+# The quality filters, by the letters that name them in an order.
+FILTERS = {"A": "short", "B": "repetitive", "C": "shouting", "D": "symbols", "E": "copy"}
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tastekin.kernels.arrays import flat
 
-_FINITE = "forall(embedding, x -> ifnull(abs(x) < double('inf'), false))"
+FINITE = "forall(embedding, x -> ifnull(abs(x) < double('inf'), false))"
 _NOT_ZERO = "exists(embedding, x -> x <> 0)"
 
 
 def comparable(rows: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` where that is finite and not zero."""
-    return rows.selectExpr("CAST(vec_id AS BIGINT)", "embedding").where(_FINITE).where(_NOT_ZERO)
+    return rows.selectExpr("CAST(vec_id AS BIGINT)", "embedding").where(FINITE).where(_NOT_ZERO)
 
 
 def has_dimension(*dimensions: int) -> Column:
