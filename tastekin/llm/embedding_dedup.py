@@ -32,8 +32,7 @@ MARGIN = 1e-3
 BLOCK_SIZE = 512
 # In one pass a tile meets this many later tiles, and as many earlier ones.
 PARTNERS_PER_PASS = 2
-# The fewest vectors that are worth a task, and the most coordinates that a tile may hold.
-FEWEST_VECTORS = 4096
+# The most coordinates that a tile may hold.
 MOST_COORDINATES = 2 << 20
 
 _LINKS = "node BIGINT, root BIGINT, linked BIGINT"
@@ -59,14 +58,12 @@ def embedding_groups(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")
     )
     distinct = stored(distinct, "distinct")
-    tile_sizes = {}
+    links = distinct.selectExpr("node", "node AS root", "0L AS linked").limit(0)
     for dimension, size in dimension_counts(distinct).items():
-        if size > (most := tile_size or _tile_size(rows.sparkSession, size, dimension)):
-            tile_sizes[dimension] = most
-    links = _links_in_single_tiles(distinct.where(~has_dimension(*tile_sizes)), threshold)
-    for dimension, most in tile_sizes.items():
-        alike = distinct.where(has_dimension(dimension))
-        links = links.union(_links_across_tiles(alike, dimension, threshold, most))
+        if size > 1:
+            most = tile_size or _tile_size(rows.sparkSession, size, dimension)
+            alike = distinct.where(has_dimension(dimension))
+            links = links.union(_links_across_tiles(alike, dimension, threshold, most))
     # Most vectors are their own node, so only those with copies are looked up by value.
     copied = vectors.join(distinct.where("copies > 1"), "embedding")
     return (
@@ -103,12 +100,6 @@ class PrincipalAxes:
         stops = np.searchsorted(held, held[-1] * np.array(VARIANCE_SHARES)) + 1
         return cls(np.ascontiguousarray(rotation[:, ::-1]), tuple(np.unique(stops).tolist()))
 
-    @classmethod
-    def spanning(cls, vectors: np.ndarray) -> "PrincipalAxes":
-        """Axes for one tile by itself, in one stage. They are no more than its vectors."""
-        rotation = np.linalg.svd(unit(vectors), full_matrices=False).Vh.T
-        return cls(rotation, (rotation.shape[1],))
-
 
 class Tile:
     """Vectors as given, and on the principal axes in stages.
@@ -137,6 +128,8 @@ class Tile:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Those of its own rows and the other's that are in a pair which no bound rules out."""
         bound = None
+        if other is self and rows[-1] >= columns[0]:
+            bound = np.where(rows[:, None] < columns, np.float32(0), -np.inf)
         for own, theirs in zip(self.stages, other.facing):
             change = own.take(rows, axis=0) @ theirs.take(columns, axis=0).T
             bound = change if bound is None else bound + change
@@ -153,16 +146,6 @@ class Tile:
         return self.vectors[rows] @ other.vectors[columns].T / np.sqrt(squares)
 
 
-def _links_in_single_tiles(distinct: DataFrame, threshold: float) -> DataFrame:
-    """The links of all dimensions that make one tile each, in one pass however many they are."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tiles(tile, PrincipalAxes.spanning(matrix(tile["embedding"])), threshold)
-
-    tiles = distinct.selectExpr("*", "size(embedding) AS dimension", "0 AS tile", "0 AS right")
-    return _one_link_each(stored(tiles.groupBy("dimension").applyInArrow(compare, _LINKS), "links"))
-
-
 def _links_across_tiles(
     distinct: DataFrame, dimension: int, threshold: float, tile_size: int
 ) -> DataFrame:
@@ -184,7 +167,7 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _tile_size(spark: SparkSession, vectors: int, dimension: int) -> int:
     """Larger tiles mean fewer passes, but each pass should have a pair of tiles for every core."""
     per_core = ceil(vectors * PARTNERS_PER_PASS / spark.sparkContext.defaultParallelism)
-    return min(max(per_core, FEWEST_VECTORS), ceil(MOST_COORDINATES / dimension))
+    return min(per_core, ceil(MOST_COORDINATES / dimension))
 
 
 def _tiled(distinct: DataFrame, axes: PrincipalAxes, tile_size: int) -> DataFrame:

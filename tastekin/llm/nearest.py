@@ -3,7 +3,7 @@
 The number of buckets grows with the index, and a query travels only to the buckets that it probes.
 There it is ranked exactly against the bucket's vectors, in tiles if either side is crowded. Tables
 are searched a few at a time, which bounds the copies on disk, and each pass reports only what beats
-the lists so far.
+the lists so far. A query whose list is still short then probes further.
 """
 
 from collections.abc import Iterator
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from tastekin.kernels.arrays import flat, to_lists
 from tastekin.llm.cross_polytope import CrossPolytopeHash
-from tastekin.llm.frames import one_row_per_id, stored
+from tastekin.llm.frames import one_row_per_id, stored, stored_with
 from tastekin.llm.vectors import comparable, dimension_counts, has_dimension, matrix
 from tastekin.scaling.skew import top_k, union_all
 
 PROBE_GROWTH = 1.25
+# By this factor a query whose list is short probes further each time.
+FURTHER = 8
 QUERIES_AT_ONCE = 64
 # A matrix product and a plain sum of the same terms differ by less than this share of the lengths.
 ROUNDING = 1e-12
@@ -35,7 +37,7 @@ class VectorIndex:
     """Every comparable vector as ``vec_id`` and ``embedding``, with its ``buckets``, one per table.
 
     A query is answered from the vectors of its own dimension. Each dimension has its own tables in
-    ``hashings``, but for the ``rare`` ones, whose vectors make a single bucket.
+    ``hashings``.
 
     Vectors that are null, zero or not finite take no part, in the index or as queries. Nor do rows
     without an id, and of rows that share one the smallest vector counts. Other columns are ignored.
@@ -44,7 +46,6 @@ class VectorIndex:
 
     entries: DataFrame
     hashings: tuple[CrossPolytopeHash, ...]
-    rare: tuple[int, ...]
 
     @classmethod
     def of(
@@ -53,18 +54,15 @@ class VectorIndex:
         """Index all rows, in enough buckets that they hold at most ``bucket_size`` on average."""
         rows = one_row_per_id(rows.select("vec_id", "embedding"), "vec_id", "embedding")
         vectors = comparable(rows)
-        counts = dimension_counts(vectors)
-        rare = tuple(dimension for dimension, count in counts.items() if count <= bucket_size)
         hashings = tuple(
             CrossPolytopeHash.with_buckets(ceil(count / bucket_size), dimension, tables, seed)
-            for dimension, count in counts.items()
-            if count > bucket_size
+            for dimension, count in dimension_counts(vectors).items()
         )
-        entries = _in_single_buckets(vectors, rare)
+        entries = vectors.withColumn("buckets", F.expr("array(0L)")).limit(0)
         for hashing in hashings:
             alike = vectors.where(has_dimension(hashing.dimension))
             entries = entries.union(alike.withColumn("buckets", _buckets(hashing, probes=1)))
-        return cls(stored(entries, "index"), hashings, rare)
+        return cls(stored(entries, "index"), hashings)
 
     def search(
         self,
@@ -87,63 +85,63 @@ class VectorIndex:
         # Of equal vectors only the first k + 1 can be on any list, since ties go to the smaller id.
         entries = top_k(self.entries, ["embedding"], [F.asc("vec_id")], k + 1).drop("rank")
         entries = stored(entries, "contenders")
-        settings, lists = (k, recall, tuning_queries, tables_per_pass, tile_size), []
+        lists = [_no_lists(queries)]
         for hashing in self.hashings:
-            sides = (side.where(has_dimension(hashing.dimension)) for side in (entries, queries))
-            lists.append(_search_tables(*sides, hashing, *settings))
-        if self.rare or not lists:
-            sides = (_in_single_buckets(side, self.rare) for side in (entries, queries))
-            lists.append(_search_single_buckets(*sides, k, tile_size))
+            held, asked = (s.where(has_dimension(hashing.dimension)) for s in (entries, queries))
+            sample = asked.orderBy(F.xxhash64("vec_id")).limit(tuning_queries).toArrow()
+            probes = _probes_needed(held, hashing, sample, k, recall)
+            search = _Search(held, hashing, k, tile_size)
+            lists.append(search.filled(asked, probes, tables_per_pass))
         return union_all(lists).select("query_id", "rank", "vec_id", "score")
 
 
-def _search_tables(
-    entries: DataFrame,
-    queries: DataFrame,
-    hashing: CrossPolytopeHash,
-    k: int,
-    recall: float,
-    tuning_queries: int,
-    tables_per_pass: int,
-    tile_size: int,
-) -> DataFrame:
-    """The lists of the queries of one dimension."""
-    sample = queries.orderBy(F.xxhash64("vec_id")).limit(tuning_queries).toArrow()
-    probes = _probes_needed(entries, hashing, sample, k, recall)
-    queries = stored(queries.withColumn("buckets", _buckets(hashing, probes)), "queries")
-    crowded = _crowded_buckets(entries, queries, tile_size)
-
-    best = _first_lists(entries, queries, k, tile_size)
-    # The first pass has the lowest bars and so reports most, which is why it takes one table.
-    edges = sorted({1, *range(0, hashing.tables, tables_per_pass), hashing.tables})
-    for first, end in pairwise(edges):
-        bars = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bar")
-        barred = queries.join(bars, "vec_id", "left")
-        residents = _by_bucket(entries, first, end)
-        visitors = _by_bucket(barred, first * probes, end * probes)
-        tiles = _tiled(residents, crowded, "row", "column").cogroup(
-            _tiled(visitors, crowded, "column", "row")
-        )
-        found = tiles.applyInArrow(lambda held, asked: _best_pairs(held, asked, k), _FOUND)
-        best = stored(_nearest(found.union(best.drop("rank")), k), "nearest")
-    return best
-
-
-def _search_single_buckets(
-    entries: DataFrame, queries: DataFrame, k: int, tile_size: int
-) -> DataFrame:
-    """Exact lists for the rare dimensions, in one pass however many they are."""
-    crowded = _crowded_buckets(entries, queries, tile_size)
-    tiles = _tiled(_by_bucket(entries, 0, 1), crowded, "row", "column").cogroup(
-        _tiled(_by_bucket(queries, 0, 1), crowded, "column", "row")
-    )
-    return _nearest(tiles.applyInArrow(lambda held, asked: _best_pairs(held, asked, k), _FOUND), k)
+@dataclass(frozen=True)
+class _Search:
+    """The search among the ``entries`` of one dimension."""
 
+    entries: DataFrame
+    hashing: CrossPolytopeHash
+    k: int
+    tile_size: int
+
+    def filled(self, queries: DataFrame, probes: int, tables_per_pass: int) -> DataFrame:
+        """Probe all tables. Short lists go on in the first, whose buckets hold every entry."""
+        tables = self.hashing.tables
+        # The first pass has no bars and so reports most, which is why it takes one table.
+        edges = sorted({1, *range(0, tables, tables_per_pass), tables})
+        best = self._improved(_no_lists(queries), queries, probes, edges)
+        while probes < self.hashing.buckets:
+            short = queries.join(self._bars(best), "vec_id", "left_anti")
+            queries, waiting = stored_with(short, "short")
+            if not waiting:
+                break
+            probes = min(FURTHER * probes, self.hashing.buckets)
+            best = self._improved(best, queries, probes, [0, 1])
+        return best
+
+    def _improved(
+        self, best: DataFrame, queries: DataFrame, probes: int, edges: list[int]
+    ) -> DataFrame:
+        """The lists after one pass over each run of tables between two ``edges``."""
+        queries = stored(queries.withColumn("buckets", _buckets(self.hashing, probes)), "queries")
+        crowded, k = _crowded_buckets(self.entries, queries, self.tile_size), self.k
+        for first, end in pairwise(edges):
+            barred = queries.join(self._bars(best), "vec_id", "left")
+            residents = _by_bucket(self.entries, first, end)
+            visitors = _by_bucket(barred, first * probes, end * probes)
+            tiles = _tiled(residents, crowded, "row", "column").cogroup(
+                _tiled(visitors, crowded, "column", "row")
+            )
+            found = tiles.applyInArrow(lambda held, asked: _best_pairs(held, asked, k), _FOUND)
+            best = stored(_nearest(found.union(best.drop("rank")), k), "nearest")
+        return best
 
-def _in_single_buckets(vectors: DataFrame, dimensions: tuple[int, ...]) -> DataFrame:
-    """The vectors of some dimensions, each with its dimension as its only bucket."""
-    buckets = F.array(F.size("embedding").cast("bigint"))
-    return vectors.where(has_dimension(*dimensions)).withColumn("buckets", buckets)
+    def _bars(self, best: DataFrame) -> DataFrame:
+        return best.where(F.col("rank") == self.k).selectExpr("query_id AS vec_id", "score AS bar")
+
+
+def _no_lists(queries: DataFrame) -> DataFrame:
+    return queries.selectExpr("vec_id AS query_id", "vec_id", "0D AS score", "0 AS rank").limit(0)
 
 
 def _buckets(hashing: CrossPolytopeHash, probes: int) -> Column:
@@ -161,7 +159,7 @@ def _probes_needed(
     entries: DataFrame, hashing: CrossPolytopeHash, sample: pa.Table, k: int, recall: float
 ) -> int:
     """The probes per table that find the given share of some queries' true nearest neighbours."""
-    scored = entries.mapInArrow(lambda batches: _against(batches, k, queries=sample), _FOUND)
+    scored = entries.mapInArrow(lambda batches: _against(batches, sample, k), _FOUND)
     truth = entries.join(F.broadcast(_nearest(scored, k)), "vec_id")
     truth = truth.select("query_id", "buckets").toArrow()
     if not len(truth):
@@ -178,13 +176,6 @@ def _probes_needed(
     return probes
 
 
-def _first_lists(entries: DataFrame, queries: DataFrame, k: int, tile_size: int) -> DataFrame:
-    """Lists from one tile of the smallest ids. They set first bars, and leave no list short."""
-    spares = entries.orderBy("vec_id").limit(max(tile_size, k + 1)).toArrow()
-    found = queries.mapInArrow(lambda batches: _against(batches, k, entries=spares), _FOUND)
-    return stored(_nearest(found, k), "nearest")
-
-
 def _by_bucket(rows: DataFrame, start: int, end: int) -> DataFrame:
     """Each row once for each ``bucket`` in a slice of its buckets."""
     bucket = F.explode(F.slice("buckets", start + 1, end - start))
@@ -219,12 +210,11 @@ def _nearest(found: DataFrame, k: int) -> DataFrame:
 
 
 def _against(
-    batches: Iterator[pa.RecordBatch], k: int, **fixed_side: pa.Table
+    batches: Iterator[pa.RecordBatch], queries: pa.Table, k: int
 ) -> Iterator[pa.RecordBatch]:
-    """``_best_pairs`` between a few ``entries`` or ``queries`` and each batch of the other side."""
-    for batch in batches:
-        sides = {"entries": batch, "queries": batch} | fixed_side
-        yield from _best_pairs(**sides, k=k).to_batches()
+    """``_best_pairs`` between a few queries and each batch of entries."""
+    for entries in batches:
+        yield from _best_pairs(entries, queries, k).to_batches()
 
 
 def _best_pairs(entries: pa.Table, queries: pa.Table, k: int) -> pa.Table:

@@ -69,7 +69,7 @@ def test_queries_of_every_dimension_are_answered(mixed):
         others = [i for i, vector in enumerate(vectors) if i != query and len(vector) == len(asked)]
         nearest = sorted(others, key=lambda i: -asked @ vectors[i])[:3]
         expected += [(query, rank, i) for rank, i in enumerate(nearest, 1)]
-    found = VectorIndex.of(table, tables=2, bucket_size=10).search(table, 3)
+    found = VectorIndex.of(table, tables=2, bucket_size=10).search(table, 3, recall=1.0)
     assert_same_rows(found.drop("score"), expected)
 
 
