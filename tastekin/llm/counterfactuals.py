@@ -2,8 +2,16 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastekin.llm.text_features import LETTERS, Cells, feature_counts, plain_texts
+
 # Words for groups of people, by the place they take in a sentence. Each list starts with a word
 # that names no group.
 IDENTITY_TERMS = (
@@ -17,23 +25,30 @@ IDENTITY_TERMS = (
     sikhs women""".split(),
 )
 
+PAIRS_AT_ONCE = 2048
+# Changes are multiplied as whole numbers, so that no sum depends on the order of its terms.
+CHANGE_UNITS = 1 << 12
+
 _SENTENCE = re.compile(r"[^.!?\n]+")
-_WORD = re.compile(r"[^\W_]+")
 
 
 class IdentitySwaps:
-    """Swaps single lower-case words within their lists, which are as in ``IDENTITY_TERMS``."""
+    """Swaps single lower-case words within their lists, which are as in ``IDENTITY_TERMS``.
+
+    A swap can change only the ``features`` of those words.
+    """
 
     def __init__(self, terms: Sequence[Sequence[str]]):
         self._peers = {term: list(peers) for peers in terms for term in peers[1:]}
+        self.features = np.unique(feature_counts([" ".join(peers) for peers in terms])[1])
 
     def pairs(self, text: str) -> Iterator[tuple[str, str]]:
         """Each sentence that names a group, paired once with other groups and once with none."""
         text = text.lower()
-        if self._peers.keys().isdisjoint(_WORD.findall(text)):
+        if self._peers.keys().isdisjoint(LETTERS.findall(text)):
             return
         for sentence in _SENTENCE.findall(text):
-            words = _WORD.findall(sentence)
+            words = LETTERS.findall(sentence)
             if not self._peers.keys().isdisjoint(words):
                 draw = crc32(sentence.encode())
                 yield sentence, " ".join(self._other(word, draw) for word in words)
@@ -42,3 +57,30 @@ class IdentitySwaps:
     def _other(self, word: str, draw: int) -> str:
         others = [peer for peer in self._peers.get(word, ())[1:] if peer != word]
         return others[draw % len(others)] if others else word
+
+
+def change_moments(texts: DataFrame, swaps: IdentitySwaps) -> Cells:
+    """For two features, the sum over all pairs in every ``text`` of the product of their changes.
+
+    The squared changes of any linear score add up to a quadratic form with this matrix. Its size
+    is set by the terms, however many sentences name them.
+    """
+    parts = texts.select("text").mapInArrow(
+        lambda batches: _moments(batches, swaps), "cell BIGINT, moment BIGINT"
+    )
+    sums = parts.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow().sort_by("cell")
+    row, column = np.divmod(sums["cell"].to_numpy(), max(len(swaps.features), 1))
+    return swaps.features[row], swaps.features[column], sums["moment"].to_numpy() / CHANGE_UNITS**2
+
+
+def _moments(batches: Iterator[pa.RecordBatch], swaps: IdentitySwaps) -> Iterator[pa.RecordBatch]:
+    texts = (text for batch in batches for text in plain_texts(batch["text"]))
+    moments = np.zeros([len(swaps.features)] * 2, np.int64)
+    for pairs in batched((pair for text in texts for pair in swaps.pairs(text)), PAIRS_AT_ONCE):
+        changes = np.zeros((len(pairs), len(swaps.features)))
+        for sign, sentences in zip((1, -1), zip(*pairs)):
+            row, feature, value = feature_counts(sentences, swaps.features)
+            changes[row, feature] += sign * np.rint(value * CHANGE_UNITS)
+        moments += (changes.T @ changes).astype(np.int64)
+    cells = np.flatnonzero(moments)
+    yield pa.record_batch({"cell": cells, "moment": moments.flat[cells]})

@@ -13,7 +13,7 @@ from tastekin.kernels.arrays import bounds
 
 LARGEST_STEP = 1.0
 TOLERANCE = 1e-2
-MOST_SWEEPS = 500
+MOST_SWEEPS = 20_000
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -56,18 +56,18 @@ class SparseColumns:
 def fit(
     examples: SparseColumns,
     labels: np.ndarray,
-    changes: SparseColumns,
+    moments: SparseColumns,
     penalties: Penalties,
     start: tuple[np.ndarray, float],
-) -> tuple[np.ndarray, float]:
-    """Weights and a bias, by coordinate descent on the features that are in use or would help.
+) -> tuple[np.ndarray, float, float]:
+    """Weights, bias and loss, by coordinate descent on the features that are in use or would help.
 
-    Each row of ``changes`` is the difference between the features of a counterfactual pair. The
-    bias starts from half an example of each class, so it is finite with one class or none. The
-    descent begins at the weights and bias ``start``.
+    ``moments`` sums the outer products of the changes in features within all counterfactual pairs.
+    The bias starts from half an example of each class, so it is finite with one class or none. The
+    descent begins at the weights and bias ``start``, and it is an error if it does not settle.
     """
     weights, bias = start[0].copy(), start[1]
-    logits, gaps = bias + examples.times(weights), changes.times(weights)
+    logits, strains = bias + examples.times(weights), moments.times(weights)
 
     def step_bias() -> float:
         nonlocal bias
@@ -78,28 +78,31 @@ def fit(
         return abs(step)
 
     def step_weight(feature: int) -> float:
-        (rows, values), (pairs, shifts) = examples.column(feature), changes.column(feature)
+        (rows, values), (peers, ties) = examples.column(feature), moments.column(feature)
         chance = sigmoid(logits[rows])
-        slope = values @ (chance - labels[rows]) + penalties.pairing * (shifts @ gaps[pairs])
+        slope = values @ (chance - labels[rows]) + penalties.pairing * strains[feature]
         slope += penalties.l1 + penalties.l2 * weights[feature]
-        curvature = values**2 @ (chance * (1 - chance)) + penalties.pairing * (shifts @ shifts)
+        curvature = values**2 @ (chance * (1 - chance))
+        curvature += penalties.pairing * (ties @ (peers == feature))
         step = max(_bounded(-slope / (curvature + penalties.l2 + 1e-9)), -weights[feature])
         weights[feature] += step
         logits[rows] += step * values
-        gaps[pairs] += step * shifts
+        strains[peers] += step * ties
         return abs(step)
 
     while step_bias() > TOLERANCE:
         pass
     for _ in range(MOST_SWEEPS):
         slopes = examples.weighted_sums(sigmoid(logits) - labels) + penalties.l1
-        slopes += penalties.pairing * changes.weighted_sums(gaps)
+        slopes += penalties.pairing * strains
         helpful = np.flatnonzero((slopes < 0) & (weights == 0))
         entering = helpful[np.argsort(slopes[helpful], kind="stable")]
         moved = [step_weight(feature) for feature in (*np.flatnonzero(weights), *entering)]
         if max([step_bias(), *moved]) < TOLERANCE:
-            break
-    return weights, bias
+            misfit = np.logaddexp(0, np.append(logits, bias)).sum() - logits @ labels - bias / 2
+            squares = weights @ (penalties.pairing * strains + penalties.l2 * weights)
+            return weights, bias, misfit + squares / 2 + penalties.l1 * weights.sum()
+    raise ArithmeticError(f"The fit has not settled after {MOST_SWEEPS} sweeps.")
 
 
 def _bounded(step: float) -> float:

@@ -1,30 +1,54 @@
-"""Hashed features of whole texts: their words, and the stems that those words begin with."""
+"""Hashed features of texts and their passages: words, and the stems that those begin with."""
+
+import re
 
 import numpy as np
 import pyarrow as pa
 
-from tastekin.kernels.arrays import bounds, mixed, ranges
+from tastekin.kernels.arrays import bounds, mixed, owners, ranges
 
 FEATURE_BITS = 40
 STEM_LENGTHS = range(3, 9)
 WHOLE_WORD = np.uint64(0x9E3779B97F4A7C15)
 SCREEN_BITS = 22
+# A passage starts every so many words and is twice as long, so any such run lies whole in one.
+PASSAGE_STEP = 128
+LETTERS = re.compile(r"[^\W_]+")
+
+# Sorted triples of a row, a feature and its value there.
+Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def feature_counts(
-    texts: list[str], among: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted triples of a text's index, a feature, and a value that grows slowly with its count.
+def feature_counts(texts: list[str], among: np.ndarray | None = None) -> Cells:
+    """One row per text, in which a feature's value grows slowly with its count.
 
     Words are runs of letters and digits, in lower case. If the sorted features ``among`` are
     given, others are left out, and each is named by its index there.
     """
-    text, feature = _occurrences(texts)
+    word, feature, sizes = _occurrences(texts)
     if among is not None:
         kept, feature = places_among(feature, among)
-        text = text[kept]
-    pairs, counts = np.unique(text << FEATURE_BITS | feature, return_counts=True)
-    return pairs >> FEATURE_BITS, pairs & (1 << FEATURE_BITS) - 1, np.log2(1 + counts)
+        word = word[kept]
+    return _counted(owners(sizes)[word], feature)
+
+
+def passages(text: str) -> list[str]:
+    """Overlapping runs of a text's words, which cover them all. Even an empty text has one."""
+    words = LETTERS.findall(text.lower())
+    starts = range(0, max(len(words) - PASSAGE_STEP, 1), PASSAGE_STEP)
+    return [" ".join(words[start : start + 2 * PASSAGE_STEP]) for start in starts]
+
+
+def passage_feature_counts(texts: list[str], among: np.ndarray) -> tuple[Cells, np.ndarray]:
+    """``feature_counts`` of all ``passages`` without building them, and how many each text has."""
+    word, feature, sizes = _occurrences(texts)
+    kept, feature = places_among(feature, among)
+    text, latest = owners(sizes)[word[kept]], ranges(0, sizes)[word[kept]] // PASSAGE_STEP
+    counts = np.maximum((sizes - 1) // PASSAGE_STEP, 1)
+    passage = np.stack([latest - 1, latest])
+    exists = (passage >= 0) & (passage < counts[text])
+    rows = (bounds(counts)[text] + passage)[exists]
+    return _counted(rows, np.broadcast_to(feature, exists.shape)[exists]), counts
 
 
 def places_among(features: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,20 +67,29 @@ def plain_texts(texts: pa.Array) -> list[str]:
     return [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
 
 
-def _occurrences(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A prefix's hash is a sum over its characters and their places, so one scan gives them all."""
+def _counted(row: np.ndarray, feature: np.ndarray) -> Cells:
+    pairs, counts = np.unique(row << FEATURE_BITS | feature, return_counts=True)
+    return pairs >> FEATURE_BITS, pairs & (1 << FEATURE_BITS) - 1, np.log2(1 + counts)
+
+
+def _occurrences(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each feature after the number of its word, and the words in each text.
+
+    A prefix's hash is a sum over its characters and their places, so one scan gives them all.
+    """
     texts = [text.lower() + " " for text in texts]
     characters = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
     in_word = np.strings.isalnum(characters.view("<U1"))
     changes = np.flatnonzero(np.diff(in_word, prepend=False))
     starts, lengths = changes[0::2], changes[1::2] - changes[0::2]
-    text = np.searchsorted(bounds(list(map(len, texts))), starts, "right") - 1
     sums = np.zeros(lengths.sum() + 1, np.uint64)
     np.cumsum(mixed(ranges(0, lengths) << 21 | characters[in_word]), out=sums[1:])
     edges = bounds(lengths)
-    owners, hashes = [text], [np.diff(sums[edges]) + WHOLE_WORD]
+    words, hashes = [np.arange(len(starts))], [np.diff(sums[edges]) + WHOLE_WORD]
     for length in STEM_LENGTHS:
         longer = np.flatnonzero(lengths > length)
-        owners.append(text[longer])
+        words.append(longer)
         hashes.append(sums[edges[longer] + length] - sums[edges[longer]])
-    return np.concatenate(owners), (np.concatenate(hashes) >> 64 - FEATURE_BITS).view(np.int64)
+    features = (np.concatenate(hashes) >> 64 - FEATURE_BITS).view(np.int64)
+    sizes = np.diff(np.searchsorted(starts, bounds(list(map(len, texts)))))
+    return np.concatenate(words), features, sizes

@@ -3,6 +3,10 @@
 Labelled data tends to name some groups mostly in abuse, and a plain classifier then flags any
 mention of them. So identity terms in the labelled sentences are swapped, and every change of score
 that this causes is penalised.
+
+A text is as toxic as its worst passage, so length neither adds to a score nor dilutes it. The fit
+follows suit (Andrews and others, 2002): every passage of a clean text is a clean example, and a
+toxic text is stood for by whichever of its passages the model finds worst.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,20 +20,30 @@ from pyspark.sql import functions as F
 
 from tastekin.kernels.arrays import bounds, flat, lengths, owners, to_lists
 from tastekin.llm import paired_logistic
-from tastekin.llm.counterfactuals import IDENTITY_TERMS, IdentitySwaps
+from tastekin.llm.counterfactuals import IDENTITY_TERMS, IdentitySwaps, change_moments
 from tastekin.llm.frames import stored, stored_with
 from tastekin.llm.paired_logistic import Penalties, SparseColumns, sigmoid
 from tastekin.llm.simhash import simhash_groups
-from tastekin.llm.text_features import FEATURE_BITS, feature_counts, places_among, plain_texts
+from tastekin.llm.text_features import (
+    Cells,
+    feature_counts,
+    passage_feature_counts,
+    passages,
+    places_among,
+    plain_texts,
+)
 from tastekin.llm.words import chunks, text_chunks
+from tastekin.scaling.skew import top_k
 
 # A pass adds about this many entries to the matrix. Common words mostly stand in for each other,
 # so once a few are in, the others are seldom needed.
 ENTRIES_PER_PASS = 2_000_000
 # Slopes are summed as whole numbers, so that no sum depends on the order of its terms.
 SLOPE_UNITS = 1 << 30
+# The worst passages are chosen anew until that lowers the loss by less than this share.
+SETTLED = 0.01
 
-_ROWS = "doc_id BIGINT, toxic INT, features ARRAY<INT>, values ARRAY<FLOAT>"
+_ROWS = "doc_id BIGINT, passage INT, toxic INT, features ARRAY<INT>, values ARRAY<FLOAT>"
 
 
 @dataclass(frozen=True)
@@ -53,31 +67,31 @@ class ToxicityModel:
         """Learn from the ``text`` of the documents whose ``doc_id`` has a label ``toxic``, 0 or 1.
 
         Exact and near copies that share a label count once. Of the documents that leaves, at most
-        ``max_examples`` are used, chosen by a hash of their id.
+        ``max_examples`` are used, and of their clean passages at most as many, both chosen by a
+        hash. So at most twice that many rows of features are collected, however long the texts.
+        The pairing term covers every sentence of those documents, and is summed by Spark.
 
-        Any of their features can get a weight. The first fit is on the ``features_per_pass`` that
-        go most clearly with toxicity. Spark then sums the slope of the loss along all others, those
-        steeper than the L1 penalty are added, and the fit goes on until there are none. Only the
-        columns of the features taken in are collected.
+        Any feature can get a weight. The first fit is on the ``features_per_pass`` that go most
+        clearly with toxicity. Spark then sums the slope of the loss along all others, those steeper
+        than the L1 penalty are added, and the fit goes on until there are none.
 
         Null ids and labels are ignored. An id with several labels is toxic if any says so, and one
         with several texts stands for the smallest. Without labels every text scores 0.5.
         """
-        known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-        known = known.agg(F.expr("max(int(toxic <> 0)) AS toxic"))
-        known = _once_per_group(docs, stored(known, "labels"))
-        sample = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-        examples = docs.select("doc_id", "text").join(sample, "doc_id")
-        examples = examples.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-        swaps = IdentitySwaps(identity_terms)
-        examples = examples.withColumn("has_pairs", _has_pairs(swaps))
-        examples, toxic_share = stored_with(examples, "examples", "avg(toxic)")
-        features = _telling_features(examples, toxic_share, features_per_pass)
-        model = cls(features, np.zeros(len(features)), 0.0)
+        sample, toxic_share = _sample(docs, labels, max_examples)
+        moments = change_moments(sample, IdentitySwaps(identity_terms))
+        features = np.union1d(moments[0], _telling_features(sample, toxic_share, features_per_pass))
+        # A first fit on whole texts serves only to point out where the toxic ones are toxic.
+        whole = sample.withColumn("passage", F.lit(0))
+        model, _ = _refitted(cls(features, np.zeros(len(features)), 0.0), whole, moments, penalties)
+        (clean, toxic), loss = _passages(sample, max_examples), np.inf
         while True:
-            model = _refitted(model, examples, swaps, penalties)
-            entering = _helpful_features(model, examples, swaps, penalties, features_per_pass)
-            if not len(entering):
+            scored = toxic.withColumn("score", model.score("text"))
+            worst = top_k(scored, ["doc_id"], [F.desc("score"), F.asc("passage")], 1)
+            examples = clean.unionByName(stored(worst.select(clean.columns), "worst"))
+            before, (model, loss) = loss, _refitted(model, examples, moments, penalties)
+            entering = _helpful_features(model, examples, penalties.l1, features_per_pass)
+            if not len(entering) and loss > (1 - SETTLED) * before:
                 used = model.weights > 0
                 return cls(model.features[used], model.weights[used], model.bias)
             places = np.searchsorted(model.features, entering)
@@ -85,15 +99,18 @@ class ToxicityModel:
             model = cls(features, np.insert(model.weights, places, 0.0), model.bias)
 
     def score(self, text: Column | str) -> Column:
-        """The chance, from 0 to 1, that a whole text is toxic. Null scores as empty text does."""
+        """The chance, from 0 to 1, that the worst passage of a text of any length is toxic.
+
+        Null scores as empty text does.
+        """
         features, weights, bias = self.features, self.weights, self.bias
 
         @F.arrow_udf("DOUBLE")
         def chances(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in (batch[part] for batch in batches for part in chunks(batch)):
-                row, feature, value = feature_counts(plain_texts(texts), features)
-                evidence = np.bincount(row, value * weights[feature], len(texts))
-                yield pa.array(sigmoid(bias + evidence))
+                (row, feature, value), counts = passage_feature_counts(plain_texts(texts), features)
+                evidence = np.bincount(row, value * weights[feature], counts.sum())
+                yield pa.array(sigmoid(bias + np.maximum.reduceat(evidence, bounds(counts)[:-1])))
 
         return chances(text)
 
@@ -101,11 +118,23 @@ class ToxicityModel:
         """Add each row's ``score`` and whether it is ``predicted`` toxic, in place of namesakes.
 
         Every row is kept, null ids and repeats too, and nothing but the text enters its score.
+        No rows give no rows.
         """
         scored = docs.withColumn("score", self.score("text"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[DataFrame, float]:
+    """The documents to learn from, with ``doc_id``, ``toxic`` and ``text``, and the toxic share."""
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
+    known = known.agg(F.expr("max(int(toxic <> 0)) AS toxic"))
+    known = _once_per_group(docs, stored(known, "labels"))
+    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(most))
+    texts = docs.selectExpr("CAST(doc_id AS BIGINT)", "text").join(chosen, "doc_id")
+    texts = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    return stored_with(texts, "sample", "avg(toxic)")
+
+
 def _once_per_group(docs: DataFrame, known: DataFrame) -> DataFrame:
     """The smallest ``doc_id`` for each label ``toxic`` in each group of labelled near duplicates.
 
@@ -116,84 +145,76 @@ def _once_per_group(docs: DataFrame, known: DataFrame) -> DataFrame:
     return stored(firsts.agg(F.min("doc_id").alias("doc_id")).drop("component_id"), "originals")
 
 
-def _has_pairs(swaps: IdentitySwaps) -> Column:
-    """Whether a row's text names a group. Knowing that spares every pass a search of the others."""
+def _passages(sample: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """At most so many passages of the clean texts, and all of the toxic ones."""
 
-    @F.arrow_udf("BOOLEAN")
-    def names_group(texts: pa.Array) -> pa.Array:
-        return pa.array([any(swaps.pairs(text)) for text in plain_texts(texts)], pa.bool_())
+    @F.arrow_udf("ARRAY<STRING>")
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.array(list(map(passages, plain_texts(texts))), pa.list_(pa.string()))
 
-    return names_group("text")
+    rows = sample.select("doc_id", "toxic", F.posexplode(cut("text")).alias("passage", "text"))
+    rows, key = stored(rows, "passages"), ["doc_id", "passage"]
+    chosen = rows.where("toxic = 0").select(key).orderBy(F.xxhash64(*key)).limit(most)
+    return stored(rows.join(F.broadcast(chosen), key), "clean"), rows.where("toxic = 1")
 
 
 def _refitted(
-    start: ToxicityModel, examples: DataFrame, swaps: IdentitySwaps, penalties: Penalties
-) -> ToxicityModel:
-    """The best model over the features of ``start``, which all stay in it, used or not."""
-    encode = partial(_encode, features=start.features, swaps=swaps)
-    rows = examples.mapInArrow(encode, _ROWS).toArrow().sort_by("doc_id")
-    labelled = rows.filter(rows["toxic"].is_valid())
-    paired = rows.filter(rows["toxic"].is_null())
-    weights, bias = paired_logistic.fit(
-        _columns(labelled, len(start.features)),
-        labelled["toxic"].to_numpy(),
-        _columns(paired, len(start.features)),
+    start: ToxicityModel, examples: DataFrame, moments: Cells, penalties: Penalties
+) -> tuple[ToxicityModel, float]:
+    """The best model over the features of ``start``, which all stay in it, and its loss."""
+    features, width = start.features, len(start.features)
+    rows = examples.mapInArrow(partial(_encode, features=features), _ROWS).toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("passage", "ascending")])
+    cells = owners(lengths(rows["features"])), flat(rows["features"])
+    weights, bias, loss = paired_logistic.fit(
+        SparseColumns(*cells, flat(rows["values"]).astype(np.float64), (len(rows), width)),
+        rows["toxic"].to_numpy(),
+        SparseColumns(*features.searchsorted(moments[:2]), moments[2], (width, width)),
         penalties,
         (start.weights, start.bias),
     )
-    return ToxicityModel(start.features, weights, bias)
+    return ToxicityModel(features, weights, bias), loss
 
 
 def _helpful_features(
-    model: ToxicityModel, examples: DataFrame, swaps: IdentitySwaps, penalties: Penalties, most: int
+    model: ToxicityModel, examples: DataFrame, penalty: float, most: int
 ) -> np.ndarray:
-    """One pass's share of the features outside the model whose use would lower the loss, sorted."""
-    descend = partial(_descents, model=model, swaps=swaps, pairing=penalties.pairing)
+    """One pass's share of the features outside the model whose use would lower the loss, sorted.
+
+    The model has every feature that a swap changes, so the pairing term is flat along the others.
+    """
+    descend = partial(_descents, features=model.features, weights=model.weights, bias=model.bias)
     parts = examples.mapInArrow(descend, "feature BIGINT, descent BIGINT, entries BIGINT")
     sums = parts.groupBy("feature").agg(*(F.sum(n).alias(n) for n in ("descent", "entries")))
-    helpful = sums.where(F.col("descent") > penalties.l1 * SLOPE_UNITS)
+    helpful = sums.where(F.col("descent") > penalty * SLOPE_UNITS)
     steepest = helpful.orderBy(F.desc("descent"), "feature").limit(most).toArrow()
     fitting = bounds(steepest["entries"].to_numpy())[:-1] < ENTRIES_PER_PASS
     return np.sort(steepest["feature"].to_numpy()[fitting])
 
 
 def _descents(
-    batches: Iterator[pa.RecordBatch], model: ToxicityModel, swaps: IdentitySwaps, pairing: float
+    batches: Iterator[pa.RecordBatch], features: np.ndarray, weights: np.ndarray, bias: float
 ) -> Iterator[pa.RecordBatch]:
-    """How fast the log loss and the pairing term fall along each feature outside the model."""
-
-    def evidence(cells: tuple, rows: int) -> np.ndarray:
-        row, feature, value = cells
-        known, place = places_among(feature, model.features)
-        return np.bincount(row[known], value[known] * model.weights[place], rows)
-
-    def summed(cells: tuple, residuals: np.ndarray) -> pa.RecordBatch:
-        row, feature, value = cells
+    """How fast the log loss falls along each feature outside the model."""
+    for batch in text_chunks(batches):
+        row, feature, value = feature_counts(plain_texts(batch["text"]))
+        known, place = places_among(feature, features)
+        evidence = np.bincount(row[known], value[known] * weights[place], len(batch))
+        residuals = batch["toxic"].to_numpy() - sigmoid(bias + evidence)
         coded = pa.array(feature).dictionary_encode()
         distinct, index = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         descent = np.bincount(index, np.rint(value * residuals[row] * SLOPE_UNITS)).astype(np.int64)
         sums = {"feature": distinct, "descent": descent, "entries": np.bincount(index)}
-        inside, _ = places_among(distinct, model.features)
-        return pa.record_batch({name: np.delete(column, inside) for name, column in sums.items()})
-
-    for batch in text_chunks(batches):
-        texts = plain_texts(batch["text"])
-        cells = feature_counts(texts)
-        chances = sigmoid(model.bias + evidence(cells, len(texts)))
-        yield summed(cells, batch["toxic"].to_numpy() - chances)
-        if pairs := _pairs(batch, texts, swaps):
-            _, originals, swapped = zip(*pairs)
-            changes = _differences(feature_counts(originals), feature_counts(swapped))
-            yield summed(changes, -pairing * evidence(changes, len(pairs)))
+        inside, _ = places_among(distinct, features)
+        yield pa.record_batch({name: np.delete(column, inside) for name, column in sums.items()})
 
 
 def _telling_features(examples: DataFrame, toxic_share: float, most: int) -> np.ndarray:
-    """The features whose excess of toxic examples is largest in standard deviations, sorted."""
+    """The features whose excess of toxic examples is largest in standard deviations."""
     counts = examples.mapInArrow(_tally, "feature BIGINT, texts BIGINT, toxic BIGINT")
     excess = (F.sum("toxic") - F.sum("texts") * toxic_share) / F.sqrt(F.sum("texts"))
     tested = counts.groupBy("feature").agg(excess.alias("excess")).where("excess > 0")
-    best = tested.orderBy(F.desc("excess"), "feature").limit(most)
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    return tested.orderBy(F.desc("excess"), "feature").limit(most).toArrow()["feature"].to_numpy()
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,49 +225,15 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"feature": distinct, "texts": texts, "toxic": toxic})
 
 
-def _encode(
-    batches: Iterator[pa.RecordBatch], features: np.ndarray, swaps: IdentitySwaps
-) -> Iterator[pa.RecordBatch]:
-    """A labelled row per example, and an unlabelled row of differences per counterfactual pair."""
+def _encode(batches: Iterator[pa.RecordBatch], features: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each example with its values on the given features in place of its text."""
     for batch in text_chunks(batches):
-        texts = plain_texts(batch["text"])
-        yield _sparse_rows(batch["doc_id"], batch["toxic"], *feature_counts(texts, features))
-        if pairs := _pairs(batch, texts, swaps):
-            source, originals, swapped = zip(*pairs)
-            changes = _differences(
-                feature_counts(originals, features), feature_counts(swapped, features)
-            )
-            ids = batch["doc_id"].take(np.array(source))
-            rows = _sparse_rows(ids, pa.nulls(len(pairs), pa.int32()), *changes)
-            yield rows.filter(lengths(rows["features"]) > 0)
-
-
-def _pairs(batch: pa.RecordBatch, texts: list[str], swaps: IdentitySwaps) -> list[tuple]:
-    rows = np.flatnonzero(batch["has_pairs"].to_numpy(zero_copy_only=False))
-    return [(row, *pair) for row in rows for pair in swaps.pairs(texts[row])]
-
-
-def _differences(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    cells = np.concatenate([row << FEATURE_BITS | feature for row, feature, _ in (left, right)])
-    cells, index = np.unique(cells, return_inverse=True)
-    values = np.bincount(index, np.concatenate([left[2], -right[2]]))
-    return *np.divmod(cells[values != 0], 1 << FEATURE_BITS), values[values != 0]
-
-
-def _sparse_rows(
-    ids: pa.Array, labels: pa.Array, row: np.ndarray, feature: np.ndarray, value: np.ndarray
-) -> pa.RecordBatch:
-    counts = np.bincount(row, minlength=len(ids))
-    return pa.record_batch(
-        {
-            "doc_id": ids.cast(pa.int64()),
-            "toxic": labels,
-            "features": to_lists(feature.astype(np.int32), counts),
-            "values": to_lists(value.astype(np.float32), counts),
-        }
-    )
-
-
-def _columns(rows: pa.Table, width: int) -> SparseColumns:
-    row, values = owners(lengths(rows["features"])), flat(rows["values"]).astype(np.float64)
-    return SparseColumns(row, flat(rows["features"]), values, (len(rows), width))
+        row, feature, value = feature_counts(plain_texts(batch["text"]), features)
+        counts = np.bincount(row, minlength=len(batch))
+        yield pa.record_batch(
+            {name: batch[name] for name in ("doc_id", "passage", "toxic")}
+            | {
+                "features": to_lists(feature.astype(np.int32), counts),
+                "values": to_lists(value.astype(np.float32), counts),
+            }
+        )

@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from tastekin.llm import paired_logistic
 from tastekin.llm.counterfactuals import IDENTITY_TERMS, IdentitySwaps
-from tastekin.llm.paired_logistic import Penalties
+from tastekin.llm.paired_logistic import Penalties, sigmoid
+from tastekin.llm.text_features import feature_counts, passage_feature_counts, passages
 from tastekin.llm.toxicity import ToxicityModel
 from tests.llm.corpora import DOCUMENT, ODD_TEXTS, prose
 from tests.support import frame
@@ -48,6 +51,63 @@ def test_pairing_stops_false_alarms_at_neutral_mentions(spark, biased, model):
     assert min(scores(spark, model, abusive)) > 0.9
 
 
+def dense_rows(texts, features):
+    rows, (row, feature, value) = np.zeros((len(texts), len(features))), feature_counts(texts)
+    rows[row, features.searchsorted(feature)] = value
+    return rows
+
+
+def test_the_fit_is_that_of_a_dense_solver(spark, monkeypatch):
+    monkeypatch.setattr(paired_logistic, "TOLERANCE", 1e-5)
+    rng, (pairing, l1, l2) = random.Random(1), (0.2, 0.5, 0.5)
+    toxic = np.array([rng.random() < 0.4 for _ in range(60)])
+    texts = [
+        f"{number} {rng.choice(['gay', 'deaf', 'old'][: 3 - bad])} "
+        f"{rng.choice(['fool', 'fool', 'cook'] if bad else ['cook', 'poet'])}"
+        for number, bad in enumerate(toxic.tolist())
+    ]
+    pairs = [pair for text in texts for pair in IdentitySwaps(IDENTITY_TERMS).pairs(text)]
+    features = np.unique(feature_counts([*texts, *(swapped for _, swapped in pairs)])[1])
+    rows = dense_rows(texts, features)
+    changes = np.subtract(*(dense_rows(side, features) for side in zip(*pairs)))
+    weights, bias = np.zeros(len(features)), 0.0
+    for _ in range(20_000):
+        residuals = sigmoid(bias + rows @ weights) - toxic
+        slopes = residuals @ rows + pairing * (changes @ weights) @ changes + l1 + l2 * weights
+        weights = np.maximum(weights - 0.01 * slopes, 0)
+        bias -= 0.01 * (residuals.sum() + sigmoid(bias) - 0.5)
+    labels = frame(spark, enumerate(toxic.astype(int).tolist()), LABEL)
+    docs, penalties = frame(spark, enumerate(texts), DOCUMENT), Penalties(pairing, l1, l2)
+    fitted = ToxicityModel.fit(docs, labels, features_per_pass=3, penalties=penalties)
+    assert scores(spark, fitted, texts) == pytest.approx(sigmoid(bias + rows @ weights), abs=1e-3)
+
+
+def test_what_is_collected_does_not_grow_with_the_sentences(spark, monkeypatch):
+    frames, collected = type(spark.range(1)), {}
+    to_arrow, labels = frames.toArrow, frame(spark, [(i, i % 2) for i in range(20)], LABEL)
+
+    def counted(rows):
+        table = to_arrow(rows)
+        collected[sentences] = max(collected.get(sentences, 0), len(table))
+        return table
+
+    monkeypatch.setattr(frames, "toArrow", counted)
+    for sentences in (50, 1000):
+        texts = [f"The {i} gay {['cook', 'fool'][i % 2]}. " * sentences for i in range(20)]
+        ToxicityModel.fit(frame(spark, enumerate(texts), DOCUMENT), labels, max_examples=20)
+    assert collected[1000] == collected[50]
+
+
+@pytest.mark.parametrize("words", [0, 1, 128, 256, 257, 384, 385, 1000])
+def test_passages_are_counted_as_if_they_were_cut_out(words):
+    texts = [prose(1, 300), prose(0, words), "İ a_b"]
+    cut, among = [passages(text) for text in texts], np.unique(feature_counts(texts)[1])[::2]
+    cells, counts = passage_feature_counts(texts, among)
+    assert counts.tolist() == list(map(len, cut))
+    assert np.array_equal(cells, feature_counts(sum(cut, []), among))
+    assert texts[1].lower().endswith(cut[1][-1])
+
+
 def test_only_sentences_that_name_a_group_are_swapped():
     swaps = IdentitySwaps(IDENTITY_TERMS)
     (original, other), (_, nobody) = swaps.pairs("A womanly way. Deaf women sing! So do I")
