@@ -25,7 +25,8 @@ from tastekin.sources.scratch import scratch_path, short_lived_scratch, write_an
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier, trained on the folder's labelled documents, finds toxic.
 
-    Each row is judged by its text alone, a null one as if it were empty.
+    Each row is judged by its text alone, a null one as if it were empty and a long one by its
+    worst passage. Repeated rows fare alike, all columns are kept, and no rows give no rows.
     """
     return docs.where(recipe.toxicity_model(spark, sf_dir).score("text") < recipe.TOXIC_SCORE)
 
@@ -35,6 +36,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the document of smallest id from each group of SimHash near duplicates.
 
     Texts without words form one group. Rows without an id go, and each id is left once at most.
+    Long texts are read whole, all columns are kept, and no rows give no rows.
     """
     return drop_near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.MAX_DIFFERING_BITS)
 
@@ -44,7 +46,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out the passages that occurred earlier, and drop documents that had nothing else.
 
     ``n_chars`` follows the cuts. Documents without repeats, null and empty ones too, are unchanged.
-    Rows without an id go, and each id is left once at most.
+    Rows without an id go, and each id is left once at most. Long texts are read whole, all columns
+    are kept, and no rows give no rows.
     """
     wrapped = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     cut = remove_repeated_windows(wrapped, recipe.WINDOW_WORDS)
@@ -58,6 +61,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Take each document as often as its source's weight demands: not at all, once or twice.
 
     A document taken twice is two equal rows. Null is a source, and a null text has no words.
+    Repeated rows fare alike, no text is cut, all columns are kept, and no rows give no rows.
     """
     return recipe.mix(docs).select(docs, recipe.MIX_SHARE)
 
@@ -66,7 +70,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, repeats too, and place its pieces with their ``ids`` in sequences.
 
-    A null or empty text is a piece that holds just the end-of-document id.
+    A null or empty text is a piece that holds just the end-of-document id, and a long one is
+    several pieces. Of the documents' columns only ``doc_id`` is kept. No rows give no rows.
     """
     return pack(recipe.pieces(docs), recipe.SEQUENCE_TOKENS)
 

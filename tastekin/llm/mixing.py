@@ -29,7 +29,8 @@ class Mix:
     A document's size is its number of words, 0 for a null or empty text. Null is a source like any
     other. Every row is a document, with or without an id; rows equal in id and text are taken
     equally often. A source's words miss its target by at most half of one such group. No rows give
-    no rows, and the same rows give the same mix in every run.
+    no rows, and the same rows give the same mix in every run. A very long document is taken whole
+    or not at all, and other columns play no part.
 
     Attributes:
         sized: each document's ``doc_id``, ``source``, ``size`` and ``draw``.

@@ -48,7 +48,8 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``, as made by
     ``token_pieces``; any other length is a ``ValueError``. Sequences are gapless from offset 0.
     Every row is placed, repeated ones and those with null ids too, so no rows give no rows. Other
-    columns are kept, except that the two results replace their namesakes.
+    columns are kept, except that the two results replace their namesakes. Pieces of equal length
+    are dealt out by id, so reruns agree.
     """
     numbered = pieces.select(
         F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")

@@ -46,7 +46,7 @@ def simhash_groups(
 
     Texts without words, null ones too, have fingerprint 0 and link like any other. Rows without an
     id are left out, and of rows that share one the smallest text counts. Other columns are ignored,
-    and no rows give no rows.
+    and no rows give no rows. Every shingle of a text counts, however long it is.
     """
     return _groups(one_row_per_id(docs, "doc_id", "text"), shingle, max_distance, pack_size)
 

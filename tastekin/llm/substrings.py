@@ -33,7 +33,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     and ``removed``, the spans of word positions; these replace columns of the same names.
 
     Null, empty and short texts come back unchanged. Rows without an id are left out, and of rows
-    that share one the smallest text counts. No rows give no rows.
+    that share one the smallest text counts. No rows give no rows. Very long texts are read whole.
     """
     docs = one_row_per_id(docs, "doc_id", "text")
     texts = docs.selectExpr("CAST(doc_id AS BIGINT)", "text")

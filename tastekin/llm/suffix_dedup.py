@@ -37,7 +37,7 @@ def remove_repeated_strings(
     character; these replace columns of the same names. A task sorts about ``shard_bytes`` at once.
 
     A null text counts as empty. Rows without an id are left out, and of rows that share one the
-    smallest text counts. No rows give no rows.
+    smallest text counts. No rows give no rows. Very long texts are read whole.
     """
     anchoring = Anchoring(length)
     docs = one_row_per_id(docs, "doc_id", "text")

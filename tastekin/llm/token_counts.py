@@ -21,7 +21,7 @@ def with_token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     Each word is split greedily into the longest pieces of the vocabulary file (see
     ``read_pieces``). A word in which that gets stuck is unknown and counts as one token. Words of
     any length are counted in full. A null or empty text has counts of 0. Every row is kept, null
-    ids and repeats too, and the counts replace columns of the same names.
+    ids and repeats too, and the counts replace columns of the same names. No rows give no rows.
     """
     tables = docs.sparkSession.sparkContext.broadcast(vars(Automaton.of(read_pieces(vocabulary))))
 

@@ -1,5 +1,6 @@
 """The jobs and the pipeline, on the sample tables and on odd ones."""
 
+import random
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tastekin import cli
-from tastekin.llm import queries
+from tastekin.llm import nearest, queries, recipe
+from tastekin.llm.embedding_dedup import Tile
 from tastekin.llm.frames import stored
 from tastekin.llm.inputs import SCHEMAS, read_corpus_table
-from tests.llm.brute_force import repeated_places
+from tests.llm.brute_force import fingerprint, repeated_places
 from tests.llm.corpora import ODD_TEXTS, prose, repetitive_texts, words_of
 from tests.support import arrow_table, assert_same_rows, frame
 
@@ -27,9 +29,10 @@ def folder(data_dir):
     return str(data_dir / "sf0.001")
 
 
-def by_sql(query, folder, table):
+def by_sql(query, folder, *tables):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/{table}.parquet").to_view(table)
+        for table in tables:
+            connection.read_parquet(f"{folder}/{table}.parquet").to_view(table)
         return connection.sql(query).fetchall()
 
 
@@ -37,9 +40,82 @@ def by_sql(query, folder, table):
 def documents_folder(request, folder, tmp_path_factory):
     if request.param == "sample":
         return folder
-    path = tmp_path_factory.mktemp("odd") / "documents.parquet"
-    pq.write_table(arrow_table(repetitive_texts(0).items(), SCHEMAS["documents"]), path)
-    return str(path.parent)
+    path, texts = tmp_path_factory.mktemp("odd"), repetitive_texts(0)
+    tables = {
+        "documents": [(i, text, [None, "", "en"][i % 3]) for i, text in texts.items()],
+        "labels": [(i, [None, 0, 1][i // 3 % 3], i % 2) for i in texts if i % 5],
+        "benchmark": [*enumerate(ODD_TEXTS), (9, prose(0, 30)), (10, prose(0, 70))],
+    }
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), path / f"{name}.parquet")
+    return str(path)
+
+
+def test_the_filter_audit_matches_its_sql(spark, documents_folder):
+    expected = by_sql(queries.FILTER_ORDER_AUDIT_SQL, documents_folder, "documents", "labels")
+    assert len(expected) % 600 == 0 and all(map(any, zip(*expected)))
+    assert_same_rows(queries.filter_order_audit(spark, documents_folder), expected)
+
+
+def test_benchmark_overlaps_match_their_sql(spark, documents_folder):
+    expected = by_sql(queries.BENCHMARK_OVERLAPS_SQL, documents_folder, "documents", "benchmark")
+    assert {contaminated for *_, contaminated in expected} == {False, True}
+    assert_same_rows(queries.benchmark_overlaps(spark, documents_folder), expected)
+
+
+def test_hard_negatives_match_their_sql(spark, folder):
+    expected = by_sql(queries.HARD_NEGATIVES_SQL, folder, "embeddings")
+    assert expected
+    assert_same_rows(queries.hard_negatives(spark, folder), expected)
+
+
+def test_bounds_spare_most_cosines_even_of_a_small_table(spark, folder, monkeypatch):
+    bounded, left = (spark.sparkContext.accumulator(0) for _ in range(2))
+    contenders = Tile.contenders
+
+    def counted(tile, rows, other, columns, threshold):
+        assert sum(stage.shape[1] - 2 for stage in tile.stages) < tile.vectors.shape[1]
+        bounded.add(len(rows) * len(columns))
+        rows, columns = contenders(tile, rows, other, columns, threshold)
+        left.add(len(rows) * len(columns))
+        return rows, columns
+
+    monkeypatch.setattr(Tile, "contenders", counted)
+    pairs = queries.embedding_near_duplicates(spark, folder).count() ** 2 / 2
+    assert bounded.value >= pairs > 100 * left.value
+
+
+def test_nearest_embeddings_come_from_the_hash_tables(spark, data_dir, monkeypatch):
+    folder, truth = str(data_dir / "sf0.1"), """
+        SELECT a.vec_id, b.vec_id FROM embeddings a JOIN embeddings b ON a.vec_id <> b.vec_id
+        WHERE a.vec_id % 20 = 0 QUALIFY 20 >= row_number() OVER (
+            PARTITION BY a.vec_id ORDER BY list_inner_product(a.embedding, b.embedding) DESC)"""
+    truth = set(by_sql(truth, folder, "embeddings"))
+
+    def recall():
+        found = queries.nearest_embeddings(spark, folder).collect()
+        assert Counter(row.query_id for row in found) == Counter(query for query, _ in truth)
+        return len(truth & {(row.query_id, row.vec_id) for row in found}) / len(truth)
+
+    assert recall() >= 0.9
+    monkeypatch.setattr(nearest, "_probes_needed", lambda *_: 1)
+    assert recall() < 0.5
+
+
+def test_fingerprints_are_sixteen_hex_digits(spark, documents_folder):
+    texts = by_sql("SELECT doc_id, text FROM documents", documents_folder, "documents")
+    found = queries.simhash_near_duplicates(spark, documents_folder)
+    expected = [(doc_id, f"{fingerprint(text):016x}") for doc_id, text in texts]
+    assert_same_rows(found.select("doc_id", "fingerprint"), expected)
+
+
+def test_the_mix_holds_half_as_many_words_again(spark, folder):
+    rows = queries.mix_sources(spark, folder).collect()
+    texts = by_sql("SELECT doc_id, text FROM documents", folder, "documents")
+    assert {row.doc_id: row.size for row in rows} == {i: len(words_of(text)) for i, text in texts}
+    assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
+    taken, size = (sum(row[name] for row in rows) for name in ("taken", "size"))
+    assert taken == pytest.approx(1.5 * size, rel=0.03)
 
 
 def test_word_windows_match_their_sql(spark, documents_folder):
@@ -81,6 +157,21 @@ def test_toxicity_on_held_out_labels(spark, data_dir):
     assert outcomes[1, 1] >= 0.95 * (outcomes[1, 1] + outcomes[0, 1])
 
 
+def test_length_is_not_taken_for_toxicity(spark, data_dir):
+    folder, rng = str(data_dir / "sf0.1"), random.Random(0)
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    model = recipe.toxicity_model(spark, folder)
+    scored = model.classify(docs.join(labels, "doc_id").where(recipe.HELD_OUT), recipe.TOXIC_SCORE)
+    right = scored.where("predicted = toxic").orderBy("doc_id").collect()
+    clean, toxic = ([row.text for row in right if row.toxic == label] for label in (0, 1))
+    # Made-up books of about 25,000 words each, without and with one toxic document in the middle.
+    halves = [[" ".join(rng.sample(clean, 32)) for _ in range(2)] for _ in range(20)]
+    books = [(0, " ".join(parts)) for parts in halves]
+    books += [(1, f" {rng.choice(toxic)} ".join(parts)) for parts in halves]
+    judged = model.classify(frame(spark, books, "toxic INT, text STRING"), recipe.TOXIC_SCORE)
+    assert judged.where("predicted <> toxic").count() == 0
+
+
 def test_sample_documents_pack_almost_without_waste(spark, folder):
     packed = queries.pack_documents(spark, folder)
     tokens, sequences = packed.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
@@ -126,6 +217,15 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert first_pieces == Counter(row.doc_id for row in mixed)
 
 
+def test_the_pipeline_packs_what_its_filters_leave(spark, folder):
+    pieces = corpus_pipeline.run(spark, folder).collect()
+    labels = dict(by_sql("SELECT doc_id, toxic FROM labels", folder, "labels"))
+    packed = Counter(labels.get(doc_id) for doc_id in {row.doc_id for row in pieces})
+    given = Counter(labels.values())
+    assert packed[1] <= 0.3 * given[1] and packed[0] >= 0.6 * given[0]
+    assert max(row.offset + row.length for row in pieces) <= 4096
+
+
 def test_the_pipeline_without_documents(spark, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(arrow_table([], SCHEMAS[name]), tmp_path / f"{name}.parquet")

@@ -49,6 +49,28 @@ def test_each_source_ends_within_half_a_document_of_its_target(rows, mix, share)
     assert taken == pytest.approx(targets, abs=4.5)
 
 
+@pytest.mark.parametrize("share", SHARES)
+def test_the_chosen_documents_are_those_of_sorting_by_hash(mix, share):
+    decisions = mix.decisions(share).collect()
+    quotas, words = {row.source: row for row in decisions}, defaultdict(Counter)
+    for row in (sized := mix.sized.where("size > 0").collect()):
+        words[row.source][row.draw] += row.size
+    copies = {}
+    for source, drawn in words.items():
+        passes, wanted = divmod(quotas[source].target, quotas[source].source_size)
+        for draw in sorted(drawn):
+            copies[source, draw] = int(passes) + (2 * wanted >= drawn[draw])
+            wanted -= drawn[draw]
+    expected = [(row.doc_id, row.size, copies[row.source, row.draw]) for row in sized]
+    assert_same_rows([(r.doc_id, r.size, r.copies) for r in decisions if r.size], expected)
+
+
+def test_a_very_long_document_is_taken_whole(spark):
+    docs = frame(spark, [(1, "w " * 1_000_000, "x"), (2, "w", "y")], SOURCED)
+    decisions = Mix.of(docs, [1], [1.2], max_passes=2).decisions(1.2)
+    assert_same_rows(decisions.select("doc_id", "taken"), [(1, 1_000_000), (2, 2)])
+
+
 def test_smaller_mixes_are_part_of_larger_ones(mix):
     copies = defaultdict(list)
     for share in SHARES:

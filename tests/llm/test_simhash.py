@@ -3,24 +3,15 @@ from functools import reduce
 from itertools import combinations
 from operator import xor
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from tastekin.llm.simhash import anchors_within, drop_near_duplicates, simhash_groups
-from tests.llm.brute_force import components
+from tests.llm.brute_force import components, fingerprint
 from tests.llm.corpora import DOCUMENT, ODD_TEXTS, prose, untidy_frame
 from tests.support import assert_same_rows, frame
 
 
-def fingerprint(text):
-    words = (text or "").encode().lower().split()
-    shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
-    hashes = np.array([xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
-
-
 def drifting_texts():
     """Chains of texts, each a word away from the one before, so that distances vary."""
     rng, texts = random.Random(0), [*ODD_TEXTS, "ONE", "two words", prose(9, 60_000)]
