@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -13,8 +14,8 @@ TIGHT_LIMITS = {"pack_size": 8, "piece_size": 150, "hot_key_size": 20}
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = (
+def spark(tmp_path_factory):
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
@@ -24,8 +25,10 @@ def spark():
         .config(map=STARTUP_SETTINGS)
         # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .getOrCreate()
     )
+    # Started elsewhere, the workers cannot import the library, just as a cluster's cannot.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = builder.getOrCreate()
     yield with_defaults(session)
     session.stop()
 
@@ -49,4 +52,4 @@ def data_dir():
     """The folder that holds the sample tables at several sizes."""
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.")
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ["TEST_DATA_DIR"]).absolute()
