@@ -1,4 +1,4 @@
-"""Work on the pieces of rows of a sparse product: add up or intersect their stripes."""
+"""Work on the pieces of rows of a sparse product: add up their stripes."""
 
 from collections.abc import Callable, Iterable, Iterator
 from enum import IntEnum
@@ -6,10 +6,9 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tastekin.functions.numbers import GRADES_PER_UNIT, NEGLIGIBLE
-from tastekin.kernels.arrays import best, bounds, coded, flat, lengths, owners, to_batch
+from tastekin.kernels.arrays import best, bounds, flat, lengths, to_batch
 
 # The entries of one piece of a row, as equally long arrays by column name.
 Entries = dict[str, np.ndarray]
@@ -112,29 +111,6 @@ def weigh_votes(row: int, entries: Entries, combine: Combine) -> dict:
     }
 
 
-def list_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The entries whose id is also ``listed`` in their piece, with that one's value and tag."""
-    return (pa.record_batch(_matches(stripes)) for stripes in _whole_pieces(batches))
-
-
-def sum_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per row, key and tag, the matches' count and sums of score times value and absolute score."""
-    for found in map(_matches, _whole_pieces(batches)):
-        slots = coded(found["row"])
-        for name in ("key", "tag"):
-            slots = coded(slots * len(slots) + coded(found[name]))
-        sample = np.empty(slots.max(initial=-1) + 1, dtype=int)
-        sample[slots] = np.arange(len(slots))
-        yield pa.record_batch(
-            {name: found[name][sample] for name in ("row", "key", "tag")}
-            | {
-                "pull": np.bincount(slots, found["score"] * found["value"]).astype(float),
-                "force": np.bincount(slots, np.abs(found["score"])).astype(float),
-                "count": np.bincount(slots),
-            }
-        )
-
-
 def apply_by_row(batches: Iterable[pa.RecordBatch], kernel: Kernel) -> Iterator[pa.RecordBatch]:
     """Run a kernel on each ``row`` and ``piece`` of sorted stripes, giving one record for each."""
     for stripes in _whole_pieces(batches):
@@ -151,24 +127,6 @@ def apply_by_row(batches: Iterable[pa.RecordBatch], kernel: Kernel) -> Iterator[
         yield to_batch(records)
 
 
-def _matches(stripes: pa.Table) -> Entries:
-    """All pieces are intersected at once, by a number for each piece and id."""
-    ids, values = flat(stripes["ids"]), flat(stripes["values"])
-    stripe = owners(lengths(stripes["ids"]))
-    piece = owners(np.diff(_piece_starts(stripes), append=len(stripes)))
-    cells, is_listed = piece[stripe] * len(ids) + coded(ids), stripes["listed"].to_numpy()[stripe]
-    listed, probes = np.flatnonzero(is_listed), np.flatnonzero(is_listed == 0)
-    places = pc.index_in(cells[probes], pa.array(cells[listed])).fill_null(-1).to_numpy()
-    probes, listed = probes[places >= 0], listed[places[places >= 0]]
-    tagged = "tags" in stripes.column_names
-    return {name: stripes[name].to_numpy()[stripe[probes]] for name in ("row", "key")} | {
-        "id": ids[probes],
-        "value": values[probes],
-        "score": values[listed],
-        "tag": flat(stripes["tags"])[listed] if tagged else np.zeros_like(listed),
-    }
-
-
 def _some(entries: Entries, chosen: np.ndarray) -> Entries:
     places = np.flatnonzero(chosen)
     return {name: values[places] for name, values in entries.items()}

@@ -26,6 +26,7 @@ from tastekin.scaling.skew import attach, best_first, top_k, union_all
 from tastekin.session import concurrently
 from tastekin.sources.scratch import materialize, materialize_with
 
+RANK = "int(at + 1 + if(at < positives, 0, zeros)) AS rank"
 _COLUMNS = ["user_id", "ids", "scores", "positives", "zeros"]
 # By this factor each pass reads further down the shelves for the fans whose lists are in doubt.
 DEEPENING = 4
@@ -68,8 +69,7 @@ def shortened(lists: DataFrame, length: str) -> DataFrame:
 
 def links(lists: DataFrame) -> DataFrame:
     """One row per ``user_id`` and ``neighbour_id``, with ``rank`` and ``similarity``."""
-    rank = "int(at + 1 + if(at < positives, 0, zeros)) AS rank"
-    unpacked = unpack(lists, "user_id", rank, neighbour_id="ids", similarity="scores")
+    unpacked = unpack(lists, "user_id", RANK, neighbour_id="ids", similarity="scores")
     return unpacked.select("user_id", "neighbour_id", "rank", "similarity")
 
 

@@ -9,17 +9,9 @@ from pyspark.sql import functions as F
 from tastekin.functions.numbers import within_unit
 from tastekin.kernels import rows as kernels
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.scaling.products import (
-    factor,
-    match_sums,
-    matches,
-    multiply,
-    packs,
-    square_above_diagonal,
-    unpack,
-)
+from tastekin.scaling.intersections import matches
+from tastekin.scaling.products import factor, multiply, packs, square_above_diagonal, unpack
 from tastekin.scaling.skew import attach, best_first, ranked
-from tastekin.sources.scratch import materialize
 
 USER_PAIR = ["user_id", "other_id"]
 
@@ -115,10 +107,11 @@ def compare_pairs(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
 
 def similarities_among(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """The pairs that share a movie, once and smaller id first, with ``cosine`` and ``jaccard``."""
+    cosine = within_unit(F.expr("sum(score * value)"))
     sums = (
-        match_sums(*_intersections(matrix, _oriented(matrix, pairs)), matrix.summary.ratings)
+        _shared_movies(matrix, _oriented(matrix, pairs))
         .groupBy(F.least("row", "key").alias("user_id"), F.greatest("row", "key").alias("other_id"))
-        .agg(F.sum("count").alias("common"), within_unit(F.sum("pull")).alias("cosine"))
+        .agg(F.count("*").alias("common"), cosine.alias("cosine"))
     )
     jaccard = "common / (movies + other_movies - common) AS jaccard"
     return _with_sizes(matrix, sums).selectExpr(*USER_PAIR, "cosine", jaccard)
@@ -128,7 +121,7 @@ def compare_movie_sets(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """Add the two users' ``common_ids`` and the sizes of both differences and of the union."""
     oriented = _oriented(matrix, pairs)
     shared = (
-        matches(*_intersections(matrix, oriented), matrix.summary.ratings)
+        _shared_movies(matrix, oriented)
         .groupBy("row", "key")
         .agg(F.sort_array(F.collect_list("id")).alias("common_ids"))
     )
@@ -180,11 +173,9 @@ def _oriented(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _intersections(matrix: RatingMatrix, oriented: DataFrame) -> tuple[DataFrame, ...]:
-    """The lists, wanted keys and cells whose matches are the movies that the pairs share."""
+def _shared_movies(matrix: RatingMatrix, oriented: DataFrame) -> DataFrame:
+    """For each distinct pair, the movies as ``id`` with both weights as ``score`` and ``value``."""
     sizes = "least(movies, other_movies) AS degree", "greatest(movies, other_movies) AS length"
     wanted = oriented.selectExpr("row", "key", *sizes).where("degree > 0").distinct()
-    wanted = materialize(wanted, "pairs")
     cells = by_movie(matrix.cells, "weight")
-    lists = packs(cells).selectExpr("key AS row", "ids", "values AS scores")
-    return attach(lists, wanted.select("row").distinct(), "row", "left_semi"), wanted, cells
+    return matches(packs(cells).selectExpr("key AS row", "ids", "values AS scores"), wanted, cells)

@@ -1,11 +1,8 @@
 """Votes: for an asked user and movie, the users on that user's list who rated the movie.
 
-Each ask intersects a list with a movie's raters. Usually the raters travel to the list as stripes.
-Where they far outnumber it, the list is looked up among them instead, so that a blockbuster is not
-walked once per ask.
-
 Throughout, ``lists`` have ``user_id``, ``ids`` and ``scores``, possibly in several rows per user,
-``asks`` are distinct users and movies, and ``tags`` is SQL for bigints parallel to a list's ids.
+``asks`` are distinct users and movies, and what is ``kept`` is SQL over the columns of a list and
+the voter's index ``at`` in it.
 """
 
 from pyspark.sql import DataFrame
@@ -14,13 +11,9 @@ from pyspark.sql import functions as F
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.ratings import PAIR
 from tastekin.operators.similarity import by_user
-from tastekin.scaling.products import match_sums, matches, unpack
+from tastekin.scaling.intersections import matches
 from tastekin.scaling.skew import attach
-from tastekin.session import Limits
-from tastekin.sources.scratch import materialize_counted
 
-# Up to this many asks, such as one batch of a stream, only their own movies are packed.
-BROADCAST_ROWS = 100_000
 _NAMES = {
     "row": "user_id",
     "key": "movie_id",
@@ -30,57 +23,16 @@ _NAMES = {
 }
 
 
-def votes(matrix: RatingMatrix, lists: DataFrame, asks: DataFrame) -> DataFrame:
+def votes(matrix: RatingMatrix, lists: DataFrame, asks: DataFrame, *kept: str) -> DataFrame:
     """A row per ask and voter, with ``other_id``, ``dev`` and ``similarity``."""
-    lists, raters, travelling, crowded = _route(matrix, _as_rows(lists, None), asks)
-    found = matches(lists, travelling, raters, matrix.summary.ratings)
-    if crowded is not None:
-        found = found.unionByName(_look_up(lists, crowded, raters))
-    return found.withColumnsRenamed(_NAMES)
-
-
-def tallies(
-    matrix: RatingMatrix, lists: DataFrame, asks: DataFrame, tags: str | None = None
-) -> DataFrame:
-    """The votes largely added up, in a few rows per ask and ``tag``.
-
-    ``pull`` sums similarity times deviation, and ``force`` the absolute similarity.
-    """
-    lists, raters, travelling, crowded = _route(matrix, _as_rows(lists, tags), asks)
-    found = match_sums(lists, travelling, raters, matrix.summary.ratings).drop("count")
-    if crowded is not None:
-        sums = ["row", "key", "tag", "score * value AS pull", "abs(score) AS force"]
-        found = found.unionByName(_look_up(lists, crowded, raters).selectExpr(*sums))
-    return found.withColumnsRenamed(_NAMES)
-
-
-def _as_rows(lists: DataFrame, tags: str | None) -> DataFrame:
-    tagged = [f"{tags} AS tags"] if tags else []
-    return lists.selectExpr("user_id AS row", "ids", "scores", *tagged)
-
-
-def _route(
-    matrix: RatingMatrix, lists: DataFrame, asks: DataFrame
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame | None]:
-    """The lists and raters needed, the asks whose raters travel, and any others there may be."""
-    limits, summary = Limits.of(matrix.spark), matrix.summary
-    raters = by_user(matrix.cells, "dev")
-    wanted = asks.select(*PAIR).join(matrix.movies, "movie_id")
-    wanted = wanted.selectExpr("user_id AS row", "movie_id AS key", "raters AS degree")
-    if summary.most_raters <= limits.pack_size and summary.ratings <= limits.piece_size:
-        return lists, raters, wanted.withColumn("length", F.lit(summary.users)), None
-
-    lengths = lists.groupBy("row").agg(F.expr("sum(size(ids)) AS length"))
-    wanted, count = materialize_counted(attach(wanted, lengths, "row", "inner"), "asks")
-    lists = attach(lists, wanted.select("row").distinct(), "row", "left_semi")
-    if count <= BROADCAST_ROWS:
-        raters = raters.join(F.broadcast(wanted.select("key")), "key", "left_semi")
-    travel = F.col("degree") <= F.greatest(F.lit(limits.pack_size), "length")
-    return lists, raters, wanted.where(travel), wanted.where(~travel)
+    lengths = lists.groupBy("user_id").agg(F.expr("sum(size(ids)) AS length"))
+    wanted = attach(asks.select(*PAIR).join(matrix.movies, "movie_id"), lengths, "user_id", "inner")
+    wanted = wanted.selectExpr("user_id AS row", "movie_id AS key", "raters AS degree", "length")
+    rows = lists.withColumnRenamed("user_id", "row")
+    return matches(rows, wanted, by_user(matrix.cells, "dev"), *kept).withColumnsRenamed(_NAMES)
 
 
-def _look_up(lists: DataFrame, wanted: DataFrame, raters: DataFrame) -> DataFrame:
-    tag = "tags[at] AS tag" if "tags" in lists.columns else "0L AS tag"
-    listed = unpack(wanted.join(lists, "row"), "row", "key", tag, id="ids", score="scores")
-    many = F.col("degree") > Limits.of(lists.sparkSession).pack_size
-    return listed.join(raters.where(many).drop("degree"), ["key", "id"])
+def tallies(matrix: RatingMatrix, lists: DataFrame, asks: DataFrame, *kept: str) -> DataFrame:
+    """The votes with their ``pull``, similarity times deviation, and ``force``, its size."""
+    terms = "similarity * dev AS pull", "abs(similarity) AS force"
+    return votes(matrix, lists, asks, *kept).selectExpr("*", *terms)

@@ -6,7 +6,6 @@ where there is nobody to weigh. They differ in whose votes count.
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from tastekin.functions.stars import Scale
 from tastekin.operators.all_votes import all_tallies
 from tastekin.operators.baseline import Baseline, apply_deviations, mean_deviations
 from tastekin.operators.matrix import MatrixSummary, RatingMatrix
-from tastekin.operators.neighbours import count_within, neighbour_lists, shortened
+from tastekin.operators.neighbours import RANK, count_within, neighbour_lists, shortened
 from tastekin.operators.ratings import PAIR, distinct_pairs
 from tastekin.operators.similarity import COSINE, USER_PAIR, Measure
 from tastekin.operators.votes import tallies, votes
@@ -106,14 +105,10 @@ class NearestNeighbours:
         A shorter list is the start of a longer one, so one set of votes serves all sizes.
         """
         self._require(max(sizes))
-        # Each neighbour is tagged with the smallest size at which it counts.
-        bounds = pairwise(sorted({0, *sizes, self.k}))
-        runs = (f"array_repeat({b}L, {count_within(b)} - {count_within(a)})" for a, b in bounds)
-        tags = f"concat({', '.join(runs)})"
-        within = "FILTER (WHERE tag <= {})".format
+        within = "FILTER (WHERE rank <= {})".format
         by_size = ", ".join(f"sum(pull) {within(k)} / sum(force) {within(k)}" for k in sizes)
         deviations = (
-            tallies(self.matrix, self.lists, distinct_pairs(pairs), tags)
+            tallies(self.matrix, self.lists, distinct_pairs(pairs), RANK)
             .groupBy(*PAIR)
             .agg(F.expr(f"array({by_size}) AS deviations"))
         )

@@ -66,7 +66,8 @@ def weigh_votes(
 ) -> DataFrame:
     """Use such a product's scores where they arise, to weigh the cells whose role is a vote.
 
-    Gives ``row``, the ``key`` voted via, ``pull`` and ``force``, as ``match_sums`` does.
+    Gives ``row``, the ``key`` voted via, the ``pull`` that sums score times vote, and the ``force``
+    that sums the absolute score.
     """
     kernel = partial(kernels.weigh_votes, combine=combine)
     fields = "keys ARRAY<BIGINT>, pulls ARRAY<DOUBLE>, forces ARRAY<DOUBLE>"
@@ -92,29 +93,6 @@ def square_above_diagonal(cells: DataFrame, size: int, combine: kernels.Combine)
     return _apply_by_row(_dealt_stripes(cells, cells, size), kernel, _ALL_SCORES)
 
 
-def matches(lists: DataFrame, wanted: DataFrame, right: DataFrame, size: int) -> DataFrame:
-    """The right cells of each wanted key whose ``id`` is on the list of the row that wants it.
-
-    A match has its ``row``, ``key``, ``id`` and ``value``, and the list's ``score`` and ``tag``.
-
-    Args:
-        lists: ``row``, ``ids`` and ``scores``, in any number of parts, for the rows that want
-            a key. They may have parallel ``tags``, small integers from 0, which are otherwise 0.
-        wanted: distinct ``row`` and ``key``, with the key's ``degree`` and the list's ``length``.
-    """
-    schema = "row BIGINT, key BIGINT, id BIGINT, value DOUBLE, score DOUBLE, tag BIGINT"
-    return _meet(lists, wanted, right, size).mapInArrow(kernels.list_matches, schema)
-
-
-def match_sums(lists: DataFrame, wanted: DataFrame, right: DataFrame, size: int) -> DataFrame:
-    """The ``matches`` added up by ``row``, ``key`` and ``tag``, in several parts for a wide row.
-
-    ``pull`` sums score times value, ``force`` the absolute score, and ``count`` the matches.
-    """
-    schema = "row BIGINT, key BIGINT, tag BIGINT, pull DOUBLE, force DOUBLE, count BIGINT"
-    return _meet(lists, wanted, right, size).mapInArrow(kernels.sum_matches, schema)
-
-
 def unpack(records: DataFrame, *kept: str, **arrays: str) -> DataFrame:
     """One row per index ``at`` of parallel arrays, with the ``kept`` SQL and the named elements."""
     first = next(iter(arrays.values()))
@@ -193,18 +171,6 @@ def _dealt_stripes(left: DataFrame, right: DataFrame, size: int) -> DataFrame:
     return deal(stripes(left, right, key).drop("key", "pack", "degree"), left, size)
 
 
-def _meet(lists: DataFrame, wanted: DataFrame, right: DataFrame, size: int) -> DataFrame:
-    """Deal each row's list out together with the stripes of the keys it wants."""
-    probes = stripes(wanted, right).selectExpr("*", "0Y AS listed", "ids AS tags")
-    listed = lists.where("size(ids) > 0").selectExpr(
-        "*", "0L AS key", "1Y AS listed", "scores AS values"
-    )
-    tags = ["tags"] if "tags" in lists.columns else []
-    columns = ["row", "key", "listed", "ids", "values", *tags]
-    loads = wanted.groupBy("row").agg(F.expr("sum(degree) + max(length) AS degree"))
-    return deal(probes.select(columns).union(listed.select(columns)), loads, size)
-
-
 def _apply_by_row(dealt: DataFrame, kernel: kernels.Kernel, fields: str) -> DataFrame:
     work = partial(kernels.apply_by_row, kernel=kernel)
     return dealt.mapInArrow(work, f"row BIGINT, piece BIGINT, {fields}")

@@ -23,6 +23,11 @@ def attach(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "
     return rows.join(totals.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def sharing(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+    """The rows whose ``key`` occurs among the others."""
+    return attach(rows, others.select(*key).distinct(), list(key), "left_semi").select(rows.columns)
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """Tasks for a stage that multiplies its rows, and that sizing by bytes would make too few."""
     cores = spark.sparkContext.defaultParallelism

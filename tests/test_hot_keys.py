@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastekin.plans import statistics
 from tastekin.scaling.components import connected_components
+from tastekin.scaling.intersections import matches
 from tastekin.scaling.products import deal, stripes
 from tastekin.scaling.skew import attach, ranked, running_totals, top_k
 from tastekin.scaling.threshold import Shelves, best_items
@@ -76,6 +77,33 @@ def test_no_pack_or_piece_grows_with_a_hot_key(tight_spark):
     assert sum(sizes) == 2 * raters
 
 
+def test_matches_are_the_wanted_cells_that_are_listed(either_spark, capsys):
+    draw, ids = random.Random(0), [-(2**63), 2**63 - 1, *range(-1, 38)]
+    lists, cells = (
+        {at: {id: draw.random() for id in draw.sample(ids, size)} for at, size in enumerate(sizes)}
+        for sizes in ([0, 1, 8, 8, 9, 30], [1, 5, 8, 9, 20, 40])
+    )
+    wanted = [(r, k, len(cells[k]), len(lists[r])) for r in lists for k in cells if r != k]
+    flat = [(id, k, value, len(cells[k])) for k in cells for id, value in cells[k].items()]
+    found = matches(
+        either_spark.createDataFrame(
+            [(row, [*listed], [*listed.values()]) for row, listed in lists.items()],
+            "row BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>",
+        ),
+        frame(either_spark, wanted, "row BIGINT, key BIGINT, degree BIGINT, length BIGINT"),
+        frame(either_spark, flat, "id BIGINT, key BIGINT, value DOUBLE, degree BIGINT"),
+        "at",
+    ).select("row", "key", "id", "value", "score", "at")
+    expected = [
+        (row, key, id, cells[key][id], score, at)
+        for row, key, *_ in wanted
+        for at, (id, score) in enumerate(lists[row].items())
+        if id in cells[key]
+    ]
+    assert_same_rows(found, expected)
+    assert "MapInArrow" not in executed_plan(found, capsys)
+
+
 def test_scans_get_only_the_rows_and_columns_needed(spark, data_dir, capsys):
     plan = executed_plan(statistics.user_averages(spark, str(data_dir / "sf0.001")), capsys)
     assert "PushedFilters: [IsNotNull(" in plan

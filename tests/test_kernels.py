@@ -17,15 +17,9 @@ HALVES = st.integers(-4, 4).map(lambda n: n / 2)
 STRIPES = st.tuples(IDS, st.integers(0, 1), HALVES, st.dictionaries(IDS, HALVES, min_size=1))
 SCORES = st.sampled_from([1.0, 4.9999999996, 5.0, 5.0000000004, 5.000000001])
 DEVS, WEIGHTS = st.sampled_from([-1.0, 0.0, 0.5, 1.0]), st.sampled_from([-0.5, 0.25, 1.0])
-PIECES, PACKS = st.tuples(IDS, st.integers(0, 1)), st.dictionaries(IDS, HALVES)
-LIST_AND_PROBES = st.tuples(PACKS, st.lists(st.tuples(IDS, PACKS), max_size=3))
 quickly = settings(deadline=None, database=None)
 
 LONGS, DOUBLES = pa.list_(pa.int64()), pa.list_(pa.float64())
-MET = pa.schema(
-    dict.fromkeys(("row", "piece", "key", "listed"), pa.int64())
-    | {"ids": LONGS, "values": DOUBLES, "tags": LONGS}
-)
 CROWD = pa.schema(
     {"user_id": "int64", "mean": "double", "list_size": "int32", "ids": LONGS, "scores": DOUBLES}
 )
@@ -35,13 +29,6 @@ def tuples(batches):
     return sorted(tuple(record.values()) for batch in batches for record in batch.to_pylist())
 
 
-def added_up(parts):
-    totals = Counter()
-    for row, key, tag, *sums in parts:
-        totals.update({(row, key, tag, at): value for at, value in enumerate(sums)})
-    return totals
-
-
 @quickly
 @given(st.lists(STRIPES, min_size=1), st.integers(1, 5))
 def test_row_sums_do_not_depend_on_the_batches(stripes, batch_size):
@@ -65,22 +52,6 @@ def test_row_sums_do_not_depend_on_the_batches(stripes, batch_size):
     assert found == sorted(expected.items())
 
 
-@quickly
-@given(st.dictionaries(PIECES, LIST_AND_PROBES, min_size=1), st.integers(1, 5))
-def test_matches_are_the_probes_that_are_listed_in_their_piece(pieces, batch_size):
-    stripes, expected = [], []
-    for (row, piece), (listed, probes) in sorted(pieces.items()):
-        for key, is_list, pack in [*((key, 0, pack) for key, pack in probes), (0, 1, listed)]:
-            tags = [id % 2 for id in pack]
-            stripes.append((row, piece, key, is_list, [*pack], [*pack.values()], tags))
-        for key, pack in probes:
-            expected += [(row, key, i, pack[i], listed[i], i % 2) for i in pack if i in listed]
-    batches = pa.table([*zip(*stripes)], MET).to_batches(batch_size)
-    assert tuples(rows.list_matches(batches)) == sorted(expected)
-    terms = [(row, key, tag, s * value, abs(s), 1) for row, key, _, value, s, tag in expected]
-    assert added_up(tuples(rows.sum_matches(batches))) == added_up(terms)
-
-
 @quickly
 @given(
     st.dictionaries(IDS, st.dictionaries(st.integers(0, 40), DEVS, min_size=1), min_size=1),
