@@ -110,7 +110,7 @@ class Pass:
 
 
 def best_items(
-    shelves: Shelves,
+    shelves: Shelves | Callable[[DataFrame, int], Shelves],
     users: DataFrame,
     score: Callable[[Pass], DataFrame],
     longest: int,
@@ -120,6 +120,7 @@ def best_items(
     """The final lists of best items, as ``user_id``, the item, ``score`` and ``rank``.
 
     Args:
+        shelves: the shelves, or what stocks them for the waiting users and the depth of a pass.
         users: one row per ``user_id`` with the ``list_size`` wanted, at most ``longest``.
         score: gives the true ``score`` of all of a pass's offers and of any items that no ceiling
             covers, once each. It may leave out those that are ineligible or outranked.
@@ -128,11 +129,11 @@ def best_items(
     """
     if longest < 1:
         raise ValueError("Lists must have at least one place.")
-    item, final = shelves.item, []
-    users = users.select("user_id", "list_size")
+    users, final = users.select("user_id", "list_size"), []
     waiting = users.count() if waiting is None else waiting
     while waiting or not final:
-        current = Pass.begin(shelves, depth, users, waiting)
+        stocked = shelves(users, depth) if callable(shelves) else shelves
+        current, item = Pass.begin(stocked, depth, users, waiting), stocked.item
         scored = score(current).select("user_id", item, "score")
         best = top_k(scored, ["user_id"], best_first("score", item), longest).join(users, "user_id")
         best = materialize(best.where("rank <= list_size"), "best")

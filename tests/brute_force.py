@@ -52,10 +52,13 @@ class BruteForce:
         return mean + shift * (5 - mean if shift > 0 else mean - 1)
 
     def recommendations(self, k, n):
+        return self.lists({user: self.neighbours(user, k) for user in self.devs}, n)
+
+    def lists(self, weights_by_user, n):
         rows = []
-        for user, seen in self.devs.items():
-            weights = self.neighbours(user, k)
-            scores = {m: self.predict(user, m, weights) for m in self.movies - seen.keys()}
+        for user, weights in weights_by_user.items():
+            unseen = self.movies - self.devs.get(user, {}).keys()
+            scores = {m: self.predict(user, m, weights) for m in unseen}
             rows += [(user, rank, m, scores[m]) for rank, m in enumerate(ranking(scores)[:n], 1)]
         return rows
 
