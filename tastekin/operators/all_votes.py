@@ -3,11 +3,14 @@
 No similarity is stored or shuffled. An asker's row gets the raters of the asked movies, and only
 similarities with those are formed. The asker's blockbusters are looked up for just those raters.
 
-An ask about a blockbuster has too many voters for that. They are first summed up, once for all
-askers, as if each shared only the asker's biggest blockbuster. The row then corrects that for the
-partners whom the asker's other movies lead to.
+An ask about a blockbuster has too many voters for that. They are first summed up as if they shared
+nothing but blockbusters with the asker. Users who are alike on those form a *class*, and classes
+meet instead of users: few of them for Jaccard, and through a tree for the cosine. The row then
+corrects that sum for the partners whom the asker's other movies lead to.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +19,15 @@ from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.meetings import Meetings
 from tastekin.operators.ratings import PAIR
 from tastekin.operators.similarity import Measure, by_user
+from tastekin.scaling.grids import in_tiles, vectors
 from tastekin.scaling.products import weigh_votes
-from tastekin.scaling.skew import attach
+from tastekin.scaling.skew import attach, sharing
 from tastekin.session import Limits
-from tastekin.sources.scratch import materialize
+from tastekin.sources.scratch import materialize, materialize_with
+
+# The asked movie, and a user's blockbusters with their values.
+_CLASS = ["pool", "keys", "values"]
+_CLASS_TALLIES = "pool BIGINT, keys ARRAY<BIGINT>, values ARRAY<DOUBLE>, pull DOUBLE, force DOUBLE"
 
 
 def all_tallies(matrix: RatingMatrix, measure: Measure, asks: DataFrame) -> DataFrame:
@@ -38,54 +46,41 @@ def all_tallies(matrix: RatingMatrix, measure: Measure, asks: DataFrame) -> Data
 
     if matrix.summary.most_raters <= limit:
         return tallied(
-            Meetings.walked(_of_users(values, asked), values, Role.WALKED),
+            Meetings.walked(sharing(values, asked, "id"), values, Role.WALKED),
             Meetings.walked(asked, voters, Role.VOTE),
         )
     hot = F.col("degree") > limit
-    asked = materialize(asked, "asks")
-    own, fans = _set_aside(_of_users(values, asked), asked.where(hot), limit)
-    walked, leads = own.where("NOT aside"), own.where("asks_hot AND NOT aside")
-    groups = asked.where(~hot).unionByName(leads.select(asked.columns))
-    return tallied(
-        Meetings.walked(walked, values, Role.WALKED),
-        Meetings.looked_up(own.where("aside"), values.where(hot), groups, voters, Role.LOOKED_UP),
+    asked, found = materialize_with(asked, "asks", hot=F.count_if(hot))
+    own = materialize(sharing(values, asked, "id"), "own")
+    leads = sharing(own.where(~hot), asked.where(hot), "id")
+    groups = asked.where(~hot).unionByName(leads)
+    in_rows = tallied(
+        Meetings.walked(own.where(~hot), values.where(~hot), Role.WALKED),
+        Meetings.looked_up(own.where(hot), values.where(hot), groups, voters, Role.LOOKED_UP),
         Meetings.walked(asked.where(~hot), voters.where(~hot), Role.VOTE),
         Meetings.looked_up(asked.where(hot), voters.where(hot), leads, voters, Role.CORRECTION),
-    ).union(_lone_votes(measure, asked.where(hot), fans, voters.where(hot), values.where(hot)))
-
-
-def _of_users(cells: DataFrame, asked: DataFrame) -> DataFrame:
-    return attach(cells, asked.select("id").distinct(), "id", "left_semi")
-
-
-def _set_aside(own: DataFrame, hot_asks: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Mark the cells that are set ``aside``, and whether their user ``asks_hot``.
-
-    Also returns, for such users, their biggest ``blockbuster`` and their ``own`` value on it.
-    """
-    askers = hot_asks.selectExpr("id", "true AS asks_hot").distinct()
-    own = attach(own, askers, "id").fillna(False, ["asks_hot"])
-    biggest = F.expr("max(struct(degree, key AS blockbuster, value AS own)) AS biggest")
-    fans = own.where(f"asks_hot AND degree > {limit}").groupBy("id").agg(biggest)
-    fans = materialize(fans.select("id", "biggest.blockbuster", "biggest.own"), "fans")
-    aside = f"degree > {limit} AND (NOT asks_hot OR key = blockbuster) AS aside"
-    return materialize(own.join(fans, "id", "left").selectExpr(*own.columns, aside), "own"), fans
+    )
+    if not found["hot"]:
+        return in_rows
+    return in_rows.union(_by_class(measure, *(f.where(hot) for f in (asked, voters, values))))
 
 
-def _lone_votes(
-    measure: Measure, asked: DataFrame, fans: DataFrame, voters: DataFrame, values: DataFrame
+def _by_class(
+    measure: Measure, asked: DataFrame, voters: DataFrame, values: DataFrame
 ) -> DataFrame:
-    """Tallies as if every voter shared just the asker's blockbuster, from sums by kind of value."""
-    meeting = ["key", "blockbuster"]
-    asked = asked.join(fans, "id")
-    others = values.selectExpr("id", "key AS blockbuster", "value AS other")
-    crowds = (
-        attach(voters, asked.select(*meeting).distinct(), "key", "inner")
-        .join(others, ["id", "blockbuster"])
-        .withColumn("kind", measure.kind(F.col("other")))
-        .groupBy(*meeting, "kind")
-        .agg(F.expr("sum(value * other / kind) AS devs"), F.expr("sum(other / kind) AS heads"))
-    )
-    unit = measure.through_one_movie(F.col("own"), F.col("kind"))
-    met = attach(asked, crowds, meeting, "inner").withColumn("unit", unit)
-    return met.selectExpr("id", "key", "unit * devs", "abs(unit) * heads")
+    """Tallies as if users shared only the movies of these factors, which are the blockbusters."""
+    profiles, tally = materialize(vectors(values), "profiles"), measure.tally
+    askers = asked.selectExpr("id", "key AS pool").join(profiles, "id")
+    votes = voters.selectExpr("id", "key AS pool", "value AS dev")
+    votes = sharing(votes, askers, "pool").join(profiles, "id").groupBy(_CLASS)
+    some_id = F.min("id").alias("id")
+    classes = votes.agg(some_id, F.sum("dev").alias("devs"), F.count("*").alias("heads"))
+
+    def summed(asking: pa.Table, voting: pa.Table) -> pa.Table:
+        sums = tally(asking, voting) if len(asking) and len(voting) else np.zeros((2, len(asking)))
+        return pa.table({n: asking[n] for n in _CLASS} | dict(zip(("pull", "force"), sums)))
+
+    asking = askers.groupBy(_CLASS).agg(some_id)
+    sums = in_tiles(asking, materialize(classes, "classes"), summed, _CLASS_TALLIES)
+    sums = sums.groupBy(_CLASS).agg(F.sum("pull").alias("pull"), F.sum("force").alias("force"))
+    return attach(askers, sums, _CLASS, "inner").select("id", "pool", "pull", "force")

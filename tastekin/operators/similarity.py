@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import within_unit
+from tastekin.kernels import blocks
 from tastekin.kernels import rows as kernels
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.scaling.intersections import matches
@@ -23,9 +24,8 @@ class Measure:
     Attributes:
         value: the column of the matrix's cells that the measure reads.
         combine: the similarity from both users' values on all shared movies.
-        through_one_movie: the similarity from both users' values, if they share a single movie.
+        tally: for a tile of askers' and voters' vectors, the askers' sums of weighted votes.
         direction: 1 if a value of greater size makes users more similar, -1 if less.
-        kind: sorts values into a few kinds, within which similarity is proportional to the value.
         extent: from the largest of some of a user's values and their count, what to divide them by
             so that users who rank all others alike get alike values.
         ceiling: the most that those values can give, from what a stand-in's give, their largest,
@@ -34,9 +34,8 @@ class Measure:
 
     value: str
     combine: kernels.Combine
-    through_one_movie: Callable[[Column, Column], Column]
+    tally: blocks.Tally
     direction: int
-    kind: Callable[[Column], Column]
     extent: Callable[[Column, Column], Column]
     ceiling: Callable[[Column, Column, Column, Column], Column]
 
@@ -44,9 +43,8 @@ class Measure:
 COSINE = Measure(
     value="weight",
     combine=kernels.cosine,
-    through_one_movie=lambda own, other: own * other,
+    tally=blocks.cosine_tallies,
     direction=1,
-    kind=F.signum,
     extent=lambda own, count: own * F.sqrt(count),
     ceiling=lambda score, own, least, count: score * own * F.sqrt(count),
 )
@@ -54,9 +52,8 @@ COSINE = Measure(
 JACCARD = Measure(
     value="movies",
     combine=kernels.overlap_over_union,
-    through_one_movie=lambda own, other: 1 / (own + other - 1),
+    tally=blocks.jaccard_tallies,
     direction=-1,
-    kind=lambda size: size,
     extent=lambda own, count: F.lit(1.0),
     ceiling=lambda score, own, least, count: count / (own - least + count / score),
 )

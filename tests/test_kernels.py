@@ -6,10 +6,11 @@ from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastekin.kernels import arrays, rows, tiles
+from tastekin.kernels import arrays, blocks, half_spaces, rows, tiles
 from tests.brute_force import ranking
 
 IDS = st.sampled_from([-(2**63), -1, 0, 1, 2, 3, 4, 2**63 - 1])
@@ -93,3 +94,46 @@ def test_thinning_keeps_each_movies_best_offers(offers, size):
     for movie in movies:
         best = ranking({user: score for (m, user), score in offers.items() if m == movie})[:size]
         assert {(movie, user) for user in best} <= kept
+
+
+def sparse(dense):
+    keys = [np.flatnonzero(row) for row in dense]
+    values = [row[at] for row, at in zip(dense, keys)]
+    return pa.table({"id": range(len(dense)), "keys": keys, "values": values})
+
+
+@pytest.mark.parametrize("width", [1, 3, 8, 300])
+def test_tiles_give_what_dense_matrices_do(width, monkeypatch):
+    monkeypatch.setattr(blocks, "SCORES_AT_ONCE", 5000)
+    draw = np.random.default_rng(width)
+    rated = draw.random((400, width)) < 0.7 / np.arange(1, width + 1)
+    rated[range(400), draw.integers(width, size=400)] = True
+    units = rated * draw.choice([-2.0, -1.0, 1.0, 3.0], rated.shape)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    sizes = rated.sum(axis=1, keepdims=True) + draw.integers(3, size=(400, 1)) + 0.0
+    cosines, shared = units[:50] @ units.T, rated[:50].astype(int) @ rated.T
+    devs, heads = draw.normal(size=400), draw.integers(1, 4, 400)
+    for tally, values, scores in (
+        (blocks.cosine_tallies, units, cosines),
+        (blocks.jaccard_tallies, rated * sizes, shared / (sizes[:50] + sizes.T - shared)),
+    ):
+        voters = sparse(values).append_column("devs", [devs]).append_column("heads", [heads])
+        assert np.allclose(tally(sparse(values[:50]), voters), [scores @ devs, abs(scores) @ heads])
+    for found in blocks.nearest(sparse(units[:50]), sparse(units), keep=5).to_pylist():
+        row = found["row"]
+        scores = {id: s for id, s in enumerate(cosines[row]) if id != row and abs(s) > 1e-9}
+        assert (found["ids"], found["nonzeros"]) == (ranking(scores)[:5], len(scores))
+
+
+def test_the_tree_forms_few_of_the_products_in_three_dimensions(monkeypatch):
+    work, products = Counter(), half_spaces._products
+
+    def counted(queries, points):
+        work[size] += len(queries) * len(points)
+        return products(queries, points)
+
+    monkeypatch.setattr(half_spaces, "_products", counted)
+    for size in (1024, 4096):
+        queries, points = np.random.default_rng(size).normal(size=(2, size, 3))
+        assert np.allclose(half_spaces.absolute_sums(queries, points), products(queries, points))
+    assert work[4096] < 9 * work[1024] and work[4096] < 4096**2 / 6
