@@ -69,6 +69,17 @@ def sum_row_once_each(row: int, entries: Entries, combine: Combine, keep: int) -
     return sum_row(row, _once_each(entries), combine, keep)
 
 
+def within_reach(row: int, entries: Entries) -> dict:
+    """The other ids whose dot product so far, plus a bound on the rest, reaches the ``bar``.
+
+    The rest is less than ``unread``, and no more than ``own_head`` times the id's head.
+    """
+    ids, first, slots = np.unique(entries["ids"], return_index=True, return_inverse=True)
+    rest = np.minimum(entries["unread"][0], entries["own_head"][0] * entries["heads"][first])
+    reach = dot_product(slots, entries["value"], entries["values"]) + rest
+    return {"ids": ids[(reach >= entries["bar"][0]) & (ids != row)]}
+
+
 def stock_shelf(row: int, entries: Entries, combine: Combine, depth: int) -> dict:
     """The ``depth`` best positive scores by grade and id, and two more that bound all the others.
 

@@ -4,58 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import NEGLIGIBLE, power_of_two_below
+from tastekin.operators.champions import CHAMPIONS, SHORTLIST, among_champions
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.neighbours import positive_links
-from tastekin.operators.similarity import USER_PAIR, by_user, entries, similarities_among
-from tastekin.scaling.products import in_every_pack, in_one_pack, multiply
-from tastekin.scaling.skew import best_first, ranked, top_k
+from tastekin.operators.similarity import USER_PAIR, similarities_among
+from tastekin.scaling.products import in_every_pack, in_one_pack
+from tastekin.scaling.skew import ranked
 from tastekin.sources.scratch import materialize
 
-# What the search starts with. Both grow until it is good enough.
-FIRST_CHAMPIONS = 32
-FIRST_SHORTLIST = 16
-
 
 def approximate_neighbours(
     matrix: RatingMatrix, k: int = 10, share: float = 0.95, trial_users: int = 500
 ) -> DataFrame:
     """Up to ``k`` close neighbours per user, with their ``rank`` and true cosine ``similarity``.
 
-    A close neighbour nearly always has a large weight on some shared movie. So each movie offers
-    only its *champions*, its strongest admirers and critics, and a shortlist of the best by that
-    partial evidence is compared in full. How many champions that takes depends on the data. So the
-    search is widened until, for a random ``trial_users``, it finds the given ``share`` of the
-    similarity that the exact search finds. With all raters as champions it is exact.
+    How many ``champions`` that takes depends on the data. So the search is widened until, for a
+    random ``trial_users``, it finds the given ``share`` of the similarity that the exact search
+    finds. With all raters as champions it is exact.
     """
     trial = matrix.users.orderBy(F.xxhash64("user_id")).select("user_id").limit(trial_users)
     trial = materialize(matrix.cells.join(trial, "user_id", "left_semi"), "trial")
     wanted = share * _total_similarity(positive_links(matrix, k, users=trial))
-    champions, shortlist = FIRST_CHAMPIONS, max(k, FIRST_SHORTLIST)
+    champions, shortlist = CHAMPIONS, max(k, SHORTLIST)
     while champions < matrix.summary.most_raters:
-        found = _among_champions(matrix, trial, k, champions, shortlist)
+        found = among_champions(matrix, trial, k, champions, shortlist)
         if _total_similarity(found.join(trial, "user_id", "left_semi")) >= wanted:
             break
         champions, shortlist = 3 * champions, shortlist + shortlist // 2
-    return _among_champions(matrix, matrix.cells, k, champions, shortlist)
-
-
-def _among_champions(
-    matrix: RatingMatrix, cells: DataFrame, k: int, champions: int, shortlist: int
-) -> DataFrame:
-    """The best links, in both directions, that the users of some cells find among champions."""
-    sided = matrix.cells.where("weight <> 0").withColumn("side", F.signum("weight"))
-    offered = top_k(sided, ["movie_id", "side"], best_first(F.abs("weight"), "user_id"), champions)
-    own, others = (
-        by_user(table.withColumn("raters", F.least("raters", F.lit(2 * champions))), "weight")
-        for table in (cells.where("weight <> 0"), offered)
-    )
-    estimates = multiply(own, others, matrix.summary.ratings, keep=shortlist)
-    candidates = entries(estimates, "row AS user_id").select(*USER_PAIR)
-    both_ways = "stack(2, user_id, other_id, other_id, user_id) AS (user_id, neighbour_id)"
-    compared = similarities_among(matrix, candidates).where("cosine > 0")
-    compared = compared.selectExpr(both_ways, "cosine AS similarity")
-    best = top_k(compared, ["user_id"], best_first("similarity", "neighbour_id"), k)
-    return best.select("user_id", "neighbour_id", "rank", "similarity")
+    return among_champions(matrix, matrix.cells, k, champions, shortlist)
 
 
 def _total_similarity(links: DataFrame) -> float:

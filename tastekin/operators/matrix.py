@@ -12,16 +12,23 @@ from tastekin.operators.ratings import PAIR
 from tastekin.session import concurrently
 from tastekin.sources.scratch import materialize, materialize_with, materialized
 
+# What a cell holds that depends on its user's ratings alone.
+CELL = [*PAIR, "rating", "dev", "weight", "movies"]
+
 
 @dataclass(frozen=True)
 class MatrixSummary:
-    """Whole-matrix figures, by which operators tell whether hot keys need handling at all."""
+    """Whole-matrix figures, by which operators tell whether hot keys need handling at all.
+
+    ``meetings`` is how often two users meet on a movie: the sum of the squares of ``raters``.
+    """
 
     ratings: int
     users: int
     mean: float | None
     most_movies: int
     most_raters: int
+    meetings: float
 
 
 @dataclass(frozen=True)
@@ -29,8 +36,8 @@ class RatingMatrix:
     """Ratings as deviations from each user's mean, with both margins of the matrix.
 
     Attributes:
-        cells: per user and movie the deviation ``dev``, its share ``weight`` of the user's
-            unit-length vector, and the margins' counts ``movies`` and ``raters``.
+        cells: per user and movie the ``rating``, its deviation ``dev``, its share ``weight`` of the
+            user's unit-length vector, and the margins' counts ``movies`` and ``raters``.
         users: per user the number of ``movies``, the ``mean`` rating and the vector's ``norm``.
         movies: per movie the number of ``raters``.
     """
@@ -64,10 +71,11 @@ class RatingMatrix:
                 ratings.groupBy("movie_id").agg(F.count("*").alias("raters")),
                 "movies",
                 most_raters=F.expr("coalesce(max(raters), 0)"),
+                meetings=F.expr("coalesce(sum(pow(raters, 2)), 0)"),
             ),
         )
         cells = unit_weights(ratings, users, scale).join(movies, "movie_id")
-        cells = materialize(cells.select(*PAIR, "dev", "weight", "movies", "raters"), "cells")
+        cells = materialize(cells.select(*CELL, "raters"), "cells")
         return cls(cells, users, movies, MatrixSummary(**user_totals, **movie_totals), scale)
 
     @property

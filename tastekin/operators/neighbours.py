@@ -11,18 +11,21 @@ per neighbour.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastekin.operators import long_tail
 from tastekin.operators.blockbusters import Fans
+from tastekin.operators.champions import first_bars
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.similarity import (
     COSINE,
     JACCARD,
     USER_PAIR,
     Measure,
+    compare_pairs,
     entries,
     similarity_rows,
 )
 from tastekin.scaling.products import unpack
-from tastekin.scaling.skew import attach, best_first, top_k, union_all
+from tastekin.scaling.skew import attach, best_first, sharing, top_k, union_all
 from tastekin.session import concurrently
 from tastekin.sources.scratch import materialize, materialize_with
 
@@ -40,11 +43,11 @@ def neighbour_lists(
         raise ValueError("At least one neighbour is needed.")
     cells = matrix.cells
     if users is not None:
-        cells = attach(cells, users.select("user_id").distinct(), "user_id", "left_semi")
+        cells = sharing(cells, users, "user_id")
     # Reading a margin beyond k makes up for raters whom their other movies pull away.
     final, waiting, depth = [], cells, k + k // 4 + 20
     while fans := Fans.among(matrix, waiting, measure, depth):
-        full = _as_lists(matrix, fans.closest(k), k).where(F.col("positives") >= k)
+        full = as_lists(matrix, fans.closest(k), k).where(F.col("positives") >= k)
         last = f"get(ids, {k - 1}) AS other_id", f"get(scores, {k - 1}) AS score"
         doubtful, in_doubt = fans.strongest.unsettled(full.selectExpr("user_id", *last))
         final.append(full.join(doubtful, "user_id", "left_anti"))
@@ -54,7 +57,13 @@ def neighbour_lists(
         waiting, depth = cells.join(doubtful, "user_id", "left_semi"), depth * DEEPENING
     if final:
         cells = cells.join(union_all(final), "user_id", "left_anti")
-    return union_all([*final, _as_lists(matrix, similarity_rows(matrix, cells, measure, k), k)])
+    if measure is COSINE and (costly := long_tail.costly_askers(matrix, cells)) is not None:
+        cells, waiting = cells.join(costly, "user_id", "left_anti"), costly
+        if (found := long_tail.by_index(matrix, costly, k)) is not None:
+            final.append(materialize(lists_of(found), "neighbours"))
+            waiting = costly.join(final[-1], "user_id", "left_anti")
+        final.append(as_lists(matrix, long_tail.by_tiles(matrix, waiting, k), k))
+    return union_all([*final, as_lists(matrix, similarity_rows(matrix, cells, measure, k), k)])
 
 
 def count_within(k: int) -> str:
@@ -73,6 +82,13 @@ def links(lists: DataFrame) -> DataFrame:
     return unpacked.select("user_id", "neighbour_id", "rank", "similarity")
 
 
+def lists_of(positive: DataFrame) -> DataFrame:
+    """The lists that have just the given ``links``, all of positive similarity."""
+    in_order = F.expr("sort_array(collect_list(struct(rank, neighbour_id, similarity))) AS best")
+    fields = "best.neighbour_id", "best.similarity", "bigint(size(best))", "0L"
+    return positive.groupBy("user_id").agg(in_order).selectExpr("user_id", *fields).toDF(*_COLUMNS)
+
+
 def positive_links(
     matrix: RatingMatrix, k: int, measure: Measure = COSINE, users: DataFrame | None = None
 ) -> DataFrame:
@@ -88,6 +104,20 @@ def truncated_similarity(lists: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def retained_similarity(matrix: RatingMatrix, pairs: DataFrame, k: int) -> DataFrame:
+    """``truncated_similarity`` at ``k`` neighbours, with lists only for the pairs in doubt.
+
+    A pair is ruled out if its cosine is 0, or as soon as ``k`` better partners are known. Those are
+    looked for among champions, which costs the same however popular the user's movies are.
+    """
+    others = pairs.select(*USER_PAIR).where("user_id <> other_id").distinct()
+    related = materialize(compare_pairs(matrix, others).where("cosine <> 0"), "related")
+    bars = first_bars(matrix, sharing(matrix.cells, related, "user_id"), k)
+    in_doubt = attach(related, bars, "user_id").where("bar IS NULL OR cosine > bar")
+    lists = neighbour_lists(matrix, k, users=materialize(in_doubt, "in-doubt"))
+    return truncated_similarity(lists, pairs)
+
+
 def measure_agreement(matrix: RatingMatrix, k: int) -> DataFrame:
     """Per user, the lengths of the cosine and Jaccard lists and how many neighbours they share."""
 
@@ -109,7 +139,7 @@ def measure_agreement(matrix: RatingMatrix, k: int) -> DataFrame:
     )
 
 
-def _as_lists(matrix: RatingMatrix, records: DataFrame, k: int) -> DataFrame:
+def as_lists(matrix: RatingMatrix, records: DataFrame, k: int) -> DataFrame:
     """Compute the records of a product that keeps ``k``, and turn them into one list per user."""
     zeros = F.lit(matrix.summary.users - 1) - F.col("nonzeros")
     records = records.withColumn("zeros", zeros)
@@ -129,5 +159,6 @@ def _merge_pieces(pieces: DataFrame, k: int) -> DataFrame:
     )
     best = top_k(entries(pieces, "user_id"), ["user_id"], best_first("similarity", "other_id"), k)
     in_order = F.expr("sort_array(collect_list(struct(rank, other_id, similarity))) AS best")
-    lists = best.groupBy("user_id").agg(in_order).join(counts, "user_id")
-    return lists.selectExpr("*", "best.other_id AS ids", "best.similarity AS scores")
+    lists = counts.join(best.groupBy("user_id").agg(in_order), "user_id", "left")
+    arrays = "ifnull(best.other_id, array()) AS ids", "ifnull(best.similarity, array()) AS scores"
+    return lists.selectExpr("*", *arrays)

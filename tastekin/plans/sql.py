@@ -125,6 +125,20 @@ def close_neighbours(ratings: str, measure: str = "cosine") -> str:
     return f"(FROM {neighbours(ratings, 10, measure)} WHERE similarity > 0)"
 
 
+def similar_movies(ratings: str) -> str:
+    return f"""(
+WITH cells AS (SELECT *, sqrt(sum(dev * dev) OVER (PARTITION BY movie_id)) AS length
+               FROM {deviations(ratings)})
+SELECT movie_id, other_id,
+       row_number() OVER (PARTITION BY movie_id
+                          ORDER BY round(similarity, 9) DESC, other_id)::INT AS rank,
+       common, similarity
+FROM (SELECT a.movie_id, b.movie_id AS other_id, count(*) AS common,
+             sum(a.dev * b.dev) / nullif(max(a.length * b.length), 0) AS similarity
+      FROM cells a JOIN cells b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL)
+WHERE common >= 3 AND similarity >= 1e-9 QUALIFY rank <= 10)"""
+
+
 def votes(ratings: str, weights: str) -> str:
     return f"""(
 SELECT w.*, movie_id, dev

@@ -75,6 +75,12 @@ def weigh_votes(
     return unpack(found, "row", key="keys", pull="pulls", force="forces")
 
 
+def contenders(left: DataFrame, right: DataFrame, size: int) -> DataFrame:
+    """Each ``row`` with each ``id`` that a partial product leaves ``kernels.within_reach``."""
+    dealt = _dealt_stripes(left, right, size)
+    return unpack(_apply_by_row(dealt, kernels.within_reach, "ids ARRAY<BIGINT>"), "row", id="ids")
+
+
 def stock_shelves(
     left: DataFrame, right: DataFrame, size: int, combine: kernels.Combine, depth: int
 ) -> DataFrame:

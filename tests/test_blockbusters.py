@@ -1,10 +1,11 @@
-"""How the work grows when every user has rated the same few movies. The ratings are made up."""
+"""How the work grows when many users have rated the same movies. The ratings are made up."""
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tastekin.operators import all_votes, long_tail, neighbours
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.neighbours import links, neighbour_lists
 from tastekin.operators.similarity import COSINE, JACCARD
@@ -42,13 +43,13 @@ def product_counts(monkeypatch):
 
 
 class Crowd:
-    """Users with all blockbusters and a few rare movies each, as a matrix and as dense arrays."""
+    """Users with popular movies and a few rare ones each, as a matrix and as dense arrays."""
 
-    def __init__(self, spark, users):
+    def __init__(self, spark, users, shares=(1,) * BLOCKBUSTERS, rare_movies=RARE_MOVIES):
         draw = np.random.default_rng(users)
         rated = np.zeros((users, users), bool)
-        rated[:, :BLOCKBUSTERS] = True
-        np.put_along_axis(rated, draw.integers(users, size=(users, RARE_MOVIES)), True, axis=1)
+        rated[:, : len(shares)] = np.random.default_rng(0).random((users, len(shares))) < shares
+        np.put_along_axis(rated, draw.integers(users, size=(users, rare_movies)), True, axis=1)
         stars = draw.integers(2, 11, rated.shape) / 2
         sizes = rated.sum(axis=1, keepdims=True)
         means = (stars * rated).sum(axis=1, keepdims=True) / sizes
@@ -71,8 +72,8 @@ class Crowd:
             if abs(scores[user, other]) >= 1e-9
         ]
 
-    def deviation(self, user, movie):
-        weights = self.similarities[COSINE][user] * self.rated[:, movie]
+    def deviation(self, user, movie, measure=COSINE):
+        weights = self.similarities[measure][user] * self.rated[:, movie]
         return float(weights @ self.devs[:, movie] / max(np.abs(weights).sum(), 1e-3))
 
 
@@ -94,3 +95,55 @@ def test_predictions_cost_what_the_asked_movies_raters_do(session, crowds, produ
     predicted = AllRaters(crowd.matrix, COSINE).predict(pairs).drop("prediction")
     assert_same_rows(predicted, [(*ask, crowd.deviation(*ask)) for ask in asks])
     assert sum(product_counts) < 12 * sum(crowd.rated[:, movie].sum() for _, movie in asks)
+
+
+@pytest.mark.parametrize("measure", [COSINE, JACCARD], ids=["cosine", "jaccard"])
+def test_asking_about_blockbusters_walks_none(
+    session, crowds, product_counts, monkeypatch, measure
+):
+    work, classes, in_tiles = [], [], all_votes.in_tiles
+
+    def counted(askers, voters, *arguments):
+        classes.append(voters.count())
+        return in_tiles(askers, voters, *arguments)
+
+    monkeypatch.setattr(all_votes, "in_tiles", counted)
+    for users, crowd in crowds.items():
+        asks = [(user, user % BLOCKBUSTERS) for user in range(users)]
+        pairs = frame(session, asks, "user_id BIGINT, movie_id BIGINT")
+        predicted = AllRaters(crowd.matrix, measure).predict(pairs).drop("prediction")
+        assert_same_rows(predicted, [(*ask, crowd.deviation(*ask, measure)) for ask in asks])
+        work.append(sum(product_counts) - sum(work))
+    assert work[1] < 2.2 * work[0]
+    assert measure is COSINE or max(classes) < 20
+
+
+def test_the_index_spares_most_raters_of_popular_movies(session, product_counts):
+    crowd = Crowd(session, 3000, shares=[0.3] * 12, rare_movies=16)
+    found = long_tail.by_index(crowd.matrix, crowd.matrix.users, K).collect()
+    served = {row.user_id for row in found}
+    assert_same_rows(found, [link for link in crowd.links(COSINE) if link[0] in served])
+    assert len(served) > 2000
+    assert product_counts[-1] < (crowd.rated[list(served)] @ crowd.rated.sum(axis=0)).sum() / 5
+
+
+def test_a_long_tail_is_searched_exactly_with_few_shuffled_products(session, product_counts):
+    crowd = Crowd(session, 1500, shares=2 / np.arange(3, 300), rare_movies=8)
+    assert_same_rows(links(neighbour_lists(crowd.matrix, K)), crowd.links(COSINE))
+    assert sum(product_counts) < crowd.matrix.summary.meetings / 2
+
+
+def test_pairs_that_better_partners_rule_out_need_no_list(session, crowds, monkeypatch):
+    crowd, searched = crowds[SIZES[0]], []
+
+    def recorded(matrix, k, users):
+        searched.extend(row.user_id for row in users.collect())
+        return neighbour_lists(matrix, k, users=users)
+
+    monkeypatch.setattr(neighbours, "neighbour_lists", recorded)
+    kept = {(user, other): similarity for user, other, _, similarity in crowd.links(COSINE)}
+    asks = [(user, user + 1) for user in range(1000)] + list(kept)[:30]
+    pairs = frame(session, asks, "user_id BIGINT, other_id BIGINT")
+    found = neighbours.retained_similarity(crowd.matrix, pairs, K)
+    assert_same_rows(found, [(*ask, kept.get(ask, 0.0)) for ask in asks])
+    assert len(set(searched)) < 100

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tastekin.operators import long_tail
 from tastekin.operators import recommend as recommending
 from tastekin.operators.audiences import audiences
 from tastekin.operators.baseline import Baseline
@@ -11,7 +12,7 @@ from tastekin.operators.crowds import bulk_accounts
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.neighbours import links, neighbour_lists
 from tastekin.operators.similarity import COSINE, JACCARD, entries
-from tastekin.operators.weighted import AllRaters, NearestNeighbours
+from tastekin.operators.weighted import AllRaters, GivenSimilarities, NearestNeighbours
 from tastekin.scaling.skew import best_first, top_k
 from tastekin.session import Limits
 from tests.brute_force import BruteForce
@@ -73,6 +74,15 @@ def test_neighbours(matrix, measure, k):
     assert_same_rows(links(neighbour_lists(matrix, k, MEASURES[measure])), TRUTH.links(k, measure))
 
 
+@pytest.mark.parametrize(("k", "pairs_per_product"), [(2, 1), (40, 100)])
+def test_neighbours_by_the_index_and_by_tiles(tight_spark, monkeypatch, k, pairs_per_product):
+    monkeypatch.setattr(Fans, "among", lambda *_: None)
+    monkeypatch.setattr(long_tail, "SETUP_COST", 0)
+    monkeypatch.setattr(long_tail, "PAIRS_PER_PRODUCT", pairs_per_product)
+    matrix = RatingMatrix.of(ratings_frame(tight_spark, RATINGS))
+    assert_same_rows(links(neighbour_lists(matrix, k)), TRUTH.links(k))
+
+
 def test_truncating_equals_fitting_with_fewer(model):
     assert_same_rows(links(model.truncated(5).lists), TRUTH.links(5))
 
@@ -95,6 +105,20 @@ def test_recommendations_do_not_depend_on_the_depths(model, monkeypatch):
     assert_same_rows(recommending.recommend(model, n=7), TRUTH.recommendations(K, 7))
 
 
+@pytest.mark.parametrize("measure", [*MEASURES, "given"])
+def test_ceilings_lose_no_movie_however_shallow_the_first_pass(tight_spark, monkeypatch, measure):
+    monkeypatch.setattr(recommending, "_first_depth", lambda _: 12)
+    matrix = RatingMatrix.of(ratings_frame(tight_spark, RATINGS))
+    similarity = getattr(TRUTH, measure, lambda u, v: [0, 0, 0, -0.5, 2.0][(u + 3 * v) % 5])
+    weights = {u: {v: similarity(u, v) for v in TRUTH.devs} for u in [*TRUTH.devs, 5000]}
+    given = [(u, v, weight) for u in weights for v, weight in weights[u].items()]
+    given = frame(tight_spark, given, "user_id BIGINT, other_id BIGINT, similarity DOUBLE")
+    model = GivenSimilarities(matrix, given)
+    model = AllRaters(matrix, MEASURES[measure]) if measure in MEASURES else model
+    users = frame(tight_spark, [(u, 4) for u in weights], "user_id BIGINT, list_size INT")
+    assert_same_rows(recommending.lists_by(model, matrix.cells, users, 4), TRUTH.lists(weights, 4))
+
+
 def test_audiences(model):
     assert_same_rows(audiences(model, size=3), TRUTH.audiences(K, 3))
 
