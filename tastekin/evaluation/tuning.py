@@ -11,6 +11,7 @@ from tastekin.functions.numbers import nine_decimals
 from tastekin.operators.baseline import Baseline
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.ratings import PAIR
+from tastekin.operators.saved import SavedModel, save
 from tastekin.operators.weighted import NearestNeighbours
 from tastekin.scaling.skew import attach, ranked
 from tastekin.sources.scratch import materialize
@@ -45,12 +46,15 @@ def best_candidate(validated: DataFrame) -> int:
     return validated.orderBy(nine_decimals("validation_mae"), "k").first().k
 
 
-def fit_candidate(ratings: DataFrame, k: int) -> Baseline | NearestNeighbours:
-    """Fit a candidate on ratings with at most one per user and movie."""
-    return NearestNeighbours.fit(RatingMatrix.of(ratings), k) if k else Baseline.fit(ratings)
+def save_candidate(ratings: DataFrame, k: int, folder: str) -> None:
+    """Fit a candidate on ratings with at most one per user and movie, and save it."""
+    if k:
+        save(NearestNeighbours.fit(RatingMatrix.of(ratings), k), folder)
+    else:
+        Baseline.fit(ratings).save(folder)
 
 
-def load_candidate(spark: SparkSession, folder: str) -> Baseline | NearestNeighbours:
+def load_candidate(spark: SparkSession, folder: str) -> Baseline | SavedModel:
     """Whichever model was last saved completely. Raises ``FileNotFoundError`` if none was."""
-    kind = NearestNeighbours if Store(spark, folder).properties.get("k") else Baseline
+    kind = SavedModel if Store(spark, folder).properties.get("k") else Baseline
     return kind.load(spark, folder)

@@ -1,130 +1,122 @@
-"""Stored models that follow the ledger of ratings kept in the same store.
+"""Stored means and baselines that follow the ledger of ratings kept in the same store.
 
 Each has a ``start_`` function that fits it on the ledger, and an ``update_`` function that gets the
-ledger's latest ``changes`` and writes only the rows they affect. The caller commits, so ledger and
-model move together.
+ledger's latest ``changes`` and touches only the shards they affect. The caller commits, so ledger
+and model move together.
+
+A new mean moves all of a user's deviations. So a movie's sum of deviations holds only the terms of
+ordinary users, who have few. Those of bulk accounts are kept apart as plain ratings, and are added
+when the model is read. An event by such an account thus changes one row, not one per movie.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.operators.baseline import mean_deviations, normalize
-from tastekin.operators.feed import WITHDRAWN, current_ratings
-from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.neighbours import positive_links
-from tastekin.operators.recommend import recommend
-from tastekin.operators.weighted import NearestNeighbours
-from tastekin.scaling.skew import attach, union_all
+from tastekin.functions.numbers import snap
+from tastekin.operators.baseline import normalize
+from tastekin.operators.feed import WITHDRAWN, current_ratings, with_changes
+from tastekin.operators.ratings import PAIR
+from tastekin.session import Limits, concurrently
 from tastekin.sources.scratch import materialize
 from tastekin.sources.store import Store
 
-USERS, MOVIES, NEIGHBOURS, RECOMMENDATIONS = "users", "movies", "neighbours", "recommendations"
-LINK = ["user_id", "neighbour_id"]
-# Sums of stars are kept as decimals, so that no number of updates lets rounding errors pile up.
+USERS, MOVIES, TERMS, BULK_RATINGS = "users", "movies", "terms", "bulk_ratings"
+# Sums are kept as decimals, so that no number of updates lets rounding errors pile up.
 _EXACT = "DECIMAL(27, 15)"
 
 
 def start_user_means(store: Store) -> None:
-    """Store each user's number of ``ratings`` and sum of ``stars``."""
-    rows = current_ratings(store).selectExpr("user_id", "1", f"CAST(rating AS {_EXACT})")
+    """Store each user's number of ``ratings`` and sum of ``stars``, and whether they are ``bulk``.
+
+    Whoever has once had more ratings than fit in a pack stays a bulk account.
+    """
+    rows = current_ratings(store).selectExpr("user_id", "1", f"CAST(rating AS {_EXACT})", "false")
     store.replace(USERS, _user_totals(rows), key=["user_id"])
 
 
-def update_user_means(store: Store, changes: DataFrame) -> None:
-    """Move the totals by what the changes add and replace, however many ratings a user has."""
+def update_user_means(store: Store, changes: DataFrame) -> DataFrame:
+    """Move the totals by what the changes add and replace, and return the new ones."""
     differences = changes.selectExpr(
         "user_id",
         f"int(rating <> {WITHDRAWN}) - int(replaced <> {WITHDRAWN})",
         f"CAST(rating AS {_EXACT}) - CAST(replaced AS {_EXACT})",
+        "false",
     )
-    totals = _user_totals(_sharing("user_id", store.read(USERS), changes).union(differences))
-    store.upsert(USERS, totals.withColumn("deleted", F.col("ratings") == 0))
+    totals = _user_totals(store.matching(USERS, changes).union(differences))
+    return store.upsert(USERS, totals.withColumn("deleted", F.col("ratings") == 0))
 
 
 def user_means(store: Store) -> DataFrame:
     """Each user's number of ``ratings`` and ``mean``."""
-    return store.read(USERS).selectExpr("user_id", "ratings", "double(stars / ratings) AS mean")
+    return _means(store.read(USERS))
 
 
 def start_baseline(store: Store) -> None:
-    """Store the users' means and each movie's number of ``ratings`` and mean ``deviation``."""
+    """Store the users' totals, every rating's term, and each movie's sums of the ordinary ones."""
     start_user_means(store)
-    deviations = mean_deviations(normalize(current_ratings(store), user_means(store)))
-    store.replace(MOVIES, deviations, key=["movie_id"])
+    ratings, users = current_ratings(store).select(*PAIR, "rating"), store.read(USERS)
+    terms = store.replace(TERMS, _terms(ratings, users.where("NOT bulk")), key=["user_id"])
+    apart = ratings.join(users.where("bulk"), "user_id", "left_semi")
+    concurrently(
+        store.spark,
+        partial(store.replace, BULK_RATINGS, apart, key=PAIR),
+        partial(store.replace, MOVIES, _movie_totals(_signed(terms, 1)), key=["movie_id"]),
+    )
 
 
 def update_baseline(store: Store, changes: DataFrame) -> None:
-    """A new mean moves all of a user's deviations, so all their movies are recomputed."""
-    update_user_means(store, changes)
-    ratings = current_ratings(store)
-    moved = _sharing("user_id", ratings, changes).select("movie_id")
-    moved = materialize(moved.union(changes.select("movie_id")).distinct(), "moved")
-    affected = ratings.join(moved, "movie_id", "left_semi")
-    fresh = moved.join(mean_deviations(normalize(affected, user_means(store))), "movie_id", "left")
-    store.upsert(MOVIES, fresh.withColumn("deleted", F.isnull("ratings")))
-
-
-def start_neighbours(store: Store, k: int = 10) -> None:
-    """Store links to each user's ``k`` nearest neighbours of positive similarity."""
-    store.replace(NEIGHBOURS, positive_links(RatingMatrix.of(current_ratings(store)), k), key=LINK)
-    store.properties["k"] = k
-
-
-def update_neighbours(store: Store, changes: DataFrame) -> None:
-    """Recompute the lists of changed users, of those who list one, and of those who now might."""
-    matrix = RatingMatrix.of(current_ratings(store))
-    stored = store.read(NEIGHBOURS)
-    listing = _sharing("neighbour_id", stored, changes.selectExpr("user_id AS neighbour_id"))
-    overlapping = _sharing("movie_id", matrix.cells, _sharing("user_id", matrix.cells, changes))
-    affected = union_all(users.select("user_id") for users in (changes, listing, overlapping))
-    affected = materialize(affected.distinct(), "affected")
-    fresh = positive_links(matrix, store.properties["k"], users=affected)
-    old = stored.join(affected, "user_id", "left_semi").toDF(*LINK, "old_rank", "old_similarity")
-    differing = fresh.join(old, LINK, "full").where(
-        "rank IS DISTINCT FROM old_rank OR abs(similarity - old_similarity) > 1e-12 * similarity"
+    """Take the changed users' stored terms out of their movies' sums, and put the new ones in."""
+    users, old = concurrently(
+        store.spark,
+        lambda: update_user_means(store, changes),
+        lambda: materialize(store.matching(TERMS, changes), "terms"),
+    )
+    ratings = with_changes(old, changes)
+    new = _terms(ratings.where("NOT deleted"), users.where("NOT bulk AND NOT deleted"))
+    apart = ratings.join(users.where("bulk"), "user_id", "left_semi")
+    moves = materialize(_movie_totals(_signed(new, 1).union(_signed(old, -1))), "moves")
+    movies = _movie_totals(store.matching(MOVIES, moves).union(moves))
+    terms = new.selectExpr("*", "false AS deleted").union(old.selectExpr("*", "true"))
+    concurrently(
+        store.spark,
+        partial(store.upsert, TERMS, terms),
+        partial(store.upsert, BULK_RATINGS, apart),
+        partial(store.upsert, MOVIES, movies.withColumn("deleted", F.col("ratings") == 0)),
     )
-    store.upsert(NEIGHBOURS, differing.selectExpr(*fresh.columns, "rank IS NULL AS deleted"))
-
-
-def start_recommendations(store: Store) -> None:
-    """Store each user's recommended ``movies`` in rank order."""
-    store.replace(RECOMMENDATIONS, _recommended_movies(store), key=["user_id"])
 
 
-def update_recommendations(store: Store, changes: DataFrame) -> None:
-    """Any change can alter the candidates of all, so all are recomputed and differences written."""
-    differing = list_changes(store.read(RECOMMENDATIONS), _recommended_movies(store))
-    rows = differing.selectExpr("user_id", "new_movies AS movies")
-    store.upsert(RECOMMENDATIONS, rows.withColumn("deleted", F.size("movies") == 0))
+def movie_deviations(store: Store) -> DataFrame:
+    """Each movie's number of ``ratings`` and mean ``deviation``."""
+    apart = _terms(store.read(BULK_RATINGS), store.read(USERS).where("bulk"))
+    totals = _movie_totals(store.read(MOVIES).union(_signed(apart, 1)))
+    deviation = snap(F.expr("double(devs) / ratings")).alias("deviation")
+    return totals.select("movie_id", "ratings", deviation)
 
 
-def link_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every link of either side, with ``old_rank``, ``new_rank`` and the ``similarity`` after."""
-    old = before.selectExpr(*LINK, "rank AS old_rank")
-    return old.join(after.selectExpr(*LINK, "rank AS new_rank", "similarity"), LINK, "full")
+def _means(users: DataFrame) -> DataFrame:
+    return users.selectExpr("user_id", "ratings", "double(stars / ratings) AS mean")
 
 
-def list_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The users whose recommended movies differ, with ``old_movies`` and ``new_movies``."""
-    both = before.toDF("user_id", "old").join(after.toDF("user_id", "new"), "user_id", "full")
-    return both.where("old IS DISTINCT FROM new").selectExpr(
-        "user_id", "ifnull(old, array()) AS old_movies", "ifnull(new, array()) AS new_movies"
-    )
+def _terms(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    deviated = normalize(ratings, _means(users))
+    return deviated.selectExpr(*PAIR, "rating", f"CAST(dev AS {_EXACT}) AS dev")
 
 
-def _recommended_movies(store: Store) -> DataFrame:
-    lists = recommend(NearestNeighbours.fit(RatingMatrix.of(current_ratings(store))))
-    in_order = F.expr("sort_array(collect_list(struct(rank, movie_id))).movie_id AS movies")
-    return lists.groupBy("user_id").agg(in_order)
+def _signed(terms: DataFrame, sign: int) -> DataFrame:
+    return terms.selectExpr("movie_id", f"{sign}L", f"CAST({sign} * dev AS {_EXACT})")
 
 
-def _sharing(key: str, rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose ``key`` occurs among the others."""
-    return attach(rows, others.select(key).distinct(), key, "left_semi")
+def _movie_totals(amounts: DataFrame) -> DataFrame:
+    by_movie = amounts.toDF("movie_id", "ratings", "devs").groupBy("movie_id")
+    return by_movie.agg(F.sum("ratings").alias("ratings"), F.sum("devs").cast(_EXACT).alias("devs"))
 
 
 def _user_totals(amounts: DataFrame) -> DataFrame:
-    by_user = amounts.toDF("user_id", "ratings", "stars").groupBy("user_id")
+    by_user = amounts.toDF("user_id", "ratings", "stars", "bulk").groupBy("user_id")
     return by_user.agg(
-        F.sum("ratings").alias("ratings"), F.sum("stars").cast(_EXACT).alias("stars")
+        F.sum("ratings").alias("ratings"),
+        F.sum("stars").cast(_EXACT).alias("stars"),
+        F.expr(f"any(bulk) OR sum(ratings) > {Limits.of(amounts.sparkSession).pack_size} AS bulk"),
     )

@@ -5,16 +5,15 @@ where there is nobody to weigh. They differ in whose votes count.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import NEGLIGIBLE, within_unit
-from tastekin.functions.stars import Scale
 from tastekin.operators.all_votes import all_tallies
 from tastekin.operators.baseline import Baseline, apply_deviations, mean_deviations
-from tastekin.operators.matrix import MatrixSummary, RatingMatrix
+from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.neighbours import RANK, count_within, neighbour_lists, shortened
 from tastekin.operators.ratings import PAIR, distinct_pairs
 from tastekin.operators.similarity import COSINE, USER_PAIR, Measure
@@ -22,7 +21,6 @@ from tastekin.operators.votes import tallies, votes
 from tastekin.scaling.products import factor, packs
 from tastekin.scaling.skew import attach, best_first, top_k
 from tastekin.sources.scratch import materialize
-from tastekin.sources.store import Store
 
 NEIGHBOURS = 300
 
@@ -56,9 +54,13 @@ class GivenSimilarities:
     matrix: RatingMatrix
     similarities: DataFrame
 
+    def nonzero(self) -> DataFrame:
+        """The similarities that carry any weight."""
+        return self.similarities.select(*USER_PAIR, "similarity").dropna().where("similarity <> 0")
+
     def predict(self, pairs: DataFrame) -> DataFrame:
         """The pairs with their weighted ``deviation`` and ``prediction``."""
-        given = self.similarities.select(*USER_PAIR, "similarity").dropna().where("similarity <> 0")
+        given = self.nonzero()
         counted = attach(given, given.groupBy("user_id").count(), "user_id", "inner")
         cells = factor(counted, "bigint(other_id)", "bigint(user_id)", "similarity", "count")
         lists = packs(cells).selectExpr("key AS user_id", "ids", "values AS scores")
@@ -135,23 +137,6 @@ class NearestNeighbours:
         strongest = top_k(felt, PAIR, best_first(F.abs("contribution"), "neighbour_id"), reasons)
         return attach(pairs, strongest, PAIR, "inner")
 
-    def save(self, folder: str) -> None:
-        """Write the model and its parameters. It replaces an earlier one only once complete."""
-        store, matrix = Store(self.matrix.spark, folder), self.matrix
-        store.replace_all(
-            cells=matrix.cells, users=matrix.users, movies=matrix.movies, neighbours=self.lists
-        )
-        store.commit(k=self.k, summary=asdict(matrix.summary), scale=asdict(matrix.scale))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "NearestNeighbours":
-        """Read a saved model. Raises ``FileNotFoundError`` unless its writing finished."""
-        store = Store(spark, folder)
-        cells, users, movies, lists = map(store.read, ("cells", "users", "movies", "neighbours"))
-        saved = store.properties
-        summary, scale = MatrixSummary(**saved["summary"]), Scale(**saved["scale"])
-        return cls(RatingMatrix(cells, users, movies, summary, scale), lists, saved["k"])
-
     def _require(self, k: int) -> None:
         if k > self.k:
             raise ValueError(f"The model has {self.k} neighbours, but {k} are asked for.")

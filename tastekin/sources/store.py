@@ -1,36 +1,56 @@
-"""Stored results: a folder of Parquet tables that change together or not at all."""
+"""Stored results: partitioned Parquet folders, and a small pointer to the current ones."""
 
 import json
 from bisect import bisect_left
 from collections import deque
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import partial
+from math import ceil, sqrt
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastekin.session import concurrently
 from tastekin.sources.files import SharedPath
-from tastekin.sources.scratch import scratch_path, write_and_scan
-
-# Appends are merged in tiers of this many, so a row is rewritten only logarithmically often.
-APPENDS_PER_MERGE = 32
-# Upserts are merged beyond this number, so that reading a table stays cheap.
-MAX_PENDING_UPSERTS = 8
-# Upserts are merged into the table itself, not only with each other, from this share of its size.
-REWRITE_SHARE = 0.25
+from tastekin.sources.scratch import materialize_counted, materialize_with, scratch_path
+
+# A shard has this many times as many rows as its table has shards. So both grow with the square
+# root of the table: 125 shards for a million rows, and 125,000 for a trillion.
+SHARD_SHAPE = 64
 # Superseded folders are left for this many commits, so that running readers can finish.
 GRACE_COMMITS = 100
 
 
+@dataclass
+class _Table:
+    """Where a table lies: the folder of each shard, and how many batches each run appended."""
+
+    schema: dict
+    key: Sequence[str] = ()
+    by: Sequence[str] = ()
+    size: int = 0
+    shards: int = 1
+    folders: dict[str, str] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+
+    def shard(self) -> Column:
+        schema = StructType.fromJson(self.schema)
+        hashed = F.xxhash64(*(F.col(name).cast(schema[name].dataType) for name in self.by))
+        return F.pmod(hashed, F.lit(self.shards))
+
+
 class Store:
     """Named tables and a few properties, as of the last commit plus this object's own writes.
 
-    Every write goes to a new folder, and ``commit`` publishes a small manifest that names the
-    current ones. Readers therefore never see half an update, a stopped run leaves the last commit
-    readable, and nothing is overwritten. A store has one writer at a time.
+    Every write goes to a new folder, and ``commit`` publishes a pointer to the current ones.
+    Readers therefore never see half an update, a stopped run leaves the last commit readable, and
+    nothing is overwritten. Reading is a plain scan. A store has one writer at a time.
+
+    A table with a key is partitioned into *shards* by a hash, so that a few keys are read, or
+    rewritten, without touching the rest. Appended rows are partitioned by batch.
 
     A long-running writer removes the folders that it wrote itself, some time after they were
     superseded. What earlier runs wrote is never removed.
@@ -43,10 +63,11 @@ class Store:
         self.spark = spark
         self.folder = folder or scratch_path(spark, "store")
         self.commits = self._count_commits()
-        manifest = json.loads(self._manifest(self.commits - 1).read_text()) if self.commits else {}
-        self.properties: dict = manifest.get("properties", {})
-        self._tables: dict = manifest.get("tables", {})
-        self._own_parts: set[str] = set()
+        pointer = json.loads(self._pointer(self.commits - 1).read_text()) if self.commits else {}
+        self.properties: dict = pointer.get("properties", {})
+        self._tables = {name: _Table(**table) for name, table in pointer.get("tables", {}).items()}
+        self._run = self._new_version()
+        self._own_folders: set[str] = set()
         self._superseded: deque[set[str]] = deque()
         if owner and self.properties.setdefault("owner", None if self.commits else owner) != owner:
             raise ValueError(f"{self.folder} was not written by {owner}.")
@@ -56,116 +77,141 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now. Later writes do not change what the DataFrame returns."""
-        if name not in self:
-            raise FileNotFoundError(f"{self.folder} holds no completely written table {name!r}.")
-        table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
-        rows = self.spark.read.schema(schema).parquet(*map(self._path, table["parts"]))
-        if not table["upserts"]:
-            return rows
-        changes = self._newest_changes(table)
-        unchanged = rows.join(changes, table["key"], "left_anti").select(*schema.names)
-        return unchanged.unionByName(changes.where("NOT deleted").select(*schema.names))
+        table = self._table(name)
+        runs = table.batches.items()
+        appended = (f"{name}/{run}/batch={n}" for run, count in runs for n in range(count))
+        return self._scan(table, [*table.folders.values(), *appended])
+
+    def matching(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows that equal a wanted one in what the table is sharded by, from those shards."""
+        table = self._table(name)
+        keys = wanted.select(*table.by).dropna().distinct()
+        keys, found = materialize_with(keys, "keys", shards=F.collect_set(table.shard()))
+        rows = self._scan_shards(table, found["shards"])
+        return rows.join(keys, list(table.by), "left_semi").select(rows.columns)
 
     def declare(self, name: str, schema: StructType | str, key: Sequence[str] = ()) -> None:
         """Create an empty table unless it exists. Later upserts match rows by ``key``."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._tables.setdefault(name, _table(schema, key, parts=[]))
-
-    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """Set a table's whole content and return it. Later upserts match rows by ``key``."""
-        part, written = self._write(name, rows)
-        self._tables[name] = _table(written.schema, key, parts=[part])
-        return written
+        self._tables.setdefault(name, _Table(schema.jsonValue(), key, by=key))
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str] = (),
+        by: Sequence[str] = (),
+        size: int | None = None,
+    ) -> DataFrame:
+        """Set a table's whole content and return it.
+
+        Args:
+            key: what later upserts match rows by.
+            by: the part of the key to shard by, if not all of it.
+            size: about how many values the rows hold, which spares counting them.
+        """
+        if key and size is None:
+            rows, size = materialize_counted(rows, name)
+        table = _Table(rows.schema.jsonValue(), key, by or key, size or 0, _shard_count(size or 0))
+        table.folders = self._write(name, table, rows)
+        self._tables[name] = table
+        return self.read(name)
 
     def replace_all(self, **tables: DataFrame) -> None:
         """Set several tables without a key, writing them side by side."""
         concurrently(self.spark, *(partial(self.replace, *table) for table in tables.items()))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add the table's columns of the rows to a table without a key."""
-        table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
-        table["parts"].append(self._write(name, rows.select(schema.names))[0])
-        appends = table["appends"] = table.get("appends", 0) + 1
-        while appends % APPENDS_PER_MERGE == 0:
-            tier = map(self._path, table["parts"][-APPENDS_PER_MERGE:])
-            merged, _ = self._write(name, self.spark.read.schema(schema).parquet(*tier))
-            table["parts"][-APPENDS_PER_MERGE:] = [merged]
-            appends //= APPENDS_PER_MERGE
+        """Add the table's columns of the rows to a table without a key, as its next batch."""
+        table = self._table(name)
+        number, names = table.batches.get(self._run, 0), StructType.fromJson(table.schema).names
+        rows.select(names).write.parquet(self._path(f"{name}/{self._run}/batch={number}"))
+        table.batches[self._run] = number + 1
 
     def upsert(self, name: str, changes: DataFrame) -> DataFrame:
-        """Insert or update one row per key, or remove it if its optional ``deleted`` is true.
+        """Put the changes in place of all rows with their keys, by rewriting the shards of those.
 
-        Only the changes are written, and they are returned. Readers merge them in.
+        A change whose optional ``deleted`` is true only removes. Returns the changes, computed.
         """
-        if "deleted" not in changes.columns:
-            changes = changes.withColumn("deleted", F.lit(False))
-        table = self._tables[name]
-        part, written = self._write(name, changes)
-        table["upserts"].append(part)
-        if len(table["upserts"]) > MAX_PENDING_UPSERTS:
-            self._merge_upserts(name)
-        return written
+        table = self._table(name)
+        changes, found = materialize_with(
+            changes, "changes", shards=F.collect_set(table.shard()), size=F.count("*")
+        )
+        added = changes.where("NOT deleted") if "deleted" in changes.columns else changes
+
+        def changed(rows: DataFrame) -> DataFrame:
+            kept = rows.join(changes, list(table.key), "left_anti")
+            return kept.select(rows.columns).union(added.select(rows.columns))
+
+        table.size += found["size"]
+        if _shard_count(table.size) >= 2 * table.shards:
+            self.replace(name, changed(self.read(name)), table.key, table.by)
+        elif found["size"]:
+            written = self._write(name, table, changed(self._scan_shards(table, found["shards"])))
+            untouched = table.folders.keys() - set(map(str, found["shards"]))
+            table.folders = {shard: table.folders[shard] for shard in untouched} | written
+        return changes
 
     def commit(self, **properties: object) -> None:
         """Publish all writes since the last commit, together with the given properties."""
         self.properties |= properties
-        manifest = {"tables": self._tables, "properties": self.properties}
-        self._manifest(self.commits).publish_text(json.dumps(manifest))
+        tables = {name: asdict(table) for name, table in self._tables.items()}
+        pointer = json.dumps({"tables": tables, "properties": self.properties})
+        self._pointer(self.commits).publish_text(pointer)
         self.commits += 1
-        self._expire_own_parts()
+        self._remove_own_superseded()
 
-    def _expire_own_parts(self) -> None:
-        in_use = {part for t in self._tables.values() for part in (*t["parts"], *t["upserts"])}
-        self._superseded.append(self._own_parts - in_use)
-        self._own_parts &= in_use
+    def _remove_own_superseded(self) -> None:
+        in_use = {folder for table in self._tables.values() for folder in table.folders.values()}
+        self._superseded.append(self._own_folders - in_use)
+        self._own_folders &= in_use
         if len(self._superseded) > GRACE_COMMITS:
-            for part in self._superseded.popleft():
-                SharedPath(self.spark, self._path(part)).remove_own_folder()
+            for folder in self._superseded.popleft():
+                SharedPath(self.spark, self._path(folder)).remove_own_folder()
 
-    def _merge_upserts(self, name: str) -> None:
-        table = self._tables[name]
-        if self._size(table["upserts"]) >= REWRITE_SHARE * self._size(table["parts"]):
-            self.replace(name, self.read(name), table["key"])
+    def _table(self, name: str) -> _Table:
+        if name not in self:
+            raise FileNotFoundError(f"{self.folder} holds no completely written table {name!r}.")
+        return self._tables[name]
+
+    def _scan(self, table: _Table, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(table.schema))
+        return reader.parquet(*map(self._path, folders))
+
+    def _scan_shards(self, table: _Table, shards: Iterable[int]) -> DataFrame:
+        return self._scan(table, filter(None, (table.folders.get(str(shard)) for shard in shards)))
+
+    def _write(self, name: str, table: _Table, rows: DataFrame) -> dict[str, str]:
+        """Write a new version of some shards, and return the folders of those that have rows."""
+        version = f"{name}/{self._new_version()}"
+        if table.key:
+            # Rebalancing lets several tasks write the shard of a hot key.
+            placed = rows.withColumn("shard", table.shard()).hint("rebalance", "shard")
+            placed = placed.observe(seen := Observation(), F.collect_set("shard").alias("shards"))
+            placed.write.partitionBy("shard").parquet(self._path(version))
+            folders = {str(shard): f"{version}/shard={shard}" for shard in seen.get["shards"]}
         else:
-            part, _ = self._write(name, self._newest_changes(table).drop("_age", "_newest"))
-            table["upserts"] = [part]
+            rows.write.parquet(self._path(version))
+            folders = {"0": version}
+        self._own_folders.update(folders.values())
+        return folders
 
-    def _size(self, parts: list[str]) -> int:
-        return sum(SharedPath(self.spark, self._path(part)).size() for part in parts)
-
-    def _newest_changes(self, table: dict) -> DataFrame:
-        schema = StructType.fromJson(table["schema"]).add("deleted", "boolean")
-        upserts = (
-            self.spark.read.schema(schema).parquet(self._path(part)).withColumn("_age", F.lit(age))
-            for age, part in enumerate(reversed(table["upserts"]))
-        )
-        changes = reduce(DataFrame.unionByName, upserts)
-        if len(table["upserts"]) == 1:
-            return changes
-        newest = F.min("_age").over(Window.partitionBy(*table["key"]))
-        return changes.withColumn("_newest", newest).where("_age = _newest")
-
-    def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
-        part = f"{name}/{self.commits:08d}-{uuid4().hex[:12]}"
-        written = write_and_scan(rows, self._path(part))
-        self._own_parts.add(part)
-        return part, written
+    def _new_version(self) -> str:
+        return f"{self.commits:08d}-{uuid4().hex[:12]}"
 
     def _count_commits(self) -> int:
-        """Manifests are numbered without gaps, so a binary search spares listing them all."""
+        """Pointers are numbered without gaps, so a binary search spares listing them all."""
         beyond = 1
-        while self._manifest(beyond - 1).exists():
+        while self._pointer(beyond - 1).exists():
             beyond *= 2
-        return bisect_left(range(beyond - 1), True, key=lambda n: not self._manifest(n).exists())
+        return bisect_left(range(beyond - 1), True, key=lambda n: not self._pointer(n).exists())
 
-    def _manifest(self, number: int) -> SharedPath:
+    def _pointer(self, number: int) -> SharedPath:
         return SharedPath(self.spark, self._path(f"commits/{number:08d}.json"))
 
     def _path(self, part: str) -> str:
         return f"{self.folder}/{part}"
 
 
-def _table(schema: StructType, key: Sequence[str], parts: list[str]) -> dict:
-    return {"schema": schema.jsonValue(), "key": list(key), "parts": parts, "upserts": []}
+def _shard_count(size: int) -> int:
+    return max(ceil(sqrt(size / SHARD_SHAPE)), 1)

@@ -11,7 +11,8 @@ from tastekin.evaluation.holdout import absolute_error
 from tastekin.functions.dates import MICROS_PER_HOUR, micros_between, period_index, utc_day
 from tastekin.operators.baseline import Baseline
 from tastekin.operators.ratings import PAIR, usable
-from tastekin.operators.requests import Requests, with_titles
+from tastekin.operators.requests import Requests, unused_id, with_titles
+from tastekin.operators.saved import ROWS, SavedModel, save
 from tastekin.operators.weighted import NearestNeighbours
 from tastekin.plans import sql
 from tastekin.plans.inputs import training, training_matrix
@@ -34,7 +35,7 @@ def stream_predictions(
     model = _fixed_neighbours(store, folder)
 
     def update(requests: DataFrame) -> None:
-        store.append("answers", model.narrowed(requests).predict(requests))
+        store.append("answers", model.predict(requests))
 
     follow(stream_table(spark, folder, "prediction_requests"), store, update, every)
     return store.read("answers")
@@ -56,10 +57,12 @@ def stream_recommendations(
         "prediction DOUBLE",
     )
     model, titles = _fixed_neighbours(store, folder), read_table(spark, folder, "movies")
+    seen = model.store.read(ROWS)
+    nobody = unused_id(seen)
 
     def update(batch: DataFrame) -> None:
-        requests = Requests.of(batch, model.matrix.cells)
-        answers = requests.answered_by(model.narrowed(requests.users))
+        requests = Requests.of(batch, seen, nobody)
+        answers = requests.answered_by(model.recommending_to(requests.users))
         store.append("answers", with_titles(answers, titles))
 
     follow(stream_table(spark, folder, "recommendation_requests"), store, update, every)
@@ -142,11 +145,11 @@ def _rating_events(spark: SparkSession, folder: str) -> DataFrame:
     return usable(stream_table(spark, folder, "rating_feed")).dropDuplicates(["event_id"])
 
 
-def _fixed_neighbours(store: Store, folder: str) -> NearestNeighbours:
+def _fixed_neighbours(store: Store, folder: str) -> SavedModel:
     saved = f"{store.folder}/model"
     if not Store(store.spark, saved).commits:
-        NearestNeighbours.fit(training_matrix(store.spark, folder)).save(saved)
-    return NearestNeighbours.load(store.spark, saved)
+        save(NearestNeighbours.fit(training_matrix(store.spark, folder)), saved)
+    return SavedModel.load(store.spark, saved)
 
 
 def _fixed_baseline(store: Store, folder: str) -> Baseline:

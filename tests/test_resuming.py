@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tastekin.jobs import definition
-from tastekin.operators import refresh
+from tastekin.operators import propagation
 from tastekin.plans import loading, maintenance, models, recommendation, sql
 from tastekin.sources.store import Store
 from tastekin.streaming import loading as live_loading
@@ -131,7 +131,7 @@ def test_a_few_events_update_just_the_neighbours_they_affect(spark, tmp_path, ou
     again = maintenance.refresh_neighbours(spark, folder, output)
     assert again.where("old_rank IS DISTINCT FROM new_rank").isEmpty()
     fresh = run_sql(f"FROM {sql.close_neighbours(sql.MERGED)}", folder)[1]
-    assert_same_rows(Store(spark, output).read(refresh.NEIGHBOURS), fresh)
+    assert_same_rows(propagation.stored_links(Store(spark, output)), fresh)
 
 
 def test_a_user_who_withdraws_everything_loses_their_recommendations(spark, tmp_path, output):
@@ -142,7 +142,7 @@ def test_a_user_who_withdraws_everything_loses_their_recommendations(spark, tmp_
     assert maintenance.refresh_recommendations(spark, folder, output).isEmpty()
     lists = f"SELECT user_id, list(movie_id ORDER BY rank) FROM {sql.recommendations(sql.MERGED)}"
     fresh = run_sql(f"{lists} GROUP BY user_id", folder)[1]
-    assert_same_rows(Store(spark, output).read(refresh.RECOMMENDATIONS), fresh)
+    assert_same_rows(Store(spark, output).read(propagation.RECOMMENDATIONS), fresh)
 
 
 @pytest.mark.parametrize(

@@ -27,33 +27,43 @@ def test_writes_are_invisible_until_committed(spark, tmp_path):
 
 
 @pytest.mark.parametrize("starting_rows", [0, 5000])
-def test_upserts_and_deletes_outlast_merging(spark, tmp_path, monkeypatch, starting_rows):
-    monkeypatch.setattr("tastekin.sources.store.MAX_PENDING_UPSERTS", 2)
+def test_upserts_and_deletes_rewrite_only_their_shards(spark, tmp_path, starting_rows):
     expected = {id: str(id**3) for id in range(starting_rows)}
     store = Store(spark, str(tmp_path))
-    start = store.replace("names", frame(spark, expected.items(), SCHEMA), key=["id"])
+    store.replace("names", frame(spark, expected.items(), SCHEMA), key=["id"])
     for step in range(5):
         changes = {step % 3: f"take {step}", (step + 1) % 3: None, 10 + step: None, ~step: "new"}
-        rows = frame(spark, changes.items(), SCHEMA)
+        rows, files = frame(spark, changes.items(), SCHEMA), store.read("names").inputFiles()
         store.upsert("names", rows.selectExpr("*", "name IS NULL AS deleted").coalesce(1))
         store.commit()
         store = Store(spark, str(tmp_path))
         expected = {id: name for id, name in (expected | changes).items() if name}
         assert store.commits == step + 1
         assert_same_rows(store.read("names"), expected.items())
-    never_rewritten = start.inputFiles()[0] in store.read("names").inputFiles()
-    assert never_rewritten == (starting_rows > 0)
-
-
-def test_appends_are_merged_in_tiers(spark, monkeypatch):
-    monkeypatch.setattr("tastekin.sources.store.APPENDS_PER_MERGE", 2)
-    store, folders = Store(spark), []
-    store.declare("names", SCHEMA)
-    for _ in range(7):
-        store.append("names", frame(spark, [(1, "again")], SCHEMA))
-        folders.append({Path(name).parent for name in store.read("names").inputFiles()})
-    assert_same_rows(store.read("names"), [(1, "again")] * 7)
-    assert list(map(len, folders)) == [1, 1, 2, 1, 2, 2, 3] and folders[3] < folders[6]
+        assert len(set(files) - set(store.read("names").inputFiles())) <= len(changes)
+
+
+def test_a_growing_table_gets_more_shards_and_a_key_is_read_from_one(spark):
+    store = Store(spark)
+    store.declare("names", SCHEMA, key=["id"])
+    store.upsert("names", spark.range(6400).selectExpr("id", "string(id) AS name"))
+    found = store.matching("names", frame(spark, [(5,), (5,), (None,)], "id INT"))
+    assert_same_rows(found, [(5, "5")])
+    files = set(store.read("names").inputFiles())
+    assert (len(files.intersection(found.inputFiles())), len(files)) == (1, 10)
+    store.upsert("names", store.read("names").selectExpr("*", "true AS deleted"))
+    assert store.read("names").isEmpty()
+
+
+def test_a_batch_that_was_never_committed_stays_out(spark, tmp_path):
+    for run in range(2):
+        store = Store(spark, str(tmp_path))
+        store.declare("names", SCHEMA)
+        for name in ("first", "second", "lost"):
+            store.commit()
+            store.append("names", frame(spark, [(run, name)], SCHEMA))
+    expected = [(run, name) for run in range(2) for name in ("first", "second")]
+    assert_same_rows(Store(spark, str(tmp_path)).read("names"), expected)
 
 
 def test_a_long_run_removes_what_it_superseded_but_nothing_of_earlier_runs(
