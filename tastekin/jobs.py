@@ -6,6 +6,7 @@ from collections.abc import Callable
 from types import ModuleType
 
 from tastekin.plans import (
+    dense,
     evaluation,
     file_reports,
     loading,
@@ -43,6 +44,7 @@ TABLE_JOBS = _public_functions(
     similarity,
     prediction,
     recommendation,
+    dense,
     evaluation,
     models,
     maintenance,

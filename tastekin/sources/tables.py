@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastekin.sources.files import SharedPath
 
-_RATINGS = "rating_id BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP"
+_RATINGS = "rating_id BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE"
 
 SCHEMAS = {
-    "train_ratings": _RATINGS,
-    "test_ratings": _RATINGS,
+    "train_ratings": f"{_RATINGS}, rated_at TIMESTAMP",
+    "test_ratings": f"{_RATINGS}, rated_at TIMESTAMP",
+    "dense_train_ratings": _RATINGS,
+    "dense_test_ratings": _RATINGS,
     "movies": "movie_id BIGINT, title STRING",
     "rating_feed": (
         "event_id BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, "

@@ -56,6 +56,8 @@ def awkward_tables(seed=0):
     return {
         "train_ratings": dated(train),
         "test_ratings": dated(test),
+        "dense_train_ratings": [(number, *row) for number, row in enumerate(train)],
+        "dense_test_ratings": [(number, *row) for number, row in enumerate(test)],
         "movies": [
             (movie, draw.choice([None, "", f" Film, {movie} 🎞 "])) for movie in range(-5, 80, 2)
         ],

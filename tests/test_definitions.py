@@ -17,7 +17,8 @@ def outcomes(request, spark, tight_spark, data_dir, tmp_path_factory):
     """The selected cases, running side by side: on such small inputs a job is mostly waiting."""
     tables = awkward_tables()
     test_lines = [line for line in tables["rating_lines"] if line[2] == "test"]
-    untrained = tables | {"train_ratings": [], "rating_lines": test_lines, "personal_lines": []}
+    untrained = tables | {"rating_lines": test_lines}
+    untrained |= dict.fromkeys(("train_ratings", "dense_train_ratings", "personal_lines"), [])
     inputs = {
         "sample": (spark, str(data_dir / "sf0.001")),
         "awkward": (tight_spark, add_rows(tmp_path_factory.mktemp("awkward"), **tables)),
