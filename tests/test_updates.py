@@ -124,13 +124,17 @@ def test_an_event_travels_only_as_far_as_it_changes_anything(spark, worked_for):
         assert len(worked_for["neighbour_lists"]) < 20
 
 
-def test_a_negative_neighbour_moves_up_when_strangers_leave(spark):
+def test_a_negative_neighbour_moves_up_when_those_before_it_leave(spark):
     ratings = {(1, 1): 5.0, (1, 2): 1.0, (2, 1): 1.0, (2, 2): 5.0, (2, 9): 1.0}
     ratings |= {(user, movie): 3.0 for user in (3, 4) for movie in (5, 6, 7)}
+    ratings |= {(8, 1): 4.0, (8, 2): 2.0}
     store = started(spark, ratings)
     propagation.start_recommendations(store, 2)
-    leaving = {(4, movie): 0.0 for movie in (5, 6, 7)}
-    assert_fresh(store, send(store, propagation.update_recommendations, ratings, leaving), 2)
+    # An event that changes nothing, then the only friend leaves, and then a stranger.
+    leaving = ({pair: 0.0 for pair in ratings if pair[0] == user} for user in (8, 4))
+    for events in ({(1, 1): 5.0}, *leaving):
+        ratings = send(store, propagation.update_recommendations, ratings, events)
+    assert_fresh(store, ratings, 2)
     assert store.read(propagation.RECOMMENDATIONS).where("user_id = 1").first().movies == [9, 5, 6]
 
 
@@ -142,10 +146,11 @@ def test_a_bulk_account_moves_the_baseline_without_touching_its_movies(spark, sc
     # The bulk account, an ordinary user, one who becomes a bulk account, and that one leaving.
     growing = {(101, movie): 2.0 + movie % 3 for movie in range(8, 20)}
     batches = {(BULK, 11): 0.0}, {(100, 10): 1.5}, growing, dict.fromkeys(growing, 0.0)
-    for events, most_files in zip(batches, (3, 8, 100, 100)):
+    for events, movies_moved in zip(batches, (0, 5, 12, 0)):
         scanned.clear()
         ratings = send(store, refresh.update_baseline, ratings, events)
-        assert len(scanned) <= most_files
+        assert sum("/movies/" in name for name in scanned) <= movies_moved
+        assert len(scanned) <= 2 * len(events) + 2 + movies_moved
         devs = {}
         for rated in BruteForce(ratings).devs.values():
             for movie, dev in rated.items():
