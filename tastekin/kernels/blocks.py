@@ -1,6 +1,7 @@
 """Work on one tile of sparse vectors: tables of ``id``, sorted ``keys`` and ``values``."""
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -16,6 +17,8 @@ SCORES_AT_ONCE = 1 << 20
 # In more dimensions than these, hardly any box of a tree lies on one side of a plane.
 TREE_DIMENSIONS = 8
 
+# Gets two tables, and gives the similarities of a few rows of the first at a time with the second.
+Compare = Callable[[pa.Table, pa.Table], Iterator[np.ndarray]]
 # Gets askers and voters, who also have ``devs`` and ``heads``, and gives pulls and forces.
 Tally = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]]
 
@@ -52,15 +55,29 @@ def inner_products(own: pa.Table, others: pa.Table, counted: bool = False) -> It
         yield scores
 
 
-def nearest(own: pa.Table, others: pa.Table, keep: int, selves: bool = False) -> pa.Table:
-    """For unit vectors, the records that ``rows.sum_row`` gives. ``selves`` lets equal ids meet."""
+def cosines(own: pa.Table, others: pa.Table) -> Iterator[np.ndarray]:
+    """The ``inner_products`` of vectors of unit length."""
+    return (block.clip(-1, 1) for block in inner_products(own, others))
+
+
+def overlaps_over_unions(own: pa.Table, others: pa.Table) -> Iterator[np.ndarray]:
+    """Likewise the Jaccard indices of sets whose every value is the size of the whole set."""
+    sizes, theirs = (flat(t["values"])[bounds(lengths(t["values"]))[:-1]] for t in (own, others))
+    for shared in inner_products(own, others, counted=True):
+        these, sizes = np.split(sizes, [len(shared)])
+        yield shared / (these[:, None] + theirs - shared)
+
+
+def nearest(
+    own: pa.Table, others: pa.Table, keep: int, compare: Compare = cosines, selves: bool = False
+) -> pa.Table:
+    """The records that ``rows.sum_row`` would give for a tile. ``selves`` lets equal ids meet."""
     if not len(own) or not len(others):
         return _NEAREST.empty_table()
     all_ids, records = others["id"].to_numpy(), []
-    rows = (cosines for block in inner_products(own, others) for cosines in block.clip(-1, 1))
-    for row, cosines in zip(own["id"].to_pylist(), rows):
-        counts = (np.abs(cosines) >= NEGLIGIBLE) & (selves or all_ids != row)
-        ids, scores = all_ids[counts], cosines[counts]
+    for row, all_scores in zip(own["id"].to_pylist(), chain.from_iterable(compare(own, others))):
+        counts = (np.abs(all_scores) >= NEGLIGIBLE) & (selves or all_ids != row)
+        ids, scores = all_ids[counts], all_scores[counts]
         kept, positives = best(ids, scores, keep), np.count_nonzero(scores > 0)
         fields = row, ids[kept], scores[kept], positives, len(ids)
         records.append(dict(zip(_NEAREST.names, fields)))
@@ -82,13 +99,9 @@ def cosine_tallies(askers: pa.Table, voters: pa.Table) -> tuple[np.ndarray, np.n
 
 
 def jaccard_tallies(askers: pa.Table, voters: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The same with overlap over union, for sets whose every value is the size of the whole set."""
+    """The same with the Jaccard index in place of the inner product."""
     amounts = np.column_stack([voters["devs"].to_numpy(), voters["heads"].to_numpy()])
-    own, theirs = (flat(t["values"])[bounds(lengths(t["values"]))[:-1]] for t in (askers, voters))
-    sums = []
-    for shared in inner_products(askers, voters, counted=True):
-        sizes, own = np.split(own, [len(shared)])
-        sums.append(shared / (sizes[:, None] + theirs - shared) @ amounts)
+    sums = [block @ amounts for block in overlaps_over_unions(askers, voters)]
     return tuple(np.concatenate(sums).T)
 
 

@@ -1,7 +1,7 @@
-"""Exact cosine neighbours of users whose popular movies are too varied for a shared shelf.
+"""Exact neighbours of users whose popular movies are too varied for a shared shelf.
 
-With the movies in order from rare to popular, what two users can still gain from some movie on is
-at most the product of the norms of their *suffixes* (Bayardo and others, 2007; Anastasiu and
+With the movies in order from rare to popular, what a cosine can still gain from some movie on is
+at most the product of the norms of the two *suffixes* (Bayardo and others, 2007; Anastasiu and
 Karypis, 2015). So a blockbuster's raters are indexed in bands of that norm. An asker has a *bar*
 from an approximate search, and reads only the bands that could supply most of it. Of the partners
 met, those whose sum so far plus the bound on the rest reaches the bar are compared in full.
@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastekin.kernels import blocks
-from tastekin.kernels.rows import cosine
 from tastekin.operators.champions import best_among, first_bars
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.similarity import by_user
+from tastekin.operators.similarity import COSINE, Measure, by_user
 from tastekin.scaling.grids import in_tiles, vectors
 from tastekin.scaling.products import contenders, multiply
 from tastekin.scaling.skew import attach, sharing
@@ -37,7 +36,7 @@ SETUP_COST = 30
 RECORDS = "row BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, positives BIGINT, nonzeros BIGINT"
 
 
-def costly_askers(matrix: RatingMatrix, cells: DataFrame) -> DataFrame | None:
+def costly_askers(matrix: RatingMatrix, cells: DataFrame, measure: Measure) -> DataFrame | None:
     """The users of some cells who have a blockbuster, or whom tiles serve faster than a walk.
 
     None if walking them all costs no more than it would to prepare anything better.
@@ -46,7 +45,7 @@ def costly_askers(matrix: RatingMatrix, cells: DataFrame) -> DataFrame | None:
     is_dense = summary.meetings > max(summary.users**2, limits.piece_size)
     if summary.most_raters <= limits.hot_key_size and not is_dense:
         return None
-    light = cells.where(f"weight <> 0 AND movies <= {limits.hot_key_size}")
+    light = cells.where(f"{measure.value} <> 0 AND movies <= {limits.hot_key_size}")
     loads = light.groupBy("user_id").agg(F.expr("sum(raters) load"), F.expr("max(raters) top"))
     dear = F.col("load") * PAIRS_PER_PRODUCT > summary.users
     costly = loads.where(dear | (F.col("top") > limits.hot_key_size))
@@ -55,7 +54,7 @@ def costly_askers(matrix: RatingMatrix, cells: DataFrame) -> DataFrame | None:
 
 
 def by_index(matrix: RatingMatrix, askers: DataFrame, k: int) -> DataFrame | None:
-    """Exactly ``k`` links for each of some askers whom the index serves cheaply, if any."""
+    """Exactly ``k`` cosine links for each of some askers whom the index serves cheaply, if any."""
     limit, summary = Limits.of(matrix.spark).hot_key_size, matrix.summary
     if summary.most_raters <= limit:
         return None
@@ -77,31 +76,34 @@ def by_index(matrix: RatingMatrix, askers: DataFrame, k: int) -> DataFrame | Non
     return links.join(served.toDF("user_id"), "user_id", "left_semi")
 
 
-def by_tiles(matrix: RatingMatrix, askers: DataFrame, k: int) -> DataFrame:
+def by_tiles(matrix: RatingMatrix, askers: DataFrame, k: int, measure: Measure) -> DataFrame:
     """Some askers' best ``k`` among all users, as pieces of the records of a product."""
-    everyone = unit_vectors(matrix).withColumn("pool", F.lit(0))
-    return in_pools(matrix, sharing(everyone, askers.toDF("id"), "id"), everyone, k)
+    everyone = light_vectors(matrix, measure).withColumn("pool", F.lit(0))
+    return in_pools(matrix, sharing(everyone, askers.toDF("id"), "id"), everyone, k, measure)
 
 
-def unit_vectors(matrix: RatingMatrix) -> DataFrame:
-    """The unit vectors of all users but bulk accounts, whose vectors no tile could hold."""
-    limit = Limits.of(matrix.spark).hot_key_size
-    light = matrix.cells.where(f"weight <> 0 AND movies <= {limit}")
-    return materialize(vectors(by_user(light, "weight")), "vectors")
+def light_vectors(matrix: RatingMatrix, measure: Measure = COSINE) -> DataFrame:
+    """The vectors of all users but bulk accounts, whose vectors no tile could hold."""
+    light = matrix.cells.where(F.col("movies") <= Limits.of(matrix.spark).hot_key_size)
+    return materialize(vectors(by_user(light, measure.value).where("value <> 0")), "vectors")
 
 
-def in_pools(matrix: RatingMatrix, askers: DataFrame, residents: DataFrame, k: int) -> DataFrame:
+def in_pools(
+    matrix: RatingMatrix, askers: DataFrame, residents: DataFrame, k: int, measure: Measure = COSINE
+) -> DataFrame:
     """Like ``by_tiles``, among the residents of each asker's pools and all who reside nowhere."""
-    records = in_tiles(askers, residents, partial(blocks.nearest, keep=k), RECORDS)
-    weights = by_user(matrix.cells, "weight").where("value <> 0").drop("degree")
-    outside, count = materialize_counted(weights.join(residents, "id", "left_anti"), "outside")
+    nearest = partial(blocks.nearest, keep=k, compare=measure.compare)
+    records = in_tiles(askers, residents, nearest, RECORDS)
+    values = by_user(matrix.cells, measure.value).where("value <> 0").drop("degree")
+    outside, count = materialize_counted(values.join(residents, "id", "left_anti"), "outside")
     if count:
         degrees = outside.groupBy("key").agg(F.count("*").alias("degree"))
         own, others = (
             attach(side, degrees, "key", "inner")
-            for side in (sharing(weights, askers, "id"), outside)
+            for side in (sharing(values, askers, "id"), outside)
         )
-        records = records.unionByName(multiply(own, others, count, cosine, k).drop("piece"))
+        walked = multiply(own, others, count, measure.combine, k)
+        records = records.unionByName(walked.drop("piece"))
     return records.withColumnRenamed("row", "user_id").withColumn("piece", F.expr("1L"))
 
 

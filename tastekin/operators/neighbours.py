@@ -57,12 +57,12 @@ def neighbour_lists(
         waiting, depth = cells.join(doubtful, "user_id", "left_semi"), depth * DEEPENING
     if final:
         cells = cells.join(union_all(final), "user_id", "left_anti")
-    if measure is COSINE and (costly := long_tail.costly_askers(matrix, cells)) is not None:
+    if (costly := long_tail.costly_askers(matrix, cells, measure)) is not None:
         cells, waiting = cells.join(costly, "user_id", "left_anti"), costly
-        if (found := long_tail.by_index(matrix, costly, k)) is not None:
+        if measure is COSINE and (found := long_tail.by_index(matrix, costly, k)) is not None:
             final.append(materialize(lists_of(found), "neighbours"))
             waiting = costly.join(final[-1], "user_id", "left_anti")
-        final.append(as_lists(matrix, long_tail.by_tiles(matrix, waiting, k), k))
+        final.append(as_lists(matrix, long_tail.by_tiles(matrix, waiting, k, measure), k))
     return union_all([*final, as_lists(matrix, similarity_rows(matrix, cells, measure, k), k)])
 
 

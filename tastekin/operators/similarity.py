@@ -24,6 +24,7 @@ class Measure:
     Attributes:
         value: the column of the matrix's cells that the measure reads.
         combine: the similarity from both users' values on all shared movies.
+        compare: the similarities of all vectors on one side of a tile with all on the other.
         tally: for a tile of askers' and voters' vectors, the askers' sums of weighted votes.
         direction: 1 if a value of greater size makes users more similar, -1 if less.
         extent: from the largest of some of a user's values and their count, what to divide them by
@@ -34,6 +35,7 @@ class Measure:
 
     value: str
     combine: kernels.Combine
+    compare: blocks.Compare
     tally: blocks.Tally
     direction: int
     extent: Callable[[Column, Column], Column]
@@ -43,6 +45,7 @@ class Measure:
 COSINE = Measure(
     value="weight",
     combine=kernels.cosine,
+    compare=blocks.cosines,
     tally=blocks.cosine_tallies,
     direction=1,
     extent=lambda own, count: own * F.sqrt(count),
@@ -52,6 +55,7 @@ COSINE = Measure(
 JACCARD = Measure(
     value="movies",
     combine=kernels.overlap_over_union,
+    compare=blocks.overlaps_over_unions,
     tally=blocks.jaccard_tallies,
     direction=-1,
     extent=lambda own, count: F.lit(1.0),

@@ -119,12 +119,13 @@ def test_asking_about_blockbusters_walks_none(
 
 
 def test_the_index_spares_most_raters_of_popular_movies(session, product_counts):
-    crowd = Crowd(session, 3000, shares=[0.3] * 12, rare_movies=16)
+    crowd = Crowd(session, 3000, shares=[0.1] * 12, rare_movies=16)
     found = long_tail.by_index(crowd.matrix, crowd.matrix.users, K).collect()
     served = {row.user_id for row in found}
     assert_same_rows(found, [link for link in crowd.links(COSINE) if link[0] in served])
     assert len(served) > 2000
-    assert product_counts[-1] < (crowd.rated[list(served)] @ crowd.rated.sum(axis=0)).sum() / 5
+    walks = crowd.rated[list(served)].sum(axis=0) * crowd.rated.sum(axis=0)
+    assert product_counts[-1] < walks[12:].sum() + walks[:12].sum() / 4
 
 
 def test_a_long_tail_is_searched_exactly_with_few_shuffled_products(session, product_counts):

@@ -74,13 +74,15 @@ def test_neighbours(matrix, measure, k):
     assert_same_rows(links(neighbour_lists(matrix, k, MEASURES[measure])), TRUTH.links(k, measure))
 
 
-@pytest.mark.parametrize(("k", "pairs_per_product"), [(2, 1), (40, 100)])
-def test_neighbours_by_the_index_and_by_tiles(tight_spark, monkeypatch, k, pairs_per_product):
+@pytest.mark.parametrize(
+    ("measure", "k", "tile_gain"), [("cosine", 2, 1), ("cosine", 40, 100), ("jaccard", 5, 100)]
+)
+def test_neighbours_by_the_index_and_by_tiles(tight_spark, monkeypatch, measure, k, tile_gain):
     monkeypatch.setattr(Fans, "among", lambda *_: None)
     monkeypatch.setattr(long_tail, "SETUP_COST", 0)
-    monkeypatch.setattr(long_tail, "PAIRS_PER_PRODUCT", pairs_per_product)
+    monkeypatch.setattr(long_tail, "PAIRS_PER_PRODUCT", tile_gain)
     matrix = RatingMatrix.of(ratings_frame(tight_spark, RATINGS))
-    assert_same_rows(links(neighbour_lists(matrix, k)), TRUTH.links(k))
+    assert_same_rows(links(neighbour_lists(matrix, k, MEASURES[measure])), TRUTH.links(k, measure))
 
 
 def test_truncating_equals_fitting_with_fewer(model):
