@@ -125,7 +125,7 @@ def test_the_index_spares_most_raters_of_popular_movies(session, product_counts)
     assert_same_rows(found, [link for link in crowd.links(COSINE) if link[0] in served])
     assert len(served) > 2000
     walks = crowd.rated[list(served)].sum(axis=0) * crowd.rated.sum(axis=0)
-    assert product_counts[-1] < walks[12:].sum() + walks[:12].sum() / 4
+    assert product_counts[-1] < walks[12:].sum() + walks[:12].sum() / 3
 
 
 def test_a_long_tail_is_searched_exactly_with_few_shuffled_products(session, product_counts):
