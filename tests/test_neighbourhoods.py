@@ -109,7 +109,7 @@ def test_recommendations_do_not_depend_on_the_depths(model, monkeypatch):
 
 @pytest.mark.parametrize("measure", [*MEASURES, "given"])
 def test_ceilings_lose_no_movie_however_shallow_the_first_pass(tight_spark, monkeypatch, measure):
-    monkeypatch.setattr(recommending, "_first_depth", lambda _: 12)
+    monkeypatch.setattr(recommending, "_first_depth", lambda *_: 12)
     matrix = RatingMatrix.of(ratings_frame(tight_spark, RATINGS))
     similarity = getattr(TRUTH, measure, lambda u, v: [0, 0, 0, -0.5, 2.0][(u + 3 * v) % 5])
     weights = {u: {v: similarity(u, v) for v in TRUTH.devs} for u in [*TRUTH.devs, 5000]}
