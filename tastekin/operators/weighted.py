@@ -97,6 +97,10 @@ class NearestNeighbours:
         self._require(k)
         return replace(self, lists=shortened(self.lists, count_within(k)), k=k)
 
+    def first_movies(self, count: int) -> DataFrame:
+        """Movies of the catalogue, among them the ``count`` of smallest ``movie_id``."""
+        return self.matrix.movies
+
     def predict(self, pairs: DataFrame) -> DataFrame:
         """The pairs with their weighted ``deviation`` and ``prediction``."""
         return _predict(self.matrix, pairs, tallies(self.matrix, self.lists, distinct_pairs(pairs)))

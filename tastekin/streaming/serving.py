@@ -18,6 +18,7 @@ from tastekin.plans import sql
 from tastekin.plans.inputs import training, training_matrix
 from tastekin.plans.recommendation import RECOMMEND_ON_REQUEST_SQL
 from tastekin.session import job
+from tastekin.sources.scratch import materialize
 from tastekin.sources.store import Store
 from tastekin.sources.tables import read_table, stream_table
 from tastekin.streaming.runner import add_to_totals, follow
@@ -56,14 +57,15 @@ def stream_recommendations(
         "request_id BIGINT, rank INT, user_id BIGINT, movie_id BIGINT, title STRING, "
         "prediction DOUBLE",
     )
-    model, titles = _fixed_neighbours(store, folder), read_table(spark, folder, "movies")
+    model, titles = _fixed_neighbours(store, folder), _fixed_titles(store, folder)
     seen = model.store.read(ROWS)
     nobody = unused_id(seen)
 
     def update(batch: DataFrame) -> None:
         requests = Requests.of(batch, seen, nobody)
-        answers = requests.answered_by(model.recommending_to(requests.users))
-        store.append("answers", with_titles(answers, titles))
+        neighbours = model.recommending_to(requests.users)
+        answers = materialize(requests.answered_by(neighbours), "answers")
+        store.append("answers", with_titles(answers, titles.matching("movies", answers)))
 
     follow(stream_table(spark, folder, "recommendation_requests"), store, update, every)
     return store.read("answers")
@@ -152,6 +154,15 @@ def _fixed_neighbours(store: Store, folder: str) -> SavedModel:
     return SavedModel.load(store.spark, saved)
 
 
+def _fixed_titles(store: Store, folder: str) -> Store:
+    """The table ``movies`` in shards, so that a batch reads only the titles around its own."""
+    titles = Store(store.spark, f"{store.folder}/titles")
+    if not titles.commits:
+        titles.replace("movies", read_table(store.spark, folder, "movies"), ["movie_id"])
+        titles.commit()
+    return titles
+
+
 def _fixed_baseline(store: Store, folder: str) -> Baseline:
     saved = f"{store.folder}/model"
     if not Store(store.spark, saved).commits:

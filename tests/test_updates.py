@@ -7,7 +7,8 @@ from statistics import fmean
 
 import pytest
 
-from tastekin.operators import feed, propagation, refresh
+from tastekin.operators import feed, propagation, refresh, saved
+from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.recommend import recommend
 from tastekin.operators.saved import SavedModel, save
 from tastekin.operators.weighted import NearestNeighbours
@@ -15,9 +16,10 @@ from tastekin.plans.inputs import prediction_requests, training_matrix
 from tastekin.sources.scratch import materialize
 from tastekin.sources.store import Store
 from tastekin.sources.tables import SCHEMAS
+from tastekin.streaming import serving
 from tests.brute_force import BruteForce
 from tests.samples import BULK, STARS
-from tests.support import assert_same_rows, frame, ratings_frame
+from tests.support import add_rows, assert_same_rows, frame, ratings_frame, run_sql
 
 K = 4
 EVENT_IDS = count()
@@ -59,6 +61,10 @@ def assert_fresh(store, ratings, k):
     assert summary.mean == pytest.approx(truth.overall)
 
 
+def files_of(files, table):
+    return sum(f"/{table}/" in name for name in files)
+
+
 @pytest.fixture
 def scanned(monkeypatch):
     """The files of any store that were scanned since this set was last cleared."""
@@ -95,14 +101,65 @@ def test_ten_requests_read_a_small_share_of_a_saved_model(spark, data_dir, tmp_p
     requests = materialize(prediction_requests(spark, folder).limit(10), "requests")
     save(model, str(tmp_path))
     scanned.clear()
-    saved = SavedModel.load(spark, str(tmp_path))
-    assert_same_rows(saved.predict(requests), model.predict(requests))
+    loaded = SavedModel.load(spark, str(tmp_path))
+    assert_same_rows(loaded.predict(requests), model.predict(requests))
     assert len(scanned) <= 40 < len(list(tmp_path.rglob("*.parquet"))) / 7
 
     scanned.clear()
     user = frame(spark, [(1,)], "user_id BIGINT")
-    assert_same_rows(recommend(saved.recommending_to(user), 3, user), recommend(model, 3, user))
-    assert sum("/movies/" not in name for name in scanned) <= 1 + 2 * (K + 1)
+    assert_same_rows(recommend(loaded.recommending_to(user), 3, user), recommend(model, 3, user))
+    assert files_of(scanned, saved.OPENING) == 1 and not files_of(scanned, saved.MOVIES)
+    assert len(scanned) <= 2 + 2 * (K + 1)
+
+
+def test_a_streamed_request_reads_neither_the_catalogue_nor_all_titles(spark, tmp_path, scanned):
+    ratings, output = circles(), str(tmp_path / "output")
+    folder = add_rows(
+        tmp_path,
+        train_ratings=[(at, *pair, stars) for at, (pair, stars) in enumerate(ratings.items())],
+        movies=[(movie, f"Movie {movie}") for movie in range(6400)],
+    )
+    assert serving.stream_recommendations(spark, folder, output).isEmpty()
+    add_rows(tmp_path, recommendation_requests=[(1, 100, 2)])
+    scanned.clear()
+    answers = serving.stream_recommendations(spark, folder, output)
+    assert_same_rows(answers, run_sql(serving.STREAM_RECOMMENDATIONS_SQL, folder)[1])
+    assert not files_of(scanned, "model/movies")
+    assert files_of(scanned, "titles") <= 2
+    assert len(list(tmp_path.glob("output/titles/**/*.parquet"))) == 10
+
+
+def test_a_list_that_outruns_the_opening_reads_on_in_the_catalogue(spark, monkeypatch):
+    monkeypatch.setattr(saved, "OPENING_MOVIES", 8)
+    monkeypatch.setattr("tastekin.operators.recommend.NEIGHBOUR_DEPTH", 8)
+    # This user has no neighbours, and has seen every movie of the opening.
+    ratings = circles(48) | {(1, movie): 3.0 for movie in range(10, 20)}
+    model = NearestNeighbours.fit(RatingMatrix.of(ratings_frame(spark, ratings)), K)
+    users = frame(spark, [(1,), (100,)], "user_id BIGINT")
+    found = recommend(SavedModel.write(model, Store(spark)).recommending_to(users), 3, users)
+    expected = [row for row in BruteForce(ratings).recommendations(K, 3) if row[0] in (1, 100)]
+    assert_same_rows(found, expected)
+
+
+def test_only_an_update_that_crosses_a_bound_reads_a_whole_table(spark, monkeypatch):
+    monkeypatch.setattr(saved, "OPENING_MOVIES", 60)
+    monkeypatch.setattr("tastekin.operators.recommend.NEIGHBOUR_DEPTH", 60)
+    # This user has no neighbours, and so is recommended the smallest ids.
+    ratings = circles() | {(1, 11): 3.0}
+    store, read = started(spark, ratings), []
+    propagation.start_recommendations(store, K)
+
+    def update(store, changes):
+        with monkeypatch.context() as patch:
+            patch.setattr(store, "read", lambda name: read.append(name) or Store.read(store, name))
+            propagation.update_recommendations(store, changes)
+
+    early = {saved.MOVIES, propagation.OPEN_LISTS}
+    for events, tables in (({(100, 9000): 4.0}, set()), ({(100, 2): 4.0}, early)):
+        read.clear()
+        ratings = send(store, update, ratings, events)
+        assert set(read) == {saved.OPENING, *tables}
+        assert_fresh(store, ratings, K)
 
 
 def test_an_event_travels_only_as_far_as_it_changes_anything(spark, worked_for):
