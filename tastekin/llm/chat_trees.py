@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastekin.kernels.arrays import split
 from tastekin.llm.chat_template import ChatTokenizer, parse, read_ranks, unescape
+from tastekin.llm.frames import stored
 from tastekin.scaling.skew import attach
 
 LEARNED_ROLE = "assistant"
@@ -62,7 +63,8 @@ def prefix_trees(rows: DataFrame, vocabulary: str, max_tokens: int = 16384) -> D
         conversations: each ``conv_id`` with the index of its ``last_turn``.
 
     Conversations with the same opening are spread over as many trees as ``max_tokens`` demands. A
-    conversation is never cut, so a longer one makes a longer tree.
+    conversation is never cut, so a longer one makes a longer tree. One that shares its opening with
+    no other is formatted where its turns were gathered, so its text is shuffled only once.
 
     Null roles and texts count as empty. Rows are ordered by turn with null last, then by role and
     text, and a repeated row is a further turn. Rows without a ``conv_id`` are left out. Other
@@ -74,17 +76,20 @@ def prefix_trees(rows: DataFrame, vocabulary: str, max_tokens: int = 16384) -> D
         "make_valid_utf8(ifnull(role, '')) AS role",
         "make_valid_utf8(ifnull(text, '')) AS text",
     )
-    ordered = "sort_array(collect_list(struct(turn IS NULL, turn, role, text)))"
-    conversations = rows.groupBy("conv_id").agg(
-        F.expr(f"transform({ordered}, row -> array(row.role, row.text)) AS turns")
-    )
-    shards = _shards(rows, SHARD_BYTES_PER_TOKEN * max_tokens)
-    sharded = conversations.join(shards, "conv_id").repartition("shard")
+    shards = stored(_shards(rows, SHARD_BYTES_PER_TOKEN * max_tokens), "shards")
+    placed = rows.join(shards, "conv_id", "left")
+    alone = _gathered(placed.where("shard IS NULL").withColumn("shard", F.xxhash64("conv_id")))
+    sharing = _gathered(placed.where("shard IS NOT NULL").repartition("shard"))
     ranks = rows.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
-    return sharded.sortWithinPartitions("shard", "turns", "conv_id").mapInArrow(
-        lambda batches: _batches(_grow(batches, ranks, max_tokens), _TREES),
-        from_arrow_schema(_TREES),
-    )
+
+    def grown(conversations: DataFrame) -> DataFrame:
+        return conversations.mapInArrow(
+            lambda batches: _batches(_grow(batches, ranks, max_tokens), _TREES),
+            from_arrow_schema(_TREES),
+        )
+
+    # United any earlier, the two sides would not share the join's shuffle.
+    return grown(alone).union(grown(sharing.sortWithinPartitions("shard", "turns", "conv_id")))
 
 
 def read_back(trees: DataFrame, vocabulary: str) -> DataFrame:
@@ -99,11 +104,19 @@ def read_back(trees: DataFrame, vocabulary: str) -> DataFrame:
     )
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Each ``conv_id`` with its ``shard`` and its ``turns`` in order, as role and text."""
+    ordered = "sort_array(collect_list(struct(turn IS NULL, turn, role, text)))"
+    turns = F.expr(f"transform({ordered}, row -> array(row.role, row.text)) AS turns")
+    return rows.groupBy("conv_id", "shard").agg(turns)
+
+
 def _shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
     """Each ``conv_id`` with a ``shard``, which is that of all with the same first turn if few.
 
     Where the conversations with some prefix exceed ``shard_bytes``, the subtrees below the longest
     such prefix are dealt out to as many shards as they fill, and equal conversations by their ids.
+    A conversation that has its first turn, or that longest prefix, to itself is left out.
     """
     turns = rows.selectExpr(
         "conv_id",
@@ -121,10 +134,14 @@ def _shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
         F.coalesce(F.lead("content").over(in_order), F.xxhash64("conv_id")).alias("branch"),
         (F.sum("bytes").over(whole) - SHARING_SAVES * F.sum("bytes").over(so_far)).alias("load"),
     )
-    sizes = prefixes.groupBy("prefix").agg(F.ceil(F.sum("load") / shard_bytes).alias("shards"))
-    cuts = attach(prefixes, sizes.where("shards > 1"), "prefix").where("shards > 1 OR depth = 1")
-    shard = "max_by(xxhash64(prefix, pmod(branch, ifnull(shards, 1))), depth) AS shard"
-    return cuts.groupBy("conv_id").agg(F.expr(shard))
+    sizes = prefixes.groupBy("prefix").agg(
+        F.ceil(F.sum("load") / shard_bytes).alias("shards"),
+        F.expr("count(*) > 1 AS shared"),
+        F.expr("min(depth) = 1 AS opens"),
+    )
+    cuts = attach(prefixes, sizes.where("shards > 1 OR (opens AND shared)"), "prefix", "inner")
+    shard = "max_by(if(shared, xxhash64(prefix, pmod(branch, shards)), NULL), depth) AS shard"
+    return cuts.groupBy("conv_id").agg(F.expr(shard)).dropna()
 
 
 class _Tree:

@@ -7,8 +7,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tastekin.llm import chat_trees
 from tastekin.llm.chat_template import MARKS, ChatTokenizer, escape, read_ranks, unescape
 from tastekin.llm.chat_trees import prefix_trees
+from tastekin.llm.frames import stored
 from tastekin.llm.queries import conversation_digests
 from tastekin.llm.recipe import CHAT_VOCABULARY
 from tests.llm.corpora import ODD_TEXTS, prose
@@ -97,5 +99,20 @@ def test_a_common_opening_makes_bounded_trees_in_many_tasks(spark):
     assert len(trees) < 120 and len({tree.task for tree in trees}) > 3
 
 
+def test_only_conversations_that_share_an_opening_are_moved_again(spark, monkeypatch, capsys):
+    session, moved = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(chat_trees, "stored", lambda rows, label: moved.append(rows) or rows)
+    conversations = {i: [("user", f"Is it {max(i, 2)}?"), ("assistant", "Yes")] for i in range(50)}
+    rows = stored(frame(session, turn_rows(conversations), TURN), "turns")
+    trees = prefix_trees(rows, CHAT_VOCABULARY)
+    members = sorted([member.conv_id for member in tree.conversations] for tree in trees.collect())
+    assert members == [[0, 1, 2], *([i] for i in range(3, 50))]
+    assert sorted(row.conv_id for row in moved[0].collect()) == [0, 1, 2]
+    trees.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert any("ReusedExchange" in step and "text#" in step for step in plan.splitlines())
+
+
 def test_no_conversations(spark):
     assert conversation_digests(frame(spark, [], TURN)).collect() == []
