@@ -47,5 +47,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         flag = "--" + parameter.name.replace("_", "-")
         if parameter.default is parameter.empty:
             command.add_argument(flag, type=kind, required=True)
+        elif parameter.default is False:
+            command.add_argument(flag, action="store_true")
         else:
             command.add_argument(flag, type=kind, default=parameter.default, help="%(default)r")

@@ -4,6 +4,9 @@ Paths may name a file, a folder or a pattern. Headers and blank lines are skippe
 go to the table ``quarantine`` of a store beside the report, at ``<report>.rejected``. Each program
 also returns its figures as a DataFrame. With ``measurements`` above 0, the document gains a section
 on how long fitting and scoring take over that many runs.
+
+Files that are ``numbered`` open each line with a number and a tab. The numbers then tell which
+rating came last, however the lines are spread over the files.
 """
 
 import json
@@ -46,9 +49,10 @@ def baseline(
     separator: str = TAB,
     report: str | None = None,
     measurements: int = 0,
+    numbered: bool = False,
 ) -> DataFrame:
     """Report averages, and the errors of the three mean predictors and the baseline."""
-    ratings = _load(spark, {"train": train, "test": test}, separator, report)
+    ratings = _load(spark, {"train": train, "test": test}, separator, report, numbered)
     meta = {"1.Train": train, "2.Test": test, "3.Measurements": measurements}
     times = _times(*ratings, BASELINE_TIMES, measurements)
     return _publish(figures.baseline_figures(*ratings), report, meta, times)
@@ -62,9 +66,10 @@ def distributed_baseline(
     separator: str = TAB,
     report: str | None = None,
     measurements: int = 0,
+    numbered: bool = False,
 ) -> DataFrame:
     """Report the baseline's statistics and error, and the master they were computed on."""
-    ratings = _load(spark, {"train": train, "test": test}, separator, report)
+    ratings = _load(spark, {"train": train, "test": test}, separator, report, numbered)
     master = spark.sparkContext.master
     meta = {"1.Train": train, "2.Test": test, "3.Master": master, "4.Measurements": measurements}
     times = _times(*ratings, CLUSTER_TIMES, measurements)
@@ -79,9 +84,10 @@ def personalized(
     separator: str = TAB,
     report: str | None = None,
     measurements: int = 0,
+    numbered: bool = False,
 ) -> DataFrame:
     """Report how uniform, adjusted-cosine and Jaccard weights compare."""
-    ratings = _load(spark, {"train": train, "test": test}, separator, report)
+    ratings = _load(spark, {"train": train, "test": test}, separator, report, numbered)
     meta = {"1.Train": train, "2.Test": test, "3.Measurements": measurements}
     times = _times(*ratings, PERSONALIZED_TIMES, measurements)
     return _publish(figures.personalized_figures(*ratings), report, meta, times)
@@ -95,9 +101,10 @@ def knn(
     separator: str = TAB,
     report: str | None = None,
     measurements: int = 0,
+    numbered: bool = False,
 ) -> DataFrame:
     """Report nearest-neighbour similarities, and the error at nine neighbourhood sizes."""
-    ratings = _load(spark, {"train": train, "test": test}, separator, report)
+    ratings = _load(spark, {"train": train, "test": test}, separator, report, numbered)
     meta = {"1.Train": train, "2.Test": test, "3.Measurements": measurements}
     times = _times(*ratings, KNN_TIMES, measurements)
     return _publish(figures.knn_figures(*ratings), report, meta, times)
@@ -112,13 +119,14 @@ def recommender(
     report: str | None = None,
     expected_ratings: int | None = None,
     user_id: int = sheet.SHEET_USER,
+    numbered: bool = False,
 ) -> DataFrame:
     """Add a personal CSV sheet to the rating data, and report its owner's three best unseen movies.
 
     Raises ``ValueError`` before writing anything if the data does not hold ``expected_ratings``.
     """
-    (ratings,) = _load(spark, {"data": data}, separator, report, expected_ratings)
-    records = delimited.read_lines(spark, personal)
+    (ratings,) = _load(spark, {"data": data}, separator, report, numbered, expected_ratings)
+    records = _lines(spark, personal, numbered)
     pooled = sheet.with_sheet(ratings, sheet.sheet_ratings(records, user_id))
     result = figures.recommender_figures(pooled, sheet.sheet_titles(records), user_id)
     result = materialize(result, "report").orderBy("section", "rank")
@@ -133,16 +141,21 @@ def recommender(
     return result
 
 
+def _lines(spark: SparkSession, path: str, numbered: bool) -> DataFrame:
+    return (delimited.read_numbered_lines if numbered else delimited.read_lines)(spark, path)
+
+
 def _load(
     spark: SparkSession,
     paths: Mapping[str, str],
     separator: str,
     report: str | None,
+    numbered: bool,
     expected_ratings: int | None = None,
 ) -> list[DataFrame]:
     """The ratings of each named path. The malformed lines of all are set aside."""
     lines = union_all(
-        delimited.read_lines(spark, path).withColumn("dataset", F.lit(name))
+        _lines(spark, path, numbered).withColumn("dataset", F.lit(name))
         for name, path in paths.items()
     )
     parsed = delimited.keep_parsed(delimited.parse_lines(lines, separator))

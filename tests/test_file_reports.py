@@ -95,6 +95,12 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{folder}/out"), [(10, None, 1)])
 
 
+def test_the_command_line_takes_a_switch_without_a_value():
+    parser, knn = cli.build_parser(FILE_JOBS, ""), ["knn", "--train", "a", "--test", "b"]
+    assert parser.parse_args([*knn, "--numbered"]).numbered
+    assert not parser.parse_args(knn).numbered
+
+
 def test_every_job_explains_itself(capsys):
     parser = cli.build_parser(FILE_JOBS | TABLE_JOBS, "All jobs.")
     for name in FILE_JOBS | TABLE_JOBS:

@@ -78,15 +78,10 @@ def test_the_last_line_of_the_last_file_wins_without_a_sort(spark, tmp_path, cap
     assert "Sort" not in capsys.readouterr().out
 
 
-def test_written_lines_parse_as_they_did_before(spark, tmp_path):
+def test_numbered_lines_come_back_unchanged_in_whatever_order_they_were_written(spark, tmp_path):
     lines = numbered(spark, ["\ufeff1\t2\t3", "1\t2\r\t3", *LINES])
-    delimited.write_lines(lines.orderBy("line_id"), str(tmp_path / "files"))
-    restored = delimited.read_lines(spark, str(tmp_path / "files"))
-    before, after = (
-        delimited.parse_lines(rows).orderBy("line_id").drop("line_id", "line").collect()
-        for rows in (lines, restored)
-    )
-    assert after == before
+    delimited.write_numbered_lines(lines.repartition(3), str(tmp_path / "files"))
+    assert_same_rows(delimited.read_numbered_lines(spark, str(tmp_path / "files")), lines)
 
 
 def test_csv_fields_read_back_what_a_csv_writer_wrote(spark):
