@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tastekin.evaluation.holdout import SWEEP, mean_error, sweep_errors
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.neighbours import truncated_similarity
 from tastekin.operators.predictors import fit_predictors, simple_predictions
+from tastekin.operators.ranks import truncated_similarity
 from tastekin.operators.ratings import PAIR, latest, one_row
 from tastekin.operators.recommend import recommend
 from tastekin.operators.similarity import compare_pairs

@@ -80,6 +80,19 @@ def within_reach(row: int, entries: Entries) -> dict:
     return {"ids": ids[(reach >= entries["bar"][0]) & (ids != row)]}
 
 
+def within_rank(row: int, entries: Entries, combine: Combine, keep: int, rivals: int) -> dict:
+    """The nonzero scores of those voted ids that fewer than ``keep`` of all ``rivals`` outrank.
+
+    Rivals whom the row does not meet score 0, and so count against every negative score.
+    """
+    is_asked = entries["role"] == Role.VOTE
+    met = sum_row(row, _some(entries, ~is_asked), combine, keep)
+    ids, scores = met["ids"], met["scores"]
+    better = np.arange(len(ids)) + (scores < 0) * (rivals - met["nonzeros"])
+    passed = (better < keep) & np.isin(ids, entries["ids"][is_asked], kind="sort")
+    return {"ids": ids[passed], "scores": scores[passed]}
+
+
 def stock_shelf(row: int, entries: Entries, combine: Combine, depth: int) -> dict:
     """The ``depth`` best positive scores by grade and id, and two more that bound all the others.
 

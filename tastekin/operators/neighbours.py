@@ -13,19 +13,10 @@ from pyspark.sql import functions as F
 
 from tastekin.operators import long_tail
 from tastekin.operators.blockbusters import Fans
-from tastekin.operators.champions import first_bars
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.similarity import (
-    COSINE,
-    JACCARD,
-    USER_PAIR,
-    Measure,
-    compare_pairs,
-    entries,
-    similarity_rows,
-)
+from tastekin.operators.similarity import COSINE, JACCARD, Measure, entries, similarity_rows
 from tastekin.scaling.products import unpack
-from tastekin.scaling.skew import attach, best_first, sharing, top_k, union_all
+from tastekin.scaling.skew import best_first, sharing, top_k, union_all
 from tastekin.session import concurrently
 from tastekin.sources.scratch import materialize, materialize_with
 
@@ -96,28 +87,6 @@ def positive_links(
     return links(neighbour_lists(matrix, k, measure, users)).where("similarity > 0")
 
 
-def truncated_similarity(lists: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add the ``similarity`` that the lists retain: 1 with oneself, 0 with non-neighbours."""
-    kept = links(lists).selectExpr("user_id", "neighbour_id AS other_id", "similarity")
-    return pairs.join(kept, USER_PAIR, "left").selectExpr(
-        *pairs.columns, "if(user_id = other_id, 1D, coalesce(similarity, 0D)) AS similarity"
-    )
-
-
-def retained_similarity(matrix: RatingMatrix, pairs: DataFrame, k: int) -> DataFrame:
-    """``truncated_similarity`` at ``k`` neighbours, with lists only for the pairs in doubt.
-
-    A pair is ruled out if its cosine is 0, or as soon as ``k`` better partners are known. Those are
-    looked for among champions, which costs the same however popular the user's movies are.
-    """
-    others = pairs.select(*USER_PAIR).where("user_id <> other_id").distinct()
-    related = materialize(compare_pairs(matrix, others).where("cosine <> 0"), "related")
-    bars = first_bars(matrix, sharing(matrix.cells, related, "user_id"), k)
-    in_doubt = attach(related, bars, "user_id").where("bar IS NULL OR cosine > bar")
-    lists = neighbour_lists(matrix, k, users=materialize(in_doubt, "in-doubt"))
-    return truncated_similarity(lists, pairs)
-
-
 def measure_agreement(matrix: RatingMatrix, k: int) -> DataFrame:
     """Per user, the lengths of the cosine and Jaccard lists and how many neighbours they share."""
 

@@ -22,8 +22,9 @@ from tastekin.sources.scratch import materialize, materialize_counted
 
 # A wide row's entries travel one by one, which costs several times more, so its pieces are smaller.
 LOOSE_ENTRY_COST = 6
-_ALL_SCORES = "ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, commons ARRAY<BIGINT>"
-_BEST_SCORES = "ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, positives BIGINT, nonzeros BIGINT"
+_SCORES = "ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
+_ALL_SCORES = f"{_SCORES}, commons ARRAY<BIGINT>"
+_BEST_SCORES = f"{_SCORES}, positives BIGINT, nonzeros BIGINT"
 
 
 def factor(table: DataFrame, id: str, key: str, value: str, degree: str) -> DataFrame:
@@ -81,6 +82,15 @@ def contenders(left: DataFrame, right: DataFrame, size: int) -> DataFrame:
     return unpack(_apply_by_row(dealt, kernels.within_reach, "ids ARRAY<BIGINT>"), "row", id="ids")
 
 
+def ranking_within(
+    left: DataFrame, right: DataFrame, size: int, combine: kernels.Combine, keep: int, rivals: int
+) -> DataFrame:
+    """Each ``row``, ``id`` and ``score`` that is ``kernels.within_rank``. No row may be wide."""
+    kernel = partial(kernels.within_rank, combine=combine, keep=keep, rivals=rivals)
+    found = _apply_by_row(_dealt_stripes(left, right, size), kernel, _SCORES)
+    return unpack(found, "row", id="ids", score="scores")
+
+
 def stock_shelves(
     left: DataFrame, right: DataFrame, size: int, combine: kernels.Combine, depth: int
 ) -> DataFrame:
@@ -88,8 +98,7 @@ def stock_shelves(
     row's best ``depth`` and the greatest below them.
     """
     kernel = partial(kernels.stock_shelf, combine=combine, depth=depth)
-    fields = "ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
-    found = _apply_by_row(_dealt_stripes(left, right, size), kernel, fields)
+    found = _apply_by_row(_dealt_stripes(left, right, size), kernel, _SCORES)
     return materialize(unpack(found, "row", id="ids", score="scores"), "stock")
 
 

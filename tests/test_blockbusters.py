@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tastekin.operators import all_votes, long_tail, neighbours
+from tastekin.operators import all_votes, long_tail, ranks
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.neighbours import links, neighbour_lists
 from tastekin.operators.similarity import COSINE, JACCARD
@@ -141,10 +141,10 @@ def test_pairs_that_better_partners_rule_out_need_no_list(session, crowds, monke
         searched.extend(row.user_id for row in users.collect())
         return neighbour_lists(matrix, k, users=users)
 
-    monkeypatch.setattr(neighbours, "neighbour_lists", recorded)
+    monkeypatch.setattr(ranks, "neighbour_lists", recorded)
     kept = {(user, other): similarity for user, other, _, similarity in crowd.links(COSINE)}
     asks = [(user, user + 1) for user in range(1000)] + list(kept)[:30]
     pairs = frame(session, asks, "user_id BIGINT, other_id BIGINT")
-    found = neighbours.retained_similarity(crowd.matrix, pairs, K)
+    found = ranks.retained_similarity(crowd.matrix, pairs, K)
     assert_same_rows(found, [(*ask, kept.get(ask, 0.0)) for ask in asks])
     assert len(set(searched)) < 100
