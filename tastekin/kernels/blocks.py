@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 from tastekin.functions.numbers import NEGLIGIBLE
-from tastekin.kernels.arrays import best, bounds, flat, lengths, owners, ranges, to_batch
-from tastekin.kernels.half_spaces import absolute_sums
+from tastekin.kernels.arrays import best, bounds, flat, lengths, owners, ranges, to_batch, to_lists
+from tastekin.kernels.half_spaces import absolute_sums, cuts
 
 # A key that more than one in so many vectors have is cheaper to multiply densely.
 DENSE_FROM = 64
@@ -98,6 +98,27 @@ def cosine_tallies(askers: pa.Table, voters: pa.Table) -> tuple[np.ndarray, np.n
     return own @ (devs @ theirs), absolute_sums(own, theirs * heads[:, None])
 
 
+def box_tallies(askers: pa.Table, boxes: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """``cosine_tallies`` over the boxes on one side of each asker's plane, and the others' ids.
+
+    Per key, a box has the ``centres`` and ``widths`` of its members' directions, both doubled, and
+    their summed ``pulls`` and ``forces``.
+    """
+    counts, values = lengths(askers["keys"]), flat(askers["values"])
+    keys = to_lists(flat(askers["keys"]), counts)
+
+    def products(own: np.ndarray, name: str) -> np.ndarray:
+        asking = pa.table({"keys": keys, "values": to_lists(own, counts)})
+        held = pa.table({"keys": boxes["keys"], "values": boxes[name]})
+        return np.concatenate(list(inner_products(asking, held)))
+
+    is_cut = cuts(products(values, "centres"), products(np.abs(values), "widths"))
+    pulls = products(values, "pulls").sum(axis=1, where=~is_cut)
+    forces = np.abs(products(values, "forces")).sum(axis=1, where=~is_cut)
+    cut = np.broadcast_to(boxes["id"].to_numpy(), is_cut.shape)[is_cut]
+    return pulls, forces, to_lists(cut, is_cut.sum(axis=1))
+
+
 def jaccard_tallies(askers: pa.Table, voters: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The same with the Jaccard index in place of the inner product."""
     amounts = np.column_stack([voters["devs"].to_numpy(), voters["heads"].to_numpy()])

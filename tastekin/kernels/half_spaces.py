@@ -27,7 +27,7 @@ def absolute_sums(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
             sums[asking] += _products(queries[asking], members)
             continue
         low, high, planes = directions.min(axis=0), directions.max(axis=0), queries[asking]
-        is_cut = np.abs(planes) @ (high - low) > np.abs(planes @ (high + low)) + TOUCHING
+        is_cut = cuts(planes @ (high + low), np.abs(planes) @ (high - low))
         sums[asking[~is_cut]] += _products(planes[~is_cut], members.sum(axis=0, keepdims=True))
         if is_cut.any():
             middle = len(members) // 2
@@ -36,5 +36,10 @@ def absolute_sums(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     return sums
 
 
+def cuts(centres: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Whether products that stray so far from their values at the boxes' centres change sign."""
+    return widths > np.abs(centres) + TOUCHING
+
+
 def _products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.abs(queries @ points.T).sum(axis=1)

@@ -9,8 +9,6 @@ meet instead of users: few of them for Jaccard, and through a tree for the cosin
 corrects that sum for the partners whom the asker's other movies lead to.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +16,13 @@ from tastekin.kernels.rows import Role
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.meetings import Meetings
 from tastekin.operators.ratings import PAIR
-from tastekin.operators.similarity import Measure, by_user
-from tastekin.scaling.grids import in_tiles, vectors
+from tastekin.operators.similarity import COSINE, Measure, by_user
+from tastekin.scaling.boxes import VECTOR, tallies_by_boxes, tallies_in_tiles
+from tastekin.scaling.grids import tile_size, vectors
 from tastekin.scaling.products import weigh_votes
 from tastekin.scaling.skew import attach, sharing
 from tastekin.session import Limits
-from tastekin.sources.scratch import materialize, materialize_with
-
-# The asked movie, and a user's blockbusters with their values.
-_CLASS = ["pool", "keys", "values"]
-_CLASS_TALLIES = "pool BIGINT, keys ARRAY<BIGINT>, values ARRAY<DOUBLE>, pull DOUBLE, force DOUBLE"
+from tastekin.sources.scratch import materialize, materialize_counted, materialize_with
 
 
 def all_tallies(matrix: RatingMatrix, measure: Measure, asks: DataFrame) -> DataFrame:
@@ -69,18 +64,17 @@ def _by_class(
     measure: Measure, asked: DataFrame, voters: DataFrame, values: DataFrame
 ) -> DataFrame:
     """Tallies as if users shared only the movies of these factors, which are the blockbusters."""
-    profiles, tally = materialize(vectors(values), "profiles"), measure.tally
+    profiles = materialize(vectors(values), "profiles")
     askers = asked.selectExpr("id", "key AS pool").join(profiles, "id")
     votes = voters.selectExpr("id", "key AS pool", "value AS dev")
-    votes = sharing(votes, askers, "pool").join(profiles, "id").groupBy(_CLASS)
+    votes = sharing(votes, askers, "pool").join(profiles, "id").groupBy(VECTOR)
     some_id = F.min("id").alias("id")
     classes = votes.agg(some_id, F.sum("dev").alias("devs"), F.count("*").alias("heads"))
-
-    def summed(asking: pa.Table, voting: pa.Table) -> pa.Table:
-        sums = tally(asking, voting) if len(asking) and len(voting) else np.zeros((2, len(asking)))
-        return pa.table({n: asking[n] for n in _CLASS} | dict(zip(("pull", "force"), sums)))
-
-    asking = askers.groupBy(_CLASS).agg(some_id)
-    sums = in_tiles(asking, materialize(classes, "classes"), summed, _CLASS_TALLIES)
-    sums = sums.groupBy(_CLASS).agg(F.sum("pull").alias("pull"), F.sum("force").alias("force"))
-    return attach(askers, sums, _CLASS, "inner").select("id", "pool", "pull", "force")
+    classes, count = materialize_counted(classes, "classes")
+    asking = askers.groupBy(VECTOR).agg(some_id)
+    if measure is COSINE and count >= tile_size(classes.sparkSession):
+        sums = tallies_by_boxes(materialize(asking, "asking"), classes)
+    else:
+        sums = tallies_in_tiles(asking, classes, measure.tally)
+    sums = sums.groupBy(VECTOR).agg(F.sum("pull").alias("pull"), F.sum("force").alias("force"))
+    return attach(askers, sums, VECTOR, "inner").select("id", "pool", "pull", "force")

@@ -7,7 +7,7 @@ tile of the other side, which holds thousands of vectors, and no pair ever leave
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tastekin.session import Limits
@@ -25,15 +25,25 @@ def vectors(cells: DataFrame) -> DataFrame:
     return gathered.selectExpr("id", "cells.key AS keys", "cells.value AS values")
 
 
+def tile_size(spark: SparkSession) -> float:
+    """How many cells each side of a tile holds."""
+    return Limits.of(spark).piece_size / TILES_PER_PIECE
+
+
 def in_tiles(
-    own: DataFrame, others: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    own: DataFrame,
+    others: DataFrame,
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    size: float | None = None,
 ) -> DataFrame:
     """Let each of the ``own`` vectors meet each of the others of its ``pool`` in exactly one tile.
 
-    The kernel gets both sides of a tile, of which either may be empty.
+    The kernel gets both sides of a tile, of which either may be empty. A kernel whose result grows
+    with the pairs needs a smaller ``size`` than the usual one.
     """
     spark = own.sparkSession
-    size = Limits.of(spark).piece_size / TILES_PER_PIECE
+    size = size or tile_size(spark)
     cores = spark.sparkContext.defaultParallelism
     cells = own.selectExpr("pool", "size(keys) AS own", "0 AS other")
     cells = cells.union(others.selectExpr("pool", "0", "size(keys)"))

@@ -5,12 +5,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tastekin.operators import all_votes, long_tail, ranks
+from tastekin.operators import long_tail, ranks
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.neighbours import links, neighbour_lists
 from tastekin.operators.similarity import COSINE, JACCARD
 from tastekin.operators.weighted import AllRaters
-from tastekin.scaling import products
+from tastekin.scaling import boxes, products
 from tests.support import assert_same_rows, frame
 
 BLOCKBUSTERS, RARE_MOVIES, K = 3, 5, 10
@@ -101,13 +101,13 @@ def test_predictions_cost_what_the_asked_movies_raters_do(session, crowds, produ
 def test_asking_about_blockbusters_walks_none(
     session, crowds, product_counts, monkeypatch, measure
 ):
-    work, classes, in_tiles = [], [], all_votes.in_tiles
+    work, classes, in_tiles = [], [], boxes.in_tiles
 
     def counted(askers, voters, *arguments):
         classes.append(voters.count())
         return in_tiles(askers, voters, *arguments)
 
-    monkeypatch.setattr(all_votes, "in_tiles", counted)
+    monkeypatch.setattr(boxes, "in_tiles", counted)
     for users, crowd in crowds.items():
         asks = [(user, user % BLOCKBUSTERS) for user in range(users)]
         pairs = frame(session, asks, "user_id BIGINT, movie_id BIGINT")
@@ -118,6 +118,18 @@ def test_asking_about_blockbusters_walks_none(
     assert measure is COSINE or max(classes) < 20
 
 
+def test_voters_who_fill_many_tiles_are_summed_by_boxes(spark, monkeypatch):
+    session = spark.newSession()
+    for name, value in {"hot_key_size": 100, "piece_size": 1200}.items():
+        session.conf.set(f"spark.tastekin.{name}", value)
+    monkeypatch.delattr("tastekin.operators.all_votes.tallies_in_tiles")
+    crowd = Crowd(session, SIZES[1], shares=(1, 0.8, 0.7))
+    asks = [(user, user % BLOCKBUSTERS) for user in range(300)]
+    pairs = frame(session, asks, "user_id BIGINT, movie_id BIGINT")
+    predicted = AllRaters(crowd.matrix, COSINE).predict(pairs).drop("prediction")
+    assert_same_rows(predicted, [(*ask, crowd.deviation(*ask)) for ask in asks])
+
+
 def test_the_index_spares_most_raters_of_popular_movies(session, product_counts):
     crowd = Crowd(session, 3000, shares=[0.1] * 12, rare_movies=16)
     found = long_tail.by_index(crowd.matrix, crowd.matrix.users, K).collect()
