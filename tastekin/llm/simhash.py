@@ -25,10 +25,11 @@ from xxhash import xxh64_intdigest
 
 from tastekin.kernels.arrays import owners, ranges, split
 from tastekin.kernels.forest import star_links
-from tastekin.llm.frames import one_row_per_id, stored
+from tastekin.llm.frames import one_row_per_id, stored, stored_with
 from tastekin.llm.words import Words, text_chunks
 from tastekin.scaling.components import connected_components
 from tastekin.scaling.skew import attach
+from tastekin.session import Limits
 
 HASH_SEED = 42
 HALF_BITS = 32
@@ -57,8 +58,11 @@ def drop_near_duplicates(
     """The document of smallest id from each of the ``simhash_groups``, with all its columns."""
     docs = one_row_per_id(docs, "doc_id", "text")
     later = _groups(docs, shingle, max_distance, pack_size).where("doc_id <> component_id")
-    kept = docs.join(stored(later.select("doc_id"), "duplicates"), "doc_id", "left_anti")
-    return kept.to(docs.schema)
+    later, count = stored_with(later.select("doc_id"), "duplicates")
+    # Ids compress so well that Spark, which goes by the file's size, would broadcast many millions.
+    if count > Limits.of(docs.sparkSession).piece_size:
+        later = later.hint("merge")
+    return docs.join(later, "doc_id", "left_anti").to(docs.schema)
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
@@ -112,7 +116,8 @@ def _links(distinct: DataFrame, max_distance: int, pack_size: int) -> DataFrame:
     housed = halves.withColumn("anchor", anchors_within(F.col("half"), COVERING_RADIUS)[0])
     crowded = housed.groupBy("anchor").count().where(F.col("count") > pack_size)
     packs = F.expr(f"pmod(xxhash64(fingerprint), ceil(ifnull(count, 1) / {pack_size}))")
-    housed = stored(attach(housed, crowded, "anchor").withColumn("pack", packs), "residents")
+    housed = attach(housed, crowded, "anchor")
+    housed = stored(housed.withColumn("pack", packs), "residents")
     reach = COVERING_RADIUS + max_distance // 2
     visiting = housed.withColumn("anchor", F.explode(anchors_within(F.col("half"), reach)))
 
@@ -124,8 +129,9 @@ def _links(distinct: DataFrame, max_distance: int, pack_size: int) -> DataFrame:
             .selectExpr("anchor", f"members.node AS {side}s", f"members.fingerprint AS {side}_bits")
         )
 
+    # Spark takes the visitors to be no more than the residents, and would broadcast them all.
+    meetings = packed(housed, "resident").join(packed(visiting, "visitor").hint("merge"), "anchor")
     # Near fingerprints visit each other's homes, so one of the two meetings is enough.
-    meetings = packed(housed, "resident").join(packed(visiting, "visitor"), "anchor")
     meetings = meetings.where("array_min(visitors) < array_max(residents)")
     spread = meetings.repartition("anchor", F.array_min("residents"), F.array_min("visitors"))
     compare = partial(_compare, max_distance=max_distance)
