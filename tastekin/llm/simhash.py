@@ -101,8 +101,8 @@ def _groups(docs: DataFrame, shingle: int, max_distance: int, pack_size: int) ->
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct")
     components = connected_components(_links(distinct, max_distance, pack_size))
-    labelled = distinct.join(components, "node", "left")
-    return prints.join(labelled, "fingerprint").selectExpr(
+    labelled = distinct.join(components.hint("merge"), "node", "left")
+    return prints.join(labelled.hint("merge"), "fingerprint").selectExpr(
         "doc_id", "fingerprint", "ifnull(component, node) AS component_id"
     )
 
@@ -116,7 +116,7 @@ def _links(distinct: DataFrame, max_distance: int, pack_size: int) -> DataFrame:
     housed = halves.withColumn("anchor", anchors_within(F.col("half"), COVERING_RADIUS)[0])
     crowded = housed.groupBy("anchor").count().where(F.col("count") > pack_size)
     packs = F.expr(f"pmod(xxhash64(fingerprint), ceil(ifnull(count, 1) / {pack_size}))")
-    housed = attach(housed, crowded, "anchor")
+    housed = attach(housed, crowded.hint("merge"), "anchor")
     housed = stored(housed.withColumn("pack", packs), "residents")
     reach = COVERING_RADIUS + max_distance // 2
     visiting = housed.withColumn("anchor", F.explode(anchors_within(F.col("half"), reach)))

@@ -29,6 +29,12 @@ def copies(spark, count):
     return frame(spark, [(doc_id, text) for doc_id in range(count)], "doc_id BIGINT, text STRING")
 
 
+def test_fingerprints_and_their_visits_are_not_broadcast(spark, plans):
+    groups = simhash.simhash_groups(copies(spark, 3))
+    assert "Broadcast" not in plans(groups)
+    assert [row.component_id for row in groups.collect()] == [0, 0, 0]
+
+
 def test_the_ids_of_many_duplicates_are_not_broadcast(tight_spark, plans):
     kept = simhash.drop_near_duplicates(copies(tight_spark, 200))
     assert "BroadcastHashJoin [doc_id" not in plans(kept)
