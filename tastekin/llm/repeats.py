@@ -4,6 +4,9 @@ Both find *candidates*, the places where a string that occurs more than once mig
 the *first* place of each distinct candidate string. All other candidates are repeats. Finding
 firsts is an aggregate, which shrinks a passage that a third of the corpus shares before any
 shuffle. Places are kept as spans from ``start`` up to, but not including, ``end``.
+
+Lists of spans are dozens of times larger in memory than in the files by which Spark sizes them. So
+all joins with them are merge joins: a broadcast would gather the corpus's spans in the driver.
 """
 
 import numpy as np
@@ -23,10 +26,10 @@ ROOM = 1 << 33
 def shared_anchors(anchors: DataFrame) -> DataFrame:
     """Per ``doc_id``, as ``candidates``, the anchors whose ``key`` some other anchor has too."""
     repeated = anchors.groupBy("key").count().where("count > 1").select("key")
-    shared = attach(anchors, repeated, "key", "left_semi")
+    shared = attach(anchors, repeated.hint("merge"), "key", "left_semi")
     details = F.struct(*(name for name in anchors.columns if name not in ("doc_id", "key")))
     listed = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(details)).alias("candidates"))
-    return stored(listed, "candidates")
+    return stored(listed, "candidates").hint("merge")
 
 
 def earliest(strings: DataFrame, *content: str) -> DataFrame:
@@ -47,7 +50,8 @@ def repeated_spans(candidates: DataFrame, firsts: DataFrame, length: int) -> Dat
 
     listed = firsts.groupBy("doc_id").agg(F.expr("collect_list(struct(start, end)) AS firsts"))
     both = candidates.join(listed, "doc_id", "left")
-    return stored(both.select("doc_id", covered("candidates", "firsts").alias("removed")), "spans")
+    spans = both.select("doc_id", covered("candidates", "firsts").alias("removed"))
+    return stored(spans, "spans").hint("merge")
 
 
 def on_one_line(spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tastekin.llm import simhash
+from tastekin.llm import simhash, substrings
 from tastekin.sources import scratch
 from tests.support import frame
 
@@ -39,3 +39,9 @@ def test_the_ids_of_many_duplicates_are_not_broadcast(tight_spark, plans):
     kept = simhash.drop_near_duplicates(copies(tight_spark, 200))
     assert "BroadcastHashJoin [doc_id" not in plans(kept)
     assert [row.doc_id for row in kept.collect()] == [0]
+
+
+def test_lists_of_spans_are_not_broadcast(spark, plans):
+    cut = substrings.remove_repeated_windows(copies(spark, 3))
+    assert "Broadcast" not in plans(cut)
+    assert [row.n_removed for row in cut.orderBy("doc_id").collect()] == [0, 30, 30]
