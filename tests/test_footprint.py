@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tastekin.evaluation import validation
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.similarity import COSINE, overlapping_pairs
 from tastekin.scaling import products
+from tastekin.sources import scratch
 from tests.support import assert_same_rows, ratings_frame
 
 CIRCLES, MEMBERS, MOVIES, BULK_ACCOUNT = 10, 20, 40, 1000
@@ -53,3 +55,22 @@ def test_a_crowd_shares_the_packs_that_its_rows_meet(matrix, set_piece_size, mon
     shuffled = results_of(monkeypatch, products, "stripes")
     assert_same_rows(overlapping_pairs(matrix, COSINE), expected)
     assert entries_in(shuffled) < matrix.summary.meetings / 4
+
+
+def test_a_fold_is_cleared_away_before_the_next_begins(spark, tmp_path, monkeypatch):
+    session, models, fit = spark.newSession(), [], validation.fit_predictors
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+
+    def fit_and_count(*arguments, **options):
+        fitted = fit(*arguments, **options)
+        tables = [path.parent.name for path in tmp_path.rglob("_SUCCESS")]
+        models.append(sum(not name.startswith("fold") for name in tables))
+        return fitted
+
+    monkeypatch.setattr(validation, "fit_predictors", fit_and_count)
+    monkeypatch.setattr(scratch, "SIDE_BY_SIDE_ROWS", 0)
+    columns = "id AS rating_id", "id % 2 AS user_id", "id AS movie_id", "3D AS rating"
+    errors = validation.cross_validate(session.range(12).selectExpr(*columns), ["user"], 3)
+    assert_same_rows(errors.select("fold", "scored", "mae"), [(fold, 4, 0.0) for fold in range(3)])
+    assert models == [1, 1, 1]
