@@ -1,13 +1,16 @@
 """What large jobs shuffle, keep on disk and hold in a task. The ratings are made up."""
 
 import random
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tastekin.evaluation import validation
+from tastekin.evaluation import holdout, validation
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.similarity import COSINE, overlapping_pairs
+from tastekin.operators.weighted import AllRaters
 from tastekin.scaling import products
 from tastekin.sources import scratch
 from tests.support import assert_same_rows, ratings_frame
@@ -74,3 +77,29 @@ def test_a_fold_is_cleared_away_before_the_next_begins(spark, tmp_path, monkeypa
     errors = validation.cross_validate(session.range(12).selectExpr(*columns), ["user"], 3)
     assert_same_rows(errors.select("fold", "scored", "mae"), [(fold, 4, 0.0) for fold in range(3)])
     assert models == [1, 1, 1]
+
+
+def shuffle_files_left_by(spark, work):
+    """Shuffles are numbered as they arise, and their files go in the background."""
+
+    def next_shuffle():
+        return spark.sparkContext._jsc.sc().newShuffleId()
+
+    def files():
+        found = (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data"))
+        return [path for path in found if first < int(path.name.split("_")[1]) < last]
+
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders, first = list(disks.localDirsString()), next_shuffle()
+    work()
+    last, deadline = next_shuffle(), time.monotonic() + 20
+    while files() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return files()
+
+
+def test_scoring_a_predictor_leaves_no_shuffle_files(matrix):
+    scored = holdout.errors(AllRaters(matrix, COSINE), matrix.cells)
+    settings = matrix.spark.conf.getAll
+    assert not shuffle_files_left_by(matrix.spark, lambda: scratch.materialize(scored, "errors"))
+    assert matrix.spark.conf.getAll == settings
