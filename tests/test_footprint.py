@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastekin.evaluation import holdout, validation
+from tastekin.operators import crowds, recommend
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.similarity import COSINE, overlapping_pairs
-from tastekin.operators.weighted import AllRaters
+from tastekin.operators.weighted import AllRaters, NearestNeighbours
 from tastekin.scaling import products
 from tastekin.sources import scratch
 from tests.support import assert_same_rows, ratings_frame
@@ -30,6 +31,11 @@ def matrix(spark):
     return RatingMatrix.of(ratings_frame(spark.newSession(), ratings))
 
 
+@pytest.fixture(scope="module")
+def model(matrix):
+    return NearestNeighbours.fit(matrix, 10)
+
+
 @pytest.fixture
 def set_piece_size(matrix):
     yield lambda size: matrix.spark.conf.set("spark.tastekin.piece_size", size)
@@ -103,3 +109,12 @@ def test_scoring_a_predictor_leaves_no_shuffle_files(matrix):
     settings = matrix.spark.conf.getAll
     assert not shuffle_files_left_by(matrix.spark, lambda: scratch.materialize(scored, "errors"))
     assert matrix.spark.conf.getAll == settings
+
+
+def test_users_with_a_perfect_list_of_low_ids_get_no_further_ratings(model, monkeypatch):
+    expected = recommend.recommend(model, 1).collect()
+    monkeypatch.setattr(recommend, "LOOKS_FROM", 0)
+    served = results_of(monkeypatch, crowds, "_in_crowds")
+    assert_same_rows(recommend.recommend(model, 1), expected)
+    first, second, last = (users.count() for users in served[:3])
+    assert model.matrix.summary.users == first > second > last
