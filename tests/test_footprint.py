@@ -4,11 +4,12 @@ import random
 import time
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tastekin.evaluation import holdout, validation
-from tastekin.operators import crowds, recommend
+from tastekin.operators import crowds, movies, recommend
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.similarity import COSINE, overlapping_pairs
 from tastekin.operators.weighted import AllRaters, NearestNeighbours
@@ -118,3 +119,12 @@ def test_users_with_a_perfect_list_of_low_ids_get_no_further_ratings(model, monk
     assert_same_rows(recommend.recommend(model, 1), expected)
     first, second, last = (users.count() for users in served[:3])
     assert model.matrix.summary.users == first > second > last
+
+
+def test_products_of_widely_seen_movies_are_summed_before_the_shuffle(spark, monkeypatch):
+    stars = np.random.default_rng(2).integers(1, 6, (50, 3)).repeat(2, axis=1).astype(float)
+    dense = RatingMatrix.of(ratings_frame(spark, dict(np.ndenumerate(stars))))
+    dealt = results_of(monkeypatch, products, "deal")
+    twins = [(movie, movie ^ 1, 1, 50, 1.0) for movie in range(6)]
+    assert_same_rows(movies.most_similar(dense, 1), twins)
+    assert entries_in(dealt) == 0
