@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tastekin.evaluation import holdout, validation
 from tastekin.operators import crowds, movies, recommend
+from tastekin.operators.audiences import audiences
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.similarity import COSINE, overlapping_pairs
 from tastekin.operators.weighted import AllRaters, NearestNeighbours
@@ -128,3 +129,15 @@ def test_products_of_widely_seen_movies_are_summed_before_the_shuffle(spark, mon
     twins = [(movie, movie ^ 1, 1, 50, 1.0) for movie in range(6)]
     assert_same_rows(movies.most_similar(dense, 1), twins)
     assert entries_in(dealt) == 0
+
+
+def test_crowds_take_turns_without_changing_the_audiences(model, monkeypatch):
+    sent = results_of(monkeypatch, crowds, "stripes")
+    expected = audiences(model, 3).collect()
+    at_once = entries_in([sent.pop()])
+    monkeypatch.setattr(crowds, "SHARING", 0.001)
+    monkeypatch.setattr(crowds, "WAVE_COPIES", 1)
+    monkeypatch.setattr(crowds, "SMALLEST_WAVE", 3 * at_once)
+    assert_same_rows(audiences(model, 3), expected)
+    waves = [entries_in([wave]) for wave in sent]
+    assert max(waves) < 0.7 * sum(waves)
