@@ -12,6 +12,7 @@ from tastekin.evaluation import holdout, validation
 from tastekin.operators import crowds, movies, recommend
 from tastekin.operators.audiences import audiences
 from tastekin.operators.matrix import RatingMatrix
+from tastekin.operators.requests import answer_by_name
 from tastekin.operators.similarity import COSINE, overlapping_pairs
 from tastekin.operators.weighted import AllRaters, NearestNeighbours
 from tastekin.scaling import products
@@ -68,21 +69,29 @@ def test_a_crowd_shares_the_packs_that_its_rows_meet(matrix, set_piece_size, mon
     assert entries_in(shuffled) < matrix.summary.meetings / 4
 
 
-def test_a_fold_is_cleared_away_before_the_next_begins(spark, tmp_path, monkeypatch):
-    session, models, fit = spark.newSession(), [], validation.fit_predictors
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+@pytest.fixture
+def tables_on_disk(tmp_path, monkeypatch):
+    """Gives the labels of the test's intermediates that exist at the moment."""
+    monkeypatch.setattr(scratch, "_checkpoint_root", lambda _: str(tmp_path))
+    return lambda: [path.parent.name.rpartition("-")[0] for path in tmp_path.rglob("_SUCCESS")]
+
+
+def equal_ratings(spark):
+    columns = "id AS rating_id", "id % 2 AS user_id", "id AS movie_id", "3D AS rating"
+    return spark.range(12).selectExpr(*columns)
+
+
+def test_a_fold_is_cleared_away_before_the_next_begins(spark, tables_on_disk, monkeypatch):
+    models, fit = [], validation.fit_predictors
 
     def fit_and_count(*arguments, **options):
         fitted = fit(*arguments, **options)
-        tables = [path.parent.name for path in tmp_path.rglob("_SUCCESS")]
-        models.append(sum(not name.startswith("fold") for name in tables))
+        models.append(sum(not label.startswith("fold") for label in tables_on_disk()))
         return fitted
 
     monkeypatch.setattr(validation, "fit_predictors", fit_and_count)
     monkeypatch.setattr(scratch, "SIDE_BY_SIDE_ROWS", 0)
-    columns = "id AS rating_id", "id % 2 AS user_id", "id AS movie_id", "3D AS rating"
-    errors = validation.cross_validate(session.range(12).selectExpr(*columns), ["user"], 3)
+    errors = validation.cross_validate(equal_ratings(spark), ["user"], 3)
     assert_same_rows(errors.select("fold", "scored", "mae"), [(fold, 4, 0.0) for fold in range(3)])
     assert models == [1, 1, 1]
 
@@ -141,3 +150,10 @@ def test_crowds_take_turns_without_changing_the_audiences(model, monkeypatch):
     assert_same_rows(audiences(model, 3), expected)
     waves = [entries_in([wave]) for wave in sent]
     assert max(waves) < 0.7 * sum(waves)
+
+
+def test_only_the_answers_of_a_predictor_stay_on_disk(spark, tables_on_disk):
+    request = spark.range(1).selectExpr("id AS request_id", "id AS user_id", "2 AS list_size")
+    answers = answer_by_name(equal_ratings(spark), request, ["global"])
+    assert_same_rows(answers.select("rank", "movie_id"), [(1, 1), (2, 3)])
+    assert sorted(tables_on_disk()) == ["answers", "askers"]
