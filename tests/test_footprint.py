@@ -17,6 +17,7 @@ from tastekin.operators.similarity import COSINE, overlapping_pairs
 from tastekin.operators.weighted import AllRaters, NearestNeighbours
 from tastekin.scaling import products
 from tastekin.sources import scratch
+from tastekin.sources.store import Store
 from tests.support import assert_same_rows, ratings_frame
 
 CIRCLES, MEMBERS, MOVIES, BULK_ACCOUNT = 10, 20, 40, 1000
@@ -157,3 +158,12 @@ def test_only_the_answers_of_a_predictor_stay_on_disk(spark, tables_on_disk):
     answers = answer_by_name(equal_ratings(spark), request, ["global"])
     assert_same_rows(answers.select("rank", "movie_id"), [(1, 1), (2, 3)])
     assert sorted(tables_on_disk()) == ["answers", "askers"]
+
+
+def test_saving_a_sharded_table_leaves_no_shuffle_files(matrix):
+    def save():
+        store.replace("cells", matrix.cells, key=["user_id"], size=1_000_000)
+
+    store = Store(matrix.spark, None)
+    assert not shuffle_files_left_by(matrix.spark, save)
+    assert store.read("cells").count() == matrix.summary.ratings
