@@ -130,6 +130,7 @@ def weigh_votes(row: int, entries: Entries, combine: Combine) -> dict:
     """Per key voted ``via``, the sums of score times vote and of absolute score.
 
     A correction counts only by how much its score differs from what was looked up alone.
+    The row's own vote has the score 1, which takes no entries to tell.
     """
     is_vote = entries["role"] >= Role.VOTE
     votes = _once_each(_some(entries, is_vote))
@@ -143,6 +144,7 @@ def weigh_votes(row: int, entries: Entries, combine: Combine) -> dict:
         return scores[voter]
 
     whole, counted = weights(met), votes["role"] == Role.CORRECTION
+    whole[votes["ids"] == row] = 1.0
     if counted.any():
         counted = counted * weights(_some(met, met["role"] == Role.LOOKED_UP))
     keys, slots = np.unique(votes["via"], return_inverse=True)

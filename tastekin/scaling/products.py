@@ -12,7 +12,7 @@ Neither a hot key nor a hot row makes a large group: a key's cells are cut into
 ``Limits.pack_size``, and a row's entries into pieces of at most about ``Limits.piece_size``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from math import ceil
 
@@ -32,6 +32,11 @@ PIECES_PER_CROWD = 4
 _SCORES = "ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 _ALL_SCORES = f"{_SCORES}, commons ARRAY<BIGINT>"
 _BEST_SCORES = f"{_SCORES}, positives BIGINT, nonzeros BIGINT"
+# A row meets its own id on every one of its keys, and no cut by id could spread those entries.
+_NOT_OWN = "piece = 0 OR ids[0] <> row"
+
+# Gets stripes that were cut into pieces, and leaves out entries that their kernel has no use for.
+Thin = Callable[[DataFrame], DataFrame]
 
 
 def factor(table: DataFrame, id: str, key: str, value: str, degree: str) -> DataFrame:
@@ -58,7 +63,7 @@ def multiply(
     """
     fields = _ALL_SCORES if keep is None else _BEST_SCORES
     kernel = partial(kernels.sum_row, combine=combine, keep=keep)
-    return _product(left, right, size, kernel, fields)
+    return _product(left, right, size, kernel, fields, None if keep is None else _without_own)
 
 
 def multiply_in_place(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -99,7 +104,7 @@ def weigh_votes(
     """
     kernel = partial(kernels.weigh_votes, combine=combine)
     fields = "keys ARRAY<BIGINT>, pulls ARRAY<DOUBLE>, forces ARRAY<DOUBLE>"
-    found = _product(left, right, size, kernel, fields)
+    found = _product(left, right, size, kernel, fields, _without_repeats)
     return unpack(found, "row", key="keys", pull="pulls", force="forces")
 
 
@@ -132,7 +137,7 @@ def stock_shelves(
 def square_above_diagonal(cells: DataFrame, size: int, combine: kernels.Combine) -> DataFrame:
     """``multiply`` for a factor and itself, with each pair only in the row of its smaller id."""
     kernel = partial(kernels.sum_row_above, combine=combine)
-    return _product(cells, cells, size, kernel, _ALL_SCORES)
+    return _product(cells, cells, size, kernel, _ALL_SCORES, _without_own)
 
 
 def unpack(records: DataFrame, *kept: str, **arrays: str) -> DataFrame:
@@ -172,13 +177,16 @@ def in_every_pack(cells: DataFrame) -> DataFrame:
     return cells.withColumn("pack", F.explode(numbers))
 
 
-def deal(met: DataFrame, loads: DataFrame, size: int) -> DataFrame:
+def deal(met: DataFrame, loads: DataFrame, size: int, thin: Thin | None = None) -> DataFrame:
     """Give stripes a ``piece``, and partition and sort them by ``row`` and piece.
 
     ``loads`` has ``row`` and ``degree``, adding up to each row's entries without building them.
     No row has many more than ``size``.
     """
-    pieces = cut_into_pieces(met, wide_rows(loads, size))
+    wide = wide_rows(loads, size)
+    pieces = cut_into_pieces(met, wide)
+    if thin and wide is not None:
+        pieces = thin(pieces)
     dealt = pieces.repartition(task_count(met.sparkSession, size), "row", "piece")
     return dealt.sortWithinPartitions("row", "piece")
 
@@ -207,7 +215,12 @@ def cut_into_pieces(met: DataFrame, wide: DataFrame | None) -> DataFrame:
 
 
 def _product(
-    left: DataFrame, right: DataFrame, size: int, kernel: kernels.Kernel, fields: str
+    left: DataFrame,
+    right: DataFrame,
+    size: int,
+    kernel: kernels.Kernel,
+    fields: str,
+    thin: Thin | None = None,
 ) -> DataFrame:
     """The kernel's records. Any further column that both factors have is a part of the key."""
     left = left.withColumnRenamed("id", "row")
@@ -215,7 +228,7 @@ def _product(
     limits, schema = Limits.of(left.sparkSession), f"row BIGINT, piece BIGINT, {fields}"
 
     def row_by_row(cells: DataFrame) -> DataFrame:
-        dealt = deal(stripes(cells, right, key).drop("key", "pack", "degree"), cells, size)
+        dealt = deal(stripes(cells, right, key).drop("key", "pack", "degree"), cells, size, thin)
         return dealt.mapInArrow(partial(kernels.apply_by_row, kernel=kernel), schema)
 
     if size <= limits.piece_size:
@@ -262,5 +275,14 @@ def _crowds(loads: DataFrame, entries: int) -> DataFrame:
     return attach(loads, parts, "favourite", "inner").selectExpr("row", crowd)
 
 
+def _without_own(pieces: DataFrame) -> DataFrame:
+    return pieces.where(_NOT_OWN)
+
+
+def _without_repeats(pieces: DataFrame) -> DataFrame:
+    """Lookups come once for each group that their id shares with the row, and once is enough."""
+    return pieces.where(f"{_NOT_OWN} OR role <> {kernels.Role.WALKED:d}").distinct()
+
+
 def _pack_count(spark: SparkSession) -> Column:
     return F.ceil(F.col("degree") / Limits.of(spark).pack_size)

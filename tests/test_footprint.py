@@ -13,7 +13,7 @@ from tastekin.operators import crowds, movies, recommend
 from tastekin.operators.audiences import audiences
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.requests import answer_by_name
-from tastekin.operators.similarity import COSINE, overlapping_pairs
+from tastekin.operators.similarity import COSINE, JACCARD, overlapping_pairs
 from tastekin.operators.weighted import AllRaters, NearestNeighbours
 from tastekin.scaling import products
 from tastekin.sources import scratch
@@ -167,3 +167,18 @@ def test_saving_a_sharded_table_leaves_no_shuffle_files(matrix):
     store = Store(matrix.spark, None)
     assert not shuffle_files_left_by(matrix.spark, save)
     assert store.read("cells").count() == matrix.summary.ratings
+
+
+@pytest.mark.parametrize("measure", [COSINE, JACCARD], ids=["cosine", "jaccard"])
+def test_no_piece_of_a_bulk_account_grows_with_its_ratings(spark, measure, monkeypatch):
+    ratings = {(BULK_ACCOUNT, movie): 1.0 + movie % 5 for movie in range(600)}
+    ratings |= {(user, m): 1.0 + (user + m) % 5 for user in range(1, 30) for m in (0, user)}
+    bulky = RatingMatrix.of(ratings_frame(spark.newSession(), ratings))
+    asks = bulky.cells.where("movie_id < 2").select("user_id", "movie_id")
+    expected = AllRaters(bulky, measure).predict(asks).collect()
+    bulky.spark.conf.set("spark.tastekin.piece_size", 200)
+    bulky.spark.conf.set("spark.tastekin.hot_key_size", 20)
+    dealt = results_of(monkeypatch, products, "deal")
+    assert_same_rows(AllRaters(bulky, measure).predict(asks), expected)
+    sizes = dealt[0].groupBy("row", "piece").agg(F.sum(F.size("ids")).alias("entries"))
+    assert sizes.agg(F.max("entries")).first()[0] <= 200
