@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastekin.evaluation import holdout, validation
-from tastekin.operators import crowds, movies, recommend
+from tastekin.operators import crowds, long_tail, movies, recommend, weighted
 from tastekin.operators.audiences import audiences
 from tastekin.operators.matrix import RatingMatrix
+from tastekin.operators.neighbours import as_lists, links
 from tastekin.operators.requests import answer_by_name
 from tastekin.operators.similarity import COSINE, JACCARD, overlapping_pairs
 from tastekin.operators.weighted import AllRaters, NearestNeighbours
@@ -182,3 +183,28 @@ def test_no_piece_of_a_bulk_account_grows_with_its_ratings(spark, measure, monke
     assert_same_rows(AllRaters(bulky, measure).predict(asks), expected)
     sizes = dealt[0].groupBy("row", "piece").agg(F.sum(F.size("ids")).alias("entries"))
     assert sizes.agg(F.max("entries")).first()[0] <= 200
+
+
+def test_pools_in_waves_leave_one_list_per_asker(model, monkeypatch):
+    monkeypatch.setattr(long_tail, "SMALLEST_WAVE", 0)
+    vectors = long_tail.light_vectors(model.matrix)
+    askers = vectors.withColumn("pool", F.expr("explode(sequence(0L, 10))"))
+    residents = vectors.withColumn("pool", F.col("id") % 11)
+    records = long_tail.in_pools(model.matrix, askers, residents, model.k)
+    assert records.count() == vectors.count()
+    assert_same_rows(links(as_lists(model.matrix, records, model.k)), links(model.lists))
+
+
+def test_votes_on_a_dense_catalogue_are_summed_without_a_list_per_ask(tight_spark, monkeypatch):
+    stars = np.random.default_rng(3).integers(0, 6, (60, 15)).astype(float)
+    rated = ratings_frame(tight_spark, {pair: s for pair, s in np.ndenumerate(stars) if s})
+    lists = tight_spark.range(55).selectExpr(
+        "id AS user_id", "array(id + 1, id + 3, id + 9) AS ids", "array(0.5D, 0.2D, -0.1D) scores"
+    )
+    dense = NearestNeighbours(RatingMatrix.of(rated), lists, 3)
+    asks = tight_spark.range(62 * 17).selectExpr("id % 62 AS user_id", "id % 17 - 1 AS movie_id")
+    expected = dense.predict(asks).collect()
+    monkeypatch.setattr(weighted, "TILES_FROM", 0)
+    joined = results_of(monkeypatch, weighted, "tallies")
+    assert_same_rows(dense.predict(asks), expected)
+    assert not joined
