@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastekin.evaluation import holdout, validation
-from tastekin.operators import crowds, long_tail, movies, recommend, weighted
+from tastekin.operators import crowds, factors, long_tail, movies, recommend, weighted
 from tastekin.operators.audiences import audiences
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.neighbours import as_lists, links
@@ -208,3 +208,17 @@ def test_votes_on_a_dense_catalogue_are_summed_without_a_list_per_ask(tight_spar
     joined = results_of(monkeypatch, weighted, "tallies")
     assert_same_rows(dense.predict(asks), expected)
     assert not joined
+
+
+def test_only_the_equations_of_heavy_ids_are_shuffled(spark, monkeypatch, capsys):
+    monkeypatch.setattr(factors, "materialize", lambda rows, _: rows)
+    given = spark.range(9, numPartitions=3).selectExpr(
+        "id % 3 AS user_id", "double(id) AS residual", "array(1D) AS factors"
+    )
+    given = given.withColumn("heavy_user_id", F.when(F.col("user_id") == 0, True))
+    solved = factors._least_squares(given, "user_id", 1, 1.0)
+    solved.explain()
+    plan = capsys.readouterr().out.splitlines()
+    above_sums = [line for line, below in zip(plan, plan[1:]) if "partial_sum" in below]
+    assert ["Exchange" in line for line in above_sums] == [False, True]
+    assert_same_rows(solved, [(0, [1.5]), (1, [2.0]), (2, [2.5])])
