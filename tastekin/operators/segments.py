@@ -1,8 +1,8 @@
 """Taste segments: spherical k-means on the users' unit-length deviation vectors.
 
-A centre has one coordinate per movie, so centres are a table like any other, and both halves of a
-step are a join and a sum. Vectors this sparse hardly move from where k-means starts, so it starts
-from the structure of the data: from clusters in the leading singular vectors of the matrix.
+A centre has one coordinate per movie, so centres are never built. A user's products with them are
+the echo of who is in which segment. Vectors this sparse hardly move from where k-means starts, so
+it starts from the structure of the data: from clusters in the matrix's leading singular vectors.
 """
 
 from itertools import combinations_with_replacement
@@ -11,8 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.functions.numbers import NEGLIGIBLE, double, ratio_or_zero
+from tastekin.functions.numbers import NEGLIGIBLE, double, ratio_or_zero, snap
 from tastekin.kernels.dense import central_directions
+from tastekin.operators.echoes import Echoes, weighted_sums
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.sources.scratch import materialize, materialize_with
 
@@ -28,24 +29,24 @@ def taste_segments(
     Users move only to a nearer centre, until no more than the share ``tolerance`` of them does.
     Those who always give the same rating point nowhere, and so stay where they are, at affinity 0.
     """
-    members, moved = _first_segments(matrix, segments, seed), np.inf
-    while moved > tolerance * matrix.summary.users:
-        members, moved = _step(matrix, members, segments)
+    with Echoes.within(matrix) as echoes:
+        members, moved = _first_segments(matrix, echoes, segments, seed), np.inf
+        while moved > tolerance * matrix.summary.users:
+            members, moved = _step(echoes, members, segments)
     return members
 
 
-def _step(matrix: RatingMatrix, members: DataFrame, segments: int) -> tuple[DataFrame, int]:
+def _step(echoes: Echoes, members: DataFrame, segments: int) -> tuple[DataFrame, int]:
     """The members after each went to the nearest centre, and how many changed their segment."""
-    names = [f"centre_{segment}" for segment in range(segments)]
-    sums = [F.expr(f"sum(if(segment = {s}, weight, 0)) AS {name}") for s, name in enumerate(names)]
-    norms = {name: F.expr(f"sqrt(sum({name} * {name}))") for name in names}
-    cells = matrix.cells.join(members, "user_id")
-    centres, lengths = materialize_with(cells.groupBy("movie_id").agg(*sums), "centres", **norms)
-    cosines = (ratio_or_zero(F.expr(f"sum(weight * {n})"), double(lengths[n])) for n in names)
+    names = [f"in_{segment}" for segment in range(segments)]
+    flags = (f"if(segment = {segment}, 1D, 0D) AS {name}" for segment, name in enumerate(names))
+    products = echoes.of(members.selectExpr("user_id", "segment", *flags), names)
+    # A centre's squared length is the sum of its products with its own members.
+    norms = {name: F.sqrt(snap(F.expr(f"sum({name} * echo_{name})"))) for name in names}
+    products, lengths = materialize_with(products, "products", **norms)
+    cosines = (ratio_or_zero(f"echo_{name}", double(lengths[name])) for name in names)
     compared = (
-        cells.join(centres, "movie_id")
-        .groupBy("user_id", "segment")
-        .agg(F.array(*cosines).alias("cosines"))
+        products.withColumn("cosines", F.array(*cosines))
         .withColumn("affinity", F.array_max("cosines"))
         .withColumn("moves", F.expr(f"cosines[segment] < affinity - {NEGLIGIBLE}"))
     )
@@ -55,10 +56,10 @@ def _step(matrix: RatingMatrix, members: DataFrame, segments: int) -> tuple[Data
     return members.drop("moves"), found["moved"]
 
 
-def _first_segments(matrix: RatingMatrix, segments: int, seed: int) -> DataFrame:
+def _first_segments(matrix: RatingMatrix, echoes: Echoes, segments: int, seed: int) -> DataFrame:
     """All users by the nearest of some directions, which are fitted on at most ``SEED_USERS``."""
     axes = [f"axis_{number}" for number in range(segments)]
-    places = materialize(_leading_coordinates(matrix, axes, seed), "places")
+    places = materialize(_leading_coordinates(matrix, echoes, axes, seed), "places")
     off_centre = places.where(" OR ".join(f"{axis} <> 0" for axis in axes))
     sample = off_centre.orderBy(F.xxhash64("user_id")).select(axes).take(SEED_USERS)
     centres = central_directions(np.array(sample or np.eye(segments)), segments, seed)
@@ -67,24 +68,22 @@ def _first_segments(matrix: RatingMatrix, segments: int, seed: int) -> DataFrame
     return materialize(places.select("user_id", segment.alias("segment")), "segments")
 
 
-def _leading_coordinates(matrix: RatingMatrix, axes: list[str], seed: int) -> DataFrame:
+def _leading_coordinates(
+    matrix: RatingMatrix, echoes: Echoes, axes: list[str], seed: int
+) -> DataFrame:
     """Each user's coordinates on orthonormal axes that power iteration turns to the main tastes."""
-
-    def passed(values: DataFrame, over: str, to: str) -> DataFrame:
-        sums = (F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes)
-        return matrix.cells.join(values, over).groupBy(to).agg(*sums)
-
     noise = (f"xxhash64({seed}, '{axis}', movie_id) / 1e19D AS {axis}" for axis in axes)
-    movies = matrix.movies.selectExpr("movie_id", *noise)
+    cells = matrix.cells.selectExpr("user_id", "weight", *noise)
+    places = materialize(cells.groupBy("user_id").agg(*weighted_sums(axes)), "axes")
     pairs = list(combinations_with_replacement(axes, 2))
     for _ in range(POWER_STEPS):
-        movies = passed(passed(movies, "movie_id", "user_id"), "user_id", "movie_id")
-        products = {f"{a}_{b}": F.expr(f"ifnull(sum({a} * {b}), 0)") for a, b in pairs}
-        movies, products = materialize_with(movies, "axes", **products)
+        products = {f"{a}_{b}": F.expr(f"ifnull(sum({a} * echo_{b}), 0)") for a, b in pairs}
+        places, products = materialize_with(echoes.of(places, axes), "axes", **products)
         gram = np.zeros((len(axes), len(axes)))
         gram[np.triu_indices(len(axes))] = [products[f"{a}_{b}"] for a, b in pairs]
-        movies = movies.select("movie_id", *_combinations(axes, _orthonormaliser(gram)))
-    return passed(movies, "movie_id", "user_id")
+        places = places.selectExpr("user_id", *(f"echo_{axis} AS {axis}" for axis in axes))
+        places = places.select("user_id", *_combinations(axes, _orthonormaliser(gram)))
+    return places
 
 
 def _orthonormaliser(gram: np.ndarray) -> np.ndarray:
