@@ -14,7 +14,10 @@ from tastekin.kernels.half_spaces import absolute_sums, cuts
 # A key that more than one in so many vectors have is cheaper to multiply densely.
 DENSE_FROM = 64
 SCORES_AT_ONCE = 1 << 20
+ROUGH_SCORES_AT_ONCE = 1 << 22
 LOOKUPS_AT_ONCE = 1 << 16
+# If more than one in so many pairs pass a screen, comparing all is cheaper than looking those up.
+LOOKED_UP_BELOW = 32
 # In more dimensions than these, hardly any box of a tree lies on one side of a plane.
 TREE_DIMENSIONS = 8
 
@@ -29,7 +32,9 @@ _NEAREST = pa.schema(
 )
 
 
-def inner_products(own: pa.Table, others: pa.Table, counted: bool = False) -> Iterator[np.ndarray]:
+def inner_products(
+    own: pa.Table, others: pa.Table, counted: bool = False, precision: type = np.float64
+) -> Iterator[np.ndarray]:
     """The products with all the others, for a few of the own vectors at a time.
 
     If ``counted``, every value is taken as 1, which gives the numbers of shared keys.
@@ -38,14 +43,15 @@ def inner_products(own: pa.Table, others: pa.Table, counted: bool = False) -> It
     def cells(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
         keys = flat(table["keys"])
         values = np.ones(len(keys)) if counted else flat(table["values"])
-        return owners(lengths(table["keys"])), keys, values
+        return owners(lengths(table["keys"])), keys, values.astype(precision, copy=False)
 
     other, their_keys, their_values = cells(others)
     keys, counts = np.unique(their_keys, return_counts=True)
     by_key, starts = np.argsort(their_keys, kind="stable"), bounds(counts)
     is_common = counts * DENSE_FROM > len(others)
     common = _spread(other, their_keys, their_values, len(others), keys[is_common])
-    for block in own.to_batches(ceil(SCORES_AT_ONCE / max(common.shape))):
+    at_once = SCORES_AT_ONCE if precision is np.float64 else ROUGH_SCORES_AT_ONCE
+    for block in own.to_batches(ceil(at_once / max(common.shape))):
         row, key, value = cells(block)
         scores = _spread(row, key, value, len(block), keys[is_common]) @ common.T
         at = keys[:-1].searchsorted(key)
@@ -91,6 +97,37 @@ def nearest(
     return pa.table(to_batch(records))
 
 
+def nearest_above(own: pa.Table, others: pa.Table, keep: int) -> pa.Table:
+    """``nearest`` by cosine, in no order and uncut, for vectors whose lists so far set a ``bar``.
+
+    Few scores reach a positive bar. So pairs are screened in single precision, with a margin for
+    all that it can lose, and only those that pass are compared exactly. Such a list is full of
+    positive scores already, so further ones need no counting.
+    """
+    if not len(own) or not len(others):
+        return _NEAREST.empty_table()
+    is_full = own["bar"].to_numpy() > 0
+    own, unfilled = own.filter(is_full).combine_chunks(), own.filter(~is_full)
+    bars, ids = own["bar"].to_numpy(), own["id"].to_numpy()
+    screens = (bars - (lengths(own["keys"]) + 4) * np.finfo(np.float32).eps).astype(np.float32)
+    passed, is_busy, start = [np.empty(0, int)], np.zeros(len(own), bool), 0
+    for rough in inner_products(own, others, precision=np.float32):
+        rows = slice(start, start + len(rough))
+        pairs = np.flatnonzero(rough >= screens[rows, None])
+        counts = np.bincount(pairs // len(others), minlength=len(rough))
+        is_busy[rows] = counts > max(keep, min(len(others) / LOOKED_UP_BELOW, 4 * keep))
+        passed.append(start * len(others) + pairs[~is_busy[rows].repeat(counts)])
+        start += len(rough)
+    row, other = np.divmod(np.concatenate(passed), len(others))
+    scores, other_ids = _products_of(own, others, row, other), others["id"].to_numpy()[other]
+    kept = (scores >= np.maximum(bars[row], NEGLIGIBLE)) & (other_ids != ids[row])
+    listed, sizes = np.unique(row[kept], return_counts=True)
+    lists = to_lists(other_ids[kept], sizes), to_lists(scores[kept].clip(-1, 1), sizes)
+    screened = pa.table([ids[listed], *lists, sizes, sizes], schema=_NEAREST)
+    rest = nearest(pa.concat_tables([unfilled, own.filter(is_busy)]), others, keep)
+    return pa.concat_tables([screened, rest])
+
+
 def shortlists(batches: Iterable[pa.RecordBatch], keep: int) -> Iterator[pa.RecordBatch]:
     """Records of ``nearest`` whose lists were joined end to end, each cut to its best again."""
     for batch in filter(len, batches):
@@ -179,10 +216,28 @@ def jaccard_tallies(askers: pa.Table, voters: pa.Table) -> tuple[np.ndarray, np.
     return tuple(np.concatenate(sums).T)
 
 
+def _products_of(own: pa.Table, others: pa.Table, row: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The inner products of just some pairs, which are given by their places in the two tables."""
+    keys, code = np.unique(flat(others["keys"]), return_inverse=True)
+    cells, theirs = owners(lengths(others["keys"])) * len(keys) + code, flat(others["values"])
+    at = keys[:-1].searchsorted(flat(own["keys"]))
+    values = flat(own["values"]) * (keys[at] == flat(own["keys"]))
+    sizes, starts = lengths(own["keys"])[row], bounds(lengths(own["keys"]))[row]
+    products, steps = np.zeros(len(row)), np.flatnonzero(np.diff(bounds(sizes) // LOOKUPS_AT_ONCE))
+    for some in np.split(np.arange(len(row)), steps):
+        pair, entry = owners(sizes[some]), ranges(starts[some], sizes[some])
+        sought = other[some][pair] * len(keys) + at[entry]
+        cell = cells[:-1].searchsorted(sought)
+        terms = values[entry] * theirs[cell] * (cells[cell] == sought)
+        products[some] = np.bincount(pair, terms, len(some))
+    return products
+
+
 def _spread(
     row: np.ndarray, key: np.ndarray, value: np.ndarray, height: int, columns: np.ndarray
 ) -> np.ndarray:
     """The cells whose key is among some sorted ``columns``, as a dense matrix."""
-    dense, wanted = np.zeros((height, len(columns))), np.isin(key, columns, kind="sort")
+    dense = np.zeros((height, len(columns)), np.result_type(value, np.float32))
+    wanted = np.isin(key, columns, kind="sort")
     dense[row[wanted], columns.searchsorted(key[wanted])] = value[wanted]
     return dense

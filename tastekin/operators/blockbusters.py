@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastekin.kernels.rows import Role
+from tastekin.operators.long_tail import BARS_FROM
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.meetings import Meetings
 from tastekin.operators.similarity import Measure, by_user
@@ -27,6 +28,8 @@ from tastekin.sources.scratch import materialize_with
 
 # A bound and the similarity that it bounds are rounded along different paths.
 ROUNDING = 1e-14
+# On a dense catalogue, shelves must serve this share of the askers to be worth their lookups.
+LEAST_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,7 @@ class Fans:
         own = _on_blockbusters(cells.where(F.col("movies") <= limit), measure, limit)
         shelved = _shelved(own, measure, fineness=isqrt(depth) // 4 + 1)
         shelved, found = materialize_with(shelved, "fans", fans=F.count_if("first"))
-        if not found["fans"]:
+        if not found["fans"] or _tiles_are_cheaper(matrix, own, found["fans"]):
             return None
         raters = _on_blockbusters(matrix.cells, measure, limit).selectExpr("*", "sign(value) side")
         stock = stock_shelves(
@@ -96,6 +99,14 @@ class Fans:
         return records.withColumnRenamed("row", "user_id")
 
 
+def _tiles_are_cheaper(matrix: RatingMatrix, own: DataFrame, fans: int) -> bool:
+    """Whether nearly all users meet, and most askers have to be compared with them all anyway."""
+    summary = matrix.summary
+    if summary.users < BARS_FROM or summary.meetings <= summary.users**2:
+        return False
+    return fans < LEAST_SHARE * own.select("id").distinct().count()
+
+
 def _on_blockbusters(cells: DataFrame, measure: Measure, limit: int) -> DataFrame:
     return by_user(cells, measure.value).where(f"value <> 0 AND degree > {limit}")
 

@@ -10,9 +10,10 @@ Where nearly everybody has much in common with the asker, no bound can spare mos
 askers are compared with all users in tiles, which costs far less than walking their movies.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import DataFrame, Window
@@ -23,7 +24,7 @@ from tastekin.kernels import blocks
 from tastekin.operators.champions import best_among, first_bars
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.similarity import COSINE, Measure, by_user
-from tastekin.scaling.grids import in_tiles, vectors
+from tastekin.scaling.grids import in_tiles, tile_size, vectors
 from tastekin.scaling.products import contenders, multiply
 from tastekin.scaling.skew import attach, sharing
 from tastekin.session import Limits
@@ -44,6 +45,11 @@ SETUP_COST = 30
 # A wave of pools offers each user this many lists, or the fewest neighbours that are worth a pass.
 LISTS_PER_WAVE = 5
 SMALLEST_WAVE = 100_000_000
+# From this many users on, askers meet ever greater shares of them, each raising the bars.
+BARS_FROM = 20_000
+SHARES = (0, 1 / 64, 1 / 8, 1)
+# Tiles then grow up to a whole piece, rather than have each vector travel more often than this.
+COPIES = 8
 
 RECORDS = "row BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, positives BIGINT, nonzeros BIGINT"
 
@@ -91,7 +97,15 @@ def by_index(matrix: RatingMatrix, askers: DataFrame, k: int) -> DataFrame | Non
 def by_tiles(matrix: RatingMatrix, askers: DataFrame, k: int, measure: Measure) -> DataFrame:
     """Some askers' best ``k`` among all users, as pieces of the records of a product."""
     everyone = light_vectors(matrix, measure).withColumn("pool", F.lit(0))
-    return in_pools(matrix, sharing(everyone, askers.toDF("id"), "id"), everyone, k, measure)
+    asking = sharing(everyone, askers.toDF("id"), "id")
+    if measure is not COSINE or matrix.summary.users < BARS_FROM:
+        return in_pools(matrix, asking, everyone, k, measure)
+    asking, lot = materialize(asking, "askers"), F.expr("pmod(xxhash64('lot', id), 1024) / 1024")
+    waves = [(asking, everyone.where((lot >= a) & (lot < b))) for a, b in pairwise(SHARES)]
+    size = min(matrix.summary.ratings / COPIES, Limits.of(matrix.spark).piece_size)
+    nearest = partial(blocks.nearest_above, keep=k)
+    records = _in_waves(waves, nearest, k, max(size, tile_size(matrix.spark)))
+    return _with_outsiders(matrix, records, asking, everyone, k, measure)
 
 
 def light_vectors(matrix: RatingMatrix, measure: Measure = COSINE) -> DataFrame:
@@ -107,9 +121,22 @@ def in_pools(
     nearest = partial(blocks.nearest, keep=k, compare=measure.compare)
     waves = ceil(askers.count() / max(LISTS_PER_WAVE * matrix.summary.users, SMALLEST_WAVE / k))
     if waves > 1:
-        records = _in_waves(askers, residents, nearest, k, waves)
+        turns = (F.pmod(F.xxhash64("pool"), F.lit(waves)) == wave for wave in range(waves))
+        records = _in_waves([(askers.where(t), residents.where(t)) for t in turns], nearest, k)
     else:
         records = in_tiles(askers, residents, nearest, RECORDS)
+    return _with_outsiders(matrix, records, askers, residents, k, measure)
+
+
+def _with_outsiders(
+    matrix: RatingMatrix,
+    records: DataFrame,
+    askers: DataFrame,
+    residents: DataFrame,
+    k: int,
+    measure: Measure,
+) -> DataFrame:
+    """The records, and the askers' best among those who reside nowhere, all as pieces."""
     values = by_user(matrix.cells, measure.value).where("value <> 0").drop("degree")
     outside, count = materialize_counted(values.join(residents, "id", "left_anti"), "outside")
     if count:
@@ -124,20 +151,22 @@ def in_pools(
 
 
 def _in_waves(
-    askers: DataFrame, residents: DataFrame, nearest: Callable, k: int, waves: int
+    waves: Sequence[tuple[DataFrame, DataFrame]],
+    nearest: Callable,
+    k: int,
+    size: float | None = None,
 ) -> DataFrame:
-    """One record per asker, from some of the pools at a time.
+    """One record per asker, from one wave of askers and residents at a time.
 
     Only the best ``k`` so far are kept, and the last of them is the bar for the next wave's offers.
     """
-    best = askers.sparkSession.createDataFrame([], RECORDS).limit(0)
+    best = waves[0][0].sparkSession.createDataFrame([], RECORDS).limit(0)
     counts = [F.sum(name).alias(name) for name in ("positives", "nonzeros")]
     with ExitStack() as latest:
-        for wave in range(waves):
-            in_wave = F.pmod(F.xxhash64("pool"), F.lit(waves)) == wave
+        for askers, residents in waves:
             bars = best.selectExpr("row AS id", f"get(scores, {k - 1}) - {2 * NEGLIGIBLE} AS bar")
-            asking = askers.where(in_wave).join(bars, "id", "left").fillna(float("-inf"), ["bar"])
-            offers = in_tiles(asking, residents.where(in_wave), nearest, RECORDS).union(best)
+            asking = askers.join(bars, "id", "left").fillna(float("-inf"), ["bar"])
+            offers = in_tiles(asking, residents, nearest, RECORDS, size).union(best)
             joined = offers.groupBy("row").agg(F.expr("collect_list((ids, scores)) lists"), *counts)
             joined = joined.withColumns({n: F.flatten(f"lists.{n}") for n in ("ids", "scores")})
             merged = joined.drop("lists").mapInArrow(partial(blocks.shortlists, keep=k), RECORDS)
