@@ -38,9 +38,11 @@ def matches(lists: DataFrame, wanted: DataFrame, cells: DataFrame, *kept: str) -
         return indexed.selectExpr("row", *columns, "id", "scores[at] AS score", *kept)
 
     def unpacked(some_lists: DataFrame, *columns: str) -> DataFrame:
-        return at_index(some_lists.selectExpr("*", "posexplode(ids) AS (at, id)"), *columns)
+        # A plain explode would add a filter to the scan of the lists, and so prevent its reuse.
+        return at_index(some_lists.selectExpr("*", "posexplode_outer(ids) AS (at, id)"), *columns)
 
-    packed = packs(cells.where(F.col("degree") <= limit)).selectExpr("key", "ids AS met", "values")
+    few = sharing(cells.where(F.col("degree") <= limit), those(small), "key")
+    packed = packs(few).selectExpr("key", "ids AS met", "values")
     both = attach(attach(those(small), packed, "key", "inner"), lists, "row", "inner")
     common = both.withColumn("id", F.explode(F.array_intersect("ids", "met")))
     places = "array_position(ids, id) - 1 AS at", "values[array_position(met, id) - 1] AS value"
@@ -50,6 +52,7 @@ def matches(lists: DataFrame, wanted: DataFrame, cells: DataFrame, *kept: str) -
         walked = asking.join(cells.drop("degree"), "key")
         parts.append(walked.join(unpacked(sharing(lists, asking, "row")), ["row", "id"]))
     if found["crowded_keys"]:
-        walked = unpacked(those(~small & ~few_cells).join(lists, "row"), "key")
+        # Joined just as above, so that Spark reuses that shuffle of the lists.
+        walked = unpacked(attach(those(~small & ~few_cells), lists, "row", "inner"), "key")
         parts.append(walked.join(cells.where(f"degree > {limit}").drop("degree"), ["key", "id"]))
     return union_all(parts)
