@@ -32,3 +32,17 @@ def test_one_shuffle_of_the_lists_serves_rare_and_popular_movies(fitted, capsys)
     predicted.explain()
     plan = capsys.readouterr().out.partition("Initial Plan")[0].splitlines()
     assert sum("FileScan" in line and "scores#" in line for line in plan) == 1
+
+
+def test_a_batch_for_most_users_does_not_pick_out_their_lists(fitted, model, monkeypatch, capsys):
+    asks, predict = fitted.matrix.cells.where("user_id > 3"), NearestNeighbours.predict
+    expected = fitted.predict(asks)
+
+    def explained(self, pairs):
+        self.lists.explain()
+        return predict(self, pairs)
+
+    monkeypatch.setattr(NearestNeighbours, "predict", explained)
+    assert_same_rows(model.predict(asks), expected)
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
