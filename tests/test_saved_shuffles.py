@@ -26,6 +26,13 @@ def model(fitted):
     return saved.SavedModel.write(fitted, Store(fitted.matrix.spark))
 
 
+def test_the_lists_to_recommend_from_are_picked_out_once(fitted, model, capsys):
+    lists = model.recommending_to(fitted.matrix.users.where("user_id < 9")).lists
+    lists.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_same_rows(lists, fitted.lists.where("user_id < 9"))
+
+
 def test_one_shuffle_of_the_lists_serves_rare_and_popular_movies(fitted, capsys):
     predicted = fitted.predict(fitted.matrix.cells.select("user_id", "movie_id"))
     predicted.collect()
