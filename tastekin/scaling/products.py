@@ -14,7 +14,7 @@ Neither a hot key nor a hot row makes a large group: a key's cells are cut into
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from math import ceil
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -248,8 +248,9 @@ def _product(
     key = [n for n in left.columns if n in right.columns and n not in ("value", "degree")]
     limits, schema = Limits.of(left.sparkSession), f"row BIGINT, piece BIGINT, {fields}"
 
-    def row_by_row(cells: DataFrame) -> DataFrame:
-        dealt = deal(stripes(cells, right, key).drop("key", "pack", "degree"), cells, size, thin)
+    def row_by_row(cells: DataFrame, rows: float = inf) -> DataFrame:
+        met = stripes(cells, right, key, attach if rows > limits.pack_size else type(cells).join)
+        dealt = deal(met.drop("key", "pack", "degree"), cells, size, thin)
         return dealt.mapInArrow(partial(kernels.apply_by_row, kernel=kernel), schema)
 
     if size <= limits.piece_size:
@@ -259,11 +260,12 @@ def _product(
     loads, found = materialize_with(
         left.groupBy("row").agg(F.sum("degree").alias("entries"), popular),
         "loads",
+        count=F.count("*"),
         wide=F.count_if(is_wide),
         entries=F.sum(F.when(~is_wide, F.col("entries"))),
     )
     if (found["entries"] or 0) <= PIECES_PER_CROWD * limits.piece_size:
-        return row_by_row(left)
+        return row_by_row(left, found["count"])
     room = PIECES_PER_CROWD * limits.piece_size
     tasks = task_count(left.sparkSession, found["entries"])
     count = max(ceil(found["entries"] / room), tasks)
@@ -282,7 +284,7 @@ def _product(
     )
     if not found["wide"]:
         return records
-    return records.union(row_by_row(seated.where("crowd IS NULL").drop("crowd")))
+    return records.union(row_by_row(seated.where("crowd IS NULL").drop("crowd"), found["wide"]))
 
 
 def _without_own(pieces: DataFrame) -> DataFrame:

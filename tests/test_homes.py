@@ -39,3 +39,14 @@ def test_homes_change_no_product(spark, monkeypatch):
     monkeypatch.setattr(homes, "HOMES_FROM", 0)
     matrix.spark.conf.set("spark.tastekin.piece_size", 500)
     assert_same_rows(overlapping_pairs(matrix, JACCARD), expected)
+
+
+def test_a_few_rows_get_their_packs_without_a_further_shuffle(spark, capsys):
+    ratings = {(user, movie): 3.0 for user in range(3) for movie in range(40)}
+    matrix = RatingMatrix.of(ratings_frame(spark.newSession(), ratings))
+    matrix.spark.conf.set("spark.tastekin.piece_size", 100)
+    pairs = overlapping_pairs(matrix, JACCARD)
+    pairs.explain()
+    plan = capsys.readouterr().out.splitlines()
+    assert sum("Exchange" in line and "pack#" in line for line in plan) == 2
+    assert_same_rows(pairs, [(0, 1, 40, 1.0), (0, 2, 40, 1.0), (1, 2, 40, 1.0)])
