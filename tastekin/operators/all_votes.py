@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.kernels.rows import Role
+from tastekin.operators.long_tail import walks_are_cheap
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.meetings import Meetings
 from tastekin.operators.ratings import PAIR
@@ -39,7 +40,7 @@ def all_tallies(matrix: RatingMatrix, measure: Measure, asks: DataFrame) -> Data
         sums = weigh_votes(*Meetings.all_of(parts), matrix.summary.ratings, measure.combine)
         return sums.toDF(*PAIR, "pull", "force")
 
-    if matrix.summary.most_raters <= limit:
+    if walks_are_cheap(matrix, values.union(asked)):
         return tallied(
             Meetings.walked(sharing(values, asked, "id"), values, Role.WALKED),
             Meetings.walked(asked, voters, Role.VOTE),

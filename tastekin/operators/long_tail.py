@@ -50,10 +50,28 @@ BARS_FROM = 20_000
 SHARES = (0, 1 / 64, 1 / 8, 1)
 # Tiles then grow up to a whole piece, rather than have each vector travel more often than this.
 COPIES = 8
+# From this many users on, blockbusters are avoided only if that repays the passes over the matrix.
+WALKS_FROM = 20_000
+# A walked blockbuster must fit this many times into a piece, so that fans in a crowd share it.
+SHARERS = 8
 
 RECORDS = "row BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, positives BIGINT, nonzeros BIGINT"
 
 
+def walks_are_cheap(matrix: RatingMatrix, own: DataFrame) -> bool:
+    """Whether a factor's cells can meet all raters of their movies for less than avoiding it costs.
+
+    What blockbusters add to the walks then stays within a fixed multiple of the ratings.
+    """
+    summary, limits = matrix.summary, Limits.of(matrix.spark)
+    if summary.most_raters <= limits.hot_key_size:
+        return True
+    if summary.users < WALKS_FROM or summary.most_raters * SHARERS > limits.piece_size:
+        return False
+    load = own.where(F.col("degree") > limits.hot_key_size).agg(F.sum("degree")).first()[0]
+    return (load or 0) <= SETUP_COST * summary.ratings
+
+
 def costly_askers(matrix: RatingMatrix, cells: DataFrame, measure: Measure) -> DataFrame | None:
     """The users of some cells who have a blockbuster, or whom tiles serve faster than a walk.
 

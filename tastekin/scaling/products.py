@@ -105,7 +105,7 @@ def weigh_votes(
     """
     kernel = partial(kernels.weigh_votes, combine=combine)
     fields = "keys ARRAY<BIGINT>, pulls ARRAY<DOUBLE>, forces ARRAY<DOUBLE>"
-    found = _product(left, right, size, kernel, fields, _without_repeats)
+    found = _product(left, right, size, kernel, fields, partial(_with_votes_spread, size=size))
     return unpack(found, "row", key="keys", pull="pulls", force="forces")
 
 
@@ -296,5 +296,13 @@ def _without_repeats(pieces: DataFrame) -> DataFrame:
     return pieces.where(f"{_NOT_OWN} OR role <> {kernels.Role.WALKED:d}").distinct()
 
 
+def _with_votes_spread(pieces: DataFrame, size: int) -> DataFrame:
+    """A row's own votes need no other entry, so they get pieces of their own by the voted key."""
+    count = ceil(size * LOOSE_ENTRY_COST / Limits.of(pieces.sparkSession).piece_size)
+    stays = f"{_NOT_OWN} OR role <> {kernels.Role.VOTE:d}"
+    piece = F.expr(f"if({stays}, piece, -1 - pmod(xxhash64(via), {count}))")
+    return _without_repeats(pieces).withColumn("piece", piece)
+
+
 def _pack_count(spark: SparkSession) -> Column:
     return F.ceil(F.col("degree") / Limits.of(spark).pack_size)
