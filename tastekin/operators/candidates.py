@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import NEGLIGIBLE, power_of_two_below
-from tastekin.operators.champions import CHAMPIONS, SHORTLIST, among_champions
+from tastekin.operators.champions import (
+    CHAMPIONS,
+    SHORTLIST,
+    among_champions,
+    best_among,
+    shortlisted,
+)
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.neighbours import positive_links
 from tastekin.operators.similarity import USER_PAIR, similarities_among
@@ -24,10 +30,13 @@ def approximate_neighbours(
     """
     trial = matrix.users.orderBy(F.xxhash64("user_id")).select("user_id").limit(trial_users)
     trial = materialize(matrix.cells.join(trial, "user_id", "left_semi"), "trial")
-    wanted = share * _total_similarity(positive_links(matrix, k, users=trial))
+    near = matrix.part(trial, "movie_id")
+    wanted = share * _total_similarity(positive_links(near, k, users=trial))
     champions, shortlist = CHAMPIONS, max(k, SHORTLIST)
     while champions < matrix.summary.most_raters:
-        found = among_champions(matrix, trial, k, champions, shortlist)
+        pairs = materialize(shortlisted(near, trial, champions, shortlist), "shortlists")
+        paired = pairs.select(F.explode(F.array(*USER_PAIR)).alias("user_id"))
+        found = best_among(matrix.part(paired, "user_id"), pairs, k)
         if _total_similarity(found.join(trial, "user_id", "left_semi")) >= wanted:
             break
         champions, shortlist = 3 * champions, shortlist + shortlist // 2
@@ -45,7 +54,12 @@ def recall(matrix: RatingMatrix, found: DataFrame, exact: DataFrame) -> DataFram
     sums of similarity, and so gives credit for a neighbour who is nearly as close.
     """
     link = ["user_id", "neighbour_id"]
-    both = exact.selectExpr(*link, "similarity AS best").join(found, link, "full")
+    either = exact.selectExpr(*link, "similarity AS best").unionByName(
+        found.select(*link, "similarity"), allowMissingColumns=True
+    )
+    # One shuffle by user serves both to match the links and to find their users' sizes.
+    by_link = either.repartition("user_id").groupBy(link)
+    both = by_link.agg(*(F.max(name).alias(name) for name in ("best", "similarity")))
     return (
         both.join(matrix.users, "user_id")
         .groupBy(power_of_two_below("movies").alias("movies_from"))

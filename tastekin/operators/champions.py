@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import NEGLIGIBLE
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.similarity import USER_PAIR, by_user, entries, similarities_among
+from tastekin.operators.similarity import USER_PAIR, by_user, cosines_among, entries
 from tastekin.scaling.products import multiply
 from tastekin.scaling.skew import best_first, sharing, top_k
 
@@ -22,20 +22,27 @@ def among_champions(
     matrix: RatingMatrix, cells: DataFrame, k: int, champions: int, shortlist: int
 ) -> DataFrame:
     """The best links, in both directions, that the users of some cells find among champions."""
-    sided = matrix.cells.where("weight <> 0").withColumn("side", F.signum("weight"))
-    offered = top_k(sided, ["movie_id", "side"], best_first(F.abs("weight"), "user_id"), champions)
+    return best_among(matrix, shortlisted(matrix, cells, champions, shortlist), k)
+
+
+def shortlisted(matrix: RatingMatrix, cells: DataFrame, champions: int, length: int) -> DataFrame:
+    """Pairs of each user of some cells with the champions who seem closest."""
+    rated, contested = matrix.cells.where("weight <> 0"), F.col("raters") > champions
+    sided = rated.where(contested).withColumn("side", F.signum("weight"))
+    best = top_k(sided, ["movie_id", "side"], best_first(F.abs("weight"), "user_id"), champions)
+    offered = rated.where(~contested).union(best.select(rated.columns))
     own, others = (
         by_user(table.withColumn("raters", F.least("raters", F.lit(2 * champions))), "weight")
         for table in (cells.where("weight <> 0"), offered)
     )
-    estimates = multiply(own, others, matrix.summary.ratings, keep=shortlist)
-    return best_among(matrix, entries(estimates, "row AS user_id").select(*USER_PAIR), k)
+    estimates = multiply(own, others, matrix.summary.ratings, keep=length)
+    return entries(estimates, "row AS user_id").select(*USER_PAIR)
 
 
 def best_among(matrix: RatingMatrix, pairs: DataFrame, k: int) -> DataFrame:
     """Compare pairs in full, and give both their users the best ``k`` links of positive cosine."""
     both_ways = "stack(2, user_id, other_id, other_id, user_id) AS (user_id, neighbour_id)"
-    compared = similarities_among(matrix, pairs).where("cosine > 0")
+    compared = cosines_among(matrix, pairs).where("cosine > 0")
     compared = compared.selectExpr(both_ways, "cosine AS similarity")
     best = top_k(compared, ["user_id"], best_first("similarity", "neighbour_id"), k)
     return best.select("user_id", "neighbour_id", "rank", "similarity")

@@ -1,6 +1,6 @@
 """The sparse user-by-movie matrix that all neighbourhood methods work on."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from tastekin.functions.numbers import clip, ratio_or_zero
 from tastekin.functions.stars import FIVE_STARS, Scale
 from tastekin.operators.baseline import GroupMeans
 from tastekin.operators.ratings import PAIR
+from tastekin.scaling.skew import sifted
 from tastekin.session import concurrently
 from tastekin.sources.scratch import materialize, materialize_with, materialized
 
@@ -87,6 +88,13 @@ class RatingMatrix:
     def user_means(self) -> GroupMeans:
         return GroupMeans("user_id", self.users, self.summary.mean)
 
+    def part(self, wanted: DataFrame, key: str) -> "RatingMatrix":
+        """The matrix for work that reads only the cells of some users or movies, named by ``key``.
+
+        Where those are few, the other cells are left out before anything is shuffled.
+        """
+        return replace(self, cells=sifted(self.cells, wanted, key))
+
 
 def user_vectors(ratings: DataFrame, scale: Scale = FIVE_STARS) -> DataFrame:
     """Per user, the number of ``movies``, the ``mean`` and the ``norm`` of the deviations.

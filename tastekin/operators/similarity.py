@@ -108,14 +108,19 @@ def compare_pairs(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
 
 def similarities_among(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """The pairs that share a movie, once and smaller id first, with ``cosine`` and ``jaccard``."""
+    sized = _with_sizes(matrix, cosines_among(matrix, pairs))
+    jaccard = "common / (movies + other_movies - common) AS jaccard"
+    return sized.selectExpr(*USER_PAIR, "cosine", jaccard)
+
+
+def cosines_among(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """The same pairs with just their ``cosine`` and number of ``common`` movies."""
     cosine = within_unit(F.expr("sum(score * value)"))
-    sums = (
+    return (
         _shared_movies(matrix, _oriented(matrix, pairs))
         .groupBy(F.least("row", "key").alias("user_id"), F.greatest("row", "key").alias("other_id"))
         .agg(F.count("*").alias("common"), cosine.alias("cosine"))
     )
-    jaccard = "common / (movies + other_movies - common) AS jaccard"
-    return _with_sizes(matrix, sums).selectExpr(*USER_PAIR, "cosine", jaccard)
 
 
 def compare_movie_sets(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:

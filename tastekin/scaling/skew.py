@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastekin.functions.numbers import nine_decimals
-from tastekin.sources.scratch import materialize
+from tastekin.sources.scratch import materialize, materialize_counted
 
 ROWS_PER_TASK = 100_000
+# So many ids take a few megabytes, and may be sent to every task.
+FEW_KEYS = 250_000
 
 
 def attach(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -28,6 +30,14 @@ def sharing(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     return attach(rows, others.select(*key).distinct(), list(key), "left_semi").select(rows.columns)
 
 
+def sifted(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """At least the rows that ``sharing`` gives, without a shuffle: just those, if keys are few."""
+    keys, count = materialize_counted(others.select(key).distinct(), "keys")
+    if count > FEW_KEYS:
+        return rows
+    return rows.join(F.broadcast(keys), key, "left_semi").select(rows.columns)
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """Tasks for a stage that multiplies its rows, and that sizing by bytes would make too few."""
     cores = spark.sparkContext.defaultParallelism
