@@ -62,6 +62,17 @@ def sum_row(row: int, entries: Entries, combine: Combine, keep: int | None) -> d
     return {"ids": ids[kept], "scores": scores[kept], "positives": positives, "nonzeros": len(ids)}
 
 
+def sum_row_twice(row: int, entries: Entries, first: Combine, second: Combine, keep: int) -> dict:
+    """Two ``sum_row`` end to end: of the values, and from ``cut`` on of the ``second`` values.
+
+    Only positive scores are listed.
+    """
+    seconds = entries | {"value": entries["own_second"], "values": entries["seconds"]}
+    both = sum_row(row, entries, first, keep), sum_row(row, seconds, second, keep)
+    ids, scores = ([r[name][: r["positives"]] for r in both] for name in ("ids", "scores"))
+    return {"ids": np.concatenate(ids), "scores": np.concatenate(scores), "cut": len(ids[0])}
+
+
 def sum_row_above(row: int, entries: Entries, combine: Combine) -> dict:
     """Like ``sum_row``, for all ids that are greater than the row's own."""
     return sum_row(row, _some(entries, entries["ids"] > row), combine, None)

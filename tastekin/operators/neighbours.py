@@ -15,7 +15,7 @@ from tastekin.operators import long_tail
 from tastekin.operators.blockbusters import Fans
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.similarity import COSINE, JACCARD, Measure, entries, similarity_rows
-from tastekin.scaling.products import unpack
+from tastekin.scaling.products import multiply_twice, unpack
 from tastekin.scaling.skew import best_first, sharing, top_k, union_all
 from tastekin.session import concurrently
 from tastekin.sources.scratch import materialize, materialize_with
@@ -94,12 +94,18 @@ def measure_agreement(matrix: RatingMatrix, k: int) -> DataFrame:
         lists = neighbour_lists(matrix, k, measure)
         return lists.selectExpr("user_id", f"slice(ids, 1, least(positives, {k})) AS {name}")
 
-    cosine, jaccard = concurrently(
-        matrix.spark,
-        lambda: positive_ids(COSINE, "cosine"),
-        lambda: positive_ids(JACCARD, "jaccard"),
-    )
-    both = matrix.users.join(cosine, "user_id", "left").join(jaccard, "user_id", "left")
+    values = f"{COSINE.value} AS value", f"double({JACCARD.value}) AS second"
+    cells = matrix.cells.selectExpr("user_id AS id", "movie_id AS key", "raters AS degree", *values)
+    is_sparse = matrix.summary.meetings <= matrix.summary.users**2
+    if k > 0 and is_sparse and long_tail.walks_are_cheap(matrix, cells):
+        both = matrix.users.join(_by_both_measures(matrix, cells, k), "user_id", "left")
+    else:
+        cosine, jaccard = concurrently(
+            matrix.spark,
+            lambda: positive_ids(COSINE, "cosine"),
+            lambda: positive_ids(JACCARD, "jaccard"),
+        )
+        both = matrix.users.join(cosine, "user_id", "left").join(jaccard, "user_id", "left")
     return both.selectExpr(
         "user_id",
         "coalesce(array_size(cosine), 0) AS cosine_size",
@@ -122,6 +128,22 @@ def as_lists(matrix: RatingMatrix, records: DataFrame, k: int) -> DataFrame:
     return records.where("piece = 0").select(_COLUMNS).unionByName(merged)
 
 
+def _by_both_measures(matrix: RatingMatrix, cells: DataFrame, k: int) -> DataFrame:
+    """Each user's positive neighbours by ``cosine`` and by ``jaccard``, from a single walk."""
+    records = multiply_twice(cells, matrix.summary.ratings, COSINE.combine, JACCARD.combine, k)
+    records = materialize(records.withColumnRenamed("row", "user_id"), "neighbours")
+    whole = records.where("piece = 0").selectExpr(
+        "user_id", "slice(ids, 1, cut) AS cosine", "slice(ids, cut + 1, size(ids)) AS jaccard"
+    )
+    offers = entries(records.where("piece > 0"), "user_id", "at < cut AS by_cosine")
+    best = top_k(offers, ["user_id", "by_cosine"], best_first("similarity", "other_id"), k)
+    merged = best.groupBy("user_id").agg(
+        F.expr("collect_list(other_id) FILTER (WHERE by_cosine)"),
+        F.expr("collect_list(other_id) FILTER (WHERE NOT by_cosine)"),
+    )
+    return whole.union(merged)
+
+
 def _merge_pieces(pieces: DataFrame, k: int) -> DataFrame:
     counts = pieces.groupBy("user_id").agg(
         F.expr("sum(positives) AS positives"), F.expr("sum(nonzeros) AS nonzeros")

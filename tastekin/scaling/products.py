@@ -67,6 +67,18 @@ def multiply(
     return _product(left, right, size, kernel, fields, None if keep is None else _without_own)
 
 
+def multiply_twice(
+    cells: DataFrame, size: int, first: kernels.Combine, second: kernels.Combine, keep: int
+) -> DataFrame:
+    """Two products of a factor with itself in one walk: of its ``value`` and of its ``second``.
+
+    Gives the records of ``kernels.sum_row_twice``.
+    """
+    kernel = partial(kernels.sum_row_twice, first=first, second=second, keep=keep)
+    left = cells.withColumnRenamed("second", "own_second")
+    return _product(left, cells, size, kernel, f"{_SCORES}, cut BIGINT", _without_own)
+
+
 def multiply_in_place(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each ``row`` and ``id`` with their dot product ``score`` and number of ``common`` keys.
 
