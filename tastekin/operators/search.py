@@ -4,8 +4,8 @@ Lists of hundreds of neighbours are many times the size of the ratings, and pred
 the few neighbours who rated an asked movie. So most users' neighbours are ranked, and their votes
 weighed, in the task that forms their similarities. Only the sums leave it.
 
-That would be too much for a *crowded* user, who has rated or asks about a blockbuster, or has more
-partners than a task should walk. Those users get lists.
+That would be too much for a *crowded* user, who has more partners than a task should walk, or has
+rated or asks about a blockbuster where those are dear to walk. Such users get lists.
 """
 
 from collections.abc import Sequence
@@ -24,7 +24,7 @@ from tastekin.operators.ratings import PAIR
 from tastekin.operators.similarity import Measure, by_user
 from tastekin.operators.votes import tallies
 from tastekin.scaling.products import weigh_nearest
-from tastekin.scaling.skew import sharing
+from tastekin.scaling.skew import FEW_KEYS, sharing
 from tastekin.session import Limits
 from tastekin.sources.scratch import materialize, materialize_each, materialize_with
 
@@ -87,14 +87,17 @@ class Search:
         crowded = materialize(askers.where("crowded").selectExpr("id AS user_id"), "crowded")
         lists = neighbour_lists(matrix, self.k, self.measure, crowded)
         theirs = asked.selectExpr("id AS user_id", "key AS movie_id").join(crowded, "user_id")
+        if found["crowded"] * self.k <= FEW_KEYS:
+            matrix = matrix.part(lists.selectExpr("explode(ids) AS user_id"), "user_id")
         return sums.union(tallies(matrix, lists, theirs, RANK).select(sums.columns))
 
     def _askers(self, values: DataFrame, asked: DataFrame) -> DataFrame:
         """Each asking user's ``id``, and whether they are ``crowded``."""
         summary, limits = self.matrix.summary, Limits.of(self.matrix.spark)
-        most = limits.piece_size
-        if summary.most_raters > limits.hot_key_size:
-            most = min(most, summary.users / long_tail.PAIRS_PER_PRODUCT)
-        crowded = F.expr(f"max(degree) > {limits.hot_key_size} OR sum(degree) > {most} AS crowded")
         cells = values.selectExpr("*", "false AS asks").union(asked.selectExpr("*", "true"))
-        return cells.groupBy("id").agg(crowded, F.expr("bool_or(asks) AS asks")).where("asks")
+        crowded = F.sum("degree") > limits.piece_size
+        if not long_tail.walks_are_cheap(self.matrix, cells):
+            crowded |= F.max("degree") > limits.hot_key_size
+            crowded |= F.sum("degree") > summary.users / long_tail.PAIRS_PER_PRODUCT
+        askers = cells.groupBy("id").agg(crowded.alias("crowded"), F.expr("bool_or(asks) AS asks"))
+        return askers.where("asks")
