@@ -4,11 +4,13 @@ import random
 
 import pytest
 
-from tastekin.operators import long_tail, search
+from tastekin.operators import long_tail, neighbours, saved, search
 from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.weighted import NearestNeighbours
+from tastekin.sources.store import Store
 from tests.brute_force import BruteForce
 from tests.support import assert_same_rows, frame, ratings_frame
+from tests.test_footprint import results_of
 
 BULK_ACCOUNT, BLOCKBUSTER, K = 200, 300, 5
 _draw = random.Random(0)
@@ -48,3 +50,11 @@ def test_only_a_bulk_account_is_listed_and_only_its_neighbours_vote(matrix, monk
     assert_right_predictions(NearestNeighbours.fit(matrix, K), matrix.spark)
     assert listed == {BULK_ACCOUNT}
     assert voting == set(TRUTH.neighbours(BULK_ACCOUNT, K))
+
+
+def test_saving_makes_no_intermediate_copy_of_ordinary_lists(matrix, monkeypatch):
+    copies = results_of(monkeypatch, neighbours, "as_lists")
+    model = saved.SavedModel.write(NearestNeighbours.fit(matrix, K), Store(matrix.spark))
+    assert_same_rows(neighbours.links(model.store.read(saved.LISTS)), TRUTH.links(K))
+    assert_right_predictions(model, matrix.spark)
+    assert [row.user_id for lists in copies for row in lists.collect()] == [BULK_ACCOUNT]
