@@ -15,15 +15,14 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.kernels.rows import Role
 from tastekin.operators import long_tail
 from tastekin.operators.matrix import RatingMatrix
-from tastekin.operators.meetings import Meetings
 from tastekin.operators.neighbours import RANK, lists_to_read_once, neighbour_lists
 from tastekin.operators.ratings import PAIR
 from tastekin.operators.similarity import Measure, by_user
 from tastekin.operators.votes import tallies
-from tastekin.scaling.products import weigh_nearest
+from tastekin.scaling.homes import picks
+from tastekin.scaling.polls import weigh_nearest
 from tastekin.scaling.skew import FEW_KEYS, sharing
 from tastekin.session import Limits
 from tastekin.sources.scratch import materialize, materialize_each, materialize_with
@@ -74,17 +73,16 @@ class Search:
         values = by_user(matrix.cells, self.measure.value).where("value <> 0")
         asked = materialize(by_user(matrix.movies.join(asks, "movie_id"), "0"), "asks")
         askers, found = materialize_with(
-            self._askers(values, asked), "askers", crowded=F.count_if("crowded")
+            self._askers(values, asked),
+            "askers",
+            crowded=F.count_if("crowded"),
+            entries=F.expr("ifnull(sum(if(crowded, 0, entries)), 0)"),
         )
-        own, others = Meetings.all_of(
-            [
-                Meetings.walked(values, values, Role.WALKED),
-                Meetings.walked(asked, by_user(matrix.cells, "dev"), Role.VOTE),
-            ]
-        )
-        own = own.join(askers.where("NOT crowded"), "id", "left_semi")
+        both = f"double({self.measure.value}) AS value", "dev AS vote"
+        cells = matrix.cells.selectExpr("user_id AS id", "movie_id AS key", "raters degree", *both)
+        loads = askers.where("NOT crowded").selectExpr("id AS row", "entries", "picks")
         sums = weigh_nearest(
-            own, others, summary.ratings, self.measure.combine, sizes, summary.users - 1
+            cells, asked, loads, found["entries"], self.measure.combine, sizes, summary.users - 1
         ).toDF(*PAIR, "rank", "pull", "force")
         if not found["crowded"]:
             return sums
@@ -96,12 +94,17 @@ class Search:
         return sums.union(tallies(matrix, lists, theirs, RANK).select(sums.columns))
 
     def _askers(self, values: DataFrame, asked: DataFrame) -> DataFrame:
-        """Each asking user's ``id``, and whether they are ``crowded``."""
+        """Each asker's ``id``, ``entries`` and ``picks``, and whether they are ``crowded``."""
         summary, limits = self.matrix.summary, Limits.of(self.matrix.spark)
         cells = values.selectExpr("*", "false AS asks").union(asked.selectExpr("*", "true"))
         crowded = F.sum("degree") > limits.piece_size
         if not long_tail.walks_are_cheap(self.matrix, cells):
             crowded |= F.max("degree") > limits.hot_key_size
             crowded |= F.sum("degree") > summary.users / long_tail.PAIRS_PER_PRODUCT
-        askers = cells.groupBy("id").agg(crowded.alias("crowded"), F.expr("bool_or(asks) AS asks"))
+        askers = cells.groupBy("id").agg(
+            crowded.alias("crowded"),
+            F.expr("bool_or(asks) AS asks"),
+            F.sum("degree").alias("entries"),
+            picks("key", "degree", limits.pack_size),
+        )
         return askers.where("asks")

@@ -121,21 +121,6 @@ def weigh_votes(
     return unpack(found, "row", key="keys", pull="pulls", force="forces")
 
 
-def weigh_nearest(
-    left: DataFrame,
-    right: DataFrame,
-    size: int,
-    combine: kernels.Combine,
-    sizes: Sequence[int],
-    rivals: int,
-) -> DataFrame:
-    """Like ``weigh_votes``, by ``kernels.weigh_nearest`` and its ``rank``. No row may be wide."""
-    kernel = partial(kernels.weigh_nearest, combine=combine, sizes=sorted(sizes), rivals=rivals)
-    fields = "keys ARRAY<BIGINT>, ranks ARRAY<BIGINT>, pulls ARRAY<DOUBLE>, forces ARRAY<DOUBLE>"
-    found = _product(left, right, size, kernel, fields)
-    return unpack(found, "row", key="keys", rank="ranks", pull="pulls", force="forces")
-
-
 def contenders(left: DataFrame, right: DataFrame, size: int) -> DataFrame:
     """Each ``row`` with each ``id`` that a partial product leaves ``kernels.within_reach``."""
     found = _product(left, right, size, kernels.within_reach, "ids ARRAY<BIGINT>")
