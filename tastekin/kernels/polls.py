@@ -22,7 +22,12 @@ class _Cells(NamedTuple):
 
 
 def weigh_nearest(
-    asks: pa.Table, packs: pa.Table, combine: Combine, sizes: Sequence[int], rivals: int
+    asks: pa.Table,
+    packs: pa.Table,
+    hits: pa.Table,
+    combine: Combine,
+    sizes: Sequence[int],
+    rivals: int,
 ) -> pa.Table:
     """Per asked ``id`` and ``key``, the ``pull`` and ``force`` of the votes of the nearest ids.
 
@@ -30,12 +35,12 @@ def weigh_nearest(
     ``rivals`` whom an asker does not meet score 0, and so outrank every negative score.
 
     A pack has ``values`` if an asker has a value on its key, and ``votes`` if one asks about it.
-    The askers' own values are read from the packs too.
+    ``hits`` are all cells of the keys that come in no pack. The askers' own cells are among both.
     """
-    if not len(asks) or not len(packs):
+    if not len(asks):
         return pa.table({})
     asks = asks.select(["id", "key"]).sort_by("id")
-    ids, cells, votes = _unpacked(packs.sort_by("key"))
+    ids, cells, votes = _unpacked(packs, hits)
     own = cells.some(np.isin(ids, asks["id"].to_numpy(), kind="sort")[cells.ids])
     own = own.some(np.argsort(own.ids, kind="stable"))
     askers = np.unique(own.ids)
@@ -67,18 +72,20 @@ def weigh_nearest(
     return pa.table([*asks.take(ask).columns, *sums], ["id", "key", "rank", "pull", "force"])
 
 
-def _unpacked(packs: pa.Table) -> tuple[np.ndarray, _Cells, _Cells]:
-    """The distinct ids of packs that are sorted by key, their nonzero values, and their votes."""
+def _unpacked(packs: pa.Table, hits: pa.Table) -> tuple[np.ndarray, _Cells, _Cells]:
+    """The distinct ids of packs and of loose cells, their nonzero values, and their votes."""
     counts = lengths(packs["ids"])
-    ids, numbers = np.unique(flat(packs["ids"]), return_inverse=True)
-    keys = packs["key"].to_numpy().repeat(counts)
+    ids, numbers = np.unique(np.append(flat(packs["ids"]), hits["id"]), return_inverse=True)
+    keys = np.append(packs["key"].to_numpy().repeat(counts), hits["key"])
 
     def cells(name: str) -> _Cells:
-        sent = (lengths(packs[name]) > 0).repeat(counts)
-        return _Cells(keys[sent], numbers[sent], flat(packs[name]))
+        packed = packs[f"{name}s"]
+        sent = np.append((lengths(packed) > 0).repeat(counts), np.ones(len(hits), bool))
+        found = _Cells(keys[sent], numbers[sent], np.append(flat(packed), hits[name]))
+        return found.some(np.argsort(found.keys, kind="stable"))
 
-    values = cells("values")
-    return ids, values.some(values.values != 0), cells("votes")
+    values = cells("value")
+    return ids, values.some(values.values != 0), cells("vote")
 
 
 def _runs(ascending: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,12 +3,16 @@
 Askers form crowds, as the rows of a large product do. But a poll multiplies one factor by itself,
 so an asker's own cells are in the packs that its crowd is sent, and need not travel apart. And each
 cell takes its crowd's number along to its pack, which so learns where it is wanted without a join.
+
+Nearly every crowd wants the most popular keys, and both their cells and the crowds grow in number
+with the input. So a bounded number of such cells, those of the *hits*, is broadcast instead.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.kernels import polls as kernels
@@ -19,6 +23,9 @@ from tastekin.scaling.skew import task_count
 from tastekin.session import Limits
 from tastekin.sources.scratch import materialize
 
+# The hits together may have this share of the cells of a piece.
+HITS_SHARE = 0.25
+
 
 def weigh_nearest(
     cells: DataFrame,
@@ -40,24 +47,37 @@ def weigh_nearest(
     room, tasks = PIECES_PER_CROWD * limits.piece_size, task_count(cells.sparkSession, entries)
     places = materialize(seats(loads, entries, room, max(ceil(entries / room), tasks)), "seats")
     places = places.toDF("id", "crowd").hint("merge")
+    is_hit = F.col("key").isin(_hit_keys(cells))
+    hits = cells.where(is_hit).drop("degree").toArrow()
     # Only a key's number of packs matters from here on, and equal degrees compress to nothing.
     degree = F.greatest("degree", F.lit(limits.pack_size)).alias("degree")
     asks = asks.select("id", "key", degree).join(places, "id")
-    cells = cells.select("id", "key", "value", "vote", degree).join(places, "id", "left")
-    sent = _addressed(cells, asks).repartition(tasks, "to_crowd").groupBy("to_crowd")
+    cells = cells.where(~is_hit).select("id", "key", "value", "vote", degree)
+    sent = _addressed(cells.join(places, "id", "left"), asks, is_hit)
+    sent = sent.repartition(tasks, "to_crowd").groupBy("to_crowd")
     crowds = asks.repartition(tasks, "crowd").groupBy("crowd").cogroup(sent)
     return crowds.applyInArrow(
-        lambda asked, packs: kernels.weigh_nearest(asked, packs, combine, sizes, rivals),
+        lambda asked, packs: kernels.weigh_nearest(asked, packs, hits, combine, sizes, rivals),
         "id BIGINT, key BIGINT, rank BIGINT, pull DOUBLE, force DOUBLE",
     )
 
 
-def _addressed(cells: DataFrame, asks: DataFrame) -> DataFrame:
+def _hit_keys(cells: DataFrame) -> list[int]:
+    """The most popular of the keys that have several packs, as many as there is room for."""
+    limits = Limits.of(cells.sparkSession)
+    room = int(HITS_SHARE * limits.piece_size)
+    split = cells.where(F.col("degree").between(limits.pack_size + 1, room))
+    by_degree = split.select("key", "degree").distinct().orderBy(F.desc("degree"), "key")
+    top = by_degree.take(room // limits.pack_size)
+    return [row.key for row, total in zip(top, accumulate(r.degree for r in top)) if total <= room]
+
+
+def _addressed(cells: DataFrame, asks: DataFrame, is_hit: Column) -> DataFrame:
     """Each pack once ``to_crowd`` that wants it, with its ``values``, its ``votes`` or both."""
     walks = cells.withColumn("walker", F.expr("if(value <> 0, crowd, NULL)")).drop("crowd")
     rows = walks.unionByName(asks.withColumnRenamed("crowd", "asker"), allowMissingColumns=True)
     # A crowd wants all packs of a key, not just those that its own cells fall into.
-    split = rows.where(F.col("degree") > Limits.of(cells.sparkSession).pack_size)
+    split = rows.where(~is_hit & (F.col("degree") > Limits.of(cells.sparkSession).pack_size))
     further = in_every_pack(split.select("key", "degree", "walker", "asker").distinct())
     packs = (
         in_one_pack(rows)
@@ -78,7 +98,8 @@ def _addressed(cells: DataFrame, asks: DataFrame) -> DataFrame:
     arrays = "cells.id AS ids", "cells.value AS values", "cells.vote AS votes"
     edges = "size(walkers) AS walkers", f"size({only_walk}) AS first_asker"
     return (
-        packs.selectExpr("key", *arrays, *edges, f"{in_order} AS crowds")
+        packs.where("size(cells) > 0")
+        .selectExpr("key", *arrays, *edges, f"{in_order} AS crowds")
         .selectExpr("*", "posexplode(crowds) AS (at, to_crowd)")
         .withColumn("values", F.expr("if(at < walkers, values, NULL)"))
         .withColumn("votes", F.expr("if(at >= first_asker, votes, NULL)"))

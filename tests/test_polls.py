@@ -92,3 +92,14 @@ def test_crowds_get_every_pack_of_a_split_movie(spark, monkeypatch, name, measur
     monkeypatch.setattr(homes, "HOMES_FROM", 0)
     matrix = matrix_of(spark, RATINGS, pack_size=8)
     assert_right_sweep(matrix, RATINGS, ASKS, [190, 1, 20, 20], name, measure)
+
+
+def test_the_most_popular_movies_are_not_shuffled_as_far_as_there_is_room(spark, shuffles):
+    assert_right_sweep(matrix_of(spark, RATINGS, pack_size=50), RATINGS, ASKS, [5])
+    to_users = max(s.rows for s in shuffles if {"vote", "degree"} <= s.types.keys())
+    assert to_users == sum(movie != HIT for _, movie in RATINGS)
+
+
+def test_a_crowd_that_is_sent_no_pack_is_served_by_the_hits(spark):
+    matrix = matrix_of(spark, RATINGS, pack_size=50)
+    assert_right_sweep(matrix, RATINGS, [(INDIFFERENT, HIT)], [5], "jaccard", JACCARD)
