@@ -35,6 +35,7 @@ def weigh_nearest(
     ``rivals`` whom an asker does not meet score 0, and so outrank every negative score.
 
     A pack has ``values`` if an asker has a value on its key, and ``votes`` if one asks about it.
+    Its ids come in halves of 32 bits, ``lows`` and ``highs``, the latter null if they are all 0.
     ``hits`` are all cells of the keys that come in no pack. The askers' own cells are among both.
     """
     if not len(asks):
@@ -74,8 +75,11 @@ def weigh_nearest(
 
 def _unpacked(packs: pa.Table, hits: pa.Table) -> tuple[np.ndarray, _Cells, _Cells]:
     """The distinct ids of packs and of loose cells, their nonzero values, and their votes."""
-    counts = lengths(packs["ids"])
-    ids, numbers = np.unique(np.append(flat(packs["ids"]), hits["id"]), return_inverse=True)
+    counts = lengths(packs["lows"])
+    lows, highs = (flat(packs[half]).astype(np.int64) for half in ("lows", "highs"))
+    whole = lows & 0xFFFFFFFF
+    whole[(lengths(packs["highs"]) > 0).repeat(counts)] |= highs << 32
+    ids, numbers = np.unique(np.append(whole, hits["id"]), return_inverse=True)
     keys = np.append(packs["key"].to_numpy().repeat(counts), hits["key"])
 
     def cells(name: str) -> _Cells:

@@ -79,6 +79,10 @@ def _addressed(cells: DataFrame, asks: DataFrame, is_hit: Column) -> DataFrame:
     # A crowd wants all packs of a key, not just those that its own cells fall into.
     split = rows.where(~is_hit & (F.col("degree") > Limits.of(cells.sparkSession).pack_size))
     further = in_every_pack(split.select("key", "degree", "walker", "asker").distinct())
+    # Copies of packs are the bulk of the traffic, and unused upper bits would not compress away.
+    halves = "int(shiftright(shiftleft(id, 32), 32)) AS low, int(shiftright(id, 32)) AS high"
+    cell = f"struct({halves}, value, vote)"
+    highs = "if(array_min(cells.high) = 0 AND array_max(cells.high) = 0, NULL, cells.high) AS highs"
     packs = (
         in_one_pack(rows)
         .withColumn("id", F.expr("if(asker IS NULL, id, NULL)"))
@@ -87,7 +91,7 @@ def _addressed(cells: DataFrame, asks: DataFrame, is_hit: Column) -> DataFrame:
         .repartition("key", "pack")
         .groupBy("key", "pack")
         .agg(
-            F.expr("collect_list(struct(id, value, vote)) FILTER (WHERE id IS NOT NULL) AS cells"),
+            F.expr(f"collect_list({cell}) FILTER (WHERE id IS NOT NULL) AS cells"),
             F.collect_set("walker").alias("walkers"),
             F.collect_set("asker").alias("askers"),
         )
@@ -95,7 +99,7 @@ def _addressed(cells: DataFrame, asks: DataFrame, is_hit: Column) -> DataFrame:
     # In this order the crowds that walk a pack come first, and those that ask about it last.
     only_walk, only_ask = "array_except(walkers, askers)", "array_except(askers, walkers)"
     in_order = f"concat({only_walk}, array_intersect(walkers, askers), {only_ask})"
-    arrays = "cells.id AS ids", "cells.value AS values", "cells.vote AS votes"
+    arrays = "cells.low AS lows", highs, "cells.value AS values", "cells.vote AS votes"
     edges = "size(walkers) AS walkers", f"size({only_walk}) AS first_asker"
     return (
         packs.where("size(cells) > 0")

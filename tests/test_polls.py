@@ -103,3 +103,13 @@ def test_the_most_popular_movies_are_not_shuffled_as_far_as_there_is_room(spark,
 def test_a_crowd_that_is_sent_no_pack_is_served_by_the_hits(spark):
     matrix = matrix_of(spark, RATINGS, pack_size=50)
     assert_right_sweep(matrix, RATINGS, [(INDIFFERENT, HIT)], [5], "jaccard", JACCARD)
+
+
+def test_ids_travel_in_halves_and_keep_all_their_bits(spark, shuffles):
+    starts = [0, 2**31, 2**32, -(2**32), -50, 2**63 - 50, -(2**63)]
+    ids = [starts[user % 7] + user // 7 if user < 70 else user for user in range(202)]
+    ratings = {(ids[user], movie): stars for (user, movie), stars in RATINGS.items()}
+    asks = [(ids[user], movie) for user, movie in ASKS]
+    assert_right_sweep(matrix_of(spark, ratings), ratings, asks, [5], "jaccard", JACCARD)
+    (packs,) = (shuffle for shuffle in shuffles if "values" in shuffle.types)
+    assert "array<bigint>" not in packs.types.values()
