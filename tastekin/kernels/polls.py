@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tastekin.kernels.arrays import flat, lengths, ranges
+from tastekin.kernels.arrays import flat, lengths, ranges, to_lists
 from tastekin.kernels.rows import Combine, sum_row
 
 
@@ -29,9 +29,9 @@ def weigh_nearest(
     sizes: Sequence[int],
     rivals: int,
 ) -> pa.Table:
-    """Per asked ``id`` and ``key``, the ``pull`` and ``force`` of the votes of the nearest ids.
+    """Per asked ``id`` and ``key``, the weighted ``means`` of the votes of the nearest ids.
 
-    Votes are summed apart by ``rank``: the least of some ascending ``sizes`` that admits them.
+    There is one for each of some ascending ``sizes``, which is null if that admits no vote.
     ``rivals`` whom an asker does not meet score 0, and so outrank every negative score.
 
     A pack has ``values`` if an asker has a value on its key, and ``votes`` if one asks about it.
@@ -68,9 +68,10 @@ def weigh_nearest(
         slots = ask, np.searchsorted(sizes, ranks[voter])
         np.add.at(pulls, slots, scores[voter] * votes.values[cast[counted]])
         np.add.at(forces, slots, np.abs(scores[voter]))
-    ask, size = np.nonzero(forces)
-    sums = np.array(sizes, np.int64)[size], pulls[ask, size], forces[ask, size]
-    return pa.table([*asks.take(ask).columns, *sums], ["id", "key", "rank", "pull", "force"])
+    voted = np.flatnonzero(forces.any(axis=1))
+    pulls, forces = (sums[voted].cumsum(axis=1).ravel() for sums in (pulls, forces))
+    means = pa.array(pulls / np.where(forces > 0, forces, 1), mask=forces == 0)
+    return asks.take(voted).append_column("means", to_lists(means, np.full(len(voted), len(sizes))))
 
 
 def _unpacked(packs: pa.Table, hits: pa.Table) -> tuple[np.ndarray, _Cells, _Cells]:

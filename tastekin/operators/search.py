@@ -2,7 +2,7 @@
 
 Lists of hundreds of neighbours are many times the size of the ratings, and predicting needs only
 the few neighbours who rated an asked movie. So most users' neighbours are ranked, and their votes
-weighed, in the task that forms their similarities. Only the sums leave it.
+weighed, in the task that forms their similarities. Only the weighted means leave it.
 
 That would be too much for a *crowded* user, who has more partners than a task should walk, or has
 rated or asks about a blockbuster where those are dear to walk. Such users get lists.
@@ -20,7 +20,7 @@ from tastekin.operators.matrix import RatingMatrix
 from tastekin.operators.neighbours import RANK, lists_to_read_once, neighbour_lists
 from tastekin.operators.ratings import PAIR
 from tastekin.operators.similarity import Measure, by_user
-from tastekin.operators.votes import tallies
+from tastekin.operators.votes import deviations_at, tallies
 from tastekin.scaling.homes import picks
 from tastekin.scaling.polls import weigh_nearest
 from tastekin.scaling.skew import FEW_KEYS, sharing
@@ -58,22 +58,22 @@ class Search:
         """The lists for a reader who keeps them, so that the search need not."""
         return lists_to_read_once(self.matrix, self.k, self.measure, self.users)
 
-    def tallies(self, asks: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        """For distinct users and movies, a few rows each whose ``pull`` and ``force`` add up.
+    def deviations(self, asks: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        """Those of some distinct users and movies that get votes, with their ``deviations``.
 
-        At any of the neighbourhood ``sizes``, the rows count whose ``rank`` does not exceed it.
+        There is one for each of the ascending neighbourhood ``sizes``, null if it admits no vote.
         """
         if self.users is not None:
             asks = sharing(asks, self.users, "user_id")
         spark, size = self.matrix.spark, self.matrix.summary.ratings
-        return materialize_each(spark, "tallies", size, lambda: self._tallies(asks, sizes))[0]
+        return materialize_each(spark, "polls", size, lambda: self._deviations(asks, sizes))[0]
 
-    def _tallies(self, asks: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    def _deviations(self, asks: DataFrame, sizes: Sequence[int]) -> DataFrame:
         matrix, summary = self.matrix, self.matrix.summary
         values = by_user(matrix.cells, self.measure.value).where("value <> 0")
         asked = materialize(by_user(matrix.movies.join(asks, "movie_id"), "0"), "asks")
         askers, found = materialize_with(
-            self._askers(values, asked),
+            self._askers(values, asked, len(sizes)),
             "askers",
             crowded=F.count_if("crowded"),
             entries=F.expr("ifnull(sum(if(crowded, 0, entries)), 0)"),
@@ -81,19 +81,19 @@ class Search:
         both = f"double({self.measure.value}) AS value", "dev AS vote"
         cells = matrix.cells.selectExpr("user_id AS id", "movie_id AS key", "raters degree", *both)
         loads = askers.where("NOT crowded").selectExpr("id AS row", "entries", "picks")
-        sums = weigh_nearest(
+        polled = weigh_nearest(
             cells, asked, loads, found["entries"], self.measure.combine, sizes, summary.users - 1
-        ).toDF(*PAIR, "rank", "pull", "force")
+        ).toDF(*PAIR, "deviations")
         if not found["crowded"]:
-            return sums
+            return polled
         crowded = materialize(askers.where("crowded").selectExpr("id AS user_id"), "crowded")
         lists = neighbour_lists(matrix, self.k, self.measure, crowded)
         theirs = asked.selectExpr("id AS user_id", "key AS movie_id").join(crowded, "user_id")
         if found["crowded"] * self.k <= FEW_KEYS:
             matrix = matrix.part(lists.selectExpr("explode(ids) AS user_id"), "user_id")
-        return sums.union(tallies(matrix, lists, theirs, RANK).select(sums.columns))
+        return polled.union(deviations_at(tallies(matrix, lists, theirs, RANK), sizes))
 
-    def _askers(self, values: DataFrame, asked: DataFrame) -> DataFrame:
+    def _askers(self, values: DataFrame, asked: DataFrame, means_per_ask: int) -> DataFrame:
         """Each asker's ``id``, ``entries`` and ``picks``, and whether they are ``crowded``."""
         summary, limits = self.matrix.summary, Limits.of(self.matrix.spark)
         cells = values.selectExpr("*", "false AS asks").union(asked.selectExpr("*", "true"))
@@ -104,7 +104,7 @@ class Search:
         askers = cells.groupBy("id").agg(
             crowded.alias("crowded"),
             F.expr("bool_or(asks) AS asks"),
-            F.sum("degree").alias("entries"),
+            F.expr(f"sum(degree) + {means_per_ask} * count_if(asks) AS entries"),
             picks("key", "degree", limits.pack_size),
         )
         return askers.where("asks")

@@ -5,6 +5,7 @@ Throughout, ``lists`` have ``user_id``, ``ids`` and ``scores``, possibly in seve
 the voter's index ``at`` in it.
 """
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -45,6 +46,13 @@ def tallies(matrix: RatingMatrix, lists: DataFrame, asks: DataFrame, *kept: str)
     return votes(matrix, lists, asks, *kept).selectExpr("*", *terms)
 
 
+def deviations_at(ranked: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """From ``tallies`` with a ``rank``, each ask's ``deviations`` by size; null without votes."""
+    within = "FILTER (WHERE rank <= {})".format
+    by_size = ", ".join(f"sum(pull) {within(k)} / sum(force) {within(k)}" for k in sizes)
+    return ranked.groupBy(*PAIR).agg(F.expr(f"array({by_size}) AS deviations"))
+
+
 def dense_tallies(matrix: RatingMatrix, lists: DataFrame, asks: DataFrame) -> DataFrame:
     """Partial sums of the ``tallies``, where most movies have more raters than a list has places.
 

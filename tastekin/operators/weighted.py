@@ -18,7 +18,7 @@ from tastekin.operators.neighbours import RANK, count_within, shortened
 from tastekin.operators.ratings import PAIR, distinct_pairs
 from tastekin.operators.search import Search
 from tastekin.operators.similarity import COSINE, USER_PAIR, Measure
-from tastekin.operators.votes import dense_tallies, tallies, votes
+from tastekin.operators.votes import dense_tallies, deviations_at, tallies, votes
 from tastekin.scaling.products import factor, packs
 from tastekin.scaling.skew import attach, best_first, top_k
 from tastekin.session import Limits
@@ -124,8 +124,9 @@ class NearestNeighbours:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """The pairs with their weighted ``deviation`` and ``prediction``."""
         if self._is_unlisted():
-            sums = self.neighbours.tallies(distinct_pairs(pairs), [self.k])
-            return _predict(self.matrix, pairs, sums)
+            polled = self.neighbours.deviations(distinct_pairs(pairs), [self.k])
+            deviation = within_unit(F.expr("deviations[0]")).alias("deviation")
+            return _deviate(self.matrix, pairs, polled.select(*PAIR, deviation))
         summary, pack_size = self.matrix.summary, Limits.of(self.matrix.spark).pack_size
         is_dense = summary.meetings > max(summary.users**2, pack_size * summary.ratings)
         tally = dense_tallies if is_dense and summary.ratings >= TILES_FROM else tallies
@@ -137,16 +138,15 @@ class NearestNeighbours:
         A shorter list is the start of a longer one, so one set of votes serves all sizes.
         """
         self._require(max(sizes))
-        within = "FILTER (WHERE rank <= {})".format
-        by_size = ", ".join(f"sum(pull) {within(k)} / sum(force) {within(k)}" for k in sizes)
+        asks, sizes = distinct_pairs(pairs), sorted(sizes)
         if self._is_unlisted():
-            sums = self.neighbours.tallies(distinct_pairs(pairs), sizes)
+            deviations = self.neighbours.deviations(asks, sizes)
         else:
-            sums = tallies(self.matrix, self.lists, distinct_pairs(pairs), RANK)
-        deviations = sums.groupBy(*PAIR).agg(F.expr(f"array({by_size}) AS deviations"))
-        rows = self.matrix.user_means.predict(attach(pairs, deviations, PAIR), "_mean")
+            deviations = deviations_at(tallies(self.matrix, self.lists, asks, RANK), sizes)
+        # The deviations are most of a row, so they are joined last.
+        rows = attach(self.matrix.user_means.predict(pairs, "_mean"), deviations, PAIR)
         prediction = self.matrix.scale.rating("_mean", F.expr("ifnull(deviations[at], 0)"))
-        return rows.select("*", F.posexplode(F.lit(list(sizes))).alias("at", "k")).select(
+        return rows.select("*", F.posexplode(F.lit(sizes)).alias("at", "k")).select(
             *pairs.columns,
             "k",
             prediction.alias("prediction"),
@@ -176,7 +176,11 @@ class NearestNeighbours:
 
 
 def _predict(matrix: RatingMatrix, pairs: DataFrame, sums: DataFrame) -> DataFrame:
-    deviated = attach(pairs, _deviations(sums), PAIR)
+    return _deviate(matrix, pairs, _deviations(sums))
+
+
+def _deviate(matrix: RatingMatrix, pairs: DataFrame, deviations: DataFrame) -> DataFrame:
+    deviated = attach(pairs, deviations, PAIR)
     return apply_deviations(deviated, pairs.columns, matrix.user_means, matrix.scale)
 
 

@@ -43,7 +43,7 @@ def weigh_nearest(
         asks: distinct ``id`` and ``key``, with the key's ``degree``.
         loads: the askers as ``homes.seats`` takes them, with ``entries`` in all.
     """
-    limits, sizes = Limits.of(cells.sparkSession), sorted(sizes)
+    limits = Limits.of(cells.sparkSession)
     room, tasks = PIECES_PER_CROWD * limits.piece_size, task_count(cells.sparkSession, entries)
     places = materialize(seats(loads, entries, room, max(ceil(entries / room), tasks)), "seats")
     places = places.toDF("id", "crowd").hint("merge")
@@ -58,7 +58,7 @@ def weigh_nearest(
     crowds = asks.repartition(tasks, "crowd").groupBy("crowd").cogroup(sent)
     return crowds.applyInArrow(
         lambda asked, packs: kernels.weigh_nearest(asked, packs, hits, combine, sizes, rivals),
-        "id BIGINT, key BIGINT, rank BIGINT, pull DOUBLE, force DOUBLE",
+        "id BIGINT, key BIGINT, means ARRAY<DOUBLE>",
     )
 
 

@@ -113,3 +113,11 @@ def test_ids_travel_in_halves_and_keep_all_their_bits(spark, shuffles):
     assert_right_sweep(matrix_of(spark, ratings), ratings, asks, [5], "jaccard", JACCARD)
     (packs,) = (shuffle for shuffle in shuffles if "values" in shuffle.types)
     assert "array<bigint>" not in packs.types.values()
+
+
+def test_a_sweep_shuffles_its_deviations_once_and_no_partial_sums(matrix):
+    asks = frame(matrix.spark, ASKS, PAIRS)
+    swept = NearestNeighbours.fit(matrix, 20).predict_at(asks, [1, 5, 20])
+    plain = {"user_id", "movie_id", "_mean"}
+    moved = [name for shuffle in shuffles_of(swept) for name in shuffle.types.keys() - plain]
+    assert moved == ["deviations"]
