@@ -63,8 +63,6 @@ class Search:
 
         There is one for each of the ascending neighbourhood ``sizes``, null if it admits no vote.
         """
-        if self.users is not None:
-            asks = sharing(asks, self.users, "user_id")
         spark, size = self.matrix.spark, self.matrix.summary.ratings
         return materialize_each(spark, "polls", size, lambda: self._deviations(asks, sizes))[0]
 
@@ -107,4 +105,6 @@ class Search:
             F.expr(f"sum(degree) + {means_per_ask} * count_if(asks) AS entries"),
             picks("key", "degree", limits.pack_size),
         )
+        if self.users is not None:
+            askers = sharing(askers, self.users.selectExpr("user_id AS id"), "id")
         return askers.where("asks")

@@ -121,3 +121,18 @@ def test_a_sweep_shuffles_its_deviations_once_and_no_partial_sums(matrix):
     plain = {"user_id", "movie_id", "_mean"}
     moved = [name for shuffle in shuffles_of(swept) for name in shuffle.types.keys() - plain]
     assert moved == ["deviations"]
+
+
+def test_fitting_for_some_users_adds_no_shuffle_of_their_requests(matrix, shuffles):
+    asks, truth = frame(matrix.spark, ASKS, PAIRS), BruteForce(RATINGS)
+    predicted = NearestNeighbours.fit(matrix, 5, asks.where("user_id < 150")).predict(asks)
+    assert sum({"user_id", "movie_id"} <= shuffle.types.keys() for shuffle in shuffles) == 2
+    expected = [
+        (u, m, truth.means[u] if 150 <= u < USERS else truth.predict(u, m, truth.neighbours(u, 5)))
+        for u, m in ASKS
+    ]
+    assert_same_rows(predicted.drop("deviation"), expected)
+
+
+def test_requests_of_unknown_users_and_movies_alone_get_the_means(matrix):
+    assert_right_sweep(matrix, RATINGS, [(999, HIT), (3, 999), (None, None)], [5])
